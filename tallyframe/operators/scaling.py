@@ -37,5 +37,12 @@ def fit_min_max_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
 
 
 def fit_standard_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
-    """A scaler that gives each column's finite values mean 0 and standard deviation 1."""
-    return _fit(df, columns, lambda name: F.array(F.avg(name), F.stddev_pop(name)))
+    """A scaler that gives each column's finite values mean 0 and standard deviation 1.
+
+    Both are kept to ten digits. The last ones vary with the order of the rows, and training would amplify that.
+    """
+
+    def steady(statistic: Column) -> Column:
+        return F.format_string("%.9e", statistic).try_cast("double")
+
+    return _fit(df, columns, lambda name: F.array(steady(F.avg(name)), steady(F.stddev_pop(name))))

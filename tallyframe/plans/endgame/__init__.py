@@ -2,3 +2,39 @@
 
 A position that occurs several times counts each time. Squares and outcomes are compared exactly as written.
 """
+
+from tallyframe.plans.endgame.positions import (
+    endgame_nearest_area_targets,
+    endgame_outcome_order,
+    endgame_target_agreement,
+    endgame_target_scatter,
+    endgame_triangle_features,
+)
+from tallyframe.plans.endgame.regressors import (
+    endgame_family_leaderboard,
+    endgame_forest_regression,
+    endgame_neighbor_regression,
+    endgame_polynomial_regression,
+    endgame_regressor_comparison,
+    endgame_svr_cubic,
+    endgame_svr_gaussian,
+    endgame_svr_linear,
+    endgame_tree_regression,
+)
+
+__all__ = [
+    "endgame_family_leaderboard",
+    "endgame_forest_regression",
+    "endgame_nearest_area_targets",
+    "endgame_neighbor_regression",
+    "endgame_outcome_order",
+    "endgame_polynomial_regression",
+    "endgame_regressor_comparison",
+    "endgame_svr_cubic",
+    "endgame_svr_gaussian",
+    "endgame_svr_linear",
+    "endgame_target_agreement",
+    "endgame_target_scatter",
+    "endgame_tree_regression",
+    "endgame_triangle_features",
+]

@@ -2,3 +2,48 @@
 
 A record that was entered twice counts twice, and categories are compared exactly as they are written.
 """
+
+from tallyframe.plans.stroke.cleaning import stroke_clean_recode, stroke_sample_export
+from tallyframe.plans.stroke.description import (
+    bmi_glucose_correlation,
+    bmi_glucose_scatter,
+    stroke_five_number_summary,
+    stroke_frequency_tables,
+    stroke_glucose_roc_curve,
+    stroke_marker_auc,
+    stroke_outlier_records,
+)
+from tallyframe.plans.stroke.risk_model import (
+    stroke_approximate_roc,
+    stroke_coefficient_covariance,
+    stroke_fitted_probabilities,
+    stroke_joint_wald_tests,
+    stroke_model_roc_curve,
+    stroke_models_by_smoking_status,
+    stroke_sample_model,
+    stroke_score_log_loss,
+    stroke_unadjusted_odds_ratios,
+)
+from tallyframe.plans.stroke.study import stroke_risk_study
+
+__all__ = [
+    "bmi_glucose_correlation",
+    "bmi_glucose_scatter",
+    "stroke_approximate_roc",
+    "stroke_clean_recode",
+    "stroke_coefficient_covariance",
+    "stroke_fitted_probabilities",
+    "stroke_five_number_summary",
+    "stroke_frequency_tables",
+    "stroke_glucose_roc_curve",
+    "stroke_joint_wald_tests",
+    "stroke_marker_auc",
+    "stroke_model_roc_curve",
+    "stroke_models_by_smoking_status",
+    "stroke_outlier_records",
+    "stroke_risk_study",
+    "stroke_sample_export",
+    "stroke_sample_model",
+    "stroke_score_log_loss",
+    "stroke_unadjusted_odds_ratios",
+]
