@@ -12,10 +12,6 @@ from tallyframe.functions.columns import ColumnOrName, as_column
 INTEGER = r"[+-]?+[0-9]++"
 DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
-# What may surround a number in text.
-SPACES = " "
-WHITE_SPACE = r"\s"
-
 
 def is_finite(value: ColumnOrName) -> Column:
     """True for a number that is neither NaN nor infinite. It is a range test, so scans can apply it."""
@@ -27,19 +23,24 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
-def _matching(text: ColumnOrName, pattern: str, padding: str) -> Column:
+def _matching(text: ColumnOrName, pattern: str) -> Column:
     text = as_column(text)
-    return F.when(text.rlike(rf"\A{padding}*+{pattern}{padding}*+\z"), text)
+    return F.when(text.rlike(rf"\A *+{pattern} *+\z"), text)
+
+
+def parse_decimal(text: ColumnOrName) -> Column:
+    """Text as a finite double, else null. Outer spaces may stay, but unlike a cast it refuses `NaN` and `1d`."""
+    return finite(_matching(text, DECIMAL).try_cast("double"))
 
 
-def parse_decimal(text: ColumnOrName, padding: str = SPACES) -> Column:
-    """Text as a finite double, else null. Unlike a cast, it refuses `NaN`, `Infinity`, `1d` and `0x1p3`."""
-    return finite(_matching(text, DECIMAL, padding).try_cast("double"))
+def is_decimal(text: ColumnOrName) -> Column:
+    """True where `parse_decimal` gives a number. It reads the text once, even inside a conditional."""
+    return F.abs(_matching(text, DECIMAL).try_cast("double")) <= sys.float_info.max
 
 
-def parse_integer(text: ColumnOrName, data_type: str = "bigint", padding: str = SPACES) -> Column:
+def parse_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
     """Digits with an optional sign as a number of `data_type`; null for other text or if it does not fit."""
-    return _matching(text, INTEGER, padding).try_cast(data_type)
+    return _matching(text, INTEGER).try_cast(data_type)
 
 
 def round_down_to(value: ColumnOrName, step: float) -> Column:

@@ -19,7 +19,7 @@ from tallyframe.sources.storage import cached
 
 BLOCK_SCHEMA = "block binary"
 # No step of a pass combines more partial results than this.
-FAN_IN = 256
+FAN_IN = 64
 # A table that Spark has already reduced to this few rows is summarised without a job per pass.
 MAX_INLINE_ROWS = 256
 

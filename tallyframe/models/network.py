@@ -1,16 +1,15 @@
 """A dense network with rectified hidden layers and one sigmoid output, trained by data-parallel SGD.
 
 A Spark job per batch of a few rows would be all overhead. Instead the rows are dealt out at random into
-shards of bounded size. Every shard runs mini-batch SGD from the same weights for a bounded number of steps,
-and the results are averaged (Zinkevich et al. 2010; Stich 2019). Shards and batches follow from the seed and
-the rows' keys alone, so the result is the same on any cluster and after any retry or restart.
+shards of bounded size. In every shard a few copies of the network run mini-batch SGD on their part of the
+rows for some epochs, and then all copies are averaged (Zinkevich et al. 2010; Stich 2019). Shards and batches
+follow from the seed and the rows' keys alone, so the result is the same after any retry or restart.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,23 +20,24 @@ from pyspark.sql import functions as F
 from tallyframe.functions.metrics import PROBABILITY_CLIP
 from tallyframe.functions.randomness import random_key
 from tallyframe.models.blocks import BLOCK_SCHEMA, Blocks, pack, rowwise_product, to_matrix
+from tallyframe.models.layers import descend, forward, initial_parameters, layers_of, probabilities
 from tallyframe.sources.storage import cached
 from tallyframe.sources.versions import VersionedTables
 
-MIN_SHARDS = 8
+# Shards come in multiples of this number, if each can have the least number of rows.
+SHARD_MULTIPLE = 8
 MIN_SHARD_ROWS = 512
 MAX_SHARD_ROWS = 65_536
-# Shards drift apart as they train, so they are averaged after at most this many steps and epochs.
-MAX_LOCAL_STEPS = 4_096
-MAX_LOCAL_EPOCHS = 20
-# Each shard takes only its share of an epoch's steps, so steps grow with the shards (Goyal et al. 2017), up to
-# this factor.
+ROWS_PER_COPY = 4_096
+# The copies drift apart as they train, so they are averaged after this many epochs.
+EPOCHS_PER_AVERAGE = 20
+# A copy takes only its share of an epoch's steps, so steps grow with the shards (Goyal et al. 2017), up to a limit.
 MAX_RATE_FACTOR = 8
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The layer sizes and training schedule."""
+    """The hidden layers' sizes and the training schedule."""
 
     hidden: tuple[int, ...]
     epochs: int
@@ -56,90 +56,62 @@ class Network:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the `probability` of label 1."""
+        layers = layers_of(self.parameters, self.sizes)
 
         @F.pandas_udf("double")
         def probability(inputs: pd.DataFrame) -> pd.Series:
-            layers = _layers(self.parameters, self.sizes)
-            return pd.Series(_forward(inputs.to_numpy(np.float64), layers, rowwise_product)[-1][:, 0])
+            log_odds = forward(inputs.to_numpy(np.float64), layers, rowwise_product)[-1]
+            return pd.Series(probabilities(log_odds[:, 0]))
 
         return df.withColumn("probability", probability(F.struct(*self.features)))
 
 
-Layers = list[tuple[np.ndarray, np.ndarray]]
-
-
-def _layers(parameters: np.ndarray, sizes: Sequence[int]) -> Layers:
-    """Each layer's weights and biases, as views into the flat parameters."""
-    ends = np.cumsum([(n_in + 1) * n_out for n_in, n_out in pairwise(sizes)])
-    tables = [part.reshape(-1, n_out) for part, n_out in zip(np.split(parameters, ends[:-1]), sizes[1:])]
-    return [(table[:-1], table[-1]) for table in tables]
-
-
-def _initial_parameters(sizes: Sequence[int], seed: int) -> np.ndarray:
-    """Uniform weights in the range of Glorot and Bengio (2010), and zero biases."""
-    parameters = np.zeros(sum((n_in + 1) * n_out for n_in, n_out in pairwise(sizes)))
-    generator = np.random.default_rng(seed)
-    for weights, _ in _layers(parameters, sizes):
-        weights[:] = generator.uniform(-1, 1, weights.shape) * math.sqrt(6 / sum(weights.shape))
-    return parameters
-
-
-def _forward(inputs: np.ndarray, layers: Layers, product=np.dot) -> list[np.ndarray]:
-    """The inputs and every layer's output."""
-    outputs = [inputs]
-    for weights, biases in layers[:-1]:
-        outputs.append(np.maximum(product(outputs[-1], weights) + biases, 0))
-    weights, biases = layers[-1]
-    return [*outputs, 0.5 + 0.5 * np.tanh(0.5 * (product(outputs[-1], weights) + biases))]
-
-
-def _descend(inputs: np.ndarray, labels: np.ndarray, layers: Layers, rate_per_row: float) -> None:
-    """One gradient step on the batch's cross-entropy, in place."""
-    *outputs, probabilities = _forward(inputs, layers)
-    error = (probabilities - labels) * rate_per_row
-    for depth in reversed(range(len(layers))):
-        (weights, biases), below = layers[depth], outputs[depth]
-        error_below = error.dot(weights.T) * (below > 0) if depth else None
-        weights -= below.T.dot(error)
-        biases -= error.sum(axis=0)
-        error = error_below
-
-
 def _train_shard(
     shard: np.ndarray, start: np.ndarray, sizes: Sequence[int], epochs: range, batch: int, rate: float, seed: int
 ) -> np.ndarray:
-    """The shard's parameters after each epoch, times its training rows. Rows are (inputs, label, is training)."""
+    """The copies' mean parameters after each epoch, times the training rows. Rows are (inputs, label, is training).
+
+    The copies step together, which spreads NumPy's cost per call. Rows of zeros fill up their last batches.
+    """
     rows = shard[shard[:, -1] == 1]
-    parameters = start.copy()
-    layers = _layers(parameters, sizes)
+    n_copies = max(1, len(rows) // ROWS_PER_COPY)
+    copies = np.tile(start.astype(shard.dtype), (n_copies, 1))
+    layers = layers_of(copies, sizes)
+    steps = np.zeros((math.ceil(len(rows) / (n_copies * batch)), n_copies, batch, shard.shape[1]), shard.dtype)
     after_each_epoch = []
     for epoch in epochs:
         order = np.random.default_rng([seed, epoch]).permutation(len(rows))
-        inputs, labels = rows[order, :-2], rows[order, -2:-1]
-        for first in range(0, len(rows), batch):
-            _descend(inputs[first : first + batch], labels[first : first + batch], layers, rate / batch)
-        after_each_epoch.append(parameters * len(rows))
+        steps.reshape(-1, shard.shape[1])[: len(rows)] = rows[order]
+        for step in steps:
+            descend(step[..., :-2], step[..., -2:-1], layers, step[..., -1:] * (rate / batch))
+        after_each_epoch.append(copies.mean(axis=0, dtype=np.float64) * len(rows))
     return np.array(after_each_epoch)
 
 
 def _summed_losses(shard: np.ndarray, models: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
     """Per model, the shard's total cross-entropy over its training rows and over its validation rows."""
     totals = np.zeros((len(models), 2))
-    all_layers = [_layers(parameters, sizes) for parameters in models]
-    for rows in np.array_split(shard, math.ceil(len(shard) / MIN_SHARD_ROWS)):
-        inputs, labels, is_training = np.ascontiguousarray(rows[:, :-2]), rows[:, -2], rows[:, -1]
-        for total, layers in zip(totals, all_layers):
-            of_own_label = np.abs(1 - labels - _forward(inputs, layers)[-1][:, 0])
-            losses = -np.log(np.clip(of_own_label, PROBABILITY_CLIP, 1 - PROBABILITY_CLIP))
-            total += losses @ is_training, losses @ (1 - is_training)
+    layers = layers_of(models.astype(shard.dtype), sizes)
+    for rows in np.array_split(shard, math.ceil(len(shard) * len(models) / ROWS_PER_COPY)):
+        labels, is_training = rows[:, -2], rows[:, -1]
+        log_odds = forward(rows[:, :-2], layers)[-1][..., 0].astype(np.float64)
+        of_own_label = probabilities(log_odds * (2 * labels - 1)).clip(PROBABILITY_CLIP, 1 - PROBABILITY_CLIP)
+        totals -= np.log(of_own_label) @ np.column_stack([is_training, 1 - is_training])
     return totals
 
 
+def _shard_count(n_rows: int, n_train: int) -> int:
+    if n_rows <= MAX_SHARD_ROWS:
+        return max(1, min(SHARD_MULTIPLE, n_train // MIN_SHARD_ROWS))
+    return SHARD_MULTIPLE * math.ceil(n_rows / (SHARD_MULTIPLE * MAX_SHARD_ROWS))
+
+
 def _packed_shards(rows: DataFrame, n_shards: int) -> DataFrame:
-    """One partition and one matrix per shard. `rows` has the random key `_lot` in front of the numbers."""
+    """One partition and one single-precision matrix per shard. `rows` has a random key `_lot` before the numbers."""
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        return pa.table({"block": [pack(to_matrix(shard.sort_by("_lot").drop_columns(["_lot", "_shard"])))]})
+        matrix = to_matrix(shard.sort_by("_lot").drop_columns(["_lot", "_shard"]))
+        return pa.table({"block": [pack(matrix.astype(np.float32))]})
 
     dealt = rows.withColumn("_shard", F.pmod("_lot", F.lit(n_shards)).cast("int"))
     return dealt.repartitionById(n_shards, "_shard").groupBy("_shard").applyInArrow(pack_shard, BLOCK_SCHEMA)
@@ -170,7 +142,7 @@ def train_network(
     ).first()
 
     sizes = (len(features), *settings.hidden, 1)
-    parameters, history = _initial_parameters(sizes, seed), []
+    parameters, history = initial_parameters(sizes, seed), []
     run = f"{settings}, seed {seed}, {n_rows} rows with checksum {checksum}"
     progress = VersionedTables(train.sparkSession, progress_dir) if progress_dir else None
     if progress and progress.note:
@@ -178,15 +150,13 @@ def train_network(
             raise ValueError(f"{progress_dir} holds another run ({progress.note['run']}), not this one ({run}).")
         parameters, history = np.array(progress.note["parameters"]), progress.note["history"]
 
-    n_shards = max(min(MIN_SHARDS, n_train // MIN_SHARD_ROWS), math.ceil(n_rows / MAX_SHARD_ROWS), 1)
-    steps_per_epoch = 1 + n_train // (n_shards * settings.batch_size)
-    local_epochs = max(1, min(MAX_LOCAL_EPOCHS, MAX_LOCAL_STEPS // steps_per_epoch))
+    n_shards = _shard_count(n_rows, n_train)
     rate = settings.learning_rate * min(n_shards, MAX_RATE_FACTOR)
     train_shard = partial(_train_shard, sizes=sizes, batch=settings.batch_size, rate=rate, seed=seed)
     with cached(_packed_shards(rows, n_shards)) as packed:
         shards = Blocks(packed, n_shards)
         while n_train and len(history) < settings.epochs:
-            epochs = range(len(history), min(len(history) + local_epochs, settings.epochs))
+            epochs = range(len(history), min(len(history) + EPOCHS_PER_AVERAGE, settings.epochs))
             averaged = shards.reduce(partial(train_shard, start=parameters, epochs=epochs)) / n_train
             parameters = averaged[-1]
             for totals in shards.reduce(partial(_summed_losses, models=averaged, sizes=sizes)).tolist():

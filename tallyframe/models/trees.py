@@ -9,11 +9,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import ColumnOrName
+from tallyframe.functions.randomness import random_key
 from tallyframe.models.vectors import feature_vector, labelled_vectors
+from tallyframe.sources.storage import materialize
 
 MIN_PARTITIONS = 8
-ROWS_PER_PARTITION = 500_000
+CELLS_PER_PARTITION = 500_000
+BUNDLES_PER_CELL = 8
 MIN_LEAF_ROWS = 10
 
 
@@ -21,7 +23,7 @@ MIN_LEAF_ROWS = 10
 class TreeClassifier:
     """A fitted tree or forest, and the features that it reads."""
 
-    features: Sequence[ColumnOrName]
+    features: Sequence[str]
     model: Model
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -30,28 +32,31 @@ class TreeClassifier:
         return scored.select(*df.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
-def _fit(estimator: Estimator, df: DataFrame, features: Sequence[ColumnOrName], label: str, key: str) -> TreeClassifier:
+def _fit(estimator: Estimator, cells: DataFrame, features: Sequence[str], label: str) -> TreeClassifier:
+    """Fit on distinct rows that are weighted by their `count`. With few features they are far fewer than the rows."""
+    cells = materialize(cells)
+    n_cells, n_rows = cells.agg(F.count("*"), F.sum("count")).first()
     # Split candidates and resamples are drawn per partition, so the seed only holds with a fixed layout.
-    n_partitions = max(MIN_PARTITIONS, df.count() // ROWS_PER_PARTITION)
-    laid_out = df.repartition(n_partitions, key).sortWithinPartitions(key)
-    return TreeClassifier(features, estimator.fit(labelled_vectors(laid_out, features, label)))
+    n_partitions = max(MIN_PARTITIONS, n_cells // CELLS_PER_PARTITION)
+    fingerprint = F.xxhash64(*cells.columns)
+    laid_out = cells.repartition(n_partitions, fingerprint).sortWithinPartitions(fingerprint, *cells.columns)
+    estimator.setParams(weightCol="count", minWeightFractionPerNode=min(MIN_LEAF_ROWS / n_rows, 0.25))
+    return TreeClassifier(features, estimator.fit(labelled_vectors(laid_out, features, label, keep=["count"])))
 
 
-def fit_tree(
-    df: DataFrame, features: Sequence[ColumnOrName], label: str, *, key: str, seed: int, max_depth: int
-) -> TreeClassifier:
+def fit_tree(df: DataFrame, features: Sequence[str], label: str, *, seed: int, max_depth: int) -> TreeClassifier:
     """One tree that splits by information gain."""
-    tree = DecisionTreeClassifier(
-        impurity="entropy", maxDepth=max_depth, minInstancesPerNode=MIN_LEAF_ROWS, seed=seed
-    )
-    return _fit(tree, df, features, label, key)
+    tree = DecisionTreeClassifier(impurity="entropy", maxDepth=max_depth, seed=seed)
+    return _fit(tree, df.groupBy(*features, label).count(), features, label)
 
 
 def fit_forest(
-    df: DataFrame, features: Sequence[ColumnOrName], label: str, *, key: str, seed: int, max_depth: int, n_trees: int
+    df: DataFrame, features: Sequence[str], label: str, *, key: str, seed: int, max_depth: int, n_trees: int
 ) -> TreeClassifier:
-    """Trees on bootstrap resamples, each split choosing among a random subset of the features."""
-    forest = RandomForestClassifier(
-        numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=MIN_LEAF_ROWS, seed=seed
-    )
-    return _fit(forest, df, features, label, key)
+    """Trees on bootstrap resamples, each split choosing among a random subset of the features.
+
+    Equal rows are resampled in a few random bundles, so that a frequent row is hardly ever left out as a whole.
+    """
+    forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)
+    bundle = F.pmod(random_key(seed, "forest bundles", key), F.lit(BUNDLES_PER_CELL)).alias("_bundle")
+    return _fit(forest, df.groupBy(*features, label, bundle).count(), features, label)

@@ -6,16 +6,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import ColumnOrName
 
-
-def feature_vector(features: Sequence[ColumnOrName]) -> Column:
+def feature_vector(features: Sequence[str]) -> Column:
     """The non-null numeric features as the vector column `features`."""
     values = F.array(*features).cast("array<double>")
     return array_to_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": len(features)}})
 
 
-def labelled_vectors(df: DataFrame, features: Sequence[ColumnOrName], label: str) -> DataFrame:
-    """`features` and `label`. Declaring both classes saves a pass, and holds even if only one occurs."""
+def labelled_vectors(df: DataFrame, features: Sequence[str], label: str, keep: Sequence[str] = ()) -> DataFrame:
+    """`features`, `label` and the kept columns. Declaring both classes saves a pass, and holds if only one occurs."""
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return df.select(feature_vector(features), F.col(label).cast("double").alias("label", metadata=two_classes))
+    return df.select(feature_vector(features), F.col(label).cast("double").alias("label", metadata=two_classes), *keep)

@@ -7,28 +7,25 @@
 4. It then visits only the other cells that come within that distance, and the findings are merged.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import constant
 from tallyframe.operators.joins import attach
 from tallyframe.operators.ordering import first_row_per_group
-from tallyframe.operators.space_tree import SpaceTree, grouped, squared_distances
+from tallyframe.operators.space_tree import SpaceTree, nearest_points
 from tallyframe.sources.storage import materialize
 
 MIN_CELL_POINTS = 500
-MAX_CELL_POINTS = 100_000
+MAX_CELL_POINTS = 25_000
 MAX_CELLS = 65_536
 SAMPLED_POINTS_PER_CELL = 32
-LEAF_POINTS = 64
-QUERIES_PER_CHUNK = 8_192
 
-_FINDINGS = "distances array<double>, keys array<bigint>, targets array<double>"
+_NEIGHBORS = "neighbors array<struct<squared_distance: double, key: bigint, target: double>>"
 
 
 def nearest_neighbors(
@@ -47,26 +44,30 @@ def nearest_neighbors(
     nearest first, with ties to the smallest key. Features must be finite. Without candidates no rows return.
 
     The search is exact unless `slack` is positive. It then skips cells that could only bring a neighbour
-    closer by a factor of 1 + slack, which saves most of the second shuffle in many dimensions.
+    closer by a factor of 1 + slack, which saves much of the second shuffle in many dimensions.
     """
-    # Adding zero turns a negative zero into the plain one.
-    point = F.array(*(F.col(name).cast("double") + 0.0 for name in features)).alias("point")
-    value = F.col(target) if target else F.lit(0)
-    offered = candidates.select(point, F.col(key).cast("bigint").alias("key"), value.cast("double").alias("target"))
-    asked = queries.select(point).distinct()
-    points = materialize(first_row_per_group(offered, ["point"], ["key"], k).unionByName(asked, True))
+    axes = [f"_axis{i}" for i in range(len(features))]
+    position = [F.col(name).cast("double").alias(axis) for name, axis in zip(features, axes)]
+    value = (F.col(target) if target else F.lit(0)).cast("double").alias("target")
+    offered = candidates.select(*position, F.col(key).cast("bigint").alias("key"), value)
+    # With a hash in front, the sort can tell nearly all points apart by its first key.
+    folded = first_row_per_group(offered, [F.xxhash64(*axes), *axes], ["key"], k)
+    points = materialize(folded.unionByName(queries.select(*position).distinct(), allowMissingColumns=True))
     n_offered, n_asked = points.agg(F.count("key"), F.count_if(F.isnull("key"))).first()
 
-    cells = _Cells(points, len(features), n_offered, n_asked)
+    cells = _Cells(points, axes, max(n_offered, n_asked))
     at_home = materialize(cells.search_homes(k, slack))
-    findings = at_home.drop("reach", "visits").unionByName(cells.search_visited(at_home, k))
-    findings = findings.where(F.size("keys") > 0)
-    each_neighbor = F.arrays_zip("distances", "keys", "targets")
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list(each_neighbor))), 1, k)
-    neighbors = findings.groupBy("point").agg(
-        nearest.cast("array<struct<squared_distance: double, key: bigint, target: double>>").alias("neighbors")
+    settled, open_queries = at_home.where(F.size("visits") == 0), at_home.where(F.size("visits") > 0)
+    # A query collects at most k findings from each cell that it visits.
+    merged = (
+        open_queries.select(*axes, "neighbors")
+        .unionByName(cells.search_visited(open_queries, k))
+        .where(F.size("neighbors") > 0)
+        .groupBy(*axes)
+        .agg(F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k).alias("neighbors"))
     )
-    return attach(queries.select("*", point), neighbors, ["point"], n_asked).drop("point")
+    found = settled.where(F.size("neighbors") > 0).select(merged.columns).unionByName(merged)
+    return attach(queries.select("*", *position), found, axes, n_asked).drop(*axes)
 
 
 def nearest_others(df: DataFrame, features: Sequence[str], k: int, *, key: str, slack: float = 0.0) -> DataFrame:
@@ -85,127 +86,83 @@ def nearest_others(df: DataFrame, features: Sequence[str], k: int, *, key: str,
 class _Cells:
     """The division of space among tasks, for `points` in which candidates have a key and queries have none."""
 
-    def __init__(self, points: DataFrame, n_features: int, n_offered: int, n_asked: int):
+    def __init__(self, points: DataFrame, axes: list[str], n_points: int):
         cores = points.sparkSession.sparkContext.defaultParallelism
-        n_points = max(n_offered, n_asked)
-        cell_points = np.clip(n_points // cores, MIN_CELL_POINTS, MAX_CELL_POINTS)
-        share = SAMPLED_POINTS_PER_CELL / max(int(cell_points), n_points // MAX_CELLS)
-        sample = points.sample(min(share, 1.0), seed=0).toArrow()
-        sampled, is_query = _coordinates(sample, n_features), np.asarray(sample["key"].is_null(), dtype=bool)
+        cell_points = max(min(n_points // cores, MAX_CELL_POINTS), MIN_CELL_POINTS, n_points // MAX_CELLS)
+        sample = points.sample(SAMPLED_POINTS_PER_CELL / cell_points, seed=0).toArrow()
+        sampled, is_query = _coordinates(sample, axes), np.asarray(sample["key"].is_null(), dtype=bool)
         tree = SpaceTree(sampled[~is_query], SAMPLED_POINTS_PER_CELL)
         demand = np.bincount(tree.home(sampled[is_query]), minlength=len(tree.child))
         n_copies = np.maximum(1, demand // SAMPLED_POINTS_PER_CELL)
 
-        self._n_features = n_features
-        self._tree = tree
-        self._n_copies = F.get(constant(n_copies.tolist(), "array<int>"), "cell")
-
         def add_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                homes = tree.home(_coordinates(batch, n_features))
-                yield batch.append_column("cell", pa.array(homes, pa.int32()))
+                yield batch.append_column("cell", pa.array(tree.home(_coordinates(batch, axes)), pa.int32()))
 
-        schema = "point array<double>, key bigint, target double, cell int"
-        self._queries = points.where(F.isnull("key")).mapInArrow(add_home, schema).select("point", "cell")
-        self._candidates = points.where(F.isnotnull("key")).mapInArrow(add_home, schema)
+        def with_cell(df: DataFrame) -> DataFrame:
+            return df.mapInArrow(add_home, df.withColumn("cell", F.lit(None).cast("int")).schema)
+
+        self._axes, self._tree = axes, tree
+        self._n_copies = F.get(constant(n_copies.tolist(), "array<int>"), "cell")
+        self._queries = with_cell(points.where(F.isnull("key")).select(axes))
+        self._candidates = with_cell(points.where(F.isnotnull("key")))
 
     def search_homes(self, k: int, slack: float) -> DataFrame:
-        """Each query's findings in its own cell, the `reach` they leave, and the cells that it `visits` next."""
-        tree, n_features = self._tree, self._n_features
+        """Each query's neighbours in its own cell, the `reach` they leave, and the cells that it `visits` next."""
+        tree, axes = self._tree, self._axes
 
         def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            return _search_home(queries, candidates, tree, n_features, k, slack)
+            return _search_home(queries, candidates, tree, axes, k, slack)
 
-        return self._meet(self._queries, search, f"{_FINDINGS}, reach double, visits array<int>")
+        return self._meet(self._queries, search, f"{_NEIGHBORS}, reach double, visits array<int>")
 
-    def search_visited(self, at_home: DataFrame, k: int) -> DataFrame:
-        """The queries' findings within their reach in the cells that they visit."""
-        n_features = self._n_features
+    def search_visited(self, open_queries: DataFrame, k: int) -> DataFrame:
+        """The neighbours within each query's reach, per cell that it visits."""
+        axes = self._axes
 
         def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            findings, _ = _search(queries, candidates, n_features, k, np.asarray(queries["reach"]))
-            return findings
+            neighbors = _search(_coordinates(queries, axes), candidates, axes, k, np.asarray(queries["reach"]))
+            return queries.select(axes).append_column("neighbors", neighbors)
 
-        visits = at_home.select("point", "reach", F.explode("visits").alias("cell"))
-        return self._meet(visits, search, _FINDINGS)
+        return self._meet(open_queries.select(*axes, "reach", F.explode("visits").alias("cell")), search, _NEIGHBORS)
 
-    def _meet(self, queries: DataFrame, search, added_columns: str) -> DataFrame:
-        spread = queries.withColumn("copy", F.pmod(F.hash("point"), self._n_copies))
+    def _meet(self, queries: DataFrame, search: Callable, added_columns: str) -> DataFrame:
+        spread = queries.withColumn("copy", F.pmod(F.hash(*self._axes), self._n_copies))
         copied = self._candidates.withColumn("copy", F.explode(F.sequence(F.lit(0), self._n_copies - 1)))
         meetings = spread.groupBy("cell", "copy").cogroup(copied.groupBy("cell", "copy"))
-        return meetings.applyInArrow(search, f"point array<double>, {added_columns}")
+        return meetings.applyInArrow(search, "".join(f"{axis} double, " for axis in self._axes) + added_columns)
 
 
-def _coordinates(rows: pa.Table | pa.RecordBatch, n_features: int) -> np.ndarray:
-    return np.asarray(pc.list_flatten(rows["point"]), dtype=np.float64).reshape(-1, n_features)
+def _coordinates(rows: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> np.ndarray:
+    return np.column_stack([np.asarray(rows[axis], dtype=np.float64) for axis in axes])
 
 
-def _lists(owners: np.ndarray, values: np.ndarray, n_owners: int) -> pa.ListArray:
+def _lists(owners: np.ndarray, values: pa.Array, n_owners: int) -> pa.ListArray:
     """One list per owner, from values that are sorted by owner."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_owners + 1)).astype(np.int32), values)
 
 
+def _search(spots: np.ndarray, candidates: pa.Table, axes: Sequence[str], k: int, reach: np.ndarray) -> pa.ListArray:
+    """Per spot, up to k nearest candidates within its reach."""
+    candidates = candidates.sort_by("key")
+    asking, distances, members = nearest_points(spots, _coordinates(candidates, axes), k, reach)
+    fields = [distances, *(candidates[name].combine_chunks().take(members) for name in ("key", "target"))]
+    return _lists(asking, pa.StructArray.from_arrays(fields, ["squared_distance", "key", "target"]), len(spots))
+
+
 def _search_home(
-    queries: pa.Table, candidates: pa.Table, tree: SpaceTree, n_features: int, k: int, slack: float
+    queries: pa.Table, candidates: pa.Table, tree: SpaceTree, axes: Sequence[str], k: int, slack: float
 ) -> pa.Table:
-    spots = _coordinates(queries, n_features)
-    findings, reach = _search(queries, candidates, n_features, k, np.full(len(spots), np.inf))
-    # A cell with fewer than k candidates bounds nothing, so the sampled candidates around it have to.
-    short = np.isinf(reach)
-    reach[short] = tree.sure_reach(spots[short], k, 2 * SAMPLED_POINTS_PER_CELL)
-    asking, visited = tree.leaves_within(spots, np.where(short, reach, reach / (1 + slack) ** 2))
+    spots = _coordinates(queries, axes)
+    reach = np.full(len(spots), np.inf)
+    neighbors = _search(spots, candidates, axes, k, reach)
+    if len(candidates) >= k:
+        reach = np.asarray(neighbors.values.field("squared_distance"))[k - 1 :: k]
+    else:
+        # So few candidates bound nothing. The sampled ones around the cell have to, and none may be skipped.
+        reach, slack = tree.sure_reach(spots, k, 2 * SAMPLED_POINTS_PER_CELL), 0.0
+    asking, visited = tree.leaves_within(spots, reach / (1 + slack) ** 2)
     away = np.flatnonzero(visited != np.asarray(queries["cell"])[asking])
     away = away[np.argsort(asking[away])]
-    visits = _lists(asking[away], visited[away].astype(np.int32), len(spots))
-    return findings.append_column("reach", pa.array(reach)).append_column("visits", visits)
-
-
-def _search(
-    queries: pa.Table, candidates: pa.Table, n_features: int, k: int, reach: np.ndarray
-) -> tuple[pa.Table, np.ndarray]:
-    """Up to k nearest candidates within each query's reach, and the k-th distance, infinite if there are fewer."""
-    candidates = candidates.sort_by("key")
-    spots = _coordinates(queries, n_features)
-    hits = [(np.empty(0, dtype=np.int64), np.empty(0), np.empty(0, dtype=np.int64))]
-    if len(spots) and len(candidates):
-        tree = SpaceTree(_coordinates(candidates, n_features), LEAF_POINTS)
-        tree.shrink_to_points()
-        by_leaf = np.argsort(tree.first[tree.home(spots)])
-        for chunk in np.array_split(by_leaf, -(-len(spots) // QUERIES_PER_CHUNK)):
-            asking, distances, members = _nearest_in_tree(tree, spots[chunk], k, reach[chunk])
-            hits.append((chunk[asking], distances, members))
-    asking, distances, members = map(np.concatenate, zip(*hits))
-    order = np.argsort(asking, kind="stable")
-    asking, distances, members = asking[order], distances[order], members[order]
-
-    kth_distance = np.full(len(spots), np.inf)
-    is_kth = _places(asking) == k - 1
-    kth_distance[asking[is_kth]] = distances[is_kth]
-    columns = {
-        "distances": distances,
-        "keys": np.asarray(candidates["key"], dtype=np.int64)[members],
-        "targets": np.asarray(candidates["target"], dtype=np.float64)[members],
-    }
-    lists = {name: _lists(asking, values, len(spots)) for name, values in columns.items()}
-    return pa.table({"point": queries["point"], **lists}), kth_distance
-
-
-def _nearest_in_tree(tree: SpaceTree, spots: np.ndarray, k: int, reach: np.ndarray) -> list[np.ndarray]:
-    """(query, distance, point) of each query's k nearest points within its reach, sorted in that order."""
-    reach = np.minimum(reach, tree.sure_reach(spots, k, 2 * LEAF_POINTS))
-    visitors, leaves = tree.leaves_within(spots, reach)
-    hits = [(visitors[:0], reach[:0], leaves[:0])]
-    for leaf, asking in grouped(leaves, visitors):
-        members = tree.order[tree.first[leaf] : tree.end[leaf]]
-        distances = squared_distances(spots[asking], tree.points[members])
-        rows, columns = np.nonzero(distances <= reach[asking, None])
-        hits.append((asking[rows], distances[rows, columns], members[columns]))
-    asking, distances, members = map(np.concatenate, zip(*hits))
-    order = np.lexsort((members, distances, asking))
-    kept = order[_places(asking[order]) < k]
-    return [asking[kept], distances[kept], members[kept]]
-
-
-def _places(owners: np.ndarray) -> np.ndarray:
-    """Each entry's place, from 0, among the entries of its owner, for sorted owners."""
-    return np.arange(len(owners)) - np.searchsorted(owners, owners)
+    visits = _lists(asking[away], pa.array(visited[away], pa.int32()), len(spots))
+    return pa.table({**{axis: queries[axis] for axis in axes}, "neighbors": neighbors, "reach": reach, "visits": visits})

@@ -89,29 +89,38 @@ def with_group_running_totals(
     order: Sequence[ColumnOrName],
     weights: Mapping[str, ColumnOrName],
     sizes: GroupSizes,
+    wanted: Callable[[Mapping[str, Column], Mapping[str, Column]], Column] | None = None,
 ) -> DataFrame:
     """Running totals within each group; each weight also gets its group's sum, as `<name>_total`.
 
-    Groups are sliced as soon as one of them is more than a task's fair share.
+    Groups are sliced as soon as one of them is more than a task's fair share. `wanted` can then decline slices
+    as in `with_running_totals`, but as an expression, which may use the groups' sums.
     """
     fair_share = sizes.n_rows // df.sparkSession.sparkContext.defaultParallelism
     if sizes.largest <= min(max(fair_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS):
-        columns = {}
-        for name, weight in weights.items():
-            columns[name] = F.sum(weight).over(_so_far(by, order))
-            columns[f"{name}_total"] = F.sum(weight).over(Window.partitionBy(*by))
-        return df.withColumns(columns)
+        return df.withColumns(_group_totals(by, order, weights))
 
     sliced = with_slices(df, order, sizes.n_rows)
-    piece = [*by, SLICE]
-    per_piece, per_row = {}, {}
+    piece, own = [*by, SLICE], {name: f"_own_{name}" for name in weights}
+    sums = sliced.groupBy(*piece).agg(*(F.sum(weight).alias(own[name]) for name, weight in weights.items()))
+    pieces = sums.withColumns(_group_totals(by, [SLICE], own))
+    before = {name: F.col(name) - F.col(own[name]) for name in weights}
+    if wanted:
+        pieces = pieces.where(wanted(before, {name: F.col(name) for name in weights}))
+    starts = pieces.withColumns(before).drop(*own.values())
+    most_pieces = min(sizes.n_rows, sizes.n_groups * slice_count(df, sizes.n_rows))
+    running = {name: F.col(name) + F.sum(weight).over(_so_far(piece, order)) for name, weight in weights.items()}
+    return join_groups(sliced, broadcast_if_small(starts, most_pieces), piece).withColumns(running).drop(SLICE)
+
+
+def _group_totals(
+    by: Sequence[str], order: Sequence[ColumnOrName], weights: Mapping[str, ColumnOrName]
+) -> dict[str, Column]:
+    columns = {}
     for name, weight in weights.items():
-        per_piece[name] = F.sum(name).over(_so_far(by, [SLICE])) - F.col(name)
-        per_piece[f"{name}_total"] = F.sum(name).over(Window.partitionBy(*by))
-        per_row[name] = F.col(name) + F.sum(weight).over(_so_far(piece, order))
-    sums = sliced.groupBy(*piece).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
-    starts = sums.select(*piece, *(column.alias(name) for name, column in per_piece.items()))
-    return join_groups(sliced, starts.hint("shuffle_hash"), piece).withColumns(per_row).drop(SLICE)
+        columns[name] = F.sum(weight).over(_so_far(by, order))
+        columns[f"{name}_total"] = F.sum(weight).over(Window.partitionBy(*by))
+    return columns
 
 
 def with_row_numbers(
@@ -147,7 +156,9 @@ def first_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int, name: str =
     return df.orderBy(*order).limit(n).withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def first_row_per_group(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n: int = 1) -> DataFrame:
+def first_row_per_group(
+    df: DataFrame, by: Sequence[ColumnOrName], order: Sequence[ColumnOrName], n: int = 1
+) -> DataFrame:
     """Each group's first row, or first `n` rows, such as the row with the smallest value.
 
     Spark applies the limit in every task before the shuffle, so a hot group arrives already cut down.

@@ -1,6 +1,6 @@
 """Exact and approximate quartiles, box statistics and outliers, per group."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -40,8 +40,9 @@ class QuantileRule(Enum):
 class Distribution:
     """The finite values of a column within each group, counted once and ready for order statistics.
 
-    Rows are first reduced to one count per distinct value, so frequent values cost nothing, and the counts
-    are then accumulated in slices. Unlike `percentile`, no task ever holds all values of a large group.
+    Rows are first reduced to one count per distinct value, so frequent values cost nothing. Large groups are
+    then cut into slices, and only the slices that hold a wanted rank are sorted. Unlike with `percentile`, no
+    task ever holds all values of a large group.
     """
 
     def __init__(self, df: DataFrame, value: str, by: Sequence[str]):
@@ -55,14 +56,17 @@ class Distribution:
 
     def five_numbers(self, rule: QuantileRule = QuantileRule.LINEAR) -> DataFrame:
         """Per group: `n`, `min_value`, `q1`, `median`, `q3` and `max_value`."""
-        ranked = with_group_running_totals(self.counts, self.by, [self.value], {"rank": "frequency"}, self.sizes)
+        n = F.col("rank_total")
+        ranks = [F.lit(1.0), *(rule.rank(n, p) for p in QUARTILES.values()), n]
+
+        def holds_a_rank(before: Mapping[str, Column], through: Mapping[str, Column]) -> Column:
+            return F.exists(F.array(*ranks), lambda rank: (before["rank"] < rank) & (rank < through["rank"] + 1))
+
+        weights = {"rank": "frequency"}
         return (
-            ranked.groupBy(*self.by, F.col("rank_total"))
-            .agg(
-                F.min(self.value).alias("min_value"),
-                *(self._value_at(rule.rank(F.col("rank_total"), p)).alias(q) for q, p in QUARTILES.items()),
-                F.max(self.value).alias("max_value"),
-            )
+            with_group_running_totals(self.counts, self.by, [self.value], weights, self.sizes, holds_a_rank)
+            .groupBy(*self.by, n)
+            .agg(*(self._value_at(rank).alias(name) for name, rank in zip(FIVE_NUMBERS, ranks)))
             .withColumnRenamed("rank_total", "n")
         )
 

@@ -18,6 +18,7 @@ from tallyframe.sources.storage import inline_table, materialize
 
 # The approximate curve is exact at this many quantiles of the negatives' scores, and straight in between.
 APPROXIMATE_THRESHOLDS = 500
+THRESHOLD_RANK_ERROR = 0.001
 
 
 def _usable(df: DataFrame, score: str, label: str) -> DataFrame:
@@ -80,12 +81,12 @@ def approximate_roc(df: DataFrame, score: str, label: str, n_steps: int = 100) -
     """`sensitivity` at evenly spaced values of `false_positive_rate`, and `auc`, without sorting the scores.
 
     One pass sketches the negatives' quantiles, and a second counts both classes at and between them. Only
-    the order within a gap, which holds about 0.2% of the negatives, is unknown. An empty class gives no rows.
+    the order within a gap, which holds at most 0.4% of the negatives, is unknown. An empty class gives no rows.
     """
     schema = "point_no int, false_positive_rate double, sensitivity double, auc double"
     rows = _usable(df, score, label)
     shares = np.linspace(0, 1, APPROXIMATE_THRESHOLDS + 1).tolist()
-    cuts = sorted(set(rows.where(F.col(label) == 0).approxQuantile(score, shares, 0.1 / APPROXIMATE_THRESHOLDS)))
+    cuts = sorted(set(rows.where(F.col(label) == 0).approxQuantile(score, shares, THRESHOLD_RANK_ERROR)))
     cut_array, passed = constant(cuts, "array<double>"), F.col("_cuts_passed")
     band = 2 * passed - F.equal_null(F.get(cut_array, passed - 1), score).cast("int")
     located = with_search_position(rows, "_cuts_passed", cut_array, len(cuts), F.col(score))

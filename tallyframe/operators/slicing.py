@@ -5,6 +5,7 @@ become fixed cut points, and each row finds its slice by binary search. Because
 of the plan, every pass over the table, and every retried task, sees the same slices.
 """
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +44,7 @@ def slice_count(df: DataFrame, n_rows: int) -> int:
 
 
 def with_slices(df: DataFrame, order: Sequence[ColumnOrName], n_rows: int) -> DataFrame:
-    """Add the column `SLICE`, which never falls along the ascending, nulls-first `order`.
+    """Add the column `SLICE`, a number below `slice_count` that never falls along the ascending `order`.
 
     Rows that tie share a slice, so end the order with a key wherever one value may be frequent.
     """
@@ -53,6 +54,7 @@ def with_slices(df: DataFrame, order: Sequence[ColumnOrName], n_rows: int) -> Da
     parts = [as_column(part) for part in order]
     key = parts[0] if len(parts) == 1 else F.struct(*(part.alias(f"part{i}") for i, part in enumerate(parts)))
     sampled = df.select(key.alias("cut")).sample(n_cuts / n_rows, seed=0).dropna()
-    cuts = [row.asDict(recursive=True)["cut"] for row in sampled.collect()]
+    drawn = [row.asDict(recursive=True)["cut"] for row in sampled.collect()]
+    cuts = random.Random(0).sample(drawn, min(len(drawn), n_cuts))
     sorted_cuts = F.sort_array(constant(cuts, ArrayType(sampled.schema["cut"].dataType)))
     return with_search_position(df, SLICE, sorted_cuts, len(cuts), key)

@@ -5,6 +5,9 @@ All distances here are squared Euclidean ones.
 
 import numpy as np
 
+LEAF_POINTS = 64
+QUERIES_PER_CHUNK = 8_192
+
 
 def squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """From each query to each point. Summing squared differences keeps equal distances exactly equal."""
@@ -69,7 +72,7 @@ class SpaceTree:
             return np.full(len(queries), np.inf)
         width = min(max(n_tried, k), len(self.points))
         reach = np.empty(len(queries))
-        for leaf, asking in grouped(self.home(queries), np.arange(len(queries))):
+        for leaf, asking in _grouped(self.home(queries), np.arange(len(queries))):
             start = min(max((self.first[leaf] + self.end[leaf] - width) // 2, 0), len(self.points) - width)
             distances = squared_distances(queries[asking], self.points[self.order[start : start + width]])
             reach[asking] = np.partition(distances, k - 1, axis=1)[:, k - 1]
@@ -91,8 +94,37 @@ class SpaceTree:
         return tuple(map(np.concatenate, zip(*found)))
 
 
-def grouped(labels: np.ndarray, items: np.ndarray) -> zip:
+def _grouped(labels: np.ndarray, items: np.ndarray) -> zip:
     """Each distinct label with its items."""
     order = np.argsort(labels, kind="stable")
     distinct, starts = np.unique(labels[order], return_index=True)
     return zip(distinct, np.split(items[order], starts[1:]))
+
+
+def nearest_points(queries: np.ndarray, points: np.ndarray, k: int, reach: np.ndarray) -> list[np.ndarray]:
+    """The (query, distance, point) of each query's k nearest points within its reach, sorted in that order."""
+    hits = [(np.empty(0, dtype=np.int64), np.empty(0), np.empty(0, dtype=np.int64))]
+    if not len(queries) or not len(points):
+        return list(hits[0])
+    tree = SpaceTree(points, LEAF_POINTS)
+    tree.shrink_to_points()
+    in_leaf_order = np.argsort(tree.first[tree.home(queries)])
+    for chunk in np.array_split(in_leaf_order, -(-len(queries) // QUERIES_PER_CHUNK)):
+        spots = queries[chunk]
+        limit = np.minimum(reach[chunk], tree.sure_reach(spots, k, 2 * LEAF_POINTS))
+        visitors, leaves = tree.leaves_within(spots, limit)
+        within_limit = hits[:1]
+        for leaf, asking in _grouped(leaves, visitors):
+            members = tree.order[tree.first[leaf] : tree.end[leaf]]
+            distances = squared_distances(spots[asking], points[members])
+            rows, columns = np.nonzero(distances <= limit[asking, None])
+            within_limit.append((chunk[asking[rows]], distances[rows, columns], members[columns]))
+        hits.append(_first_per_query(within_limit, k))
+    return _first_per_query(hits, k)
+
+
+def _first_per_query(hits: list, k: int) -> list[np.ndarray]:
+    asking, distances, members = map(np.concatenate, zip(*hits))
+    order = np.lexsort((members, distances, asking))
+    place = np.arange(len(order)) - np.searchsorted(asking[order], asking[order])
+    return [column[order[place < k]] for column in (asking, distances, members)]

@@ -31,7 +31,8 @@ from tallyframe.sources.storage import inline_table, materialize
 Classifier = Callable[[DataFrame, DataFrame, Sequence[str], int], DataFrame]
 
 TREE_DEPTH = 7
-FOREST_DEPTH, FOREST_TREES = 8, 20
+FOREST_DEPTH = 8
+FOREST_TREES = 20
 NETWORK = NetworkSettings(hidden=(16,), epochs=20)
 N_NEIGHBORS = 5
 # Below every real code and measurement, so that a tree can split the missing values off.
@@ -67,7 +68,7 @@ def one_rule(train: DataFrame, others: DataFrame, features: Sequence[str], seed:
 
 def tree(train: DataFrame, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
     """One classification tree."""
-    model = fit_tree(_for_trees(train, features), features, LABEL, key=KEY, seed=seed, max_depth=TREE_DEPTH)
+    model = fit_tree(_for_trees(train, features), features, LABEL, seed=seed, max_depth=TREE_DEPTH)
     return _with_prediction(model.transform(_for_trees(others, features)))
 
 

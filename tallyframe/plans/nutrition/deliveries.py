@@ -10,7 +10,7 @@ from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.operators.reshaping import computed_once
 from tallyframe.plans.nutrition.measures import has_country_code
 from tallyframe.sources.csv_files import read_csv_inferred
-from tallyframe.sources.lines import infer_field_types, is_valid, split_quoted_lines, with_typed_fields
+from tallyframe.sources.lines import csv_fault, infer_field_types, is_csv_record, with_typed_fields
 from tallyframe.sources.reports import Report
 from tallyframe.sources.storage import materialize, new_folder
 from tallyframe.sources.tables import DISTRICT_RATES, NUTRITION_SURVEYS, SURVEY_CSV_LINES, SchemaMismatch
@@ -42,19 +42,20 @@ def delivery_schema() -> StructType:
     return StructType([StructField("row_index", LongType()), *NUTRITION_SURVEYS.schema.fields[1:]])
 
 
-def _split_records(lines: DataFrame) -> DataFrame:
-    return split_quoted_lines(lines.where(F.col("line_no") != HEADER_LINE_NO), len(delivery_schema()))
+def _records(lines: DataFrame, *, well_formed: bool = True) -> DataFrame:
+    below_header = F.col("line_no") != HEADER_LINE_NO
+    return lines.where(below_header & (is_csv_record(len(delivery_schema())) == well_formed))
 
 
 def delivered_surveys(lines: DataFrame) -> DataFrame:
     """The well-formed records among the delivered lines as typed surveys, each with its `line_id`."""
     schema = delivery_schema()
-    return with_typed_fields(_split_records(lines).where(is_valid()), schema).select("line_id", *schema.names)
+    return with_typed_fields(_records(lines), schema).select("line_id", *schema.names)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The malformed records, each with its place in its file and the `verdict` on it."""
-    return _split_records(lines).where(~is_valid()).drop("fields")
+    return _records(lines, well_formed=False).withColumn("verdict", csv_fault())
 
 
 def survey_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ def survey_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def survey_csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each delivered field would be given, and how many values stand in the way of a number."""
-    return infer_field_types(_split_records(SURVEY_CSV_LINES.read(spark, data_dir)), len(delivery_schema()))
+    return infer_field_types(_records(SURVEY_CSV_LINES.read(spark, data_dir)), len(delivery_schema()))
 
 
 class StuntingSummary:

@@ -1,17 +1,17 @@
 """Validation and typing of comma-separated lines that arrive as text, in a column `raw_line`.
 
-Spark's CSV reader repairs or hides malformed lines. Here every line gets a verdict instead, so that a job
-can set the bad ones aside and account for all of them.
+Spark's CSV reader repairs or hides malformed lines. Here every line gets a verdict first, so that a job can
+set the bad ones aside and account for all of them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StructType
+from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
 
 from tallyframe.functions.columns import all_of
-from tallyframe.functions.numbers import WHITE_SPACE, parse_decimal, parse_integer
+from tallyframe.functions.numbers import DECIMAL, INTEGER, is_decimal, is_finite, parse_decimal, parse_integer
 from tallyframe.operators.reshaping import computed_once
 
 LINE = "raw_line"
@@ -33,58 +33,58 @@ def is_valid() -> Column:
     return F.col("verdict") == VALID
 
 
-def split_quoted_lines(lines: DataFrame, n_fields: int) -> DataFrame:
-    """Add `verdict` ('valid', 'bad_quoting' or 'wrong_field_count') and a valid line's raw `fields`."""
-    line = F.col(LINE)
-    verdict = (
-        F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}+\z"), VALID)
-        .when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "wrong_field_count")
-        .otherwise("bad_quoting")
-    )
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return computed_once(lines, {"verdict": verdict}).withColumn("fields", F.when(is_valid(), fields))
+def is_csv_record(n_fields: int) -> Column:
+    """True for a line of exactly so many fields, each without quotes or wholly quoted with inner ones doubled."""
+    return F.col(LINE).rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}+\z")
+
+
+def csv_fault() -> Column:
+    """Why a line is no CSV record: 'bad_quoting' or else 'wrong_field_count'."""
+    well_quoted = F.col(LINE).rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(well_quoted, "wrong_field_count").otherwise("bad_quoting")
+
 
+def _with_texts(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add each field without its quoting and outer spaces."""
+    fields = F.from_csv(LINE, ", ".join(f"`{name}` string" for name in names), {"escape": '"'})
+    texts = {name: F.trim(f"_fields.`{name}`") for name in names}
+    return records.withColumn("_fields", fields).withColumns(texts).drop("_fields")
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.trim(F.when(field.startswith('"'), inner).otherwise(field))
 
+def _typed(field: StructField) -> Column:
+    if isinstance(field.dataType, DoubleType):
+        return parse_decimal(field.name)
+    if isinstance(field.dataType, IntegralType):
+        return parse_integer(field.name, field.dataType.simpleString())
+    text = F.col(field.name)
+    return F.when(~text.isin(*MISSING_MARKERS), text.try_cast(field.dataType))
 
-def with_typed_fields(split_lines: DataFrame, schema: StructType) -> DataFrame:
-    """Turn `fields` into columns that are named and typed by position.
+
+def with_typed_fields(records: DataFrame, schema: StructType) -> DataFrame:
+    """Add the fields of lines that passed `is_csv_record`, named and typed by position.
 
     A field that is missing, or is no number of its column's type, becomes null; its row stays.
     """
-    fields = F.col("fields")
-    texts = split_lines.withColumns({name: _unquoted(fields[i]) for i, name in enumerate(schema.names)})
-    typed = {}
-    for field in schema:
-        if isinstance(field.dataType, DoubleType):
-            typed[field.name] = parse_decimal(field.name)
-        elif isinstance(field.dataType, IntegralType):
-            typed[field.name] = parse_integer(field.name, field.dataType.simpleString())
-        else:
-            text = F.col(field.name)
-            typed[field.name] = F.when(~text.isin(*MISSING_MARKERS), text.try_cast(field.dataType))
-    return texts.withColumns(typed).drop("fields")
-
-
-def infer_field_types(split_lines: DataFrame, n_fields: int) -> DataFrame:
-    """Per `field_no`, count the valid lines' missing, integer, decimal and text values, and pick a type."""
+    return _with_texts(records, schema.names).withColumns({field.name: _typed(field) for field in schema})
+
+
+def infer_field_types(records: DataFrame, n_fields: int) -> DataFrame:
+    """Per `field_no`, count the records' missing, integer, decimal and text values, and pick a type."""
     text = F.col("text")
     kinds = ("n_missing", "n_integer", "n_decimal", "n_text")
     kind = (
-        F.when(text.isin(*MISSING_MARKERS), kinds.index("n_missing"))
+        F.when(text.isNull() | text.isin(*MISSING_MARKERS), kinds.index("n_missing"))
         .when(parse_integer(text).isNotNull(), kinds.index("n_integer"))
-        .when(parse_decimal(text).isNotNull(), kinds.index("n_decimal"))
+        .when(is_decimal(text), kinds.index("n_decimal"))
         .otherwise(kinds.index("n_text"))
     )
+    names = [f"field{place}" for place in range(n_fields)]
     seen = (
-        split_lines.select(F.posexplode("fields").alias("place", "field"))
-        .select("place", _unquoted(F.col("field")).alias("text"))
+        _with_texts(records, names)
+        .select(F.posexplode(F.array(*names)).alias("place", "text"))
         .select("place", kind.alias("kind"))
     )
-    every_field = split_lines.sparkSession.range(n_fields, numPartitions=1).toDF("place")
+    every_field = records.sparkSession.range(n_fields, numPartitions=1).toDF("place")
     inferred_type = (
         F.when(F.col("n_text") > 0, "string")
         .when(F.col("n_decimal") > 0, "double")
@@ -99,23 +99,29 @@ def infer_field_types(split_lines: DataFrame, n_fields: int) -> DataFrame:
     )
 
 
+def _begins_with_fields(n_fields: int, patterns: Mapping[int, str]) -> Column:
+    """True if the line has at least so many fields, and the listed ones match but for outer white space."""
+    fields = (rf"\s*+{patterns[place]}\s*+" if place in patterns else "[^,]*+" for place in range(n_fields))
+    return F.col(LINE).rlike(rf"\A{','.join(fields)}(?:,|\z)")
+
+
 def parse_labelled_lines(lines: DataFrame, features: Mapping[str, int], label: int) -> DataFrame:
     """Read numeric features and a whole-number class from the given zero-based fields of unquoted lines.
 
     Adds the features, `label_class` and `verdict`: the first that applies of 'blank', 'too_few_fields',
-    'bad_label', 'bad_feature' and 'valid'. Fields that are not asked for may hold anything.
+    'bad_label', 'bad_feature' and 'valid'. Fields that are not asked for may hold anything. A valid line
+    costs one pattern match and one split; only the others are looked at further.
     """
     n_fields = max(label, *features.values()) + 1
-    fields = F.col("fields")
-    values = {name: parse_decimal(F.get(fields, place), WHITE_SPACE) for name, place in features.items()}
-    values["label_class"] = parse_integer(F.get(fields, label), "double", WHITE_SPACE)
-    values["n_fields"] = F.size(fields)
+    well_formed = _begins_with_fields(n_fields, dict.fromkeys(features.values(), DECIMAL) | {label: INTEGER})
+    split = lines.withColumn("_fields", F.when(well_formed, F.split(LINE, ",", n_fields + 1)))
+    places = {**features, "label_class": label}
+    parsed = computed_once(split, {name: F.get("_fields", place).cast("double") for name, place in places.items()})
     verdict = (
-        F.when(~F.col(LINE).rlike(r"\S"), "blank")
-        .when(F.col("n_fields") < n_fields, "too_few_fields")
-        .when(F.isnull("label_class"), "bad_label")
-        .when(all_of(F.isnotnull(name) for name in features), VALID)
+        F.when(all_of(map(is_finite, features)), VALID)
+        .when(~F.col(LINE).rlike(r"\S"), "blank")
+        .when(~_begins_with_fields(n_fields, {}), "too_few_fields")
+        .when(~_begins_with_fields(n_fields, {label: INTEGER}), "bad_label")
         .otherwise("bad_feature")
     )
-    parsed = computed_once(lines.withColumn("fields", F.split(LINE, ",", n_fields + 1)), values)
-    return parsed.withColumn("verdict", verdict).drop("fields", "n_fields")
+    return parsed.withColumn("verdict", verdict).drop("_fields")

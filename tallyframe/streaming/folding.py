@@ -1,6 +1,7 @@
 """Folding a stream into stored tables, each batch exactly once."""
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
@@ -27,8 +28,9 @@ def fold_stream(stream: DataFrame, folder: str, update: Update) -> DataFrame:
             # Stateful steps upstream save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with cached(batch) as rows:
-            tables.commit(update(rows, tables.current(SUMMARY)), version=batch_id)
+        changes = update(batch, tables.current(SUMMARY))
+        with cached(batch) if len(changes) > 1 else nullcontext():
+            tables.commit(changes, version=batch_id)
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{folder}/_progress")
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tallyframe.models import network
+from tallyframe.models.layers import initial_parameters
 from tallyframe.models.network import NetworkSettings, train_network
 from tallyframe.sources.versions import VersionedTables
 from tests.support import to_pandas, to_spark
@@ -24,7 +25,7 @@ def train(df, settings=SETTINGS, **options):
 
 def test_one_step_follows_the_numerical_gradient():
     sizes, generator = (3, 5, 4, 1), np.random.default_rng(7)
-    start = network._initial_parameters(sizes, seed=1) + 0.1
+    start = initial_parameters(sizes, seed=1) + 0.1
     rows = np.column_stack([generator.normal(size=(20, 3)), generator.integers(0, 2, 20), np.ones(20)])
     nudges = 1e-6 * np.eye(len(start))
     up, down = (network._summed_losses(rows, start + sign * nudges, sizes)[:, 0] / 20 for sign in (1, -1))
@@ -47,10 +48,10 @@ def test_a_stopped_run_resumes_to_exactly_the_same_result(spark, quadrants, tmp_
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(VersionedTables, "commit", commit_and_stop)
         train(quadrants, progress_dir=str(tmp_path))
-    assert len(VersionedTables(spark, str(tmp_path)).note["history"]) == network.MAX_LOCAL_EPOCHS
+    assert len(VersionedTables(spark, str(tmp_path)).note["history"]) == network.EPOCHS_PER_AVERAGE
 
     resumed, straight = train(quadrants.repartition(5), progress_dir=str(tmp_path)), train(quadrants)
-    assert VersionedTables(spark, str(tmp_path)).next_version == -(-SETTINGS.epochs // network.MAX_LOCAL_EPOCHS)
+    assert VersionedTables(spark, str(tmp_path)).next_version == -(-SETTINGS.epochs // network.EPOCHS_PER_AVERAGE)
     assert resumed.history == straight.history and np.array_equal(resumed.parameters, straight.parameters)
     with pytest.raises(ValueError, match="holds another run"):
         train(quadrants.where("key <> 3"), progress_dir=str(tmp_path))
