@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.aggregates import total
@@ -38,10 +38,10 @@ class _Counts:
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """The log odds of a row whose categories are all unseen, and the `evidence` that each seen one adds."""
+    """A row's log odds if its categories are all unseen, and the `evidence` that each seen one adds."""
 
     features: Sequence[str]
-    base_log_odds: float
+    base_log_odds: Column
     evidence: DataFrame
     n_categories: int
 
@@ -56,8 +56,25 @@ class NaiveBayes:
         )
 
 
-def fit_naive_bayes(df: DataFrame, features: Sequence[str], label: str) -> NaiveBayes | None:
-    """Take the features as independent within each label, adding one to every category's count."""
+def _gaussian_evidence(df: DataFrame, numbers: Sequence[str], label: str) -> list[Column]:
+    """Per number that varies under both labels, the log ratio of its two normal densities; 0 where it is null."""
+    shapes = (F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in numbers)
+    by_label = {row[0]: row[1:] for row in df.groupBy(F.col(label) == 1).agg(*shapes).collect()} if numbers else {}
+    evidence = []
+    for name, (mean0, sd0), (mean1, sd1) in zip(numbers, by_label.get(False, ()), by_label.get(True, ())):
+        if sd0 and sd1:
+            z0, z1 = (F.col(name) - mean0) / sd0, (F.col(name) - mean1) / sd1
+            evidence.append(F.coalesce((z0 * z0 - z1 * z1) / 2 + math.log(sd0 / sd1), F.lit(0.0)))
+    return evidence
+
+
+def fit_naive_bayes(
+    df: DataFrame, features: Sequence[str], label: str, numbers: Sequence[str] = ()
+) -> NaiveBayes | None:
+    """Take the features as independent within each label, adding one to every category's count.
+
+    `numbers` are further features that are not categories, but normally distributed within each label.
+    """
     counts = _Counts(df, features, label)
     if not counts.summaries:
         return None
@@ -65,7 +82,8 @@ def fit_naive_bayes(df: DataFrame, features: Sequence[str], label: str) -> Naive
     prior = math.log(n1 / n0) if n0 and n1 else math.copysign(math.inf, n1 - n0)
     unseen = sum(math.log((n0 + row.n_categories) / (n1 + row.n_categories)) for row in counts.summaries)
     evidence = counts.table.select("feature_no", "category", (F.log1p("n1") - F.log1p("n0")).alias("evidence"))
-    return NaiveBayes(features, prior + unseen, evidence, sum(row.n_categories for row in counts.summaries))
+    base_log_odds = sum(_gaussian_evidence(df, numbers, label), F.lit(prior + unseen))
+    return NaiveBayes(features, base_log_odds, evidence, sum(row.n_categories for row in counts.summaries))
 
 
 @dataclass(frozen=True)

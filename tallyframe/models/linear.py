@@ -30,7 +30,7 @@ class LinearClassifier:
 
     def margin(self) -> Column:
         margin = weighted_sum(self.features, self.weights)
-        return margin if self.decimals is None else F.rint(margin * 10.0**self.decimals) / 10.0**self.decimals
+        return margin if self.decimals is None else F.round(margin, self.decimals)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add `margin` and `predicted`."""

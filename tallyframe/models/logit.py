@@ -43,7 +43,7 @@ class _Moments(NamedTuple):
 
 
 class _Newton:
-    """One model's search. It works on terms minus their means, which keeps the matrices well conditioned."""
+    """One model's search. It works on terms minus their `means`, which keeps the matrices well conditioned."""
 
     def __init__(self, terms: Sequence[str], n: int, label_mean: float, term_means: Sequence[float]):
         self._terms, self._n = tuple(terms), n
@@ -75,6 +75,13 @@ class _Newton:
             if gain < self._gain / 10:
                 self.fit = self._uncentered(covariance)
         self._loss, self._gain = moments.loss, gain
+        self._recenter(moments.information[0, 1:] / moments.information[0, 0])
+
+    def _recenter(self, offsets: np.ndarray) -> None:
+        """Follow the means that the fit weights, which an extreme value stops distorting once it is explained."""
+        self.means += offsets
+        for coefficients in (self._accepted, self.coefficients):
+            coefficients[0] += coefficients[1:] @ offsets
 
     def _uncentered(self, covariance: np.ndarray) -> LogitFit:
         shift = np.eye(len(covariance))
@@ -151,8 +158,8 @@ def fit_each_term(df: DataFrame, terms: Sequence[str], label: str) -> DataFrame:
 
 def _fit_in_memory(values: np.ndarray, labels: np.ndarray, terms: Sequence[str]) -> LogitFit | None:
     search = _Newton(terms, len(labels), labels.mean(), values.mean(axis=0))
-    signed = np.column_stack([np.ones(len(labels)), values - search.means]) * (2 * labels - 1)[:, None]
     while search.searching:
+        signed = np.column_stack([np.ones(len(labels)), values - search.means]) * (2 * labels - 1)[:, None]
         margin = signed @ search.coefficients
         miss = np.exp(-np.logaddexp(0, margin))
         information = signed.T @ (signed * (miss * (1 - miss))[:, None])

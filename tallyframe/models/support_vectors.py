@@ -3,12 +3,12 @@
 Both minimise |w|^2 / 2 + cost * (the summed distances of the decision values from their wanted intervals):
 beyond 1 or -1 for a class, within epsilon of a target. The corners of that loss are rounded off, and Newton
 steps follow the optimum while the rounding shrinks (Chapelle 2007). Each step is one distributed pass, and
-the search ends when the duality gap shows that the objective is within `tolerance` of its minimum. That
-takes around ten passes, where first-order solvers take hundreds.
+the search ends when the estimated distance to the minimum is under `tolerance` times the objective. On large
+tables that takes around ten passes.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -23,6 +23,8 @@ from tallyframe.models.kernels import FeatureMap
 
 MAX_PASSES = 1_000
 SHRINK_FACTOR = 4
+MAX_IMBALANCE = 0.01
+NEGLIGIBLE_OBJECTIVE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ def fit_support_vector_classifier(
     positive = F.col(label) == 1
     low, high = F.when(positive, 1.0).otherwise(-math.inf), F.when(positive, math.inf).otherwise(-1.0)
     with numeric_blocks(df.select(*features, low, high, F.lit(float(cost)))) as blocks:
-        return _minimize(blocks, features, kernel, fit_intercept, tolerance)
+        return _fit(blocks, features, kernel, fit_intercept, tolerance)
 
 
 def fit_support_vector_regression(
@@ -80,7 +82,7 @@ def fit_support_vector_regression(
     row_cost = float(cost) * (F.col(frequency) if frequency else F.lit(1))
     intervals = df.select(*features, F.col(target) - epsilon, F.col(target) + epsilon, row_cost)
     with numeric_blocks(intervals, n_rows) as blocks:
-        return _minimize(blocks, features, kernel, True, tolerance)
+        return _fit(blocks, features, kernel, True, tolerance)
 
 
 class _Point(NamedTuple):
@@ -90,17 +92,13 @@ class _Point(NamedTuple):
     rounding: float
 
 
-def _design(inputs: np.ndarray, kernel: FeatureMap, fit_intercept: bool) -> np.ndarray:
-    return np.column_stack([kernel(inputs), np.ones(len(inputs))]) if fit_intercept else kernel(inputs)
-
-
-def _loss_sums(block: np.ndarray, kernel: FeatureMap, fit_intercept: bool, at: _Point, before: _Point) -> np.ndarray:
-    """For rows of (inputs, low, high, cost): the loss, the rounded loss, the gap, its gradient and curvature.
+def _loss_sums(block: np.ndarray, design_of: Callable, at: _Point, before: _Point) -> np.ndarray:
+    """The fields of `_Sums` in one vector, for rows of (inputs, low, high, cost).
 
     The curvature uses each row's slope at the point before, as in a primal-dual method (Chan, Golub and
     Mulet 1999). Rows that have just crossed a corner then hold the step back, which spares most line searches.
     """
-    design = _design(block[:, :-3], kernel, fit_intercept)
+    design = design_of(block[:, :-3])
     low, high, costs = block[:, -3:].T
     values, values_before = design @ at.coefficients, design @ before.coefficients
     totals, slopes, curvatures = np.zeros(3), np.zeros(len(block)), np.zeros(len(block))
@@ -114,8 +112,27 @@ def _loss_sums(block: np.ndarray, kernel: FeatureMap, fit_intercept: bool, at: _
         slopes[rows] += direction * cost * (loss + surplus) / radius
         agreement = excess / radius * excess_before / np.hypot(excess_before, before.rounding)
         curvatures[rows] += cost * np.maximum(1 - agreement, 0) / (2 * radius)
+    gradient, pull = slopes @ design, np.abs(slopes) @ np.abs(design)
     scaled = design * np.sqrt(curvatures)[:, None]
-    return np.concatenate([totals, slopes @ design, (scaled.T @ scaled).ravel()])
+    return np.concatenate([totals, gradient, pull, (scaled.T @ scaled).ravel()])
+
+
+class _Sums(NamedTuple):
+    """What a pass finds. `gap` is the duality gap that rounding leaves, and `pull` the gradient without signs."""
+
+    loss: float
+    rounded_loss: float
+    gap: float
+    gradient: np.ndarray
+    pull: np.ndarray
+    curvature: np.ndarray
+
+    @classmethod
+    def from_vector(cls, sums: np.ndarray, size: int) -> "_Sums":
+        if not np.isfinite(sums).all():
+            raise ArithmeticError("The inputs are too large for a support vector fit; scale them first.")
+        rows = sums[3:].reshape(-1, size)
+        return cls(*sums[:3], rows[0], rows[1], rows[2:])
 
 
 def _newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
@@ -124,32 +141,42 @@ def _newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
     return -scale * np.linalg.solve(balanced, gradient * scale)
 
 
-def _minimize(
-    blocks: Blocks, features: Sequence[str], kernel: FeatureMap, fit_intercept: bool, tolerance: float
-) -> SupportVectorModel:
-    size = _design(np.zeros((1, len(features))), kernel, fit_intercept).shape[1]
-    n_weights = size - fit_intercept
-    is_weight = np.arange(size) < n_weights
+def _minimize(blocks: Blocks, design_of: Callable, is_penalized: np.ndarray, tolerance: float) -> np.ndarray:
+    """The coefficients of the design's columns that minimise the objective; all zero without rows."""
+    size = len(is_penalized)
     at, accepted, to_beat = _Point(np.zeros(size), 1.0), _Point(np.zeros(size), math.inf), math.inf
     for _ in range(MAX_PASSES):
-        sums = blocks.reduce(partial(_loss_sums, kernel=kernel, fit_intercept=fit_intercept, at=at, before=accepted))
-        if sums is None:
-            break
-        loss, rounded_loss, gap = sums[:3]
-        weights = at.coefficients * is_weight
+        vector = blocks.reduce(partial(_loss_sums, design_of=design_of, at=at, before=accepted))
+        if vector is None:
+            return at.coefficients
+        sums, weights = _Sums.from_vector(vector, size), at.coefficients * is_penalized
         penalty = weights @ weights / 2
-        if penalty + rounded_loss > to_beat:
-            shorter = (at.coefficients - accepted.coefficients) / SHRINK_FACTOR
-            at = at._replace(coefficients=accepted.coefficients + shorter)
+        if penalty + sums.rounded_loss > to_beat:
+            shorter_step = (at.coefficients - accepted.coefficients) / SHRINK_FACTOR
+            at = at._replace(coefficients=accepted.coefficients + shorter_step)
             continue
-        gradient = weights + sums[3 : 3 + size]
-        step = _newton_step(gradient, np.diag(is_weight) + sums[3 + size :].reshape(size, size))
-        expected_gain = -gradient @ step
-        if min(gap + expected_gain, penalty + loss) <= tolerance * (penalty + loss) + 1e-12:
-            break
-        accepted, to_beat = at, penalty + rounded_loss
-        at = _Point(at.coefficients + step, at.rounding / SHRINK_FACTOR if expected_gain < gap else at.rounding)
-    else:
-        raise ArithmeticError(f"The support vector fit did not converge in {MAX_PASSES} passes.")
-    intercept = float(at.coefficients[-1]) if fit_intercept else 0.0
-    return SupportVectorModel(tuple(features), kernel, at.coefficients[:n_weights], intercept)
+
+        objective, gradient = penalty + sums.loss, weights + sums.gradient
+        step = _newton_step(gradient, np.diag(is_penalized) + sums.curvature)
+        expected_gain, allowance = -gradient @ step, tolerance * objective
+        # One extreme row can make a step's gain look small. The pulls on some coefficient then do not cancel.
+        is_balanced = (np.abs(gradient) <= MAX_IMBALANCE * sums.pull + math.sqrt(allowance / size)).all()
+        if objective < NEGLIGIBLE_OBJECTIVE or (is_balanced and sums.gap + expected_gain <= allowance):
+            return at.coefficients
+        sharpen = sums.gap > max(expected_gain, allowance / 2)
+        accepted, to_beat = at, penalty + sums.rounded_loss
+        at = _Point(at.coefficients + step, at.rounding / SHRINK_FACTOR if sharpen else at.rounding)
+    raise ArithmeticError(f"The support vector fit did not converge in {MAX_PASSES} passes.")
+
+
+def _fit(
+    blocks: Blocks, features: Sequence[str], kernel: FeatureMap, fit_intercept: bool, tolerance: float
+) -> SupportVectorModel:
+    def with_ones(inputs: np.ndarray) -> np.ndarray:
+        return np.column_stack([kernel(inputs), np.ones(len(inputs))])
+
+    n_weights = kernel(np.zeros((1, len(features)))).shape[1]
+    is_penalized = np.arange(n_weights + fit_intercept) < n_weights
+    coefficients = _minimize(blocks, with_ones if fit_intercept else kernel, is_penalized, tolerance)
+    intercept = float(coefficients[-1]) if fit_intercept else 0.0
+    return SupportVectorModel(tuple(features), kernel, coefficients[:n_weights], intercept)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tallyframe.operators.neighbors import nearest_neighbors
 
 
-def neighbor_vote(df: DataFrame, train: DataFrame, features: Sequence[str], label: str, *, k: int, key: str) -> DataFrame:
+def neighbor_vote(
+    df: DataFrame, train: DataFrame, features: Sequence[str], label: str, *, k: int, key: str
+) -> DataFrame:
     """Add the `votes` for label 1 among the k nearest training rows, `max_squared_distance` and `predicted`.
 
     The neighbours are exact, with ties to the smallest key. An even vote predicts 0.

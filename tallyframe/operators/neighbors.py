@@ -165,4 +165,5 @@ def _search_home(
     away = np.flatnonzero(visited != np.asarray(queries["cell"])[asking])
     away = away[np.argsort(asking[away])]
     visits = _lists(asking[away], pa.array(visited[away], pa.int32()), len(spots))
-    return pa.table({**{axis: queries[axis] for axis in axes}, "neighbors": neighbors, "reach": reach, "visits": visits})
+    position = {axis: queries[axis] for axis in axes}
+    return pa.table({**position, "neighbors": neighbors, "reach": reach, "visits": visits})

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from tallyframe.functions.aggregates import total
 from tallyframe.functions.columns import ColumnOrName, constant
-from tallyframe.operators.joins import broadcast_if_small, join_groups
+from tallyframe.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_groups
 from tallyframe.operators.slicing import MAX_SLICE_ROWS, MIN_SLICE_ROWS, SLICE, slice_count, with_slices
 from tallyframe.sources.storage import materialize
 
@@ -109,6 +109,9 @@ def with_group_running_totals(
         pieces = pieces.where(wanted(before, {name: F.col(name) for name in weights}))
     starts = pieces.withColumns(before).drop(*own.values())
     most_pieces = min(sizes.n_rows, sizes.n_groups * slice_count(df, sizes.n_rows))
+    if wanted and most_pieces > MAX_BROADCAST_ROWS:
+        starts = materialize(starts)
+        most_pieces = starts.count()
     running = {name: F.col(name) + F.sum(weight).over(_so_far(piece, order)) for name, weight in weights.items()}
     return join_groups(sliced, broadcast_if_small(starts, most_pieces), piece).withColumns(running).drop(SLICE)
 

@@ -2,6 +2,7 @@
 
 from tallyframe.plans.arthritis.classifiers import (
     arthritis_decision_tree,
+    arthritis_mixed_naive_bayes,
     arthritis_naive_bayes,
     arthritis_nearest_neighbors,
     arthritis_neural_network,
@@ -20,6 +21,7 @@ __all__ = [
     "arthritis_correlation_ranking",
     "arthritis_decision_tree",
     "arthritis_gain_ratio_ranking",
+    "arthritis_mixed_naive_bayes",
     "arthritis_naive_bayes",
     "arthritis_nearest_neighbors",
     "arthritis_neural_network",

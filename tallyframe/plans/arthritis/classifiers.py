@@ -60,6 +60,13 @@ def naive_bayes(train: DataFrame, others: DataFrame, features: Sequence[str], se
     return _with_prediction(model.transform(as_categories(others, features)))
 
 
+def mixed_naive_bayes(train: DataFrame, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
+    """Naive Bayes with the answers as categories and the measurements as normally distributed numbers."""
+    answers = [name for name in features if name not in MEASUREMENTS]
+    model = fit_naive_bayes(train, answers, LABEL, numbers=[name for name in features if name in MEASUREMENTS])
+    return _with_prediction(model.transform(others))
+
+
 def one_rule(train: DataFrame, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
     """The best one-feature rule on categories; also adds the chosen `feature`."""
     model = fit_one_rule(as_categories(train, features), features, LABEL)
@@ -106,6 +113,11 @@ def arthritis_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predict_untrained(spark, data_dir, naive_bayes, "probability double", DEFAULT_SEED)
 
 
+def arthritis_mixed_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions and posterior probabilities of naive Bayes with the measurements unbanded."""
+    return _predict_untrained(spark, data_dir, mixed_naive_bayes, "probability double", DEFAULT_SEED)
+
+
 def arthritis_one_rule_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions from the single most telling feature, which is named on every row."""
     return _predict_untrained(spark, data_dir, one_rule, "feature string", DEFAULT_SEED)

@@ -16,6 +16,7 @@ from tallyframe.plans.endgame.regressors import (
     endgame_neighbor_regression,
     endgame_polynomial_regression,
     endgame_regressor_comparison,
+    endgame_repeated_holdout,
     endgame_svr_cubic,
     endgame_svr_gaussian,
     endgame_svr_linear,
@@ -30,6 +31,7 @@ __all__ = [
     "endgame_outcome_order",
     "endgame_polynomial_regression",
     "endgame_regressor_comparison",
+    "endgame_repeated_holdout",
     "endgame_svr_cubic",
     "endgame_svr_gaussian",
     "endgame_svr_linear",

@@ -23,7 +23,7 @@ QUICK_WINS = ("zero", "one", "two", "three", "four")
 FIRST_MATCHED_MOVES = 2
 
 SQUARES = {piece: (f"{piece}_x", f"{piece}_rank") for piece in ("wking", "wrook", "bking")}
-SIDES = (("wrook", "wking"), ("wking", "bking"), ("bking", "wrook"))
+SIDES = {f"dist_{a}_{b}": (a, b) for a, b in (("wrook", "wking"), ("wking", "bking"), ("bking", "wrook"))}
 
 
 def read_position_files(spark: SparkSession, path: str) -> DataFrame:
@@ -46,6 +46,11 @@ def triangles(positions: DataFrame) -> DataFrame:
     return coded.withColumn("area", triangle_area(*SQUARES.values())).where(F.col("area") > 0)
 
 
+def with_distances(triangle_rows: DataFrame) -> DataFrame:
+    """Add the lengths of the triangles' sides, named as in `SIDES`."""
+    return triangle_rows.withColumns({name: distance(SQUARES[a], SQUARES[b]) for name, (a, b) in SIDES.items()})
+
+
 def matched_targets(positions: DataFrame) -> DataFrame:
     """Each triangle with the `match_id` and area, its `target`, of the closest one a move nearer the win."""
     rows = triangles(positions).select("position_id", "outcome", "moves", "area")
@@ -76,9 +81,8 @@ def endgame_triangle_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable quick wins, renumbered from 0, with file coordinates, piece distances and triangle area."""
     valid = triangles(ENDGAME_POSITIONS.read(spark, data_dir))
     coordinates = (x for x, _ in SQUARES.values())
-    sides = (distance(SQUARES[a], SQUARES[b]).alias(f"dist_{a}_{b}") for a, b in SIDES)
     numbered = with_row_numbers(valid, ["position_id"], "row_index", first=0)
-    return numbered.select("position_id", "row_index", "outcome", *coordinates, *sides, "area")
+    return with_distances(numbered).select("position_id", "row_index", "outcome", *coordinates, *SIDES, "area")
 
 
 def endgame_nearest_area_targets(spark: SparkSession, data_dir: str) -> DataFrame:

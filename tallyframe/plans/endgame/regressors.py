@@ -20,9 +20,10 @@ from tallyframe.models.regression import (
     support_vector_curves,
     tree_curve,
 )
+from tallyframe.operators.reshaping import union_all
 from tallyframe.operators.splitting import Split, holdout_sizes, split_exactly
 from tallyframe.plans import DEFAULT_SEED
-from tallyframe.plans.endgame.positions import regression_cases, target_agreement
+from tallyframe.plans.endgame.positions import regression_cases, target_agreement, triangles, with_distances
 from tallyframe.session import run_together
 from tallyframe.sources.reports import Report
 from tallyframe.sources.storage import inline_table, materialize
@@ -39,15 +40,23 @@ SVR_KERNELS = {
     "rbf": lambda data: gaussian_kernel(data.landmarks, gamma=0.1),
 }
 FAMILY_DECIMALS = 4
+REPEATED_SPLITS = 3
 
 _ROLES = {"position_id": "key", "area": "x", "target": "y"}
 
 
-def _split_cases(spark: SparkSession, data_dir: str, seed: int) -> Split:
-    cases = materialize(regression_cases(ENDGAME_POSITIONS.read(spark, data_dir)).drop("match_id"))
+def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(regression_cases(ENDGAME_POSITIONS.read(spark, data_dir)).drop("match_id"))
+
+
+def _halve(cases: DataFrame, seed: int) -> Split:
     return split_exactly(cases, "position_id", holdout_sizes(TEST_SHARE), seed)
 
 
+def _split_cases(spark: SparkSession, data_dir: str, seed: int) -> Split:
+    return _halve(_cases(spark, data_dir), seed)
+
+
 def _hold_out(split: Split) -> HoldOut:
     is_train = (F.col("subset") == "train").alias("is_train")
     return HoldOut(split.rows.select(*_ROLES, is_train).withColumnsRenamed(_ROLES))
@@ -142,18 +151,39 @@ def endgame_family_leaderboard(spark: SparkSession, data_dir: str, *, seed: int
     return _leaderboard(_model_errors(_split_cases(spark, data_dir, seed), seed))
 
 
+def endgame_repeated_holdout(
+    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, n_splits: int = REPEATED_SPLITS
+) -> DataFrame:
+    """Each model's hold-out error over several fresh splits, to tell real differences from the luck of one."""
+    cases = _cases(spark, data_dir)
+
+    def measure(split_seed: int) -> DataFrame:
+        return _model_errors(_halve(cases, split_seed), split_seed)
+
+    errors = run_together(spark, {i: partial(measure, seed + i) for i in range(n_splits)})
+    return (
+        union_all(errors.values())
+        .groupBy("family", "setting")
+        .agg(F.count("rmse").alias("n_splits"), F.avg("rmse").alias("mean_rmse"), F.stddev("rmse").alias("sd_rmse"))
+    )
+
+
 def endgame_regressor_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The whole study: the hold-out error of all 27 models, each beside its family's mean.
 
-    Writes the `target_agreement` of areas and targets, the `model_errors` and the families' `leaderboard`.
+    Writes the `triangles` with their sides and areas, the `target_agreement` of areas and targets, the
+    `model_errors` and the families' `leaderboard`.
     """
     report = Report(spark, "endgame-regressors", output_dir)
     split = _split_cases(spark, data_dir, seed)
-    errors = report.write_all(
-        {"target_agreement": partial(target_agreement, split.rows), "model_errors": partial(_model_errors, split, seed)}
-    )["model_errors"]
+    sections = {
+        "model_errors": lambda: _model_errors(split, seed),
+        "triangles": lambda: with_distances(triangles(ENDGAME_POSITIONS.read(spark, data_dir))),
+        "target_agreement": lambda: target_agreement(split.rows),
+    }
+    errors = report.write_all(sections)["model_errors"]
     leaderboard = report.write("leaderboard", _leaderboard(errors))
     sizes = (F.lit(size).cast("bigint").alias(f"n_{subset}") for subset, size in split.sizes.items())
     return errors.join(leaderboard, "family").select("family", "setting", *sizes, "rmse", "family_rmse")

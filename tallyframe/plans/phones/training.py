@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.metrics import class_scores, confusion_counts, predicted_class
 from tallyframe.models.linear import LinearClassifier, fit_hinge_classifier, fit_logistic_classifiers
+from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.plans.phones.specifications import FEATURES, labelled_points
 from tallyframe.sources.lines import read_lines
 from tallyframe.sources.storage import cached, inline_table
@@ -81,4 +82,4 @@ def phone_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     models = [(penalty, fit.objective, fit.classifier.weights) for penalty, fit in fits.items()]
     table = inline_table(spark, models, "penalty double, objective double, weights array<double>")
-    return table.join(F.broadcast(scores), "penalty", "left").fillna(0.0, "f1_score")
+    return table.join(broadcast_if_small(scores, len(fits)), "penalty", "left").fillna(0.0, "f1_score")

@@ -47,11 +47,15 @@ def clean_records(records: DataFrame) -> DataFrame:
     )
 
 
+def usable_records(records: DataFrame) -> DataFrame:
+    """The cleaned records that have every term of the model and a known outcome."""
+    return clean_records(records.where(F.col("stroke").isin(0, 1))).dropna(subset=list(TERMS.values()))
+
+
 def model_rows(records: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFrame:
-    """The kept columns, the terms and `stroke` of the records that have every term and a known outcome."""
+    """The kept columns, the terms and `stroke` of the usable records."""
     terms = [F.col(source).alias(term) for term, source in TERMS.items()]
-    known = records.where(F.col("stroke").isin(0, 1))
-    return clean_records(known).select(*keep, *terms, "stroke").dropna(subset=list(TERMS))
+    return usable_records(records).select(*keep, *terms, "stroke")
 
 
 def stroke_clean_recode(spark: SparkSession, data_dir: str) -> DataFrame:

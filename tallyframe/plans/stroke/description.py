@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import parse_decimal
 from tallyframe.operators.describing import correlation, frequency_tables, scatter_cells
+from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.operators.quantiles import Distribution, QuantileRule
 from tallyframe.operators.reshaping import computed_once, melt
 from tallyframe.operators.roc import roc_areas, roc_curve
@@ -63,6 +64,6 @@ def stroke_marker_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve of age, glucose level and body mass index, each on its own."""
     records = STROKE_RECORDS.read(spark, data_dir).withColumnRenamed("avg_glucose_level", "glucose")
     scores = melt(computed_once(records, {"bmi": parse_decimal("bmi")}), MARKERS, keep=["stroke"], name="marker")
-    areas = roc_areas(scores, "value", "stroke", by=["marker"])
+    areas = broadcast_if_small(roc_areas(scores, "value", "stroke", by=["marker"]), len(MARKERS))
     every_marker = inline_table(spark, [(marker,) for marker in MARKERS], "marker string")
-    return every_marker.join(F.broadcast(areas), "marker", "left").fillna(0, ["n_positive", "n_negative"])
+    return every_marker.join(areas, "marker", "left").fillna(0, ["n_positive", "n_negative"])

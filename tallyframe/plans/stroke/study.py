@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.models.inference import COEFFICIENT_SCHEMA
 from tallyframe.operators.roc import area_under_curve, roc_curve
+from tallyframe.operators.sampling import simple_sample
 from tallyframe.plans import DEFAULT_SEED
 from tallyframe.plans.stroke import description
-from tallyframe.plans.stroke.cleaning import model_rows, sample_records
+from tallyframe.plans.stroke.cleaning import SAMPLE_SIZE, model_rows, usable_records
 from tallyframe.plans.stroke.risk_model import fit_stroke_model, with_probability
 from tallyframe.session import run_together
 from tallyframe.sources.reports import Report
@@ -31,14 +32,16 @@ def stroke_risk_study(
     """Describe the records, fit the model to all usable ones, and return its findings per term.
 
     Each row has the term's test and odds ratio, and the whole model's joint Wald test and in-sample area
-    under the ROC curve. Writes the descriptive sections, a CSV `sample` of records and the `roc_curve`.
+    under the ROC curve. Writes the descriptive sections, a CSV `sample` of the cleaned records, the
+    `roc_curve` and the `findings`.
     """
     records = STROKE_RECORDS.read_checked(spark, data_dir)
     report = Report(spark, "stroke-study", output_dir)
     sections = {name: partial(query, spark, data_dir) for name, query in DESCRIPTIVE_SECTIONS.items()}
+    sample = simple_sample(usable_records(records), "record_id", SAMPLE_SIZE, seed)
     parts = {
         "findings": lambda: _findings(model_rows(records), report),
-        "sample": lambda: report.write_csv("sample", sample_records(records, seed)),
+        "sample": lambda: report.write_csv("sample", sample),
         "description": lambda: report.write_all(sections),
     }
     return run_together(spark, parts)["findings"]

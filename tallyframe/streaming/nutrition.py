@@ -16,15 +16,12 @@ def track_yearly_means(surveys: DataFrame, folder: str) -> DataFrame:
     late can still turn it to null.
     """
     keys = ["ref_year", "measure"]
+    sums = F.count("*").alias("n_surveys"), F.count("value").alias("n_values"), F.sum("value").alias("sum_values")
     mean = F.try_divide("sum_values", "n_values")
     means = {"mean": mean, "strict_mean": F.when(F.col("n_values") == F.col("n_surveys"), mean)}
 
     def update(batch: DataFrame, summary: DataFrame | None) -> dict[str, DataFrame]:
-        totals = (
-            melt(batch, TREND_MEASURES, keep=["ref_year"])
-            .groupBy(*keys)
-            .agg(F.count("*").alias("n_surveys"), F.count("value").alias("n_values"), F.sum("value").alias("sum_values"))
-        )
+        totals = melt(batch, TREND_MEASURES, keep=["ref_year"]).groupBy(*keys).agg(*sums)
         return {SUMMARY: add_totals(summary, totals, keys).withColumns(means)}
 
     dated = surveys.where(F.isnotnull("ref_year")).select("ref_year", *TREND_MEASURES)

@@ -30,4 +30,5 @@ def score_arriving_lines(lines: DataFrame, folder: str, model: LinearClassifier
 
     text_if_invalid = F.when(~valid, F.col(LINE)).alias(LINE)
     scored = model.transform(parse_specifications(lines))
-    return fold_stream(scored.select("line_id", "verdict", "label", "margin", "predicted", text_if_invalid), folder, update)
+    outcomes = scored.select("line_id", "verdict", "label", "margin", "predicted", text_if_invalid)
+    return fold_stream(outcomes, folder, update)

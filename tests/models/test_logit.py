@@ -10,6 +10,8 @@ from tallyframe.models.inference import chi_square_tail
 from tests.brute_force import logistic_regression
 from tests.support import to_pandas, to_spark
 
+CHI_SQUARE_5_PERCENT = {1: 3.841459, 2: 5.991465, 3: 7.814728, 4: 9.487729, 9: 16.918978}
+
 
 def test_two_by_two_table_has_the_closed_form_solution(spark):
     df = to_spark(spark, x=[0] * 50 + [1] * 50, y=[1] * 10 + [0] * 40 + [1] * 30 + [0] * 20)
@@ -22,7 +24,12 @@ def test_two_by_two_table_has_the_closed_form_solution(spark):
     assert sorted(row[0] for row in df.select(fit.probability()).distinct().collect()) == pytest.approx([0.2, 0.6])
 
 
-@pytest.mark.parametrize(("df", "critical"), [(1, 3.841459), (2, 5.991465), (3, 7.814728), (4, 9.487729), (9, 16.918978)])
+def test_one_huge_value_that_the_model_explains_changes_nothing(spark):
+    df = to_spark(spark, x=[0] * 50 + [1] * 50 + [1e9], y=[1] * 10 + [0] * 40 + [1] * 30 + [0] * 20 + [1]).coalesce(1)
+    np.testing.assert_allclose(logit.fit_logit(df, ["x"], "y").estimates, [math.log(1 / 4), math.log(6)], rtol=1e-9)
+
+
+@pytest.mark.parametrize(("df", "critical"), CHI_SQUARE_5_PERCENT.items())
 def test_chi_square_tail_at_the_five_percent_points(df, critical):
     assert [chi_square_tail(x, df) for x in (0, critical, 1e6)] == pytest.approx([1, 0.05, 0])
 

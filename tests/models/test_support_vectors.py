@@ -5,7 +5,7 @@ import pytest
 
 from tallyframe.models import blocks, kernels
 from tallyframe.models.support_vectors import fit_support_vector_classifier, fit_support_vector_regression
-from tests.brute_force import interval_losses, support_vector_solution
+from tests.brute_force import class_intervals, interval_losses, support_vector_solution
 from tests.support import to_pandas, to_spark
 
 POINTS = np.random.default_rng(5).normal(size=(60, 3))
@@ -41,7 +41,18 @@ def test_regression_objective_is_within_its_tolerance_of_the_minimum(spark, n_ro
     model = fit_support_vector_regression(df, ["x"], "y", kernels.linear_kernel(), **settings)
     predictions = to_pandas(df.select(model.decision_value())).to_numpy()[:, 0]
     objective = model.weights[0] ** 2 / 2 + 0.05 * copies @ interval_losses(predictions, y - 0.3, y + 0.3)
-    assert objective == pytest.approx(support_vector_solution(np.outer(x, x), y - 0.3, y + 0.3, 0.05 * copies)[1], rel=1e-4)
+    _, least = support_vector_solution(np.outer(x, x), y - 0.3, y + 0.3, 0.05 * copies)
+    assert objective == pytest.approx(least, rel=1e-4)
+
+
+def test_one_huge_value_on_the_right_side_changes_nothing(spark):
+    x, noise, _ = POINTS.T
+    labels = (x + noise > 0).astype(int)
+    df = to_spark(spark, x=[*x, 1e7], y=[*labels, 1]).coalesce(1)
+    model = fit_support_vector_classifier(df, ["x"], "y", kernels.linear_kernel(), cost=1.0, fit_intercept=False)
+    (weight,), intervals = model.weights, class_intervals(labels)
+    _, least = support_vector_solution(np.outer(x, x), *intervals, np.ones(60), fit_intercept=False)
+    assert weight**2 / 2 + interval_losses(weight * x, *intervals).sum() == pytest.approx(least, rel=2e-3)
 
 
 @pytest.mark.parametrize("label", [0, 1])

@@ -9,6 +9,7 @@ from tallyframe.sources import tables
 NAN, INF = math.nan, math.inf
 RATES = [None, NAN, INF, -INF, 0.0, -0.0, -3.0, 0.5, 1.5, 2.0, 7.25, 7.25, 7.25, 12.5, 29.5, 30.0, 60.0, 477.5]
 MEASURES = dict.fromkeys(["severe_wasting", "wasting", "overweight", "stunting", "underweight"], RATES)
+WORK_TYPES = ["Private", "private", "children", "Govt_job", "Govt_job ", "Self-employed", "Never_worked", "", None]
 # The first name is spelt with a composed accent and the second with a decomposed one.
 COUNTRIES = ["S\u00e3o Vale", "Sa\u0303o Vale", " Norra ", "NORRA", 'The "Isles", North', "", None]
 
@@ -102,7 +103,7 @@ ODD_ROWS = {
         900,
         gender=["Male", ' "padded", quoted ', "two\nlines", "back\\slash", "", None],
         age=[NAN, None],
-        work_type=["Private", "private", "children", "Govt_job", "Govt_job ", "Self-employed", "Never_worked", "", None],
+        work_type=WORK_TYPES,
         residence_type=["Urban", "Urban", "Rural", "urban", "", None],
         avg_glucose_level=[None, NAN, INF, 55.0, 80.5, 80.5, 91.25, 104.0, 130.0, 271.7],
         bmi=["N/A", "n/a", "", None, "NaN", "27,4", "1e999", *["18", " 22.5 ", "2.75e1", "+31.", "96.1"] * 3],

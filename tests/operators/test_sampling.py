@@ -116,7 +116,8 @@ def test_negative_sizes_are_refused(spark):
 @pytest.mark.parametrize(("sizes", "n", "expected"), [([14, 33, 53], 10, [2, 3, 5]), ([5, 5, 5], 2, [1, 1, 0])])
 def test_allocation_by_largest_remainder(spark, sizes, n, expected):
     df = to_spark(spark, stratum=[name for name, size in zip("abc", sizes) for _ in range(size)])
-    assert [row.n_allocated for row in sorted(stratified.proportional_allocation(df, "stratum", n).collect())] == expected
+    allocation = stratified.proportional_allocation(df, "stratum", n)
+    assert [row.n_allocated for row in sorted(allocation.collect())] == expected
 
 
 def test_allocation_among_very_many_strata(spark):

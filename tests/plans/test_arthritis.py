@@ -56,7 +56,8 @@ def test_classifier_predicts_later_interviews(spark, medium_dir, query):
 @pytest.mark.parametrize("query", FITTED)
 def test_classifier_returns_every_other_interview_and_ignores_their_labels(spark, odd_dir, tmp_path, query):
     result = to_pandas(query(spark, odd_dir), "interview_id")
-    np.testing.assert_array_equal(result.iloc[:, :2], interviews(odd_dir, f"NOT {IS_TRAIN}")[["interview_id", "arthritis"]])
+    unchanged = ["interview_id", "arthritis"]
+    np.testing.assert_array_equal(result[unchanged], interviews(odd_dir, f"NOT {IS_TRAIN}")[unchanged])
     assert result.probability.between(0, 1).all() and (result.predicted == (result.probability > 0.5)).all()
 
     relabelled = f"SELECT * REPLACE (if({IS_TRAIN}, arthritis, 99) AS arthritis) FROM health_interviews ORDER BY m_age"

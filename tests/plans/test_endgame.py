@@ -76,7 +76,7 @@ def test_support_vector_regression_reaches_the_exact_loss(spark, data_dir, query
     cells = train.groupby(["area", "target", "prediction"]).size().reset_index()
     x, y, predictions, counts = cells.to_numpy().T
     exact, _ = support_vector_solution(kernel(x), y - 0.1, y + 0.1, 100 * counts)
-    found_loss, exact_loss = (np.average(interval_losses(v, y - 0.1, y + 0.1), weights=counts) for v in (predictions, exact))
+    found_loss, exact_loss = interval_losses(np.array([predictions, exact]), y - 0.1, y + 0.1) @ counts / counts.sum()
     assert found_loss == pytest.approx(exact_loss, abs=1e-3)
     assert (rows.groupby("area").prediction.nunique() == 1).all()
 
@@ -100,3 +100,12 @@ def test_comparison_covers_all_models_and_averages_each_family_alone(spark, medi
     assert_same_rows(spark.read.parquet(f"{tmp_path}/leaderboard"), leaderboard)
     best = result.sort_values(["rmse", "setting"]).groupby("family").first()
     assert {row.family: row.best_setting for row in leaderboard.collect()} == dict(best.setting)
+
+
+def test_repeated_holdout_summarises_single_comparisons(spark, odd_dir):
+    repeated = to_pandas(endgame.endgame_repeated_holdout(spark, odd_dir, seed=1, n_splits=2), "family", "setting")
+    singles = [endgame.endgame_regressor_comparison(spark, odd_dir, seed=seed) for seed in (1, 2)]
+    errors = np.array([to_pandas(single, "family", "setting").rmse for single in singles])
+    assert set(repeated.n_splits) == {2} and (repeated.sd_rmse > 0).all()
+    np.testing.assert_allclose(repeated.mean_rmse, errors.mean(axis=0))
+    np.testing.assert_allclose(repeated.sd_rmse, errors.std(axis=0, ddof=1))

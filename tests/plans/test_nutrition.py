@@ -101,7 +101,8 @@ def test_design_comparison_describes_the_samples_it_wrote(spark, odd_dir, tmp_pa
     comparison = nutrition.sampling_design_comparison(spark, odd_dir, str(tmp_path)).collect()
     written = spark.read.parquet(f"{tmp_path}/design_samples")
     assert_same_rows(written, nutrition.sampling_design_samples(spark, odd_dir))
-    values = {**dict(list(to_pandas(written).groupby("design").stunting)), "population": district_frame(odd_dir).stunting}
+    values = {design: rows.stunting for design, rows in to_pandas(written).groupby("design")}
+    values["population"] = district_frame(odd_dir).stunting
     assert {row.design for row in comparison} == {"population", "simple", "systematic", "unequal", "stratified"}
     for design, n, *five_numbers in comparison:
         assert n == len(values[design])

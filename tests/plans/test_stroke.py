@@ -118,7 +118,8 @@ def test_exported_sample_is_even_and_gives_the_sample_model(spark, medium_dir):
 
 
 def test_export_of_fewer_records_is_an_exact_round_trip(spark, odd_dir):
-    texts = ", ".join(f"nullif({c}, '') AS {c}" for c in ("gender", "work_type", "residence_type", "bmi", "smoking_status"))
+    text_columns = "gender", "work_type", "residence_type", "bmi", "smoking_status"
+    texts = ", ".join(f"nullif({c}, '') AS {c}" for c in text_columns)
     numbers = ", ".join(f"CASE WHEN isfinite({c}) THEN {c} END AS {c}" for c in ("age", "avg_glucose_level"))
     expected = run_sql(odd_dir, f"SELECT * REPLACE ({texts}, {numbers}) FROM stroke_records WHERE bmi <> 'N/A'")
     assert_same_rows(stroke.stroke_sample_export(spark, odd_dir), expected)

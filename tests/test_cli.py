@@ -39,7 +39,7 @@ def test_run_saves_the_whole_result(spark, odd_dir, tmp_path):
 def test_classifier_reads_text_files(spark, tmp_path, capsys, model):
     (tmp_path / "phones.csv").write_text("\n".join(PHONE_LINES))
     main([f"phone-{model}", f"{tmp_path}/phones.csv", f"{tmp_path}/phones.csv"])
-    header, values = ([cell.strip() for cell in line.split("|")] for line in capsys.readouterr().out.splitlines()[1:4:2])
+    header, values = (line.split("|") for line in capsys.readouterr().out.replace(" ", "").split() if "|" in line)
     shown = dict(zip(header, values))
     assert shown["n_train"] == shown["n_test"] == "34" and 0 < float(shown["f1_score"]) <= 1
 
