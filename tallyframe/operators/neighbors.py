@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import constant
+from tallyframe.functions.randomness import uniform
 from tallyframe.operators.joins import attach
 from tallyframe.operators.ordering import first_row_per_group
 from tallyframe.operators.space_tree import SpaceTree, nearest_points
@@ -22,6 +23,7 @@ from tallyframe.sources.storage import materialize
 
 MIN_CELL_POINTS = 500
 MAX_CELL_POINTS = 25_000
+MIN_CELLS = 16
 MAX_CELLS = 65_536
 SAMPLED_POINTS_PER_CELL = 32
 
@@ -87,9 +89,10 @@ class _Cells:
     """The division of space among tasks, for `points` in which candidates have a key and queries have none."""
 
     def __init__(self, points: DataFrame, axes: list[str], n_points: int):
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        cell_points = max(min(n_points // cores, MAX_CELL_POINTS), MIN_CELL_POINTS, n_points // MAX_CELLS)
-        sample = points.sample(SAMPLED_POINTS_PER_CELL / cell_points, seed=0).toArrow()
+        # The cells follow from the points alone, so that a search with slack also gives the same result every time.
+        cell_points = max(min(n_points // MIN_CELLS, MAX_CELL_POINTS), MIN_CELL_POINTS, n_points // MAX_CELLS)
+        is_sampled = uniform(0, "cell sample", *points.columns) < SAMPLED_POINTS_PER_CELL / cell_points
+        sample = points.where(is_sampled).toArrow().sort_by([(axis, "ascending") for axis in axes])
         sampled, is_query = _coordinates(sample, axes), np.asarray(sample["key"].is_null(), dtype=bool)
         tree = SpaceTree(sampled[~is_query], SAMPLED_POINTS_PER_CELL)
         demand = np.bincount(tree.home(sampled[is_query]), minlength=len(tree.child))

@@ -1,5 +1,6 @@
 """Linear rescaling of features. Fitting and applying are separate, so held-out rows need not be seen."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,28 +13,33 @@ from tallyframe.operators.reshaping import blank_non_finite
 
 @dataclass(frozen=True)
 class Scaler:
-    """Per column, the value that becomes 0 and the distance that becomes 1."""
+    """Per column, the value that becomes 0 and the value that becomes 1."""
 
-    origins_and_units: Mapping[str, tuple[float | None, float | None]]
+    anchors: Mapping[str, tuple[float, float]]
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Rescale the columns in place. A column that was constant gives 0; a missing value gives null."""
-        return df.withColumns(
-            {
-                name: (finite(name) - origin) / unit if unit else F.when(is_finite(name), 0.0)
-                for name, (origin, unit) in self.origins_and_units.items()
-            }
-        )
+        return df.withColumns({name: _rescaled(name, *anchors) for name, anchors in self.anchors.items()})
 
 
-def _fit(df: DataFrame, columns: Sequence[str], origin_and_unit: Callable[[str], Column]) -> Scaler:
-    found = blank_non_finite(df, columns).agg(*map(origin_and_unit, columns)).first()
-    return Scaler({name: tuple(pair) for name, pair in zip(columns, found)})
+def _rescaled(name: str, zero: float, one: float) -> Column:
+    if zero == one:
+        return F.when(is_finite(name), 0.0)
+    if math.isinf(one - zero):
+        return (finite(name) / 2 - zero / 2) / (one / 2 - zero / 2)
+    return (finite(name) - zero) / (one - zero)
+
+
+def _statistics(df: DataFrame, columns: Sequence[str], *aggregates: Callable[[str], Column]) -> dict[str, tuple]:
+    """Each column's aggregates over its finite values, or zeros if it has none."""
+    per_column = (F.array(*(aggregate(name) for aggregate in aggregates)) for name in columns)
+    found = blank_non_finite(df, columns).agg(*per_column).first()
+    return {name: tuple(float(value or 0) for value in values) for name, values in zip(columns, found)}
 
 
 def fit_min_max_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
     """A scaler that maps the range of each column's finite values to 0..1."""
-    return _fit(df, columns, lambda name: F.array(F.min(name), F.max(name).cast("double") - F.min(name)))
+    return Scaler(_statistics(df, columns, F.min, F.max))
 
 
 def fit_standard_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
@@ -41,8 +47,5 @@ def fit_standard_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
 
     Both are kept to ten digits. The last ones vary with the order of the rows, and training would amplify that.
     """
-
-    def steady(statistic: Column) -> Column:
-        return F.format_string("%.9e", statistic).try_cast("double")
-
-    return _fit(df, columns, lambda name: F.array(steady(F.avg(name)), steady(F.stddev_pop(name))))
+    moments = _statistics(df, columns, F.avg, F.stddev_pop)
+    return Scaler({name: (float(f"{mean:.9e}"), float(f"{mean + sd:.9e}")) for name, (mean, sd) in moments.items()})

@@ -26,9 +26,10 @@ SQUARES = {piece: (f"{piece}_x", f"{piece}_rank") for piece in ("wking", "wrook"
 SIDES = {f"dist_{a}_{b}": (a, b) for a, b in (("wrook", "wking"), ("wking", "bking"), ("bking", "wrook"))}
 
 
-def read_position_files(spark: SparkSession, path: str) -> DataFrame:
+def read_position_files(spark: SparkSession, path: str, *, line_breaks: bool = False) -> DataFrame:
     """Headerless CSV files of positions: each piece's file and rank, then the outcome."""
-    return read_csv(spark, path, StructType(ENDGAME_POSITIONS.schema.fields[1:]), header=False)
+    without_id = StructType(ENDGAME_POSITIONS.schema.fields[1:])
+    return read_csv(spark, path, without_id, header=False, line_breaks=line_breaks)
 
 
 def count_quick_wins(positions: DataFrame) -> DataFrame:

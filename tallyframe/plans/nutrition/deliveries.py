@@ -20,17 +20,17 @@ HEADER_LINE_NO = 1
 MERGE_BATCHES = 3
 
 
-def read_district_sheets(spark: SparkSession, path: str) -> DataFrame:
+def read_district_sheets(spark: SparkSession, path: str, *, line_breaks: bool = False) -> DataFrame:
     """CSV sheets of district rates under a header, named by position and widened to the declared types.
 
     Types are inferred first, so that text in a numeric column is reported instead of being read as a gap.
     """
-    sheets = read_csv_inferred(spark, path, names=DISTRICT_RATES.names)
+    sheets = read_csv_inferred(spark, path, names=DISTRICT_RATES.names, line_breaks=line_breaks)
     declared = DISTRICT_RATES.schema
     for name, found in sheets.dtypes:
-        if found == "string" and isinstance(declared[name].dataType, NumericType):
-            if not sheets.dropna(subset=name).isEmpty():
-                raise SchemaMismatch(f"{path}: {name} holds text where numbers are expected")
+        not_numeric = found == "string" and isinstance(declared[name].dataType, NumericType)
+        if not_numeric and not sheets.dropna(subset=name).isEmpty():
+            raise SchemaMismatch(f"{path}: {name} holds text where numbers are expected")
     return sheets.select(*(F.col(field.name).cast(field.dataType) for field in declared))
 
 

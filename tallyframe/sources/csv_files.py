@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from tallyframe.functions.numbers import finite
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Left to guess the line ending, the reader may take a quoted carriage return for it.
+_WITH_LINE_BREAKS = {**_DIALECT, "multiLine": True, "lineSep": "\n"}
 
 
 def write_csv(df: DataFrame, folder: str, *, header: bool = True) -> None:
@@ -23,17 +25,25 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files under the names and types of `schema`, which apply by position.
 
-    Set `line_breaks` if quoted fields may span lines. Each file is then read by one task.
+    Set `line_breaks` if quoted fields may span lines. Each file is then read by one task, and its records must
+    end in a line feed alone.
     """
-    return spark.read.csv(path, schema=schema, header=header, multiLine=line_breaks, **_DIALECT)
+    options = _WITH_LINE_BREAKS if line_breaks else _DIALECT
+    return spark.read.csv(path, schema=schema, header=header, **options)
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, *, names: Sequence[str] | None = None, missing: str = "NA"
+    spark: SparkSession,
+    path: str,
+    *,
+    names: Sequence[str] | None = None,
+    missing: str = "NA",
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read CSV files that have a header, inferring types from all rows at the cost of one more pass.
 
-    `names` replace the header's titles by position.
+    `names` replace the header's titles by position, and `line_breaks` is as in `read_csv`.
     """
-    df = spark.read.csv(path, header=True, inferSchema=True, nullValue=missing, **_DIALECT)
+    options = _WITH_LINE_BREAKS if line_breaks else _DIALECT
+    df = spark.read.csv(path, header=True, inferSchema=True, nullValue=missing, **options)
     return df if names is None else df.toDF(*names)

@@ -59,6 +59,11 @@ def test_scalers_apply_what_they_learnt_to_other_rows(spark):
     assert fit_standard_scaler(train, ["a", "b"]).transform(others).collect() == [(0, 0), (3, 0), (None, None)]
 
 
+def test_min_max_scaling_of_a_range_too_wide_for_a_double(spark):
+    df = to_spark(spark, a=[-1.7e308, 0.0, 1.7e308])
+    assert fit_min_max_scaler(df, ["a"]).transform(df).collect() == [(0,), (0.5,), (1,)]
+
+
 def test_roc_counts_ties_half_and_never_flips(two_by_two):
     curve = roc.roc_curve(two_by_two, "x", "y")
     points = curve.select("point_no", "threshold", "sensitivity", "false_positive_rate")

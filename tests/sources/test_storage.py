@@ -28,6 +28,12 @@ def test_headerless_csv_keeps_its_first_line_and_its_spaces(spark, tmp_path):
     assert set(found.collect()) == {("text", 1), (" d", None), (None, 3), (None, 4), ('a "b", c\\', 5)}
 
 
+def test_csv_fields_may_span_lines(spark, tmp_path):
+    df = to_spark(spark, text=["\r", "two\r\nlines", "last\n"], number=[1, 2, 3]).coalesce(1)
+    write_csv(df, f"{tmp_path}/csv", header=False)
+    assert read_csv(spark, f"{tmp_path}/csv", df.schema, header=False, line_breaks=True).collect() == df.collect()
+
+
 def test_a_report_never_replaces_a_section(spark, tmp_path):
     first = Report(spark, "test", str(tmp_path)).write("numbers", spark.range(3))
     with pytest.raises(AnalysisException, match="already exists"):
