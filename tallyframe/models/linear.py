@@ -17,7 +17,6 @@ from tallyframe.models.vectors import labelled_vectors
 from tallyframe.session import run_together
 
 MAX_LOGISTIC_ITERATIONS = 10_000
-LOGISTIC_TOLERANCE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -54,13 +53,7 @@ def fit_logistic_classifiers(
     points = labelled_vectors(df, features, label)
 
     def fit(penalty: float) -> PenalizedFit:
-        model = LogisticRegression(
-            family="binomial",
-            regParam=penalty,
-            fitIntercept=False,
-            maxIter=MAX_LOGISTIC_ITERATIONS,
-            tol=LOGISTIC_TOLERANCE,
-        ).fit(points)
+        model = LogisticRegression(regParam=penalty, fitIntercept=False, maxIter=MAX_LOGISTIC_ITERATIONS).fit(points)
         classifier = LinearClassifier(features, model.coefficients.toArray().tolist())
         return PenalizedFit(classifier, model.summary.objectiveHistory[-1])
 

@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.metrics import PROBABILITY_CLIP
@@ -118,25 +118,24 @@ def _packed_shards(rows: DataFrame, n_shards: int) -> DataFrame:
 
 
 def train_network(
-    train: DataFrame,
+    df: DataFrame,
     features: Sequence[str],
     label: str,
     settings: NetworkSettings,
     *,
     key: str,
     seed: int,
-    validation: DataFrame | None = None,
+    is_validation: Column | None = None,
     progress_dir: str | None = None,
 ) -> Network:
-    """Train on finite features of similar scale and a 0/1 label. Validation rows are only ever measured.
+    """Train on finite features of similar scale and a 0/1 label. Rows marked by `is_validation` are only measured.
 
     With `progress_dir`, the weights and history are saved there at every averaging, and a later call with
     the same rows and settings goes on from the last save.
     """
-    columns = random_key(seed, "network shards", key).alias("_lot"), *features, label
-    rows = train.select(*columns, F.lit(1).alias("_is_training"))
-    if validation is not None:
-        rows = rows.unionByName(validation.select(*columns, F.lit(0).alias("_is_training")))
+    is_training = F.lit(1) if is_validation is None else F.when(is_validation, 0).otherwise(1)
+    lot = random_key(seed, "network shards", key)
+    rows = df.select(lot.alias("_lot"), *features, label, is_training.alias("_is_training"))
     n_rows, n_train, checksum = rows.agg(
         F.count("*"), F.count_if(F.col("_is_training") == 1), F.bit_xor(F.xxhash64("*"))
     ).first()
@@ -144,7 +143,7 @@ def train_network(
     sizes = (len(features), *settings.hidden, 1)
     parameters, history = initial_parameters(sizes, seed), []
     run = f"{settings}, seed {seed}, {n_rows} rows with checksum {checksum}"
-    progress = VersionedTables(train.sparkSession, progress_dir) if progress_dir else None
+    progress = VersionedTables(df.sparkSession, progress_dir) if progress_dir else None
     if progress and progress.note:
         if progress.note["run"] != run:
             raise ValueError(f"{progress_dir} holds another run ({progress.note['run']}), not this one ({run}).")

@@ -1,7 +1,8 @@
 """Row numbers, running totals and first rows along an order, without sorting a table in one task.
 
 An `order` is ascending with nulls first, and must not tie. Negate a number to reverse it, and put
-`isnull(column)` in front of a column to send its nulls last. Pass `n_rows` if the rows are already counted.
+`isnull(column)` in front of a column to send its nulls last. `n_rows` only sizes the slices; a known
+count, or a rough upper bound, saves a pass.
 """
 
 from bisect import bisect_right

@@ -21,6 +21,8 @@ MIN_SLICE_ROWS = 1_000
 MAX_SLICE_ROWS = 1_000_000
 MAX_SLICES = 65_536
 SLICES_PER_CORE = 32
+# Planning takes longer with every cut point, so only the number of rows may ask for more slices than this.
+MAX_SLICES_FOR_BALANCE = 4_096
 
 
 def with_search_position(df: DataFrame, name: str, sorted_array: Column, length: int, key: Column) -> DataFrame:
@@ -39,7 +41,7 @@ def with_search_position(df: DataFrame, name: str, sorted_array: Column, length:
 def slice_count(df: DataFrame, n_rows: int) -> int:
     """Enough slices to keep all cores busy and each slice small, but none that is not worth a sort."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    wanted = max(cores * SLICES_PER_CORE, n_rows // MAX_SLICE_ROWS)
+    wanted = max(min(cores * SLICES_PER_CORE, MAX_SLICES_FOR_BALANCE), n_rows // MAX_SLICE_ROWS)
     return max(1, min(wanted, n_rows // MIN_SLICE_ROWS, MAX_SLICES))
 
 

@@ -48,8 +48,9 @@ class Split(NamedTuple):
     rows: DataFrame
     sizes: Mapping[str, int]
 
-    def subset(self, name: str) -> DataFrame:
-        return self.rows.where(F.col("subset") == name)
+    def subset(self, *names: str) -> DataFrame:
+        """The rows of the named subsets."""
+        return self.rows.where(F.col("subset").isin(*names))
 
 
 def split_exactly(df: DataFrame, key: str, sizes: Sizes, seed: int, purpose: str = "split") -> Split:

@@ -80,9 +80,9 @@ def endgame_outcome_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endgame_triangle_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable quick wins, renumbered from 0, with file coordinates, piece distances and triangle area."""
-    valid = triangles(ENDGAME_POSITIONS.read(spark, data_dir))
+    positions = ENDGAME_POSITIONS.read(spark, data_dir)
     coordinates = (x for x, _ in SQUARES.values())
-    numbered = with_row_numbers(valid, ["position_id"], "row_index", first=0)
+    numbered = with_row_numbers(triangles(positions), ["position_id"], "row_index", first=0, n_rows=positions.count())
     return with_distances(numbered).select("position_id", "row_index", "outcome", *coordinates, *SIDES, "area")
 
 

@@ -28,13 +28,13 @@ def _split_houses(spark: SparkSession, data_dir: str, sizes: Sizes, seed: int) -
 
 def _train(split: Split, seed: int, progress_dir: str) -> Network:
     return train_network(
-        split.subset("train"),
+        split.subset("train", "validation"),
         FEATURES,
         LABEL,
         NETWORK,
         key=KEY,
         seed=seed,
-        validation=split.subset("validation"),
+        is_validation=F.col("subset") == "validation",
         progress_dir=progress_dir,
     )
 

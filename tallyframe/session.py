@@ -21,8 +21,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Spark drops a checkpoint's files once no DataFrame of this application uses them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.session import run_together
 from tallyframe.sources.csv_files import read_csv, write_csv
-from tallyframe.sources.storage import new_folder
+from tallyframe.sources.storage import new_folder, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +26,7 @@ class Report:
 
     def write(self, section: str, df: DataFrame) -> DataFrame:
         """Store a section as Parquet and return the stored rows, so that nothing is computed twice."""
-        path = f"{self.folder}/{section}"
-        df.write.parquet(path)
-        return self._spark.read.schema(df.schema).parquet(path)
+        return write_and_read(df, f"{self.folder}/{section}")
 
     def write_csv(self, section: str, df: DataFrame) -> DataFrame:
         """Store a section as CSV with a header and return it as read back."""

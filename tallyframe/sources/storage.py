@@ -15,16 +15,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every node can reach.
+    """The folder that `spark.checkpoint.dir` names, which every node can reach.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all nodes of the cluster share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyframe-"))
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all nodes of the cluster share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-"))
     return context.getCheckpointDir()
 
 
@@ -33,10 +33,30 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def hadoop_location(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects, which reach whatever storage Spark can."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def write_and_read(df: DataFrame, folder: str) -> DataFrame:
+    """Store the rows as Parquet in a folder that must not exist yet, and return the stored rows."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, for results that several steps read."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute the rows once and keep them in the shared folder, for results that several steps read.
+
+    Unlike a checkpoint, the Parquet copy is compressed, is read by column and knows its true size. Its folder
+    is new, and is removed when the application ends.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, "intermediate")
+    stored = write_and_read(df, folder)
+    file_system, path = hadoop_location(spark, folder)
+    file_system.deleteOnExit(path)
+    return stored
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyframe.session import run_together
+from tallyframe.sources.storage import hadoop_location
 
 
 class VersionedTables:
@@ -23,10 +24,8 @@ class VersionedTables:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._markers = self._hadoop_path(f"{folder}/_commits")
-        self._files = self._markers.getFileSystem(spark._jsc.hadoopConfiguration())
-        found = self._files.globStatus(self._hadoop_path(self._markers, "[0-9]*")) or []
+        self._files, self._markers = hadoop_location(spark, f"{folder}/_commits")
+        found = self._files.globStatus(self._marker_path("[0-9]*")) or []
         self._commits = sorted(status.getPath().getName() for status in found)
         self._latest = self._read_marker(self._commits[-1]) if self._commits else {"schemas": {}, "note": None}
 
@@ -64,6 +63,9 @@ class VersionedTables:
     def _part(self, table: str, commit: str) -> str:
         return f"{self._folder}/{table}/{commit}"
 
+    def _marker_path(self, name: str) -> Any:
+        return self._markers.suffix(f"/{name}")
+
     def _read(self, table: str, commits: list[str]) -> DataFrame | None:
         if not commits:
             return None
@@ -71,18 +73,18 @@ class VersionedTables:
         return self._spark.read.schema(schema).parquet(*(self._part(table, commit) for commit in commits))
 
     def _read_marker(self, name: str) -> dict:
-        stream = self._files.open(self._hadoop_path(self._markers, name))
+        stream = self._files.open(self._marker_path(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
     def _write_marker(self, name: str, marker: dict) -> None:
-        pending = self._hadoop_path(self._markers, f"pending-{name}")
+        pending = self._marker_path(f"pending-{name}")
         stream = self._files.create(pending, False)
         try:
             stream.write(json.dumps(marker).encode())
         finally:
             stream.close()
-        if not self._files.rename(pending, self._hadoop_path(self._markers, name)):
+        if not self._files.rename(pending, self._marker_path(name)):
             raise OSError(f"Could not commit {name} in {self._folder}.")

@@ -24,7 +24,7 @@ def fold_stream(stream: DataFrame, folder: str, update: Update) -> DataFrame:
     tables = VersionedTables(spark, folder)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id < tables.next_version:
+        if batch_id == tables.next_version - 1:
             # Stateful steps upstream save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return

@@ -18,9 +18,8 @@ def quadrants(spark):
     return to_spark(spark, key=range(2_000), a=a, b=b, y=(a * b > 0).astype(int))
 
 
-def train(df, settings=SETTINGS, **options):
-    halves = df.where("key < 1600"), df.where("key >= 1600")
-    return train_network(halves[0], ["a", "b"], "y", settings, key="key", seed=1, validation=halves[1], **options)
+def train(df, **options):
+    return train_network(df, ["a", "b"], "y", SETTINGS, key="key", seed=1, is_validation=df.key >= 1600, **options)
 
 
 def test_one_step_follows_the_numerical_gradient():
