@@ -102,5 +102,8 @@ def numeric_blocks(df: DataFrame, n_rows: int | None = None) -> Iterator[Blocks]
         return (pa.record_batch({"block": [pack(to_matrix(batch))]}) for batch in batches if batch.num_rows)
 
     by_position = df.toDF(*(f"column{i}" for i in range(len(df.columns))))
+    n_partitions, cores = by_position.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism
+    if n_partitions < cores:
+        by_position, n_partitions = by_position.repartition(cores), cores
     with cached(by_position.mapInArrow(pack_batches, BLOCK_SCHEMA)) as packed:
-        yield Blocks(packed, packed.rdd.getNumPartitions())
+        yield Blocks(packed, n_partitions)

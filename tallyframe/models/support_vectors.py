@@ -22,7 +22,9 @@ from tallyframe.models.blocks import Blocks, numeric_blocks
 from tallyframe.models.kernels import FeatureMap
 
 MAX_PASSES = 1_000
+# The rounding, and a step that went too far, are divided by this.
 SHRINK_FACTOR = 4
+# At the end, the rows' pulls on each coefficient must cancel to within this share.
 MAX_IMBALANCE = 0.01
 NEGLIGIBLE_OBJECTIVE = 1e-12
 

@@ -22,13 +22,15 @@ def train(df, **options):
     return train_network(df, ["a", "b"], "y", SETTINGS, key="key", seed=1, is_validation=df.key >= 1600, **options)
 
 
-def test_one_step_follows_the_numerical_gradient():
+@pytest.mark.parametrize("batch", [20, 10], ids=["one copy", "two copies"])
+def test_one_step_follows_the_numerical_gradient(monkeypatch, batch):
+    monkeypatch.setattr(network, "ROWS_PER_COPY", batch)
     sizes, generator = (3, 5, 4, 1), np.random.default_rng(7)
     start = initial_parameters(sizes, seed=1) + 0.1
     rows = np.column_stack([generator.normal(size=(20, 3)), generator.integers(0, 2, 20), np.ones(20)])
     nudges = 1e-6 * np.eye(len(start))
     up, down = (network._summed_losses(rows, start + sign * nudges, sizes)[:, 0] / 20 for sign in (1, -1))
-    (stepped,) = network._train_shard(rows, start, sizes, range(1), batch=20, rate=1.0, seed=1) / 20
+    (stepped,) = network._train_shard(rows, start, sizes, range(1), batch=batch, rate=1.0, seed=1) / 20
     np.testing.assert_allclose(start - stepped, (up - down) / 2e-6, atol=1e-7)
 
 

@@ -29,6 +29,7 @@ def phone_line(battery="1500", price_range="1", weight="140", tail="") -> str:
     return f"{battery},1,1.5,0,4,1,32,0.5,{weight},4,10,600,1200,2000,12,6,11,1,0,1,{price_range}{tail}"
 
 
+# Valid and deliberately corrupted lines, all made up for the tests.
 SURVEY_LINES = [
     survey_line(),
     survey_line(),

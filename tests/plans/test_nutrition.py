@@ -161,6 +161,7 @@ def test_merge_resumes_after_a_failed_batch_and_applies_each_file_once(spark, od
 
 
 def test_district_sheets_are_named_by_position_and_refuse_text_for_numbers(spark, tmp_path):
+    # Both sheets are made up for the test, and the second is corrupted on purpose.
     header = "No.,Land,Class,SW %,W %,O %,S %,U %,Children\n"
     (tmp_path / "good.csv").write_text(header + '1,"Norra, East",2,NA,3,4.5,,6,70\n')
     (tmp_path / "bad.csv").write_text(header + "1,Norra,2,1,<0.1,4.5,5,6,70\n")

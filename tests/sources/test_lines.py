@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tallyframe.sources.lines import is_csv_record, with_typed_fields
 from tests.support import to_spark
 
+# Fields are strung together from these pieces; none of the text is real.
 PIECES = ['"', '"', ",", " ", "\\", "\t", "\r", "#", "'", "a", "NA", "é", " ", "\U0001f600"]
 
 

@@ -14,6 +14,7 @@ def evaluate(spark, expression, values):
     return [row[0] for row in to_spark(spark, v=list(values)).select(expression).collect()]
 
 
+# The malformed numbers are made up for the test.
 @pytest.mark.parametrize(
     ("expression", "cases"),
     [

@@ -1,5 +1,9 @@
 """Streaming jobs give the batch answer, even when they are stopped at the worst moment."""
 
+import math
+import statistics
+from collections import defaultdict
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,8 +11,10 @@ from pyspark.sql import functions as F
 from tallyframe.catalog import STREAMS
 from tallyframe.plans import phones
 from tallyframe.plans.stroke.cleaning import clean_records, sample_records, states_bmi
-from tallyframe.sources.tables import STROKE_RECORDS
+from tallyframe.sources.storage import inline_table
+from tallyframe.sources.tables import HEALTH_INTERVIEWS, NUTRITION_SURVEYS, STROKE_RECORDS
 from tallyframe.sources.versions import VersionedTables
+from tests.odd_rows import ODD_ROWS
 from tests.support import assert_same_rows, run_sql, write_table
 
 
@@ -38,15 +44,24 @@ def interrupted_run(spark, tmp_path, monkeypatch):
     return run
 
 
-def test_yearly_means(interrupted_run, odd_dir):
+def groups(rows, key_of):
+    """The rows by key, leaving out keys with a null part."""
+    found = defaultdict(list)
+    for row in rows:
+        found[tuple(key_of(row))].append(row)
+    return {key: members for key, members in found.items() if None not in key}
+
+
+def test_yearly_means(spark, interrupted_run, odd_dir):
     result, _ = interrupted_run("yearly_means", odd_dir)
-    expected = """
-        SELECT
-            ref_year, measure, count(*) AS n_surveys, count(*) FILTER (isfinite(value)) AS n_values,
-            avg(value) FILTER (isfinite(value)) AS mean, if(n_values = n_surveys, mean, NULL) AS strict_mean
-        FROM nutrition_surveys UNPIVOT INCLUDE NULLS (value FOR measure IN (stunting, wasting, underweight))
-        WHERE ref_year IS NOT NULL GROUP BY ref_year, measure"""
-    assert_same_rows(result, run_sql(odd_dir, expected))
+    expected = []
+    for (year,), surveys in groups(ODD_ROWS[NUTRITION_SURVEYS], lambda row: [row["ref_year"]]).items():
+        for measure in ("stunting", "wasting", "underweight"):
+            values = [row[measure] for row in surveys if row.get(measure) is not None and math.isfinite(row[measure])]
+            mean = statistics.fmean(values)
+            strict_mean = mean if len(values) == len(surveys) else None
+            expected.append((year, measure, len(surveys), len(values), mean, strict_mean))
+    assert_same_rows(result, inline_table(spark, expected, result.schema))
 
 
 def test_phone_scoring(spark, interrupted_run, odd_dir):
@@ -74,16 +89,15 @@ def test_stroke_sample_equals_one_draw_over_all_records(spark, interrupted_run,
     assert_same_rows(result, sample_records(records, seed=42).select("record_id", "bmi", "stroke", n_eligible))
 
 
-def test_monthly_shares_count_copies_once(interrupted_run, odd_dir):
+def test_monthly_shares_count_copies_once(spark, interrupted_run, odd_dir):
     result, _ = interrupted_run("arthritis_monthly_shares", odd_dir)
-    expected = """
-        SELECT
-            state_code, date_trunc('month', interviewed_at)::DATE AS month_start, count(*) AS n_interviews,
-            count(*) FILTER (arthritis IN (0, 1)) AS n_labelled, count(*) FILTER (arthritis = 1) AS n_arthritis,
-            n_arthritis / nullif(n_labelled, 0) AS share
-        FROM (SELECT DISTINCT * FROM health_interviews WHERE state_code IS NOT NULL AND interviewed_at IS NOT NULL)
-        GROUP BY state_code, month_start"""
-    assert_same_rows(result, run_sql(odd_dir, expected))
+    dated = {row["interview_id"]: row for row in ODD_ROWS[HEALTH_INTERVIEWS] if row["interviewed_at"]}.values()
+    months = groups(dated, lambda row: [row["state_code"], row["interviewed_at"].date().replace(day=1)])
+    expected = []
+    for place, rows in months.items():
+        labels = [row["arthritis"] for row in rows if row["arthritis"] in (0, 1)]
+        expected.append((*place, len(rows), len(labels), sum(labels), statistics.fmean(labels) if labels else None))
+    assert_same_rows(result, inline_table(spark, expected, result.schema))
 
 
 @pytest.mark.parametrize("name", STREAMS)
