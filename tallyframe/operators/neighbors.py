@@ -7,7 +7,8 @@
 4. It then visits only the other cells that come within that distance, and the findings are merged.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -91,12 +92,11 @@ class _Cells:
     def __init__(self, points: DataFrame, axes: list[str], n_points: int):
         # The cells follow from the points alone, so that a search with slack also gives the same result every time.
         cell_points = max(min(n_points // MIN_CELLS, MAX_CELL_POINTS), MIN_CELL_POINTS, n_points // MAX_CELLS)
-        is_sampled = uniform(0, "cell sample", *points.columns) < SAMPLED_POINTS_PER_CELL / cell_points
+        share = SAMPLED_POINTS_PER_CELL / cell_points
+        is_sampled = uniform(0, "cell sample", *points.columns) < share
         sample = points.where(is_sampled).toArrow().sort_by([(axis, "ascending") for axis in axes])
         sampled, is_query = _coordinates(sample, axes), np.asarray(sample["key"].is_null(), dtype=bool)
         tree = SpaceTree(sampled[~is_query], SAMPLED_POINTS_PER_CELL)
-        demand = np.bincount(tree.home(sampled[is_query]), minlength=len(tree.child))
-        n_copies = np.maximum(1, demand // SAMPLED_POINTS_PER_CELL)
 
         def add_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -105,8 +105,8 @@ class _Cells:
         def with_cell(df: DataFrame) -> DataFrame:
             return df.mapInArrow(add_home, df.withColumn("cell", F.lit(None).cast("int")).schema)
 
-        self._axes, self._tree = axes, tree
-        self._n_copies = F.get(constant(n_copies.tolist(), "array<int>"), "cell")
+        self._axes, self._tree, self._cell_points = axes, tree, cell_points
+        self._home_demand = {cell: n / share for cell, n in Counter(tree.home(sampled[is_query])).items()}
         self._queries = with_cell(points.where(F.isnull("key")).select(axes))
         self._candidates = with_cell(points.where(F.isnotnull("key")))
 
@@ -117,7 +117,7 @@ class _Cells:
         def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             return _search_home(queries, candidates, tree, axes, k, slack)
 
-        return self._meet(self._queries, search, f"{_NEIGHBORS}, reach double, visits array<int>")
+        return self._meet(self._queries, self._home_demand, search, f"{_NEIGHBORS}, reach double, visits array<int>")
 
     def search_visited(self, open_queries: DataFrame, k: int) -> DataFrame:
         """The neighbours within each query's reach, per cell that it visits."""
@@ -127,11 +127,15 @@ class _Cells:
             neighbors = _search(_coordinates(queries, axes), candidates, axes, k, np.asarray(queries["reach"]))
             return queries.select(axes).append_column("neighbors", neighbors)
 
-        return self._meet(open_queries.select(*axes, "reach", F.explode("visits").alias("cell")), search, _NEIGHBORS)
+        visits = open_queries.select(*axes, "reach", F.explode("visits").alias("cell"))
+        return self._meet(visits, dict(visits.groupBy("cell").count().collect()), search, _NEIGHBORS)
 
-    def _meet(self, queries: DataFrame, search: Callable, added_columns: str) -> DataFrame:
-        spread = queries.withColumn("copy", F.pmod(F.hash(*self._axes), self._n_copies))
-        copied = self._candidates.withColumn("copy", F.explode(F.sequence(F.lit(0), self._n_copies - 1)))
+    def _meet(self, queries: DataFrame, demand: Mapping[int, float], search: Callable, added_columns: str) -> DataFrame:
+        """Search each cell's queries among its candidates, in as many copies of the cell as its `demand` needs."""
+        per_cell = [max(1, int(demand.get(cell, 0) // self._cell_points)) for cell in range(len(self._tree.child))]
+        n_copies = F.get(constant(per_cell, "array<int>"), "cell")
+        spread = queries.withColumn("copy", F.pmod(F.hash(*self._axes), n_copies))
+        copied = self._candidates.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
         meetings = spread.groupBy("cell", "copy").cogroup(copied.groupBy("cell", "copy"))
         return meetings.applyInArrow(search, "".join(f"{axis} double, " for axis in self._axes) + added_columns)
 

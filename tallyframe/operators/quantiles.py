@@ -1,5 +1,6 @@
 """Exact and approximate quartiles, box statistics and outliers, per group."""
 
+import math
 from collections.abc import Mapping, Sequence
 from enum import Enum
 
@@ -10,6 +11,7 @@ from tallyframe.functions.aggregates import total
 from tallyframe.functions.numbers import is_finite
 from tallyframe.operators.joins import attach
 from tallyframe.operators.ordering import group_sizes, with_group_running_totals
+from tallyframe.operators.reshaping import blank_non_finite
 from tallyframe.sources.storage import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -101,17 +103,22 @@ class Distribution:
         return attach(df, quartiles, self.by, self.sizes.n_groups).withColumn("side", side)
 
 
-def approximate_five_numbers(df: DataFrame, value: str, by: Sequence[str], rank_error: float) -> DataFrame:
-    """Per group, in one pass: exact `n` and extremes, and quartiles at most `rank_error` times n ranks off."""
-    # The sketch is held to half the allowance, which leaves room for rounding ranks in small groups.
-    sketch = F.percentile_approx(value, list(QUARTILES.values()), round(2 / rank_error))
-    return (
-        df.where(is_finite(value))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n"),
-            F.min(value).alias("min_value"),
+def approximate_five_numbers(df: DataFrame, measures: Sequence[str], by: Sequence[str], rank_error: float) -> DataFrame:
+    """Per group and `measure` that has a finite value, in one pass: exact `n` and extremes, and quartiles that
+    are at most `rank_error` times n ranks off.
+    """
+
+    def summary(measure: str) -> Column:
+        # The sketch is held to half the allowance, which leaves room for rounding ranks in small groups.
+        sketch = F.percentile_approx(measure, list(QUARTILES.values()), math.ceil(2 / rank_error))
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(measure).alias("n"),
+            F.min(measure).alias("min_value"),
             *(sketch[i].alias(name) for i, name in enumerate(QUARTILES)),
-            F.max(value).alias("max_value"),
+            F.max(measure).alias("max_value"),
         )
-    )
+
+    # The measures stay side by side, because Spark falls back to sorting once a task meets 128 groups of sketches.
+    summaries = blank_non_finite(df, measures).groupBy(*by).agg(F.array(*map(summary, measures)).alias("summaries"))
+    return summaries.select(*by, F.inline("summaries")).where(F.col("n") > 0)

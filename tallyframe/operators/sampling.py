@@ -12,8 +12,9 @@ from tallyframe.functions.randomness import random_key, single_uniform, uniform
 from tallyframe.operators.ordering import rows_at
 from tallyframe.operators.splitting import split_exactly
 
-# A sample up to this size is a top-k in one pass; a larger one is cut off by counting.
-MAX_TOP_K = 10_000
+# A top-k takes one pass, but one task merges the best rows of all partitions. Beyond this many rows to merge,
+# the sample is cut off by counting instead.
+MAX_MERGED_ROWS = 1_000_000
 
 
 def simple_sample(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
@@ -23,7 +24,7 @@ def simple_sample(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     sample of all rows.
     """
     purpose = "simple sample"
-    if n <= MAX_TOP_K:
+    if n * df.rdd.getNumPartitions() <= MAX_MERGED_ROWS:
         return df.orderBy(random_key(seed, purpose, key), key).limit(n)
     split = split_exactly(df, key, lambda n_rows: {"in": min(n, n_rows), "out": max(n_rows - n, 0)}, seed, purpose)
     return split.subset("in").drop("subset")

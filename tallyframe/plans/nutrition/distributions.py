@@ -64,8 +64,7 @@ def country_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_approximate_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's quartiles per year from a one-pass sketch, at most half a percent of the ranks off."""
     surveys = NUTRITION_SURVEYS.read(spark, data_dir).where(F.isnotnull("ref_year"))
-    rates = melt(surveys, MEASURES, keep=["ref_year"])
-    return approximate_five_numbers(rates, "value", ["ref_year", "measure"], QUARTILE_RANK_ERROR)
+    return approximate_five_numbers(surveys, MEASURES, ["ref_year"], QUARTILE_RANK_ERROR)
 
 
 def _charted_rates(spark: SparkSession, data_dir: str) -> DataFrame:

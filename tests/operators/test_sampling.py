@@ -76,7 +76,7 @@ def test_split_refuses_a_key_that_many_rows_share(spark):
 
 def test_large_simple_sample_equals_the_top_k(population, monkeypatch):
     expected = sampling.simple_sample(population, "key", 700, seed=1)
-    monkeypatch.setattr(sampling, "MAX_TOP_K", 0)
+    monkeypatch.setattr(sampling, "MAX_MERGED_ROWS", 0)
     assert_same_rows(sampling.simple_sample(population, "key", 700, seed=1), expected)
     assert sampling.simple_sample(population, "key", 10**9, seed=1).count() == 6_000
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyframe.equivalent_sql import equivalent_sql
 from tallyframe.plans import nutrition
 from tallyframe.plans.nutrition.deliveries import StuntingSummary, read_district_sheets
+from tallyframe.plans.nutrition.measures import MEASURES
 from tallyframe.sources.tables import NUTRITION_SURVEYS, SURVEY_CSV_LINES, SchemaMismatch
 from tests.support import assert_evenly_drawn, assert_same_rows, run_sql, sql_frame, to_pandas
 
@@ -39,7 +40,9 @@ def test_density_curves_follow_the_exact_kernel_sum(spark, data_dir):
 
 def test_approximate_quartiles_keep_their_rank_guarantee(spark, data_dir):
     surveys = sql_frame(data_dir, "FROM nutrition_surveys")
-    for row in nutrition.survey_approximate_quartiles(spark, data_dir).collect():
+    rows = nutrition.survey_approximate_quartiles(spark, data_dir).collect()
+    assert sum(row.n for row in rows) == np.isfinite(surveys.dropna(subset="ref_year")[list(MEASURES)]).sum().sum()
+    for row in rows:
         values = surveys[row.measure][surveys.ref_year == row.ref_year]
         values = np.sort(values[np.isfinite(values)])
         assert (row.n, row.min_value, row.max_value) == (len(values), values[0], values[-1])
