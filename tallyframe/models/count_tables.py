@@ -45,13 +45,13 @@ class NaiveBayes:
     evidence: DataFrame
     n_categories: int
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add the posterior `probability` of label 1 to rows that are all distinct, as with a key."""
+    def transform(self, df: DataFrame, key: str) -> DataFrame:
+        """Add the posterior `probability` of label 1. A row's evidence is gathered under its unique `key`."""
         categories = df.select("*", F.posexplode(F.array(*self.features)).alias("feature_no", "category"))
         evidence = broadcast_if_small(self.evidence, self.n_categories)
         return (
             join_groups(categories, evidence, ["feature_no", "category"], "left")
-            .groupBy(*df.columns)
+            .groupBy(key, *df.drop(key).columns)
             .agg(sigmoid(total("evidence") + self.base_log_odds).alias("probability"))
         )
 

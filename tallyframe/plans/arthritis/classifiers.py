@@ -57,14 +57,14 @@ def _standardized(train: DataFrame, others: DataFrame, features: Sequence[str])
 def naive_bayes(train: DataFrame, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
     """Naive Bayes on categories."""
     model = fit_naive_bayes(as_categories(train, features), features, LABEL)
-    return _with_prediction(model.transform(as_categories(others, features)))
+    return _with_prediction(model.transform(as_categories(others, features), KEY))
 
 
 def mixed_naive_bayes(train: DataFrame, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
     """Naive Bayes with the answers as categories and the measurements as normally distributed numbers."""
     answers = [name for name in features if name not in MEASUREMENTS]
     model = fit_naive_bayes(train, answers, LABEL, numbers=[name for name in features if name in MEASUREMENTS])
-    return _with_prediction(model.transform(others))
+    return _with_prediction(model.transform(others, KEY))
 
 
 def one_rule(train: DataFrame, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:

@@ -44,7 +44,7 @@ def _select_features(train: DataFrame) -> dict[str, Features]:
 
 def _test_accuracy(train: DataFrame, test: DataFrame, features: Features, classifier: str, seed: int) -> float | None:
     """Test interviews that agree in the selected features and the label are predicted once and weighted."""
-    cases = test.groupBy(*features, LABEL).agg(F.count("*").alias("frequency"))
+    cases = test.groupBy(*features, LABEL).agg(F.min(KEY).alias(KEY), F.count("*").alias("frequency"))
     if features:
         predictions = CLASSIFIERS[classifier](train.select(KEY, *features, LABEL), cases, features, seed)
     else:

@@ -7,7 +7,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tallyframe.plans import arthritis
+from tallyframe.plans import DEFAULT_SEED, arthritis
+from tallyframe.plans.arthritis.grid import CLASSIFIERS
+from tallyframe.plans.arthritis.interviews import is_labelled, read_interviews
 from tests.support import run_sql, sql_frame, to_pandas
 
 IS_TRAIN = "coalesce(arthritis IN (0, 1) AND interviewed_at < '2018-09-01', false)"
@@ -75,6 +77,14 @@ def test_every_pairing_of_the_grid_beats_the_commoner_label(spark, medium_dir):
     assert grid.accuracy.min() >= test.arthritis.value_counts(normalize=True).max() + 0.1
 
 
+def test_grid_accuracies_equal_those_of_predicting_every_interview(spark, small_dir):
+    labelled = read_interviews(spark, small_dir).where(is_labelled())
+    train, test = labelled.where("is_train"), labelled.where("NOT is_train")
+    for row in arthritis.arthritis_selector_classifier_grid(spark, small_dir).where("selector = 'subset'").collect():
+        predictions = to_pandas(CLASSIFIERS[row.classifier](train, test, row.features.split(","), DEFAULT_SEED))
+        assert row.accuracy == pytest.approx((predictions.predicted == predictions.arthritis).mean()), row.classifier
+
+
 def test_grid_falls_back_to_the_commoner_label_when_no_feature_is_selected(spark, odd_dir, tmp_path):
     one_label = f"SELECT * REPLACE (if({IS_TRAIN}, 1, arthritis) AS arthritis) FROM health_interviews"
     pq.write_table(run_sql(odd_dir, one_label), tmp_path / "health_interviews.parquet")
