@@ -1,4 +1,4 @@
-"""Run the studies' queries, the phone price classifiers and the streaming jobs."""
+"""Import input tables, and run the studies' queries, the phone price classifiers and the streaming jobs."""
 
 import argparse
 import inspect
@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.catalog import QUERIES, STREAMS
 from tallyframe.plans.phones.training import evaluate_logistic, evaluate_svm
 from tallyframe.session import build_session
+from tallyframe.sources.importing import import_table
+from tallyframe.sources.tables import TABLES
+from tallyframe.storage import write_and_read
 
 SHOWN_ROWS = 100
 
@@ -25,10 +28,12 @@ def _query_options(arguments: argparse.Namespace) -> dict:
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     result = QUERIES[arguments.query](spark, arguments.data_dir, **_query_options(arguments))
-    if not arguments.save:
-        return result
-    result.write.parquet(arguments.save)
-    return spark.read.parquet(arguments.save)
+    return write_and_read(result, arguments.save) if arguments.save else result
+
+
+def _run_import(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    options = {"header": arguments.header, "line_breaks": arguments.line_breaks}
+    return import_table(spark, TABLES[arguments.table], arguments.source, arguments.data_dir, **options)
 
 
 def _run_classifier(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -45,6 +50,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every query and say what it returns")
 
+    landing = commands.add_parser("import", help="store raw CSV or text files as an input table")
+    landing.add_argument("table", choices=TABLES)
+    landing.add_argument("source", help="a file, a folder or a pattern")
+    landing.add_argument("data_dir", help="the folder that is to hold the table")
+    landing.add_argument("--no-header", dest="header", action="store_false", help="the first line is a record too")
+    landing.add_argument("--line-breaks", action="store_true", help="quoted fields may span lines")
+    landing.set_defaults(action=_run_import)
+
     run = commands.add_parser("run", help="run one query on a data folder and show its first rows")
     run.add_argument("query", choices=QUERIES, metavar="query", help="a name from `tallyframe list`")
     run.add_argument("data_dir", help="the folder that holds the input tables")

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.sources.storage import cached
+from tallyframe.storage import cached
 
 BLOCK_SCHEMA = "block binary"
 # No step of a pass combines more partial results than this.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.aggregates import total
 from tallyframe.functions.numbers import sigmoid
 from tallyframe.operators.joins import broadcast_if_small, join_groups
-from tallyframe.sources.storage import materialize
+from tallyframe.storage import materialize
 
 
 class _Counts:

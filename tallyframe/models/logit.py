@@ -21,7 +21,7 @@ from tallyframe.functions.columns import constant
 from tallyframe.models.blocks import to_matrix
 from tallyframe.models.inference import COEFFICIENT_SCHEMA, LogitFit
 from tallyframe.operators.joins import broadcast_if_small, join_groups
-from tallyframe.sources.storage import cached, inline_table, materialize
+from tallyframe.storage import cached, inline_table, materialize
 
 MAX_STEPS = 80
 # A fit is complete when the next step would gain less log-likelihood than this.

@@ -21,8 +21,8 @@ from tallyframe.functions.metrics import PROBABILITY_CLIP
 from tallyframe.functions.randomness import random_key
 from tallyframe.models.blocks import BLOCK_SCHEMA, Blocks, pack, rowwise_product, to_matrix
 from tallyframe.models.layers import descend, forward, initial_parameters, layers_of, probabilities
-from tallyframe.sources.storage import cached
 from tallyframe.sources.versions import VersionedTables
+from tallyframe.storage import cached
 
 # Shards come in multiples of this number, if each can have the least number of rows.
 SHARD_MULTIPLE = 8

@@ -22,7 +22,7 @@ from tallyframe.models.support_vectors import fit_support_vector_regression
 from tallyframe.operators.joins import attach
 from tallyframe.operators.nearest import nearest_value_join
 from tallyframe.operators.ordering import first_row_per_group, with_running_totals
-from tallyframe.sources.storage import materialize
+from tallyframe.storage import materialize
 
 MAX_LANDMARKS = 256
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.randomness import random_key
 from tallyframe.models.vectors import feature_vector, labelled_vectors
-from tallyframe.sources.storage import materialize
+from tallyframe.storage import materialize
 
 MIN_PARTITIONS = 8
 CELLS_PER_PARTITION = 500_000

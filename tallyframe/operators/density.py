@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.aggregates import total, weighted_mean
 from tallyframe.operators.joins import attach, join_groups
 from tallyframe.operators.quantiles import Distribution
-from tallyframe.sources.storage import materialize
+from tallyframe.storage import materialize
 
 # Pooling the values within 1/16 of a bandwidth at their mean moves a curve by under 0.05% of a kernel's peak.
 BINS_PER_BANDWIDTH = 16

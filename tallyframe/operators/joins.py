@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import all_of
-from tallyframe.sources.storage import materialize
+from tallyframe.storage import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_HOT_KEYS = 1_000

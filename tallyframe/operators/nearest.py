@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 from tallyframe.functions.columns import all_of, constant
 from tallyframe.functions.numbers import is_finite
 from tallyframe.operators.slicing import SLICE, with_search_position, with_slices
-from tallyframe.sources.storage import materialize
+from tallyframe.storage import materialize
 
 # Up to this many distinct candidate values are searched as a constant array, without moving the rows.
 MAX_INLINE_CANDIDATES = 1_024

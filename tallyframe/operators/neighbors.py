@@ -20,7 +20,7 @@ from tallyframe.functions.randomness import uniform
 from tallyframe.operators.joins import attach
 from tallyframe.operators.ordering import first_row_per_group
 from tallyframe.operators.space_tree import SpaceTree, nearest_points
-from tallyframe.sources.storage import materialize
+from tallyframe.storage import materialize
 
 MIN_CELL_POINTS = 500
 MAX_CELL_POINTS = 25_000

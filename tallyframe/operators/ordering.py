@@ -17,7 +17,7 @@ from tallyframe.functions.aggregates import total
 from tallyframe.functions.columns import ColumnOrName, constant
 from tallyframe.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_groups
 from tallyframe.operators.slicing import MAX_SLICE_ROWS, MIN_SLICE_ROWS, SLICE, slice_count, with_slices
-from tallyframe.sources.storage import materialize
+from tallyframe.storage import materialize
 
 # Up to this many wanted positions are listed, so that the slices which hold none can be left unsorted.
 MAX_LISTED_POSITIONS = 4_096

@@ -12,7 +12,7 @@ from tallyframe.functions.numbers import is_finite
 from tallyframe.operators.joins import attach
 from tallyframe.operators.ordering import group_sizes, with_group_running_totals
 from tallyframe.operators.reshaping import blank_non_finite
-from tallyframe.sources.storage import materialize
+from tallyframe.storage import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FIVE_NUMBERS = ("min_value", *QUARTILES, "max_value")

@@ -14,7 +14,7 @@ from tallyframe.functions.columns import constant
 from tallyframe.functions.numbers import is_finite
 from tallyframe.operators.ordering import group_sizes, with_group_running_totals, with_running_totals
 from tallyframe.operators.slicing import with_search_position
-from tallyframe.sources.storage import inline_table, materialize
+from tallyframe.storage import inline_table, materialize
 
 # The approximate curve is exact at this many quantiles of the negatives' scores, and straight in between.
 APPROXIMATE_THRESHOLDS = 500

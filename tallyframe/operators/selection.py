@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.describing import correlation
 from tallyframe.operators.ordering import first_rows
-from tallyframe.sources.storage import inline_table
+from tallyframe.storage import inline_table
 
 # Scores are compared at this precision, so that rounding noise cannot decide a rank.
 RANK_DECIMALS = 9

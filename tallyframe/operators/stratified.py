@@ -10,7 +10,7 @@ from tallyframe.functions.aggregates import total
 from tallyframe.functions.randomness import uniform
 from tallyframe.operators.joins import attach
 from tallyframe.operators.ordering import with_row_numbers
-from tallyframe.sources.storage import materialize
+from tallyframe.storage import materialize
 
 # Half the width of the band of random values in which a stratum's cut-off is expected, in standard deviations.
 BAND_DEVIATIONS = 6.0

@@ -11,7 +11,7 @@ from tallyframe.functions.numbers import is_finite
 from tallyframe.functions.randomness import single_uniform
 from tallyframe.operators.ordering import Totals, with_running_totals
 from tallyframe.operators.stratified import sample_size
-from tallyframe.sources.storage import materialize
+from tallyframe.storage import materialize
 
 
 class _Scale:

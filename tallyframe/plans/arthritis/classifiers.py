@@ -26,7 +26,7 @@ from tallyframe.plans.arthritis.interviews import (
     as_numbers,
     read_interviews,
 )
-from tallyframe.sources.storage import inline_table, materialize
+from tallyframe.storage import inline_table, materialize
 
 Classifier = Callable[[DataFrame, DataFrame, Sequence[str], int], DataFrame]
 

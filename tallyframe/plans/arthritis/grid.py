@@ -10,7 +10,7 @@ from tallyframe.plans import DEFAULT_SEED
 from tallyframe.plans.arthritis import classifiers, selectors
 from tallyframe.plans.arthritis.interviews import KEY, LABEL, is_labelled, read_interviews
 from tallyframe.session import run_together
-from tallyframe.sources.storage import inline_table, materialize
+from tallyframe.storage import inline_table, materialize
 
 N_RANKED_FEATURES = 5
 RANKINGS = {

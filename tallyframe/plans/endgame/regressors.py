@@ -26,8 +26,8 @@ from tallyframe.plans import DEFAULT_SEED
 from tallyframe.plans.endgame.positions import regression_cases, target_agreement, triangles, with_distances
 from tallyframe.session import run_together
 from tallyframe.sources.reports import Report
-from tallyframe.sources.storage import inline_table, materialize
 from tallyframe.sources.tables import ENDGAME_POSITIONS
+from tallyframe.storage import inline_table, materialize
 
 TEST_SHARE = Fraction(1, 2)
 DEGREES = range(3, 8)

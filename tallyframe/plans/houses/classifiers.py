@@ -12,8 +12,8 @@ from tallyframe.operators.splitting import Sizes, Split, holdout_sizes, split_ex
 from tallyframe.plans import DEFAULT_SEED
 from tallyframe.plans.houses.preparation import FEATURES, HELD_OUT_SHARE, KEY, LABEL, scaled, with_all_features
 from tallyframe.sources.reports import Report
-from tallyframe.sources.storage import inline_table, new_folder
 from tallyframe.sources.tables import HOUSES
+from tallyframe.storage import inline_table, new_folder
 
 NETWORK = NetworkSettings(hidden=(32, 32), epochs=100, batch_size=32)
 KERNEL_DEGREE = 3

@@ -12,9 +12,9 @@ from tallyframe.plans.nutrition.measures import has_country_code
 from tallyframe.sources.csv_files import read_csv_inferred
 from tallyframe.sources.lines import csv_fault, infer_field_types, is_csv_record, with_typed_fields
 from tallyframe.sources.reports import Report
-from tallyframe.sources.storage import materialize, new_folder
 from tallyframe.sources.tables import DISTRICT_RATES, NUTRITION_SURVEYS, SURVEY_CSV_LINES, SchemaMismatch
 from tallyframe.sources.versions import VersionedTables
+from tallyframe.storage import materialize, new_folder
 
 HEADER_LINE_NO = 1
 MERGE_BATCHES = 3

@@ -7,8 +7,8 @@ from tallyframe.functions.categories import at_least
 from tallyframe.operators.reshaping import stack
 from tallyframe.sources.lines import LINE, is_valid, parse_labelled_lines
 from tallyframe.sources.reports import Report
-from tallyframe.sources.storage import materialize
 from tallyframe.sources.tables import PHONE_TEST_LINES, PHONE_TRAIN_LINES
+from tallyframe.storage import materialize
 
 # The model's features, and the zero-based fields of a line that hold them.
 FEATURE_FIELDS = {

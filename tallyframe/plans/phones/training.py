@@ -10,8 +10,8 @@ from tallyframe.models.linear import LinearClassifier, fit_hinge_classifier, fit
 from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.plans.phones.specifications import FEATURES, labelled_points
 from tallyframe.sources.lines import read_lines
-from tallyframe.sources.storage import cached, inline_table
 from tallyframe.sources.tables import PHONE_TEST_LINES, PHONE_TRAIN_LINES
+from tallyframe.storage import cached, inline_table
 
 LOGISTIC_PENALTY = 0.5
 HINGE_PENALTY = 0.2

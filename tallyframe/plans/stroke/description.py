@@ -10,8 +10,8 @@ from tallyframe.operators.quantiles import Distribution, QuantileRule
 from tallyframe.operators.reshaping import computed_once, melt
 from tallyframe.operators.roc import roc_areas, roc_curve
 from tallyframe.plans.stroke.cleaning import clean_records
-from tallyframe.sources.storage import inline_table
 from tallyframe.sources.tables import STROKE_RECORDS
+from tallyframe.storage import inline_table
 
 ROC_COLUMNS = ("point_no", "threshold", "tp", "fp", "sensitivity", "false_positive_rate")
 MARKERS = ("age", "glucose", "bmi")

@@ -12,8 +12,8 @@ from tallyframe.operators.roc import approximate_roc, roc_curve
 from tallyframe.plans import DEFAULT_SEED
 from tallyframe.plans.stroke.cleaning import TERMS, model_rows, sample_records
 from tallyframe.plans.stroke.description import ROC_COLUMNS
-from tallyframe.sources.storage import inline_table
 from tallyframe.sources.tables import STROKE_RECORDS
+from tallyframe.storage import inline_table
 
 SIGNIFICANCE_LEVEL = 0.05
 HYPOTHESES = {"all": tuple(TERMS), "physical": ("bmi", "glucose"), "social": ("private", "urban")}

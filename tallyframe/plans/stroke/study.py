@@ -13,8 +13,8 @@ from tallyframe.plans.stroke.cleaning import SAMPLE_SIZE, model_rows, usable_rec
 from tallyframe.plans.stroke.risk_model import fit_stroke_model, with_probability
 from tallyframe.session import run_together
 from tallyframe.sources.reports import Report
-from tallyframe.sources.storage import inline_table
 from tallyframe.sources.tables import STROKE_RECORDS
+from tallyframe.storage import inline_table
 
 FINDINGS_SCHEMA = f"{COEFFICIENT_SCHEMA}, wald_chi2 double, wald_p double, auc double"
 

@@ -21,9 +21,9 @@ def write_csv(df: DataFrame, folder: str, *, header: bool = True) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, *, header: bool, line_breaks: bool = False
+    spark: SparkSession, path: str, schema: StructType | str | None, *, header: bool, line_breaks: bool = False
 ) -> DataFrame:
-    """Read CSV files under the names and types of `schema`, which apply by position.
+    """Read CSV files under the names and types of `schema`, which apply by position; without one, as text.
 
     Set `line_breaks` if quoted fields may span lines. Each file is then read by one task, and its records must
     end in a line feed alone.

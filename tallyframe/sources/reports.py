@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.session import run_together
 from tallyframe.sources.csv_files import read_csv, write_csv
-from tallyframe.sources.storage import new_folder, write_and_read
+from tallyframe.storage import new_folder, write_and_read
 
 log = logging.getLogger(__name__)
 

@@ -91,3 +91,18 @@ HEALTH_INTERVIEWS = Table(
     q_smoker int, q_diabetes int, q_employment int, q_income int, q_seat_belt int, m_age int, m_height int,
     m_weight int, m_sick_days int, arthritis int""",
 )
+
+TABLES = {
+    table.name: table
+    for table in (
+        NUTRITION_SURVEYS,
+        SURVEY_CSV_LINES,
+        DISTRICT_RATES,
+        STROKE_RECORDS,
+        ENDGAME_POSITIONS,
+        PHONE_TRAIN_LINES,
+        PHONE_TEST_LINES,
+        HOUSES,
+        HEALTH_INTERVIEWS,
+    )
+}

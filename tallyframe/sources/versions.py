@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyframe.session import run_together
-from tallyframe.sources.storage import hadoop_location
+from tallyframe.storage import hadoop_location
 
 
 class VersionedTables:

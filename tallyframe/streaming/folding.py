@@ -5,8 +5,8 @@ from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
-from tallyframe.sources.storage import cached, inline_table
 from tallyframe.sources.versions import VersionedTables
+from tallyframe.storage import cached, inline_table
 
 SUMMARY = "summary"
 

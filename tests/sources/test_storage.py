@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.sources.csv_files import read_csv, write_csv
 from tallyframe.sources.reports import Report
-from tallyframe.sources.storage import shared_folder
 from tallyframe.sources.tables import PHONE_TEST_LINES, SchemaMismatch
 from tallyframe.sources.versions import VersionedTables
+from tallyframe.storage import shared_folder
 from tests.support import to_spark
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tallyframe.catalog import STREAMS
 from tallyframe.plans import phones
 from tallyframe.plans.stroke.cleaning import clean_records, sample_records, states_bmi
-from tallyframe.sources.storage import inline_table
 from tallyframe.sources.tables import HEALTH_INTERVIEWS, NUTRITION_SURVEYS, STROKE_RECORDS
 from tallyframe.sources.versions import VersionedTables
+from tallyframe.storage import inline_table
 from tests.odd_rows import ODD_ROWS
 from tests.support import assert_same_rows, run_sql, write_table
 
