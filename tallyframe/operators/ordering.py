@@ -16,11 +16,13 @@ from pyspark.sql.types import ArrayType
 from tallyframe.functions.aggregates import total
 from tallyframe.functions.columns import ColumnOrName, constant
 from tallyframe.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_groups
-from tallyframe.operators.slicing import MAX_SLICE_ROWS, MIN_SLICE_ROWS, SLICE, slice_count, with_slices
+from tallyframe.operators.slicing import MAX_SLICE_ROWS, SLICE, slice_count, with_slices
 from tallyframe.storage import materialize
 
 # Up to this many wanted positions are listed, so that the slices which hold none can be left unsorted.
 MAX_LISTED_POSITIONS = 4_096
+# One task sorts a group of this size in less time than slicing it would take.
+SMALL_GROUP_ROWS = 50_000
 
 Totals = Mapping[str, float]
 
@@ -94,11 +96,11 @@ def with_group_running_totals(
 ) -> DataFrame:
     """Running totals within each group; each weight also gets its group's sum, as `<name>_total`.
 
-    Groups are sliced as soon as one of them is more than a task's fair share. `wanted` can then decline slices
-    as in `with_running_totals`, but as an expression, which may use the groups' sums.
+    Groups are sliced as soon as one of them is large and more than a task's fair share. `wanted` can then
+    decline slices as in `with_running_totals`, but as an expression, which may use the groups' sums.
     """
     fair_share = sizes.n_rows // df.sparkSession.sparkContext.defaultParallelism
-    if sizes.largest <= min(max(fair_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS):
+    if sizes.largest <= min(max(fair_share, SMALL_GROUP_ROWS), MAX_SLICE_ROWS):
         return df.withColumns(_group_totals(by, order, weights))
 
     sliced = with_slices(df, order, sizes.n_rows)

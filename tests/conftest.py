@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tallyframe.operators import joins, nearest, ordering
 from tallyframe.session import build_session
 from tests.odd_rows import ODD_ROWS
 from tests.support import write_table
@@ -47,3 +48,12 @@ def empty_dir(spark, tmp_path_factory):
 def data_dir(request):
     """Runs a test on supplied and on odd rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Lowers the size limits, so that small tables take the paths meant for large ones."""
+    monkeypatch.setattr(ordering, "MAX_SLICE_ROWS", 0)
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(nearest, "MAX_INLINE_CANDIDATES", 0)

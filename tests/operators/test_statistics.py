@@ -28,6 +28,7 @@ def test_box_stats_by_each_rule(spark, rule, q1, q3):
     }
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("rule", [QuantileRule.LINEAR, QuantileRule.HAZEN])
 def test_quartiles_of_a_hot_group_among_many_small_ones(spark, rule):
     generator = np.random.default_rng(2)

@@ -25,6 +25,22 @@ def test_query_agrees_with_its_sql(spark, data_dir, name):
     assert_same_rows(result, run_sql(data_dir, equivalent_sql(QUERIES[name])))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "country_box_stats",
+        "income_outlier_districts",
+        "stroke_five_number_summary",
+        "stroke_marker_auc",
+        "endgame_nearest_area_targets",
+        "arthritis_naive_bayes",
+    ],
+)
+def test_the_paths_for_large_tables_agree_too(spark, medium_dir, name):
+    assert_same_rows(QUERIES[name](spark, medium_dir), run_sql(medium_dir, equivalent_sql(QUERIES[name])))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
 def test_query_copes_with_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
