@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.aggregates import total, weighted_mean
 from tallyframe.operators.joins import attach, join_groups
-from tallyframe.operators.quantiles import Distribution
+from tallyframe.operators.quantiles import FREQUENCY, Distribution
 from tallyframe.storage import materialize
 
 # Pooling the values within 1/16 of a bandwidth at their mean moves a curve by under 0.05% of a kernel's peak.
@@ -57,9 +57,9 @@ def kernel_density(
     contributions = (
         attach(distribution.counts, bandwidths, by, distribution.sizes.n_groups)
         .groupBy(*curve, F.rint(F.col(value) / bandwidth * BINS_PER_BANDWIDTH))
-        .agg(weighted_mean(value, "frequency").alias("center"), F.sum("frequency").alias("frequency"))
+        .agg(weighted_mean(value, FREQUENCY).alias("center"), F.sum(FREQUENCY).alias(FREQUENCY))
         .withColumn("grid_no", F.explode(reached))
-        .select(*curve, "grid_no", (F.col("frequency") * F.exp(-0.5 * z * z)).alias("mass"))
+        .select(*curve, "grid_no", (F.col(FREQUENCY) * F.exp(-0.5 * z * z)).alias("mass"))
     )
     whole_grid = bandwidths.withColumn("grid_no", F.explode(F.sequence(F.lit(0), F.lit(last))))
     density = total("mass") / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 from tallyframe.functions.columns import all_of, constant
 from tallyframe.functions.numbers import is_finite
 from tallyframe.operators.slicing import SLICE, with_search_position, with_slices
-from tallyframe.storage import materialize
+from tallyframe.storage import cached, materialize
 
 # Up to this many distinct candidate values are searched as a constant array, without moving the rows.
 MAX_INLINE_CANDIDATES = 1_024
@@ -32,12 +32,13 @@ def nearest_value_join(
         .agg(F.min(key).alias("_key"))
         .select(spot.alias("spot"), F.col("_key").alias("key"))
     )
-    listed = distinct.take(MAX_INLINE_CANDIDATES + 1)
     located = rows.withColumn("_spot", spot)
-    if len(listed) <= MAX_INLINE_CANDIDATES:
-        flanked = _flank_by_search(located, listed, distinct.schema)
-    else:
-        flanked = _flank_by_merge(located, materialize(distinct))
+    with cached(distinct):
+        listed = distinct.take(MAX_INLINE_CANDIDATES + 1)
+        if len(listed) <= MAX_INLINE_CANDIDATES:
+            flanked = _flank_by_search(located, listed, distinct.schema)
+        else:
+            flanked = _flank_by_merge(located, materialize(distinct))
 
     def gap(flank: Column) -> Column:
         same_group = all_of(flank["spot"][name] == F.col(name) for name in by)

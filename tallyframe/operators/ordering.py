@@ -46,6 +46,30 @@ def _so_far(partition: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSp
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
+class _SummedSlices:
+    """A table in slices, with the sum of each weight per slice. One row per slice is collected."""
+
+    def __init__(self, df: DataFrame, order: Sequence[ColumnOrName], weights: Mapping[str, ColumnOrName], n_rows: int):
+        self._sliced = with_slices(df, order, n_rows)
+        self._within_slice = {name: F.sum(weight).over(_so_far([SLICE], order)) for name, weight in weights.items()}
+        sums = self._sliced.groupBy(SLICE).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
+        self._sum_types = sums.drop(SLICE).schema
+        self._sums = sorted(sums.collect()) if slice_count(df, n_rows) > 1 else []
+
+    def running(self, wanted: Callable[[Totals, Totals], bool] | None) -> DataFrame:
+        if not self._sums:
+            return self._sliced.withColumns(self._within_slice).drop(SLICE)
+        starts = [None] * (self._sums[-1][SLICE] + 1)
+        before = dict.fromkeys(self._within_slice, 0)
+        for row in self._sums:
+            through = {name: before[name] + row[name] for name in before}
+            starts[row[SLICE]] = before if wanted is None or wanted(before, through) else None
+            before = through
+        start = F.get(constant(starts, ArrayType(self._sum_types)), F.col(SLICE))
+        kept = self._sliced.where(start.isNotNull()) if wanted else self._sliced
+        return kept.withColumns({name: start[name] + own for name, own in self._within_slice.items()}).drop(SLICE)
+
+
 def with_running_totals(
     df: DataFrame,
     order: Sequence[ColumnOrName],
@@ -60,30 +84,7 @@ def with_running_totals(
     will keep only a few rows can pass `wanted(before, through)`, which is asked about the totals at both ends
     of each slice; the slices that it declines are left out before the shuffle.
     """
-    n_rows = df.count() if n_rows is None else n_rows
-    sliced = with_slices(df, order, n_rows)
-    running = {name: F.sum(weight).over(_so_far([SLICE], order)) for name, weight in weights.items()}
-    if slice_count(df, n_rows) > 1:
-        start = _slice_starts(sliced, weights, wanted)
-        sliced = sliced.where(start.isNotNull()) if wanted else sliced
-        running = {name: start[name] + within_slice for name, within_slice in running.items()}
-    return sliced.withColumns(running).drop(SLICE)
-
-
-def _slice_starts(
-    sliced: DataFrame, weights: Mapping[str, ColumnOrName], wanted: Callable[[Totals, Totals], bool] | None
-) -> Column:
-    """The totals before a row's slice, or null for a declined slice. One row per slice is collected."""
-    sums = sliced.groupBy(SLICE).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
-    starts = {}
-    before = dict.fromkeys(weights, 0)
-    for row in sorted(sums.collect()):
-        through = {name: before[name] + row[name] for name in weights}
-        if wanted is None or wanted(before, through):
-            starts[row[SLICE]] = before
-        before = through
-    by_slice = [starts.get(number) for number in range(max(starts, default=0) + 1)]
-    return F.get(constant(by_slice, ArrayType(sums.drop(SLICE).schema)), F.col(SLICE))
+    return _SummedSlices(df, order, weights, df.count() if n_rows is None else n_rows).running(wanted)
 
 
 def with_group_running_totals(
@@ -142,19 +143,25 @@ def with_row_numbers(
     return numbered.withColumn(name, F.col(name) + (first - 1))
 
 
-def rows_at(
-    df: DataFrame, order: Sequence[ColumnOrName], positions: DataFrame, *, n_rows: int, n_positions: int
-) -> DataFrame:
-    """Give each of the `n_positions` rows of `positions` the row that stands at its one-based `row_no`."""
-    wanted = None
-    if n_positions <= MAX_LISTED_POSITIONS:
-        listed = sorted(row.row_no for row in positions.select("row_no").collect())
+class RowIndex:
+    """A table's rows, counted once along a unique key. Each later lookup by position takes a single pass."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self.rows = rows
+        self.key = key
+        self.n_rows = rows.count()
+        self._slices = _SummedSlices(rows, [key], {"row_no": F.lit(1)}, self.n_rows)
+
+    def rows_at(self, positions: DataFrame, n_positions: int) -> DataFrame:
+        """Give each of the at most `n_positions` rows of `positions` the row at its one-based `row_no`."""
+        wanted = None
+        if n_positions <= MAX_LISTED_POSITIONS:
+            listed = sorted(row.row_no for row in positions.select("row_no").collect())
 
-        def wanted(before: Totals, through: Totals) -> bool:
-            return bisect_right(listed, before["row_no"]) < bisect_right(listed, through["row_no"])
+            def wanted(before: Totals, through: Totals) -> bool:
+                return bisect_right(listed, before["row_no"]) < bisect_right(listed, through["row_no"])
 
-    numbered = with_running_totals(df, order, {"row_no": F.lit(1)}, n_rows=n_rows, wanted=wanted)
-    return numbered.join(broadcast_if_small(positions, n_positions), "row_no")
+        return self._slices.running(wanted).join(broadcast_if_small(positions, n_positions), "row_no")
 
 
 def first_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int, name: str = "row_no") -> DataFrame:

@@ -14,6 +14,9 @@ from tallyframe.operators.ordering import group_sizes, with_group_running_totals
 from tallyframe.operators.reshaping import blank_non_finite
 from tallyframe.storage import materialize
 
+# The column of `Distribution.counts` that says how often a value occurs.
+FREQUENCY = "_frequency"
+
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FIVE_NUMBERS = ("min_value", *QUARTILES, "max_value")
 
@@ -53,23 +56,23 @@ class Distribution:
         self.value = value
         self.by = list(by)
         self.rows = df.where(is_finite(value))
-        self.counts = materialize(self.rows.groupBy(*by, value).agg(F.count("*").alias("frequency")))
+        self.counts = materialize(self.rows.groupBy(*by, value).agg(F.count("*").alias(FREQUENCY)))
         self.sizes = group_sizes(self.counts, by)
 
     def five_numbers(self, rule: QuantileRule = QuantileRule.LINEAR) -> DataFrame:
         """Per group: `n`, `min_value`, `q1`, `median`, `q3` and `max_value`."""
-        n = F.col("rank_total")
+        n = F.col("_rank_total")
         ranks = [F.lit(1.0), *(rule.rank(n, p) for p in QUARTILES.values()), n]
 
         def holds_a_rank(before: Mapping[str, Column], through: Mapping[str, Column]) -> Column:
-            return F.exists(F.array(*ranks), lambda rank: (before["rank"] < rank) & (rank < through["rank"] + 1))
+            return F.exists(F.array(*ranks), lambda rank: (before["_rank"] < rank) & (rank < through["_rank"] + 1))
 
-        weights = {"rank": "frequency"}
+        weights = {"_rank": FREQUENCY}
         return (
             with_group_running_totals(self.counts, self.by, [self.value], weights, self.sizes, holds_a_rank)
             .groupBy(*self.by, n)
             .agg(*(self._value_at(rank).alias(name) for name, rank in zip(FIVE_NUMBERS, ranks)))
-            .withColumnRenamed("rank_total", "n")
+            .withColumnRenamed("_rank_total", "n")
         )
 
     def box_stats(self, rule: QuantileRule = QuantileRule.LINEAR) -> DataFrame:
@@ -81,7 +84,7 @@ class Distribution:
             .agg(
                 F.min(F.when(inside, F.col(self.value))).alias("whisker_low"),
                 F.max(F.when(inside, F.col(self.value))).alias("whisker_high"),
-                total(F.when(~inside, F.col("frequency"))).alias("n_outliers"),
+                total(F.when(~inside, F.col(FREQUENCY))).alias("n_outliers"),
             )
         )
 
@@ -91,7 +94,7 @@ class Distribution:
         return sided.where(F.isnotnull("side")).select(*self.rows.columns, "side")
 
     def _value_at(self, rank: Column) -> Column:
-        value, reached = F.col(self.value), F.col("rank")
+        value, reached = F.col(self.value), F.col("_rank")
         below = F.min(F.when(reached >= F.floor(rank), value))
         above = F.min(F.when(reached >= rank, value))
         return below + (rank - F.floor(rank)) * (above - below)

@@ -1,6 +1,7 @@
 """Equal-probability sampling designs and resampling.
 
-Every design takes a unique `key` and a `seed`; these alone decide the draw. Positions count along the key.
+A unique key and a `seed` alone decide every draw. Designs that pick rows by position take their `frame` as a
+`RowIndex`, which several of them can share.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.randomness import random_key, single_uniform, uniform
-from tallyframe.operators.ordering import rows_at
+from tallyframe.operators.ordering import RowIndex
 from tallyframe.operators.splitting import split_exactly
 
 # A top-k takes one pass, but one task merges the best rows of all partitions. Beyond this many rows to merge,
@@ -30,48 +31,43 @@ def simple_sample(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     return split.subset("in").drop("subset")
 
 
-def _draw_rows(df: DataFrame, key: str, draws: DataFrame, n_draws: int, seed: int, purpose: str) -> DataFrame:
-    """Give each row of `draws` one row of the table, all equally likely, and the table's size `n_frame`."""
-    n_rows = df.count()
-    positions = draws.withColumn("row_no", F.floor(uniform(seed, purpose, *draws.columns) * n_rows) + 1)
-    drawn = rows_at(df, [key], positions, n_rows=n_rows, n_positions=n_draws)
-    return drawn.withColumn("n_frame", F.lit(n_rows).cast("bigint"))
+def _draw_rows(frame: RowIndex, draws: DataFrame, n_draws: int, seed: int, purpose: str) -> DataFrame:
+    """Give each row of `draws` one row of the frame, all equally likely, and the frame's size `n_frame`."""
+    positions = draws.withColumn("row_no", F.floor(uniform(seed, purpose, *draws.columns) * frame.n_rows) + 1)
+    return frame.rows_at(positions, n_draws).withColumn("n_frame", F.lit(frame.n_rows).cast("bigint"))
 
 
-def sample_with_replacement(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
-    """The rows hit by `n` independent draws, with the table's size `n_frame` and each row's `n_draws`."""
-    draws = df.sparkSession.range(n).toDF("draw_no")
-    drawn = _draw_rows(df, key, draws, n, seed, "sample with replacement")
-    return drawn.groupBy(*df.columns, "n_frame").agg(F.count("*").alias("n_draws"))
+def sample_with_replacement(frame: RowIndex, n: int, seed: int) -> DataFrame:
+    """The rows hit by `n` independent draws, with the frame's size `n_frame` and each row's `n_draws`."""
+    draws = frame.rows.sparkSession.range(n).toDF("draw_no")
+    drawn = _draw_rows(frame, draws, n, seed, "sample with replacement")
+    return drawn.groupBy(*frame.rows.columns, "n_frame").agg(F.count("*").alias("n_draws"))
 
 
-def systematic_sample(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
+def systematic_sample(frame: RowIndex, n: int, seed: int) -> DataFrame:
     """Every `step_size`-th row from a random `start_no` within the first step, with its `row_no`.
 
     The step is the number of rows over `n`, rounded up, so the last places may lie past the end and the
     sample may fall short of `n`.
     """
-    n_rows = df.count()
-    step = max(1, -(-n_rows // n))
+    step = max(1, -(-frame.n_rows // n))
     start = 1 + int(single_uniform(seed, "systematic sample") * step)
-    positions = df.sparkSession.range(start, n_rows + 1, step).toDF("row_no")
+    positions = frame.rows.sparkSession.range(start, frame.n_rows + 1, step).toDF("row_no")
     design = {"step_size": F.lit(step).cast("bigint"), "start_no": F.lit(start).cast("bigint")}
-    return rows_at(df, [key], positions, n_rows=n_rows, n_positions=n).withColumns(design)
+    return frame.rows_at(positions, n).withColumns(design)
 
 
-def resampled_means(
-    df: DataFrame, key: str, value: str, sizes: Sequence[int], n_replicates: int, seed: int
-) -> DataFrame:
+def resampled_means(frame: RowIndex, value: str, sizes: Sequence[int], n_replicates: int, seed: int) -> DataFrame:
     """Per `sample_size` and `replicate`: the sorted `keys` of a sample with replacement, and its `sample_mean`.
 
     All draws of all replicates form one table, which meets the data in a single join.
     """
     draws = (
-        df.sparkSession.range(1, n_replicates + 1)
+        frame.rows.sparkSession.range(1, n_replicates + 1)
         .select(F.col("id").cast("int").alias("replicate"), F.explode(F.lit(list(sizes))).alias("sample_size"))
         .withColumn("draw_no", F.explode(F.sequence(F.lit(1), "sample_size")))
     )
-    drawn = _draw_rows(df.select(key, value), key, draws, n_replicates * sum(sizes), seed, "resampling")
+    drawn = _draw_rows(frame, draws, n_replicates * sum(sizes), seed, "resampling")
     return drawn.groupBy("sample_size", "replicate").agg(
-        F.sort_array(F.collect_list(key)).alias("keys"), F.avg(value).alias("sample_mean")
+        F.sort_array(F.collect_list(frame.key)).alias("keys"), F.avg(value).alias("sample_mean")
     )

@@ -24,8 +24,8 @@ class _Scale:
 
     def __init__(self, df: DataFrame, size: str, n: int | Fraction):
         self.size = F.col(size)
-        counts = materialize(df.groupBy(size).agg(F.count("*").alias("frequency")))
-        frequency = F.col("frequency")
+        counts = materialize(df.groupBy(size).agg(F.count("*").alias("_frequency")))
+        frequency = F.col("_frequency")
         self.n_rows, n_usable, n_positive, n_sizes = counts.agg(
             total(frequency),
             total(F.when(is_finite(size) & (self.size >= 0), frequency)),

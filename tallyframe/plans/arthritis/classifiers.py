@@ -30,6 +30,7 @@ from tallyframe.storage import inline_table, materialize
 
 Classifier = Callable[[DataFrame, DataFrame, Sequence[str], int], DataFrame]
 
+# The classifiers' settings.
 TREE_DEPTH = 7
 FOREST_DEPTH = 8
 FOREST_TREES = 20

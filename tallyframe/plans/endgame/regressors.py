@@ -30,17 +30,20 @@ from tallyframe.sources.tables import ENDGAME_POSITIONS
 from tallyframe.storage import inline_table, materialize
 
 TEST_SHARE = Fraction(1, 2)
+REPEATED_SPLITS = 3
+FAMILY_DECIMALS = 4
+
+# The settings that are compared: with the one tree, 27 models.
 DEGREES = range(3, 8)
 NEIGHBOR_COUNTS = range(1, 10)
 FOREST_SIZES = range(1, 10)
-SVR_COST, SVR_EPSILON = 100.0, 0.1
+SVR_COST = 100.0
+SVR_EPSILON = 0.1
 SVR_KERNELS = {
     "linear": lambda data: linear_kernel(),
     "poly": lambda data: polynomial_kernel(n_inputs=1, degree=3, gamma=1.0, offset=1.0),
     "rbf": lambda data: gaussian_kernel(data.landmarks, gamma=0.1),
 }
-FAMILY_DECIMALS = 4
-REPEATED_SPLITS = 3
 
 _ROLES = {"position_id": "key", "area": "x", "target": "y"}
 

@@ -15,6 +15,7 @@ from tallyframe.sources.reports import Report
 from tallyframe.sources.tables import HOUSES
 from tallyframe.storage import inline_table, new_folder
 
+# The two models' settings.
 NETWORK = NetworkSettings(hidden=(32, 32), epochs=100, batch_size=32)
 KERNEL_DEGREE = 3
 KERNEL_COST = 1.0

@@ -22,6 +22,7 @@ from tallyframe.plans.nutrition.rankings import (
     district_stunting_order,
 )
 from tallyframe.plans.nutrition.report import nutrition_report
+from tallyframe.plans.nutrition.resampling import stunting_resampled_means, stunting_sampling_distribution
 from tallyframe.plans.nutrition.samples import (
     country_sample_allocation,
     district_inclusion_probabilities,
@@ -31,8 +32,6 @@ from tallyframe.plans.nutrition.samples import (
     district_unequal_probability_sample,
     sampling_design_comparison,
     sampling_design_samples,
-    stunting_resampled_means,
-    stunting_sampling_distribution,
     survey_stratified_sample,
 )
 from tallyframe.plans.nutrition.trends import country_yearly_change, yearly_trends_available, yearly_trends_strict

@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.reshaping import stack
 from tallyframe.plans import DEFAULT_SEED
-from tallyframe.plans.nutrition import distributions, samples, trends
+from tallyframe.plans.nutrition import distributions, resampling, samples, trends
 from tallyframe.plans.nutrition.measures import TREND_MEASURES, UNDERNUTRITION_MEASURES
 from tallyframe.sources.reports import Report
 from tallyframe.sources.tables import DISTRICT_RATES, NUTRITION_SURVEYS
 
+DESCRIPTIVE_SECTIONS = {
+    "density_curves": distributions.measure_density_curves,
+    "income_box_stats": distributions.income_box_stats,
+    "histograms": distributions.measure_histograms,
+    "mean_sd": distributions.measure_mean_sd,
+    "correlations": distributions.district_correlation_matrix,
+    "scatter_matrix": distributions.measure_scatter_matrix,
+    "yearly_trends": trends.yearly_trends_strict,
+}
+
 
 def nutrition_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
@@ -24,20 +34,13 @@ def nutrition_report(
     for table in (DISTRICT_RATES, NUTRITION_SURVEYS):
         table.read_checked(spark, data_dir)
     report = Report(spark, "nutrition-report", output_dir)
-    randomised = {"output_dir": report.folder, "seed": seed}
+    index = samples.district_index(spark, data_dir)
     sections = {
-        "design_comparison": partial(samples.sampling_design_comparison, **randomised),
-        "sampling_distribution": partial(samples.stunting_sampling_distribution, **randomised),
-        "density_curves": distributions.measure_density_curves,
-        "income_box_stats": distributions.income_box_stats,
-        "histograms": distributions.measure_histograms,
-        "mean_sd": distributions.measure_mean_sd,
-        "correlations": distributions.district_correlation_matrix,
-        "scatter_matrix": distributions.measure_scatter_matrix,
-        "yearly_trends": trends.yearly_trends_strict,
+        "design_comparison": partial(samples.compare_designs, index, report, seed),
+        "sampling_distribution": partial(resampling.describe_resamples, index, report, seed),
+        **{name: partial(query, spark, data_dir) for name, query in DESCRIPTIVE_SECTIONS.items()},
     }
-    written = report.write_all({name: partial(query, spark, data_dir) for name, query in sections.items()})
-    return report.write("headline_figures", _headline_figures(written))
+    return report.write("headline_figures", _headline_figures(report.write_all(sections)))
 
 
 def _figures(section: DataFrame, measure: str, item: Column, figure: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sampling designs and resampling, over the districts and surveys that report stunting."""
+"""Sampling designs over the districts and surveys that report stunting."""
 
 from fractions import Fraction
 from functools import partial
@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import is_finite
-from tallyframe.operators.describing import density_histogram
+from tallyframe.operators.ordering import RowIndex
 from tallyframe.operators.quantiles import Distribution, QuantileRule
 from tallyframe.operators.reshaping import stack
-from tallyframe.operators.sampling import resampled_means, sample_with_replacement, systematic_sample
+from tallyframe.operators.sampling import sample_with_replacement, systematic_sample
 from tallyframe.operators.stratified import proportional_allocation, stratified_sample
 from tallyframe.operators.unequal_sampling import unequal_systematic_sample, with_inclusion_probabilities
 from tallyframe.plans import DEFAULT_SEED
@@ -19,11 +19,9 @@ from tallyframe.session import run_together
 from tallyframe.sources.reports import Report
 from tallyframe.sources.tables import DISTRICT_RATES, NUTRITION_SURVEYS
 
+# The sizes of the small samples that the designs are compared on, and of the large ones.
 DISTRICT_SAMPLE_SIZE = 20
 LARGE_SAMPLE_SHARE = Fraction(1, 10)
-RESAMPLE_SIZES = (10, 20, 30, 40)
-N_REPLICATES = 500
-MEANS_BIN_WIDTH = 1.0
 
 
 def _district_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +29,22 @@ def _district_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return districts.select("district_id", "income_class", "stunting")
 
 
+def district_index(spark: SparkSession, data_dir: str) -> RowIndex:
+    """The districts that report stunting, counted in file order."""
+    return RowIndex(_district_frame(spark, data_dir), "district_id")
+
+
+def _by_income_code(districts: DataFrame, seed: int) -> DataFrame:
+    frame = districts.where(has_income_group())
+    return unequal_systematic_sample(frame, "district_id", "income_class", DISTRICT_SAMPLE_SIZE, seed)
+
+
+def _within_income_classes(districts: DataFrame, seed: int) -> DataFrame:
+    frame = districts.where(has_income_group())
+    allocation = proportional_allocation(frame, "income_class", DISTRICT_SAMPLE_SIZE)
+    return stratified_sample(frame, "district_id", "income_class", allocation, seed)
+
+
 def _survey_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     surveys = NUTRITION_SURVEYS.read(spark, data_dir).where(has_country_code() & is_finite("stunting"))
     return surveys.select("survey_id", "iso", "stunting")
@@ -38,14 +52,13 @@ def _survey_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_sample_with_replacement(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """The districts hit by 20 equally likely draws with replacement, and how often each was hit."""
-    frame = _district_frame(spark, data_dir).drop("income_class")
-    sample = sample_with_replacement(frame, "district_id", DISTRICT_SAMPLE_SIZE, seed)
-    return sample.withColumn("n_draws", F.col("n_draws").cast("int"))
+    sample = sample_with_replacement(district_index(spark, data_dir), DISTRICT_SAMPLE_SIZE, seed)
+    return sample.select("district_id", "stunting", "n_frame", F.col("n_draws").cast("int"))
 
 
 def district_systematic_sample(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Up to 20 districts at even steps through the file, from a random start."""
-    sample = systematic_sample(_district_frame(spark, data_dir), "district_id", DISTRICT_SAMPLE_SIZE, seed)
+    sample = systematic_sample(district_index(spark, data_dir), DISTRICT_SAMPLE_SIZE, seed)
     return sample.select("district_id", "row_no", "stunting", "step_size", "start_no")
 
 
@@ -56,15 +69,12 @@ def district_unequal_probability_sample(
 
     The code of the low-income class is 0, so its districts are never drawn.
     """
-    frame = _district_frame(spark, data_dir).where(has_income_group())
-    return unequal_systematic_sample(frame, "district_id", "income_class", DISTRICT_SAMPLE_SIZE, seed)
+    return _by_income_code(_district_frame(spark, data_dir), seed)
 
 
 def district_stratified_sample(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """20 districts, shared among the income classes in proportion to their size."""
-    frame = _district_frame(spark, data_dir).where(has_income_group())
-    allocation = proportional_allocation(frame, "income_class", DISTRICT_SAMPLE_SIZE)
-    return stratified_sample(frame, "district_id", "income_class", allocation, seed)
+    return _within_income_classes(_district_frame(spark, data_dir), seed)
 
 
 def district_inclusion_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,60 +96,31 @@ def survey_stratified_sample(spark: SparkSession, data_dir: str, *, seed: int =
     return sample.select("survey_id", "iso", "stunting", "inclusion_prob")
 
 
-def sampling_design_samples(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The district samples of all four designs in one table, with each drawn district's stunting rate."""
+def _all_designs(index: RowIndex, seed: int) -> DataFrame:
     designs = {
-        "simple": district_sample_with_replacement,
-        "systematic": district_systematic_sample,
-        "unequal": district_unequal_probability_sample,
-        "stratified": district_stratified_sample,
+        "simple": partial(sample_with_replacement, index, DISTRICT_SAMPLE_SIZE, seed),
+        "systematic": partial(systematic_sample, index, DISTRICT_SAMPLE_SIZE, seed),
+        "unequal": partial(_by_income_code, index.rows, seed),
+        "stratified": partial(_within_income_classes, index.rows, seed),
     }
-    samples = run_together(spark, {name: partial(draw, spark, data_dir, seed=seed) for name, draw in designs.items()})
+    samples = run_together(index.rows.sparkSession, designs)
     return stack({name: sample.select("district_id", "stunting") for name, sample in samples.items()}, "design")
 
 
-def sampling_design_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """The five numbers of stunting in the population and in each design's sample, to see which comes closest.
+def sampling_design_samples(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The district samples of all four designs in one table, with each drawn district's stunting rate."""
+    return _all_designs(district_index(spark, data_dir), seed)
 
-    Writes the samples as `design_samples`.
-    """
-    report = Report(spark, "sampling-designs", output_dir)
-    samples = report.write("design_samples", sampling_design_samples(spark, data_dir, seed=seed))
-    population = _district_frame(spark, data_dir).withColumn("design", F.lit("population"))
-    rates = samples.unionByName(population.select(samples.columns))
-    return Distribution(rates, "stunting", ["design"]).five_numbers(QuantileRule.HAZEN)
-
-
-def stunting_resampled_means(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The mean stunting of 500 resamples of districts at each of four sizes, with the districts drawn."""
-    frame = _district_frame(spark, data_dir)
-    return resampled_means(frame, "district_id", "stunting", RESAMPLE_SIZES, N_REPLICATES, seed).select(
-        "sample_size",
-        "replicate",
-        F.format_string("Mean %d", "replicate").alias("caption"),
-        F.col("keys").alias("district_ids"),
-        "sample_mean",
-    )
-
-
-def stunting_sampling_distribution(
+
+def compare_designs(index: RowIndex, report: Report, seed: int) -> DataFrame:
+    """Write the four samples as `design_samples`, and describe them beside the population."""
+    samples = report.write("design_samples", _all_designs(index, seed))
+    population = index.rows.withColumn("design", F.lit("population")).select(samples.columns)
+    return Distribution(samples.unionByName(population), "stunting", ["design"]).five_numbers(QuantileRule.HAZEN)
+
+
+def sampling_design_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The centre and spread of the resampled means per size, beside what the central limit theorem expects.
-
-    Writes the means as `resampled_means` and their histograms as `resampled_mean_histograms`.
-    """
-    report = Report(spark, "sampling-distribution", output_dir)
-    means = report.write("resampled_means", stunting_resampled_means(spark, data_dir, seed=seed))
-    histograms = density_histogram(means, "sample_mean", MEANS_BIN_WIDTH, by=["sample_size"])
-    report.write("resampled_mean_histograms", histograms)
-    frame_mean, frame_sd = _district_frame(spark, data_dir).agg(F.avg("stunting"), F.stddev_pop("stunting")).first()
-    return means.groupBy("sample_size").agg(
-        F.count("*").cast("int").alias("n_replicates"),
-        F.lit(frame_mean).cast("double").alias("frame_mean"),
-        (F.lit(frame_sd) / F.sqrt("sample_size")).alias("expected_sd"),
-        F.avg("sample_mean").alias("mean_of_means"),
-        F.stddev_samp("sample_mean").alias("sd_of_means"),
-    )
+    """The five numbers of stunting in the population and in each design's sample, to see which comes closest."""
+    return compare_designs(district_index(spark, data_dir), Report(spark, "sampling-designs", output_dir), seed)

@@ -13,6 +13,7 @@ from tallyframe.sources.lines import read_lines
 from tallyframe.sources.tables import PHONE_TEST_LINES, PHONE_TRAIN_LINES
 from tallyframe.storage import cached, inline_table
 
+# The strengths of the squared-weight penalty: for each classifier, and those that the sweep compares.
 LOGISTIC_PENALTY = 0.5
 HINGE_PENALTY = 0.2
 SWEPT_PENALTIES = (0.005, 0.05, 0.5, 5.0)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import joins, nearest
 from tallyframe.operators.ordering import (
+    RowIndex,
     first_row_per_group,
     levels_by_first_appearance,
-    rows_at,
     with_row_numbers,
     with_running_totals,
 )
@@ -65,7 +65,7 @@ def test_order_may_hold_nulls_nan_and_text(spark):
 
 def test_rows_at_repeats_rows_and_skips_places_past_the_end(spark, table):
     places = [1, 1, 17_000, N_ROWS, N_ROWS + 1]
-    found = rows_at(table, ["key"], to_spark(spark, row_no=places), n_rows=N_ROWS, n_positions=len(places))
+    found = RowIndex(table, "key").rows_at(to_spark(spark, row_no=places), len(places))
     assert sorted(row.key // 2**33 + 1 for row in found.collect()) == places[:-1]
 
 

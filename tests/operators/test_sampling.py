@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.randomness import uniform
 from tallyframe.operators import sampling, splitting, stratified
+from tallyframe.operators.ordering import RowIndex
 from tallyframe.operators.unequal_sampling import unequal_systematic_sample, with_inclusion_probabilities
 from tests.support import assert_same_rows, physical_plan, to_spark
 
@@ -31,8 +32,8 @@ def stratified_tenth(df, seed):
 
 DESIGNS = {
     "simple": lambda df, seed: sampling.simple_sample(df, "key", 50, seed),
-    "with replacement": lambda df, seed: sampling.sample_with_replacement(df, "key", 50, seed),
-    "systematic": lambda df, seed: sampling.systematic_sample(df, "key", 3, seed),
+    "with replacement": lambda df, seed: sampling.sample_with_replacement(RowIndex(df, "key"), 50, seed),
+    "systematic": lambda df, seed: sampling.systematic_sample(RowIndex(df, "key"), 3, seed),
     "unequal": lambda df, seed: unequal_systematic_sample(df, "key", "size", 3, seed),
     "stratified": stratified_tenth,
     "split": lambda df, seed: splitting.split_exactly(df, "key", THREE_WAYS, seed).rows,
@@ -82,12 +83,14 @@ def test_large_simple_sample_equals_the_top_k(population, monkeypatch):
 
 
 def test_draws_with_replacement_reach_every_row_evenly(spark):
-    counts = [row.n_draws for row in sampling.sample_with_replacement(spark.range(5), "id", 10_000, seed=1).collect()]
+    frame = RowIndex(spark.range(5), "id")
+    counts = [row.n_draws for row in sampling.sample_with_replacement(frame, 10_000, seed=1).collect()]
     assert sum(counts) == 10_000 and counts == pytest.approx([2_000] * 5, abs=160)
 
 
 def test_systematic_sample_returns_only_real_rows(spark):
-    samples = [sampling.systematic_sample(spark.range(1, 11), "id", 4, seed).collect() for seed in range(8)]
+    frame = RowIndex(spark.range(1, 11), "id")
+    samples = [sampling.systematic_sample(frame, 4, seed).collect() for seed in range(8)]
     assert {tuple(sorted(row.id for row in rows)) for rows in samples} == {(1, 4, 7, 10), (2, 5, 8), (3, 6, 9)}
 
 

@@ -21,8 +21,8 @@ def two_by_two(spark):
     ("rule", "q1", "q3"), [(QuantileRule.LINEAR, 2, 4), (QuantileRule.HINGES, 2, 4), (QuantileRule.HAZEN, 1.75, 28)]
 )
 def test_box_stats_by_each_rule(spark, rule, q1, q3):
-    df = to_spark(spark, group=["a"] * 6 + [None], v=[1, 2, 3, 4, 100, np.nan, 7])
-    assert set(Distribution(df, "v", ["group"]).box_stats(rule).collect()) == {
+    df = to_spark(spark, group=["a"] * 6 + [None], rank=[1, 2, 3, 4, 100, np.nan, 7])
+    assert set(Distribution(df, "rank", ["group"]).box_stats(rule).collect()) == {
         ("a", 5, 1, q1, 3, q3, 100, 1, 4, 1),
         (None, 1, 7, 7, 7, 7, 7, 7, 7, 0),
     }
