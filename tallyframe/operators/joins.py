@@ -25,18 +25,19 @@ def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], lookup_rows: int) -> DataFrame:
-    """Inner-join per-key results, at most `lookup_rows` in all and a few per key, back to their rows.
+def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], lookup_rows: int, how: str = "inner") -> DataFrame:
+    """Join per-key results, at most `lookup_rows` in all and a few per key, back to their rows.
 
     A small lookup is broadcast. Of a large one, only the entries of the most frequent keys are, so the rows
     of those keys stay where they lie, and the others are shuffled. The sample that finds the frequent keys
-    affects only which way a row takes.
+    affects only which way a row takes. `how` is "inner" or a left join.
     """
     if lookup_rows <= MAX_BROADCAST_ROWS:
-        return join_groups(rows, F.broadcast(lookup), on)
+        return join_groups(rows, F.broadcast(lookup), on, how)
     sampled = rows.select(*on).sample(HOT_KEY_SAMPLE_SHARE, seed=0).groupBy(*on).count()
     hot_keys = F.broadcast(materialize(sampled.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*on)))
     lookup = materialize(lookup)
-    hot = join_groups(rows, F.broadcast(join_groups(lookup, hot_keys, on, "left_semi")), on)
-    others = join_groups(join_groups(rows, hot_keys, on, "left_anti"), lookup.hint("merge"), on)
+    hot_rows, hot_lookup = (join_groups(side, hot_keys, on, "left_semi") for side in (rows, lookup))
+    hot = join_groups(hot_rows, F.broadcast(hot_lookup), on, how)
+    others = join_groups(join_groups(rows, hot_keys, on, "left_anti"), lookup.hint("merge"), on, how)
     return hot.unionByName(others)

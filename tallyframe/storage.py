@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A thread-local property, so that actions run side by side inherit it from the thread that starts them.
+SCRATCH_PROPERTY = "tallyframe.scratch"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,18 +48,54 @@ def write_and_read(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _intermediate_folder(spark: SparkSession) -> str:
+    """A new folder that goes with the enclosing `scratch_space`, or else when the application ends."""
+    enclosing = spark.sparkContext.getLocalProperty(SCRATCH_PROPERTY)
+    folder = f"{enclosing}/{uuid.uuid4().hex}" if enclosing else new_folder(spark, "intermediate")
+    file_system, path = hadoop_location(spark, folder)
+    file_system.mkdirs(path)
+    if not enclosing:
+        file_system.deleteOnExit(path)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, for results that several steps read.
 
     Unlike a checkpoint, the Parquet copy is compressed, is read by column and knows its true size. Its folder
-    is new, and is removed when the application ends.
+    is new, and is removed when the enclosing `scratch_space` ends, or else with the application.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, "intermediate")
-    stored = write_and_read(df, folder)
-    file_system, path = hadoop_location(spark, folder)
-    file_system.deleteOnExit(path)
-    return stored
+    return write_and_read(df, f"{_intermediate_folder(df.sparkSession)}/rows")
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever is materialized inside the block when it ends, however it ends. Blocks may be nested."""
+    context = spark.sparkContext
+    enclosing, folder = context.getLocalProperty(SCRATCH_PROPERTY), _intermediate_folder(spark)
+    context.setLocalProperty(SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(SCRATCH_PROPERTY, enclosing)
+        file_system, path = hadoop_location(spark, folder)
+        file_system.delete(path, True)
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job materialize its result and free all that it stored on the way.
+
+    The job's first argument is a session or a DataFrame.
+    """
+
+    @wraps(job)
+    def run(first: SparkSession | DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        folder = _intermediate_folder(spark)
+        with scratch_space(spark):
+            return write_and_read(job(first, *arguments, **options), f"{folder}/rows")
+
+    return run
 
 
 @contextmanager
