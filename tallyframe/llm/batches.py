@@ -36,8 +36,8 @@ def map_slices(function: Callable[..., pa.Array], result_type: str, *columns: Co
     arrow_type = to_arrow_type(spark_type)
 
     def by_slice(*batch: pa.Array) -> pa.Array:
-        parts = [function(*(column[rows] for column in batch)).cast(arrow_type) for rows in row_slices(batch[0])]
-        return pa.chunked_array(parts, arrow_type).combine_chunks()
+        parts = (function(*(column[rows] for column in batch)) for rows in row_slices(batch[0]))
+        return pa.chunked_array([pc.cast(part, arrow_type) for part in parts], arrow_type).combine_chunks()
 
     # The mark keeps Catalyst from evaluating the function a second time for a filter on its result.
     return F.arrow_udf(by_slice, spark_type).asNondeterministic()(*columns)

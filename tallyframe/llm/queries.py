@@ -1,6 +1,7 @@
 """Each corpus operator applied to its whole table in a data folder, with one checkable row per input row."""
 
 import hashlib
+import logging
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,15 +11,44 @@ from pyspark.sql import functions as F
 from tallyframe.llm.batches import map_slices
 from tallyframe.llm.bpe import BytePairCodec
 from tallyframe.llm.chunks import TOKEN_TYPE, read_tokenizer
+from tallyframe.llm.language import fit_languages, identify_languages
 from tallyframe.llm.near_duplicates import near_duplicate_groups
 from tallyframe.llm.packing import pack_sequences, tokenize
+from tallyframe.llm.pseudonyms import pseudonymize
+from tallyframe.llm.quality import judge_quality
 from tallyframe.llm.ragged import unpack
 from tallyframe.llm.substrings import remove_repeated_passages
-from tallyframe.llm.tables import DOCUMENTS
+from tallyframe.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from tallyframe.llm.toxicity import fit_toxicity, score_toxicity
+from tallyframe.llm.urls import ALLOW, BLOCK, Rule, judge_pages
+from tallyframe.llm.vector_index import build_index
+
+log = logging.getLogger(__name__)
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
+PSEUDONYM_KEY_SETTING = "spark.tallyframe.pseudonyms.secret"
+TRIAL_PSEUDONYM_KEY = "public key for trial runs"
+N_NEIGHBORS = 5
+QUERY_ID_STEP = 50
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % n_folds, F.lit(fold))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language and its spans. A quarter, marked `held_out`, is never learned from."""
+    docs = DOCUMENTS.read(spark, data_dir).withColumn("held_out", _in_fold(2, 4))
+    identified = identify_languages(docs, fit_languages(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "spans")
 
 
 def document_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +69,26 @@ def document_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packed_pieces(DOCUMENTS.read(spark, data_dir), tokenizer_dir).drop("tokens")
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's key for pseudonyms. Without one a public key is used, under which anyone can undo them."""
+    if key := spark.conf.get(PSEUDONYM_KEY_SETTING, None):
+        return key
+    log.warning("%s is not set, so these pseudonyms protect nobody.", PSEUDONYM_KEY_SETTING)
+    return TRIAL_PSEUDONYM_KEY
+
+
+def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with its personal data replaced by pseudonyms of the same format."""
+    return pseudonymize(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"), pseudonym_key(spark))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. The labels of a fifth, marked `held_out`, are never learned from."""
+    docs, is_held_out = DOCUMENTS.read(spark, data_dir), _in_fold(0, 5)
+    model = fit_toxicity(docs, LABELS.read(spark, data_dir).where(~is_held_out))
+    return score_toxicity(docs, model).select("doc_id", is_held_out.alias("held_out"), "score", "predicted")
+
+
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word windows of earlier documents, with a digest of the rest."""
     cut = remove_repeated_passages(DOCUMENTS.read(spark, data_dir))
@@ -46,6 +96,23 @@ def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors by cosine, among all, for each vector whose id is divisible by 50."""
+    vectors = EMBEDDINGS.read(spark, data_dir)
+    return build_index(vectors, N_NEIGHBORS).search(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), N_NEIGHBORS)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule on its address or else by its host's reputation."""
+    return judge_pages(PAGES.read(spark, data_dir), URL_RULES)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether they pass the base rules and are usual for its language and source."""
+    leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judge_quality(DOCUMENTS.read(spark, data_dir)).select(*leading, "distance")
+
+
 def document_token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-pair tokens, with digests of the ids and of the text that they decode to."""
     codec = BytePairCodec(spark, read_tokenizer(BYTE_PAIR_TOKENIZER, tokenizer_dir))
