@@ -1,15 +1,16 @@
 """A dense network with rectified hidden layers and one sigmoid output, trained by data-parallel SGD.
 
-A Spark job per batch of a few rows would be all overhead. Instead the rows are dealt out at random into
-shards of bounded size. In every shard a few copies of the network run mini-batch SGD on their part of the
-rows for some epochs, and then all copies are averaged (Zinkevich et al. 2010; Stich 2019). Shards and batches
-follow from the seed and the rows' keys alone, so the result is the same after any retry or restart.
+A Spark job per batch of a few rows would be all overhead. Instead the rows are dealt out at random to copies of
+the network. Every copy runs mini-batch SGD on its rows for some epochs, and then all are averaged (Zinkevich et al.
+2010; Stich 2019). This one rule holds at every size. Copies and batches follow from the seed and the rows' keys
+alone, so the result is the same after any retry or restart.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,35 +25,45 @@ from tallyframe.models.layers import descend, forward, initial_parameters, layer
 from tallyframe.sources.versions import VersionedTables
 from tallyframe.storage import cached
 
-# Shards come in multiples of this number, if each can have the least number of rows.
+# How copies are grouped into tasks, which has no bearing on the result.
 SHARD_MULTIPLE = 8
-MIN_SHARD_ROWS = 512
 MAX_SHARD_ROWS = 65_536
-ROWS_PER_COPY = 4_096
-# The copies drift apart as they train, so they are averaged after this many epochs.
-EPOCHS_PER_AVERAGE = 20
-# A copy takes only its share of an epoch's steps, so steps grow with the shards (Goyal et al. 2017), up to a limit.
-MAX_RATE_FACTOR = 8
+ROWS_MEASURED_AT_ONCE = 4_096
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The hidden layers' sizes and the training schedule."""
+    """The hidden layers' sizes and the training schedule, all used as given.
+
+    Every step moves a copy by `learning_rate` times the mean gradient of `batch_size` rows. A copy holds at most
+    about `rows_per_copy` training rows. As the copies drift apart, they are averaged every `epochs_per_average`.
+    """
 
     hidden: tuple[int, ...]
     epochs: int
     batch_size: int = 32
-    learning_rate: float = 0.01
+    learning_rate: float = 0.08
+    epochs_per_average: int = 20
+    rows_per_copy: int = 4_608
+
+
+class Epoch(NamedTuple):
+    """The mean cross-entropy and the accuracy of the averaged network after an epoch; None for a set without rows."""
+
+    loss: float | None
+    val_loss: float | None
+    accuracy: float | None
+    val_accuracy: float | None
 
 
 @dataclass(frozen=True)
 class Network:
-    """A trained network. `history` has each epoch's training loss and validation loss, None without rows."""
+    """A trained network, and the `history` of its training if that was measured."""
 
     features: tuple[str, ...]
     sizes: tuple[int, ...]
     parameters: np.ndarray
-    history: Sequence[Sequence[float | None]]
+    history: Sequence[Epoch]
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the `probability` of label 1."""
@@ -67,53 +78,53 @@ class Network:
 
 
 def _train_shard(
-    shard: np.ndarray, start: np.ndarray, sizes: Sequence[int], epochs: range, batch: int, rate: float, seed: int
+    shard: np.ndarray, start: np.ndarray, sizes: Sequence[int], epochs: range, settings: NetworkSettings, seed: int
 ) -> np.ndarray:
-    """The copies' mean parameters after each epoch, times the training rows. Rows are (inputs, label, is training).
+    """After each epoch, the sum of the copies' parameters, each times its number of training rows.
 
-    The copies step together, which spreads NumPy's cost per call. Rows of zeros fill up their last batches.
+    Rows are (copy, inputs, label, is training), ordered by copy. The copies step together, which spreads NumPy's
+    cost per call. Rows of zeros fill up their last batches.
     """
-    rows = shard[shard[:, -1] == 1]
-    n_copies = max(1, len(rows) // ROWS_PER_COPY)
-    copies = np.tile(start.astype(shard.dtype), (n_copies, 1))
-    layers = layers_of(copies, sizes)
-    steps = np.zeros((math.ceil(len(rows) / (n_copies * batch)), n_copies, batch, shard.shape[1]), shard.dtype)
-    after_each_epoch = []
-    for epoch in epochs:
-        order = np.random.default_rng([seed, epoch]).permutation(len(rows))
-        steps.reshape(-1, shard.shape[1])[: len(rows)] = rows[order]
-        for step in steps:
-            descend(step[..., :-2], step[..., -2:-1], layers, step[..., -1:] * (rate / batch))
-        after_each_epoch.append(copies.mean(axis=0, dtype=np.float64) * len(rows))
-    return np.array(after_each_epoch)
-
-
-def _summed_losses(shard: np.ndarray, models: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
-    """Per model, the shard's total cross-entropy over its training rows and over its validation rows."""
-    totals = np.zeros((len(models), 2))
-    layers = layers_of(models.astype(shard.dtype), sizes)
-    for rows in np.array_split(shard, math.ceil(len(shard) * len(models) / ROWS_PER_COPY)):
-        labels, is_training = rows[:, -2], rows[:, -1]
-        log_odds = forward(rows[:, :-2], layers)[-1][..., 0].astype(np.float64)
-        of_own_label = probabilities(log_odds * (2 * labels - 1)).clip(PROBABILITY_CLIP, 1 - PROBABILITY_CLIP)
-        totals -= np.log(of_own_label) @ np.column_stack([is_training, 1 - is_training])
+    training = shard[shard[:, -1] == 1]
+    _, firsts, counts = np.unique(training[:, 0], return_index=True, return_counts=True)
+    rows, batch = training[:, 1:].astype(np.float32), settings.batch_size
+    totals = np.zeros((len(epochs), len(start)))
+    if not len(rows):
+        return totals
+    copies = np.tile(start.astype(np.float32), (len(counts), 1))
+    layers, n_steps = layers_of(copies, sizes), math.ceil(counts.max() / batch)
+    dealt = np.zeros((len(counts), n_steps * batch, rows.shape[1]), np.float32)
+    for total, epoch in zip(totals, epochs):
+        for own, first, count in zip(dealt, firsts, counts):
+            own[:count] = rows[first + np.random.default_rng([seed, epoch]).permutation(count)]
+        for step in dealt.reshape(len(counts), n_steps, batch, -1).swapaxes(0, 1):
+            descend(step[..., :-2], step[..., -2:-1], layers, step[..., -1:] * (settings.learning_rate / batch))
+        total += counts @ copies
     return totals
 
 
-def _shard_count(n_rows: int, n_train: int) -> int:
-    if n_rows <= MAX_SHARD_ROWS:
-        return max(1, min(SHARD_MULTIPLE, n_train // MIN_SHARD_ROWS))
-    return SHARD_MULTIPLE * math.ceil(n_rows / (SHARD_MULTIPLE * MAX_SHARD_ROWS))
+def _summed_measures(shard: np.ndarray, models: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
+    """Per model, the shard's totals behind the fields of an `Epoch`."""
+    totals = np.zeros((len(models), len(Epoch._fields)))
+    layers = layers_of(models, sizes)
+    for rows in np.array_split(shard, math.ceil(len(shard) * len(models) / ROWS_MEASURED_AT_ONCE)):
+        labels, in_set = rows[:, -2], np.column_stack([rows[:, -1], 1 - rows[:, -1]])
+        chances = probabilities(forward(rows[:, 1:-2], layers)[-1][..., 0])
+        of_own_label = np.where(labels == 1, chances, 1 - chances).clip(PROBABILITY_CLIP, 1 - PROBABILITY_CLIP)
+        totals += np.hstack([-np.log(of_own_label) @ in_set, ((chances > 0.5) == labels) @ in_set])
+    return totals
 
 
-def _packed_shards(rows: DataFrame, n_shards: int) -> DataFrame:
-    """One partition and one single-precision matrix per shard. `rows` has a random key `_lot` before the numbers."""
+def _packed_shards(rows: DataFrame, n_copies: int, n_shards: int) -> DataFrame:
+    """One partition and one matrix per shard. `rows` has a random key `_lot` before the numbers."""
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        matrix = to_matrix(shard.sort_by("_lot").drop_columns(["_lot", "_shard"]))
-        return pa.table({"block": [pack(matrix.astype(np.float32))]})
+        ordered = shard.sort_by([("_copy", "ascending"), ("_lot", "ascending")])
+        return pa.table({"block": [pack(to_matrix(ordered.drop_columns(["_lot", "_shard"])))]})
 
-    dealt = rows.withColumn("_shard", F.pmod("_lot", F.lit(n_shards)).cast("int"))
+    copy = F.pmod("_lot", F.lit(n_copies))
+    shard = F.pmod(F.when(F.col("_is_training") == 1, copy).otherwise(F.col("_lot")), F.lit(n_shards))
+    dealt = rows.select(copy.alias("_copy"), shard.cast("int").alias("_shard"), "*")
     return dealt.repartitionById(n_shards, "_shard").groupBy("_shard").applyInArrow(pack_shard, BLOCK_SCHEMA)
 
 
@@ -128,10 +139,11 @@ def train_network(
     is_validation: Column | None = None,
     progress_dir: str | None = None,
 ) -> Network:
-    """Train on finite features of similar scale and a 0/1 label. Rows marked by `is_validation` are only measured.
+    """Train on finite features of similar scale and a 0/1 label.
 
-    With `progress_dir`, the weights and history are saved there at every averaging, and a later call with
-    the same rows and settings goes on from the last save.
+    With `is_validation`, the rows that it marks are left out, and every epoch is measured on both sets. With
+    `progress_dir`, the weights and history are saved there at every averaging, and a later call with the same
+    rows and settings goes on from the last save.
     """
     is_training = F.lit(1) if is_validation is None else F.when(is_validation, 0).otherwise(1)
     lot = random_key(seed, "network shards", key)
@@ -149,17 +161,21 @@ def train_network(
             raise ValueError(f"{progress_dir} holds another run ({progress.note['run']}), not this one ({run}).")
         parameters, history = np.array(progress.note["parameters"]), progress.note["history"]
 
-    n_shards = _shard_count(n_rows, n_train)
-    rate = settings.learning_rate * min(n_shards, MAX_RATE_FACTOR)
-    train_shard = partial(_train_shard, sizes=sizes, batch=settings.batch_size, rate=rate, seed=seed)
-    with cached(_packed_shards(rows, n_shards)) as packed:
+    n_copies = max(1, math.ceil(n_train / settings.rows_per_copy))
+    n_shards = min(n_copies, SHARD_MULTIPLE)
+    n_shards *= max(1, math.ceil(n_rows / (n_shards * MAX_SHARD_ROWS)))
+    train_shard = partial(_train_shard, sizes=sizes, settings=settings, seed=seed)
+    first_epochs = range(0, settings.epochs if n_train else 0, settings.epochs_per_average)
+    set_sizes = (n_train, n_rows - n_train) * 2
+    with cached(_packed_shards(rows, n_copies, n_shards)) as packed:
         shards = Blocks(packed, n_shards)
-        while n_train and len(history) < settings.epochs:
-            epochs = range(len(history), min(len(history) + EPOCHS_PER_AVERAGE, settings.epochs))
+        for first in first_epochs[progress.next_version if progress else 0 :]:
+            epochs = range(first, min(first + settings.epochs_per_average, settings.epochs))
             averaged = shards.reduce(partial(train_shard, start=parameters, epochs=epochs)) / n_train
             parameters = averaged[-1]
-            for totals in shards.reduce(partial(_summed_losses, models=averaged, sizes=sizes)).tolist():
-                history.append([total / n if n else None for total, n in zip(totals, (n_train, n_rows - n_train))])
+            if is_validation is not None:
+                for totals in shards.reduce(partial(_summed_measures, models=averaged, sizes=sizes)).tolist():
+                    history.append([total / n if n else None for total, n in zip(totals, set_sizes)])
             if progress:
                 progress.commit({}, note={"run": run, "parameters": parameters.tolist(), "history": history})
-    return Network(tuple(features), sizes, parameters, history)
+    return Network(tuple(features), sizes, parameters, [Epoch(*measures) for measures in history])

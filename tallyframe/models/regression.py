@@ -6,7 +6,6 @@ are only touched again when row-level predictions are wanted.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -24,8 +23,6 @@ from tallyframe.operators.nearest import nearest_value_join
 from tallyframe.operators.ordering import first_row_per_group, with_running_totals
 from tallyframe.storage import materialize
 
-MAX_LANDMARKS = 256
-
 
 class HoldOut:
     """Cases with a unique `key`, a finite feature `x`, a finite target `y` and the flag `is_train`."""
@@ -40,16 +37,15 @@ class HoldOut:
         trained_x = F.when(F.col("n_train") > 0, F.col("x"))
         self.n_cells, *self.training_range = self.cells.agg(F.count("*"), F.min(trained_x), F.max(trained_x)).first()
 
-    @cached_property
-    def landmarks(self) -> np.ndarray:
-        """All distinct training values of x if they are few, else that many spread over the data and its range."""
-        values = self.training_cells.select("x").distinct()
-        listed = [row.x for row in values.take(MAX_LANDMARKS + 1)]
-        if len(listed) > MAX_LANDMARKS:
-            shares = np.linspace(0, 1, MAX_LANDMARKS // 2)
-            evenly = np.interp(shares, (0, 1), self.training_range)
-            listed = [*values.approxQuantile("x", shares.tolist(), 0.1 / MAX_LANDMARKS), *evenly]
-        return np.unique(listed).reshape(-1, 1)
+    def landmarks(self, count: int) -> np.ndarray:
+        """The least training value of x in each of `count` equal parts of their range that holds one.
+
+        These are all training values if no two of them lie closer together than such a part is wide.
+        """
+        low, high = self.training_range
+        share = (F.col("x") / 2 - low / 2) / (high / 2 - low / 2 or 1.0)
+        parts = self.training_cells.groupBy(F.least(F.floor(share * count), F.lit(count - 1)))
+        return np.sort([x for _, x in parts.min("x").collect()]).reshape(-1, 1)
 
     def curves(self, predictions: Mapping[int | str, Column]) -> DataFrame:
         """The curves of models that are expressions in `x`, by setting."""
@@ -74,7 +70,8 @@ def polynomial_curves(data: HoldOut, degrees: Sequence[int]) -> DataFrame:
     serve all lower ones. Normal equations would square the poor conditioning of high powers.
     """
     n_powers = max(degrees) + 1
-    solvable = [degree for degree in degrees if degree < len(data.landmarks)]
+    n_values = len(data.training_cells.select("x").distinct().take(n_powers))
+    solvable = [degree for degree in degrees if degree < n_values]
     predictions = dict.fromkeys(degrees, F.lit(None).cast("double"))
 
     def factor(block: np.ndarray) -> np.ndarray:

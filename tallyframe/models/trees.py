@@ -9,13 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.randomness import random_key
 from tallyframe.models.vectors import feature_vector, labelled_vectors
 from tallyframe.storage import materialize
 
 MIN_PARTITIONS = 8
-CELLS_PER_PARTITION = 500_000
-BUNDLES_PER_CELL = 8
+ROWS_PER_PARTITION = 500_000
 MIN_LEAF_ROWS = 10
 
 
@@ -32,31 +30,32 @@ class TreeClassifier:
         return scored.select(*df.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
-def _fit(estimator: Estimator, cells: DataFrame, features: Sequence[str], label: str) -> TreeClassifier:
-    """Fit on distinct rows that are weighted by their `count`. With few features they are far fewer than the rows."""
-    cells = materialize(cells)
-    n_cells, n_rows = cells.agg(F.count("*"), F.sum("count")).first()
-    # Split candidates and resamples are drawn per partition, so the seed only holds with a fixed layout.
-    n_partitions = max(MIN_PARTITIONS, n_cells // CELLS_PER_PARTITION)
-    fingerprint = F.xxhash64(*cells.columns)
-    laid_out = cells.repartition(n_partitions, fingerprint).sortWithinPartitions(fingerprint, *cells.columns)
-    estimator.setParams(weightCol="count", minWeightFractionPerNode=min(MIN_LEAF_ROWS / n_rows, 0.25))
-    return TreeClassifier(features, estimator.fit(labelled_vectors(laid_out, features, label, keep=["count"])))
+def _laid_out(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Split candidates and resamples are drawn per partition, so a seed only holds with a fixed layout."""
+    fingerprint = F.xxhash64(*rows.columns)
+    n_partitions = max(MIN_PARTITIONS, n_rows // ROWS_PER_PARTITION)
+    return rows.repartition(n_partitions, fingerprint).sortWithinPartitions(fingerprint, *rows.columns)
 
 
 def fit_tree(df: DataFrame, features: Sequence[str], label: str, *, seed: int, max_depth: int) -> TreeClassifier:
-    """One tree that splits by information gain."""
-    tree = DecisionTreeClassifier(impurity="entropy", maxDepth=max_depth, seed=seed)
-    return _fit(tree, df.groupBy(*features, label).count(), features, label)
+    """One tree that splits by information gain. Equal rows are folded into one weighted row, which changes no gain."""
+    cells = materialize(df.groupBy(*features, label).count())
+    n_cells, n_rows = cells.agg(F.count("*"), F.sum("count")).first()
+    tree = DecisionTreeClassifier(impurity="entropy", maxDepth=max_depth, seed=seed, weightCol="count")
+    tree.setMinWeightFractionPerNode(min(MIN_LEAF_ROWS / n_rows, 0.25))
+    points = labelled_vectors(_laid_out(cells, n_cells), features, label, keep=["count"])
+    return TreeClassifier(features, tree.fit(points))
 
 
 def fit_forest(
     df: DataFrame, features: Sequence[str], label: str, *, key: str, seed: int, max_depth: int, n_trees: int
 ) -> TreeClassifier:
-    """Trees on bootstrap resamples, each split choosing among a random subset of the features.
+    """Trees on bootstrap resamples of the rows, each split choosing among a random subset of the features.
 
-    Equal rows are resampled in a few random bundles, so that a frequent row is hardly ever left out as a whole.
+    The unique `key` spreads equal rows over the partitions.
     """
+    rows = df.select(key, *features, label)
+    n_rows = rows.count()
     forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)
-    bundle = F.pmod(random_key(seed, "forest bundles", key), F.lit(BUNDLES_PER_CELL)).alias("_bundle")
-    return _fit(forest, df.groupBy(*features, label, bundle).count(), features, label)
+    forest.setMinInstancesPerNode(min(MIN_LEAF_ROWS, n_rows // 4 + 1))
+    return TreeClassifier(features, forest.fit(labelled_vectors(_laid_out(rows, n_rows), features, label)))

@@ -15,6 +15,7 @@ from tallyframe.plans.endgame.regressors import (
     endgame_forest_regression,
     endgame_neighbor_regression,
     endgame_polynomial_regression,
+    endgame_position_prediction,
     endgame_regressor_comparison,
     endgame_repeated_holdout,
     endgame_svr_cubic,
@@ -30,6 +31,7 @@ __all__ = [
     "endgame_neighbor_regression",
     "endgame_outcome_order",
     "endgame_polynomial_regression",
+    "endgame_position_prediction",
     "endgame_regressor_comparison",
     "endgame_repeated_holdout",
     "endgame_svr_cubic",

@@ -26,10 +26,10 @@ SQUARES = {piece: (f"{piece}_x", f"{piece}_rank") for piece in ("wking", "wrook"
 SIDES = {f"dist_{a}_{b}": (a, b) for a, b in (("wrook", "wking"), ("wking", "bking"), ("bking", "wrook"))}
 
 
-def read_position_files(spark: SparkSession, path: str, *, line_breaks: bool = False) -> DataFrame:
-    """Headerless CSV files of positions: each piece's file and rank, then the outcome."""
+def read_position_files(spark: SparkSession, path: str, *, line_breaks: bool = False, crlf: bool = True) -> DataFrame:
+    """Headerless CSV files of positions: each piece's file and rank, then the outcome. See `read_csv` for options."""
     without_id = StructType(ENDGAME_POSITIONS.schema.fields[1:])
-    return read_csv(spark, path, without_id, header=False, line_breaks=line_breaks)
+    return read_csv(spark, path, without_id, header=False, line_breaks=line_breaks, crlf=crlf)
 
 
 def count_quick_wins(positions: DataFrame) -> DataFrame:
@@ -52,13 +52,22 @@ def with_distances(triangle_rows: DataFrame) -> DataFrame:
     return triangle_rows.withColumns({name: distance(SQUARES[a], SQUARES[b]) for name, (a, b) in SIDES.items()})
 
 
+def closest_one_move_on(rows: DataFrame, positions: DataFrame, value: str) -> DataFrame:
+    """Add `match_key` and `match_value`: the triangle a move nearer the win whose area is closest to `value`."""
+    moves = F.col("moves") + 1
+    candidates = (
+        triangles(positions)
+        .where(moves.between(FIRST_MATCHED_MOVES, len(QUICK_WINS) - 1))
+        .select("position_id", moves.alias("moves"), F.col("area").alias(value))
+    )
+    with_moves = rows.withColumn("moves", ordinal_code("outcome", QUICK_WINS))
+    return nearest_value_join(with_moves, candidates, value, key="position_id", by=["moves"]).drop("moves")
+
+
 def matched_targets(positions: DataFrame) -> DataFrame:
     """Each triangle with the `match_id` and area, its `target`, of the closest one a move nearer the win."""
-    rows = triangles(positions).select("position_id", "outcome", "moves", "area")
-    moves = F.col("moves")
-    one_move_on = rows.withColumn("moves", moves + 1).where(moves.between(FIRST_MATCHED_MOVES, len(QUICK_WINS) - 1))
-    matched = nearest_value_join(rows, one_move_on, "area", key="position_id", by=["moves"])
-    return matched.drop("moves").withColumnsRenamed({"match_key": "match_id", "match_value": "target"})
+    matched = closest_one_move_on(triangles(positions).select("position_id", "outcome", "area"), positions, "area")
+    return matched.withColumnsRenamed({"match_key": "match_id", "match_value": "target"})
 
 
 def regression_cases(positions: DataFrame) -> DataFrame:

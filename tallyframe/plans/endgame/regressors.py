@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.metrics import accuracy
 from tallyframe.models.kernels import gaussian_kernel, linear_kernel, polynomial_kernel
 from tallyframe.models.regression import (
     HoldOut,
@@ -20,14 +21,21 @@ from tallyframe.models.regression import (
     support_vector_curves,
     tree_curve,
 )
+from tallyframe.operators.joins import attach
 from tallyframe.operators.reshaping import union_all
 from tallyframe.operators.splitting import Split, holdout_sizes, split_exactly
 from tallyframe.plans import DEFAULT_SEED
-from tallyframe.plans.endgame.positions import regression_cases, target_agreement, triangles, with_distances
+from tallyframe.plans.endgame.positions import (
+    closest_one_move_on,
+    regression_cases,
+    target_agreement,
+    triangles,
+    with_distances,
+)
 from tallyframe.session import run_together
 from tallyframe.sources.reports import Report
 from tallyframe.sources.tables import ENDGAME_POSITIONS
-from tallyframe.storage import inline_table, materialize
+from tallyframe.storage import inline_table, keeps_only_result, materialize, scratch_space
 
 TEST_SHARE = Fraction(1, 2)
 REPEATED_SPLITS = 3
@@ -39,10 +47,12 @@ NEIGHBOR_COUNTS = range(1, 10)
 FOREST_SIZES = range(1, 10)
 SVR_COST = 100.0
 SVR_EPSILON = 0.1
+# Areas on the board are multiples of one half below 25, so each gets a landmark and the kernel is exact.
+SVR_LANDMARKS = 256
 SVR_KERNELS = {
     "linear": lambda data: linear_kernel(),
     "poly": lambda data: polynomial_kernel(n_inputs=1, degree=3, gamma=1.0, offset=1.0),
-    "rbf": lambda data: gaussian_kernel(data.landmarks, gamma=0.1),
+    "rbf": lambda data: gaussian_kernel(data.landmarks(SVR_LANDMARKS), gamma=0.1),
 }
 
 _ROLES = {"position_id": "key", "area": "x", "target": "y"}
@@ -121,10 +131,8 @@ def endgame_svr_gaussian(spark: SparkSession, data_dir: str, *, seed: int = DEFA
     return _predictions(_split_cases(spark, data_dir, seed), _svr("rbf"))
 
 
-def _model_errors(split: Split, seed: int) -> DataFrame:
-    """The hold-out `rmse` of all 27 models by `family` and `setting`. The families are fitted side by side."""
-    data, spark = _hold_out(split), split.rows.sparkSession
-    families = {
+def _families(seed: int) -> dict[str, Callable[[HoldOut], DataFrame]]:
+    return {
         "polynomial": partial(polynomial_curves, degrees=DEGREES),
         "neighbors": partial(neighbor_curves, counts=NEIGHBOR_COUNTS),
         "tree": tree_curve,
@@ -132,6 +140,11 @@ def _model_errors(split: Split, seed: int) -> DataFrame:
         "svr": _svr(*SVR_KERNELS),
     }
 
+
+def _model_errors(split: Split, seed: int) -> DataFrame:
+    """The hold-out `rmse` of all 27 models by `family` and `setting`. The families are fitted side by side."""
+    data, spark, families = _hold_out(split), split.rows.sparkSession, _families(seed)
+
     def measure(family: str) -> list[tuple]:
         return [(family, str(setting), error) for setting, error in data.errors(families[family](data)).collect()]
 
@@ -149,11 +162,13 @@ def _leaderboard(errors: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def endgame_family_leaderboard(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each family's mean hold-out error over its settings, and its best setting."""
     return _leaderboard(_model_errors(_split_cases(spark, data_dir, seed), seed))
 
 
+@keeps_only_result
 def endgame_repeated_holdout(
     spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, n_splits: int = REPEATED_SPLITS
 ) -> DataFrame:
@@ -180,13 +195,60 @@ def endgame_regressor_comparison(
     `model_errors` and the families' `leaderboard`.
     """
     report = Report(spark, "endgame-regressors", output_dir)
-    split = _split_cases(spark, data_dir, seed)
-    sections = {
-        "model_errors": lambda: _model_errors(split, seed),
-        "triangles": lambda: with_distances(triangles(ENDGAME_POSITIONS.read(spark, data_dir))),
-        "target_agreement": lambda: target_agreement(split.rows),
-    }
-    errors = report.write_all(sections)["model_errors"]
+    with scratch_space(spark):
+        split = _split_cases(spark, data_dir, seed)
+        sections = {
+            "model_errors": lambda: _model_errors(split, seed),
+            "triangles": lambda: with_distances(triangles(ENDGAME_POSITIONS.read(spark, data_dir))),
+            "target_agreement": lambda: target_agreement(split.rows),
+        }
+        errors = report.write_all(sections)["model_errors"]
     leaderboard = report.write("leaderboard", _leaderboard(errors))
     sizes = (F.lit(size).cast("bigint").alias(f"n_{subset}") for subset, size in split.sizes.items())
     return errors.join(leaderboard, "family").select("family", "setting", *sizes, "rmse", "family_rmse")
+
+
+def _best_curve(data: HoldOut, seed: int) -> DataFrame:
+    """The `prediction` per `area` of the model with the least hold-out error, and its name; no rows if none has one."""
+    spark = data.cases.sparkSession
+
+    def fit(family: str, curves_of: Callable[[HoldOut], DataFrame]) -> DataFrame:
+        model = F.struct(F.lit(family).alias("family"), F.col("setting").cast("string").alias("setting"))
+        return materialize(curves_of(data).withColumn("setting", model))
+
+    fits = {family: partial(fit, family, curves_of) for family, curves_of in _families(seed).items()}
+    curves = union_all(run_together(spark, fits).values())
+    winner = data.errors(curves).dropna().orderBy("test_rmse", "setting").limit(1)
+    best = attach(curves, winner, ["setting"], lookup_rows=1)
+    return materialize(best.select(F.col("x").alias("area"), "prediction", "setting.*", "test_rmse"))
+
+
+def endgame_position_prediction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """For each case, the position a move nearer the win that the best of the 27 regressors points to.
+
+    That is `predicted_id`, the position whose area is closest to the model's `prediction`. Writes the `predictions`,
+    and in `hits` the share of held-out cases for which it is their true match. No rows without training cases.
+    """
+    report, positions = Report(spark, "endgame-predictions", output_dir), ENDGAME_POSITIONS.read(spark, data_dir)
+    with scratch_space(spark):
+        split = _halve(materialize(regression_cases(positions)), seed)
+        data = _hold_out(split)
+        scored = attach(split.rows, _best_curve(data, seed), ["area"], data.n_cells)
+        named = closest_one_move_on(scored, positions, "prediction").select(
+            "position_id",
+            "area",
+            (F.col("subset") == "train").alias("is_train"),
+            "match_id",
+            "target",
+            "prediction",
+            F.col("match_key").alias("predicted_id"),
+            "family",
+            "setting",
+            "test_rmse",
+        )
+        predictions = report.write("predictions", named)
+    hit_share = accuracy("match_id", "predicted_id").alias("hit_share")
+    report.write("hits", predictions.where("NOT is_train").agg(F.count("*").alias("n_test"), hit_share))
+    return predictions

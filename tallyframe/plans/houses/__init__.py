@@ -1,6 +1,11 @@
 """House sales: a dense network and a cubic-kernel classifier of whether a house sells above the median price."""
 
-from tallyframe.plans.houses.classifiers import house_network_loss_history, house_price_kernel_svm, house_price_network
+from tallyframe.plans.houses.classifiers import (
+    house_network_accuracy_history,
+    house_network_loss_history,
+    house_price_kernel_svm,
+    house_price_network,
+)
 from tallyframe.plans.houses.preparation import (
     house_approximate_neighbors,
     house_first_rows,
@@ -14,6 +19,7 @@ __all__ = [
     "house_first_rows",
     "house_holdout_split",
     "house_min_max_scaling",
+    "house_network_accuracy_history",
     "house_network_loss_history",
     "house_price_kernel_svm",
     "house_price_network",

@@ -1,30 +1,39 @@
 """The two price classifiers. Both use the houses that have every feature and a label, scaled to 0..1."""
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.metrics import accuracy, predicted_class
 from tallyframe.models.kernels import polynomial_kernel
-from tallyframe.models.network import Network, NetworkSettings, train_network
+from tallyframe.models.network import Epoch, Network, NetworkSettings, train_network
 from tallyframe.models.support_vectors import fit_support_vector_classifier
+from tallyframe.operators.scaling import fit_min_max_scaler
 from tallyframe.operators.splitting import Sizes, Split, holdout_sizes, split_exactly, validation_sizes
 from tallyframe.plans import DEFAULT_SEED
-from tallyframe.plans.houses.preparation import FEATURES, HELD_OUT_SHARE, KEY, LABEL, scaled, with_all_features
+from tallyframe.plans.houses.preparation import FEATURES, HELD_OUT_SHARE, KEY, LABEL, with_all_features
+from tallyframe.session import run_together
 from tallyframe.sources.reports import Report
 from tallyframe.sources.tables import HOUSES
 from tallyframe.storage import inline_table, new_folder
 
 # The two models' settings.
-NETWORK = NetworkSettings(hidden=(32, 32), epochs=100, batch_size=32)
+NETWORK = NetworkSettings(hidden=(32, 32), epochs=100, batch_size=32, learning_rate=0.08, epochs_per_average=20)
 KERNEL_DEGREE = 3
 KERNEL_COST = 1.0
 
 
 def _split_houses(spark: SparkSession, data_dir: str, sizes: Sizes, seed: int) -> Split:
     usable = with_all_features(HOUSES.read(spark, data_dir)).where(F.col(LABEL).isin(0, 1))
-    split = split_exactly(usable, KEY, sizes, seed)
-    return split._replace(rows=scaled(split.rows))
+    passes = {
+        "split": partial(split_exactly, usable, KEY, sizes, seed),
+        "scaler": partial(fit_min_max_scaler, usable, FEATURES),
+    }
+    split, scaler = run_together(spark, passes).values()
+    return split._replace(rows=scaler.transform(split.rows))
 
 
 def _train(split: Split, seed: int, progress_dir: str) -> Network:
@@ -40,18 +49,25 @@ def _train(split: Split, seed: int, progress_dir: str) -> Network:
     )
 
 
-def _loss_history(split: Split, network: Network) -> DataFrame:
+def _history(split: Split, network: Network) -> DataFrame:
     sizes = split.sizes["train"], split.sizes["validation"]
-    epochs = [(epoch, *sizes, *losses) for epoch, losses in enumerate(network.history, 1)]
-    schema = "epoch int, n_train bigint, n_validation bigint, loss double, val_loss double"
-    return inline_table(split.rows.sparkSession, epochs, schema)
+    epochs = [(number, *sizes, *epoch) for number, epoch in enumerate(network.history, 1)]
+    measures = ", ".join(f"{name} double" for name in Epoch._fields)
+    return inline_table(split.rows.sparkSession, epochs, f"epoch int, n_train bigint, n_validation bigint, {measures}")
+
+
+def _trained_history(spark: SparkSession, data_dir: str, output_dir: str | None, seed: int) -> DataFrame:
+    split = _split_houses(spark, data_dir, validation_sizes(HELD_OUT_SHARE), seed)
+    return _history(split, _train(split, seed, output_dir or new_folder(spark, "house-network")))
 
 
-def _report_predictions(report: Report, scored: DataFrame, score: str, threshold: float) -> DataFrame:
+def _report_predictions(
+    write: Callable[[str, DataFrame], DataFrame], scored: DataFrame, score: str, threshold: float
+) -> DataFrame:
     predicted = predicted_class(score, threshold).alias("predicted")
-    predictions = report.write("predictions", scored.select(KEY, "subset", LABEL, score, predicted))
+    predictions = write("predictions", scored.select(KEY, "subset", LABEL, score, predicted))
     quality = F.count("*").alias("n"), accuracy(LABEL, "predicted").alias("accuracy")
-    report.write("subsets", predictions.groupBy("subset").agg(*quality))
+    write("subsets", predictions.groupBy("subset").agg(*quality))
     return predictions
 
 
@@ -62,8 +78,17 @@ def house_network_loss_history(
 
     Progress is saved in `output_dir`. After a stop, run it again on that folder to go on from there.
     """
-    split = _split_houses(spark, data_dir, validation_sizes(HELD_OUT_SHARE), seed)
-    return _loss_history(split, _train(split, seed, output_dir or new_folder(spark, "house-network")))
+    return _trained_history(spark, data_dir, output_dir, seed).drop("accuracy", "val_accuracy")
+
+
+def house_network_accuracy_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Train the network and return the shares of training and validation houses that it gets right after each epoch.
+
+    On the `output_dir` of a finished `house_network_loss_history`, nothing is trained again.
+    """
+    return _trained_history(spark, data_dir, output_dir, seed).drop("loss", "val_loss")
 
 
 def house_price_network(
@@ -71,13 +96,14 @@ def house_price_network(
 ) -> DataFrame:
     """Train the 10-32-32-1 network on 70% of the houses and return every house's probability and prediction.
 
-    Writes the `model`, its `loss_history`, the `predictions`, and the size and accuracy of the `subsets`.
+    Writes the `model`, its `loss_history` with each epoch's accuracy, the `predictions`, and the size and accuracy
+    of the `subsets`. After a stop at any point, run it again on the same `output_dir`.
     """
     report = Report(spark, "house-network", output_dir)
     split = _split_houses(spark, data_dir, validation_sizes(HELD_OUT_SHARE), seed)
     network = _train(split, seed, f"{report.folder}/model")
-    report.write("loss_history", _loss_history(split, network))
-    return _report_predictions(report, network.transform(split.rows), "probability", threshold=0.5)
+    report.write_once("loss_history", _history(split, network))
+    return _report_predictions(report.write_once, network.transform(split.rows), "probability", threshold=0.5)
 
 
 def _kernel_scale(training: DataFrame) -> float:
@@ -100,4 +126,4 @@ def house_price_kernel_svm(
     training = split.subset("train")
     kernel = polynomial_kernel(len(FEATURES), KERNEL_DEGREE, gamma=_kernel_scale(training), offset=0.0)
     model = fit_support_vector_classifier(training, FEATURES, LABEL, kernel, cost=KERNEL_COST)
-    return _report_predictions(report, split.rows.withColumn("margin", model.decision_value()), "margin", 0.0)
+    return _report_predictions(report.write, split.rows.withColumn("margin", model.decision_value()), "margin", 0.0)

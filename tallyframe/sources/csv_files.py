@@ -1,12 +1,12 @@
 """CSV files in the usual dialect: fields may be double-quoted, and inner quotes are doubled."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyframe.functions.numbers import finite
+from tallyframe.functions.numbers import finite, parse_integer
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Left to guess the line ending, the reader may take a quoted carriage return for it.
@@ -21,15 +21,48 @@ def write_csv(df: DataFrame, folder: str, *, header: bool = True) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None, *, header: bool, line_breaks: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None,
+    *,
+    header: bool,
+    line_breaks: bool = False,
+    crlf: bool = True,
 ) -> DataFrame:
     """Read CSV files under the names and types of `schema`, which apply by position; without one, as text.
 
-    Set `line_breaks` if quoted fields may span lines. Each file is then read by one task, and its records must
-    end in a line feed alone.
+    Records may end in LF or CRLF, even within one file. Set `line_breaks` if quoted fields may span lines. Each
+    file is then read by one task, and a carriage return at the very end of a record is taken for part of its ending.
+    Turn `crlf` off to keep it, for files such as those of `write_csv` whose records are known to end in LF.
     """
-    options = _WITH_LINE_BREAKS if line_breaks else _DIALECT
-    return spark.read.csv(path, schema=schema, header=header, **options)
+    if not (line_breaks and crlf):
+        return spark.read.csv(path, schema=schema, header=header, **(_WITH_LINE_BREAKS if line_breaks else _DIALECT))
+    if schema is None:
+        schema = spark.read.csv(path, header=header, **_WITH_LINE_BREAKS).schema
+    *leading, last = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = spark.read.csv(path, schema=StructType(leading).add("_last", "string"), header=header, **_WITH_LINE_BREAKS)
+    value = F.nullif(F.regexp_replace("_last", r"\r\z", ""), F.lit(""))
+    return rows.withColumn(last.name.removesuffix("\r"), value.try_cast(last.dataType)).drop("_last")
+
+
+def with_inferred_types(texts: DataFrame, keep_as_text: Collection[str] = (), missing: str = "NA") -> DataFrame:
+    """Turn each text column into bigint or else double if all its values allow it, at the cost of one pass.
+
+    `keep_as_text` names columns of codes, such as `004`, that only look like numbers.
+    """
+
+    def column(name: str) -> Column:
+        return F.nullif(F.col(f"`{name.replace('`', '``')}`"), F.lit(missing))
+
+    def misfits(name: str) -> Column:
+        readings = parse_integer(column(name)), column(name).try_cast("double")
+        return F.array(*(F.count(column(name)) - F.count(reading) for reading in readings))
+
+    types = {name: "string" for name, data_type in texts.dtypes if data_type == "string"}
+    undecided = [name for name in types if name not in keep_as_text]
+    for name, (not_whole, not_numbers) in zip(undecided, texts.agg(*map(misfits, undecided), F.count("*")).first()):
+        types[name] = "string" if not_numbers else "double" if not_whole else "bigint"
+    return texts.withColumns({name: column(name).cast(data_type) for name, data_type in types.items()})
 
 
 def read_csv_inferred(
@@ -37,13 +70,13 @@ def read_csv_inferred(
     path: str,
     *,
     names: Sequence[str] | None = None,
+    keep_as_text: Collection[str] = (),
     missing: str = "NA",
     line_breaks: bool = False,
 ) -> DataFrame:
-    """Read CSV files that have a header, inferring types from all rows at the cost of one more pass.
+    """Read CSV files that have a header, typed as by `with_inferred_types`.
 
     `names` replace the header's titles by position, and `line_breaks` is as in `read_csv`.
     """
-    options = _WITH_LINE_BREAKS if line_breaks else _DIALECT
-    df = spark.read.csv(path, header=True, inferSchema=True, nullValue=missing, **options)
-    return df if names is None else df.toDF(*names)
+    texts = read_csv(spark, path, None, header=True, line_breaks=line_breaks)
+    return with_inferred_types(texts if names is None else texts.toDF(*names), keep_as_text, missing)

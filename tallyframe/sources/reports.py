@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Callable, Mapping
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.session import run_together
 from tallyframe.sources.csv_files import read_csv, write_csv
-from tallyframe.storage import new_folder, write_and_read
+from tallyframe.storage import hadoop_location, new_folder, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -28,11 +29,24 @@ class Report:
         """Store a section as Parquet and return the stored rows, so that nothing is computed twice."""
         return write_and_read(df, f"{self.folder}/{section}")
 
+    def write_once(self, section: str, df: DataFrame) -> DataFrame:
+        """Like `write`, for a job that may be run again on the same input: a finished section is only read.
+
+        What a stopped attempt left is passed over, and the next goes to `<section>-2`, `<section>-3` and so on.
+        """
+        for attempt in count(1):
+            folder = f"{self.folder}/{section}" if attempt == 1 else f"{self.folder}/{section}-{attempt}"
+            files, path = hadoop_location(self._spark, folder)
+            if not files.exists(path):
+                return write_and_read(df, folder)
+            if files.exists(path.suffix("/_SUCCESS")):
+                return self._spark.read.schema(df.schema).parquet(folder)
+
     def write_csv(self, section: str, df: DataFrame) -> DataFrame:
         """Store a section as CSV with a header and return it as read back."""
         path = f"{self.folder}/{section}"
         write_csv(df, path)
-        return read_csv(self._spark, path, df.schema, header=True, line_breaks=True)
+        return read_csv(self._spark, path, df.schema, header=True, line_breaks=True, crlf=False)
 
     def write_all(self, sections: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and store independent sections side by side."""

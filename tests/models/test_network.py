@@ -1,5 +1,7 @@
 """The network's gradient, its ability to learn, and resuming its training."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -9,7 +11,7 @@ from tallyframe.models.network import NetworkSettings, train_network
 from tallyframe.sources.versions import VersionedTables
 from tests.support import to_pandas, to_spark
 
-SETTINGS = NetworkSettings(hidden=(12, 12), epochs=45, learning_rate=0.03)
+SETTINGS = NetworkSettings(hidden=(12, 12), epochs=45, learning_rate=0.09, rows_per_copy=600)
 
 
 @pytest.fixture
@@ -23,15 +25,41 @@ def train(df, **options):
 
 
 @pytest.mark.parametrize("batch", [20, 10], ids=["one copy", "two copies"])
-def test_one_step_follows_the_numerical_gradient(monkeypatch, batch):
-    monkeypatch.setattr(network, "ROWS_PER_COPY", batch)
+def test_one_step_follows_the_numerical_gradient(batch):
     sizes, generator = (3, 5, 4, 1), np.random.default_rng(7)
     start = initial_parameters(sizes, seed=1) + 0.1
-    rows = np.column_stack([generator.normal(size=(20, 3)), generator.integers(0, 2, 20), np.ones(20)])
-    nudges = 1e-6 * np.eye(len(start))
-    up, down = (network._summed_losses(rows, start + sign * nudges, sizes)[:, 0] / 20 for sign in (1, -1))
-    (stepped,) = network._train_shard(rows, start, sizes, range(1), batch=batch, rate=1.0, seed=1) / 20
-    np.testing.assert_allclose(start - stepped, (up - down) / 2e-6, atol=1e-7)
+    copies = np.arange(20) // batch
+    rows = np.column_stack([copies, generator.normal(size=(20, 3)), generator.integers(0, 2, 20), np.ones(20)])
+    settings = NetworkSettings(sizes[1:-1], epochs=1, batch_size=batch, learning_rate=1.0)
+    (stepped,) = network._train_shard(rows, start, sizes, range(1), settings, seed=1) / 20
+    np.testing.assert_allclose(start - stepped, numerical_gradient(rows, start, sizes), atol=1e-7)
+
+
+def numerical_gradient(rows, parameters, sizes):
+    nudges = 1e-6 * np.eye(len(parameters))
+    up, down = (network._summed_measures(rows, parameters + sign * nudges, sizes)[:, 0] for sign in (1, -1))
+    return (up - down) / 2e-6 / len(rows)
+
+
+@pytest.mark.parametrize("n_rows", [50, 70_000])
+def test_the_stated_rate_is_used_at_every_size(spark, n_rows):
+    # With equal rows and batches of one, every copy takes the same small step for each row that it holds.
+    settings = NetworkSettings(hidden=(4,), epochs=1, batch_size=1, learning_rate=1e-4, rows_per_copy=50)
+    df = spark.range(n_rows).selectExpr("id", "0.5D AS a", "1 AS y")
+    trained, start = train_network(df, ["a"], "y", settings, key="id", seed=1), initial_parameters((1, 4, 1), seed=1)
+    gradient = numerical_gradient(np.array([[0, 0.5, 1, 1]]), start, trained.sizes)
+    np.testing.assert_allclose(start - trained.parameters, 50 * 1e-4 * gradient, rtol=0.04, atol=1e-6)
+
+
+def test_a_large_table_is_learned_alike_in_few_shards_or_many(spark, monkeypatch):
+    a, b = np.random.default_rng(8).uniform(-1, 1, (2, 70_000))
+    df = to_spark(spark, key=range(70_000), a=a, b=b, y=(a * b > 0).astype(int))
+    settings = replace(SETTINGS, epochs=8, epochs_per_average=4, rows_per_copy=4_000)
+    few = train_network(df, ["a", "b"], "y", settings, key="key", seed=1, is_validation=df.key < 2_000)
+    monkeypatch.setattr(network, "MAX_SHARD_ROWS", 3_000)
+    many = train_network(df, ["a", "b"], "y", settings, key="key", seed=1, is_validation=df.key < 2_000)
+    assert few.history[-1].val_accuracy > 0.95
+    np.testing.assert_allclose(many.history, few.history, atol=1e-3)
 
 
 def test_shards_together_learn_what_no_linear_model_can(quadrants):
@@ -49,10 +77,10 @@ def test_a_stopped_run_resumes_to_exactly_the_same_result(spark, quadrants, tmp_
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(VersionedTables, "commit", commit_and_stop)
         train(quadrants, progress_dir=str(tmp_path))
-    assert len(VersionedTables(spark, str(tmp_path)).note["history"]) == network.EPOCHS_PER_AVERAGE
+    assert len(VersionedTables(spark, str(tmp_path)).note["history"]) == SETTINGS.epochs_per_average
 
     resumed, straight = train(quadrants.repartition(5), progress_dir=str(tmp_path)), train(quadrants)
-    assert VersionedTables(spark, str(tmp_path)).next_version == -(-SETTINGS.epochs // network.EPOCHS_PER_AVERAGE)
+    assert VersionedTables(spark, str(tmp_path)).next_version == -(-SETTINGS.epochs // SETTINGS.epochs_per_average)
     assert resumed.history == straight.history and np.array_equal(resumed.parameters, straight.parameters)
     with pytest.raises(ValueError, match="holds another run"):
         train(quadrants.where("key <> 3"), progress_dir=str(tmp_path))

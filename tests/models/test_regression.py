@@ -11,7 +11,7 @@ GENERATOR = np.random.default_rng(8)
 X = np.sort(GENERATOR.uniform(1_000, 1_010, 3_000))
 Y = np.sin(X) + GENERATOR.normal(0, 0.1, 3_000)
 IS_TRAIN = GENERATOR.random(3_000) < 0.5
-GAUSSIAN = {"rbf": lambda data: gaussian_kernel(data.landmarks, 0.5)}
+GAUSSIAN = {"rbf": lambda data: gaussian_kernel(data.landmarks(256), 0.5)}
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,13 @@ def test_more_trees_and_a_smooth_kernel_approach_the_noise(wave):
     assert 0.09 < smooth < 0.11 < forests[9] < forests[1] < 0.16
 
 
+@pytest.mark.parametrize("count", [1, 7, 10**9])
+def test_landmarks_are_the_least_value_of_each_part_of_the_range(wave, count):
+    values = X[IS_TRAIN]
+    parts = np.minimum(np.floor((values - values[0]) / np.ptp(values) * count), count - 1)
+    np.testing.assert_array_equal(wave.landmarks(count)[:, 0], values[np.unique(parts, return_index=True)[1]])
+
+
 def test_one_training_case(spark):
     data = regression.HoldOut(to_spark(spark, key=[1, 2], x=[1.0, 9.0], y=[4.0, 7.0], is_train=[True, False]))
     for curves in (regression.neighbor_curves(data, [1, 9]), regression.forest_curves(data, range(1, 10), seed=1)):

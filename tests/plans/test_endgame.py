@@ -109,3 +109,21 @@ def test_repeated_holdout_summarises_single_comparisons(spark, odd_dir):
     assert set(repeated.n_splits) == {2} and (repeated.sd_rmse > 0).all()
     np.testing.assert_allclose(repeated.mean_rmse, errors.mean(axis=0))
     np.testing.assert_allclose(repeated.sd_rmse, errors.std(axis=0, ddof=1))
+
+
+def test_predicted_positions_come_from_the_best_model(spark, data_dir, tmp_path):
+    result = to_pandas(endgame.endgame_position_prediction(spark, data_dir, str(tmp_path)), "position_id")
+    triangles = sql_frame(data_dir, equivalent_sql(endgame.endgame_nearest_area_targets)).sort_values("position_id")
+    cases, shared = triangles.dropna(), ["position_id", "area", "match_id", "target"]
+    assert np.array_equal(result[shared], cases[shared]) and result.is_train.sum() == len(cases) // 2
+
+    errors = to_pandas(endgame.endgame_regressor_comparison(spark, data_dir)).set_index(["family", "setting"]).rmse
+    ((family, setting, error),) = set(zip(result.family, result.setting, result.test_rmse))
+    assert [errors[family, setting], errors.min(), held_out_error(result, result.prediction)] == pytest.approx([error] * 3)
+
+    before = {"two": "one", "three": "two", "four": "three"}
+    for (outcome, prediction), rows in result.groupby([cases.outcome.to_numpy(), "prediction"]):
+        candidates = triangles[triangles.outcome == before[outcome]]
+        assert set(rows.predicted_id) == {candidates.position_id[(candidates.area - prediction).abs().idxmin()]}
+    hits = (result.predicted_id == result.match_id)[~result.is_train]
+    assert spark.read.parquet(f"{tmp_path}/hits").first() == pytest.approx((len(hits), hits.mean()))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tallyframe.plans import houses
+from tallyframe.sources.reports import Report
 from tests.brute_force import class_intervals, interval_losses, support_vector_solution
 from tests.support import assert_evenly_drawn, sql_frame, to_pandas
 
@@ -77,7 +78,9 @@ def test_network_learns_and_reports_its_true_losses(spark, medium_dir, tmp_path)
     np.testing.assert_allclose(reported.accuracy, accuracy)
 
     history = to_pandas(houses.house_network_loss_history(spark, medium_dir), "epoch")
-    assert history.equals(to_pandas(spark.read.parquet(f"{tmp_path}/loss_history"), "epoch"))
+    shares = to_pandas(houses.house_network_accuracy_history(spark, medium_dir, f"{tmp_path}/model"), "epoch")
+    assert history.merge(shares).equals(to_pandas(spark.read.parquet(f"{tmp_path}/loss_history"), "epoch"))
+    assert list(shares.iloc[-1][["accuracy", "val_accuracy"]]) == list(accuracy[["train", "validation"]])
     assert list(history.epoch) == list(range(1, 101))
     losses = -np.log(np.abs(1 - result.above_median - result.probability).clip(1e-7, 1 - 1e-7))
     first, last = history[["loss", "val_loss"]].iloc[[0, -1]].to_numpy()
@@ -103,3 +106,20 @@ def test_kernel_classifier_predicts_held_out_houses(spark, medium_dir):
     test = to_pandas(houses.house_price_kernel_svm(spark, medium_dir).where("subset = 'test'"))
     assert (test.predicted == (test.margin > 0)).all()
     assert (test.predicted == test.above_median).mean() >= 0.85
+
+
+def test_the_network_job_resumes_after_a_stop_while_writing_its_report(spark, odd_dir, tmp_path, monkeypatch):
+    write_once = Report.write_once
+
+    def stop_within_predictions(report, section, df):
+        if section == "predictions":
+            (tmp_path / section).mkdir()
+            raise InterruptedError
+        return write_once(report, section, df)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Report, "write_once", stop_within_predictions)
+        houses.house_price_network(spark, odd_dir, str(tmp_path))
+    for _ in range(2):
+        assert houses.house_price_network(spark, odd_dir, str(tmp_path)).count() == len(usable(odd_dir))
+    assert sorted(path.name for path in tmp_path.glob("*-*")) == ["predictions-2"]
