@@ -2,7 +2,7 @@
 
 `pyspark.ml` gives no coefficient covariance, fits one model at a time, and answers separated or collinear
 data with arbitrary numbers. Here many models share each pass, and one without a unique finite fit is None.
-Terms must be finite, and labels 0 or 1.
+Terms must be finite, and labels 0 or 1. A search that fails for any other reason raises `ArithmeticError`.
 """
 
 import math
@@ -23,9 +23,14 @@ from tallyframe.models.inference import COEFFICIENT_SCHEMA, LogitFit
 from tallyframe.operators.joins import broadcast_if_small, join_groups
 from tallyframe.storage import cached, inline_table, materialize
 
-MAX_STEPS = 80
+# Usual data takes about seven steps, but a value x that contradicts the trend of all others takes ln(x) more.
+MAX_STEPS = 1_000
 # A fit is complete when the next step would gain less log-likelihood than this.
 GAIN_TOLERANCE = 1e-12
+# By then the rows' pulls on each coefficient must cancel to within this share.
+MAX_IMBALANCE = 1e-6
+# So many steps, each adding 1 to a row's log odds, leave it no weight in double precision.
+LEAP = 1_000
 # Terms are dependent when their information matrix, scaled to a unit diagonal, has an eigenvalue below this.
 RANK_TOLERANCE = 1e-12
 
@@ -35,15 +40,21 @@ LARGE_GROUP_ROWS = 2_000_000
 
 
 class _Moments(NamedTuple):
-    """The negative log-likelihood at some coefficients, the score vector and the information matrix."""
+    """The negative log-likelihood at some coefficients, the score, the score without signs, and the information."""
 
     loss: float
     score: np.ndarray
+    pull: np.ndarray
     information: np.ndarray
 
 
 class _Newton:
-    """One model's search. It works on terms minus their `means`, which keeps the matrices well conditioned."""
+    """One model's search. It works on terms minus their `means`, which keeps the matrices well conditioned.
+
+    Near a true maximum the gains collapse. If they only creep down, some rows are being explained ever better at no
+    cost to the others: either the data is separated, or these rows have extreme values. A leap along the step
+    explains them fully and tells which. On separated data the other rows then leave a coefficient undetermined.
+    """
 
     def __init__(self, terms: Sequence[str], n: int, label_mean: float, term_means: Sequence[float]):
         self._terms, self._n = tuple(terms), n
@@ -53,35 +64,67 @@ class _Newton:
         self.coefficients = np.zeros(len(terms) + 1)
         if self.searching:
             self.coefficients[0] = math.log(label_mean / (1 - label_mean))
-        self._accepted, self._loss, self._gain, self._steps = self.coefficients, math.inf, math.inf, 0
+        self._steps, self._loss, self._gain = 0, math.inf, math.inf
+        self._step = np.zeros_like(self.coefficients)
+        self._before_leap: tuple | None = None
+        self._next_leap, self._has_landed = 0.0, False
 
     def advance(self, moments: _Moments) -> None:
         """Take the moments at the current coefficients, and move on or finish."""
         self._steps += 1
-        self.searching = self._steps < MAX_STEPS
-        if moments.loss > self._loss * (1 + 1e-9):
-            self.coefficients = (self.coefficients + self._accepted) / 2
-            return
-        covariance = _inverse(moments.information)
-        if covariance is None:
+        if not moments.loss <= self._loss * (1 + 1e-9):
+            self._retreat()
+        elif not np.isfinite(moments.information).all():
+            raise ArithmeticError(f"Some of {self._terms} are too large for a logistic fit; scale them first.")
+        elif moments.information[0, 0] == 0:
             self.searching = False
+        else:
+            self._has_landed |= self._before_leap is not None
+            self._go_on(moments)
+        if self.searching and self._steps >= MAX_STEPS:
+            raise ArithmeticError(f"The logistic fit did not converge in {MAX_STEPS} steps.")
+
+    def _retreat(self) -> None:
+        """Halve a step that made things worse. After a leap, go back to where it started."""
+        if self._before_leap is None:
+            self._step = self._step / 2
+            self.coefficients = self.coefficients - self._step
+        else:
+            # If the leap had landed, the extreme rows contradict the others and must keep their weight.
+            self._next_leap = math.inf if self._has_landed else self._steps + 10
+            (self.means, self.coefficients, self._step, self._loss), self._before_leap = self._before_leap, None
+
+    def _go_on(self, moments: _Moments) -> None:
+        information, self._loss = moments.information, moments.loss
+        offsets = information[0, 1:] / information[0, 0]
+        is_off_center = offsets * information[0, 1:] > 0.999 * np.diag(information)[1:]
+        if (is_off_center & (self.means + offsets != self.means)).any():
+            self._step = np.zeros_like(self._step)
+            self._recenter(offsets)
             return
-        step = covariance @ moments.score
-        gain = float(step @ moments.score) / 2
-        self._accepted, self.coefficients = self.coefficients, self.coefficients + step
-        if gain < GAIN_TOLERANCE:
-            self.searching = False
-            # Near a true maximum the gains collapse. On separated data they only fall by a factor e per step.
-            if gain < self._gain / 10:
-                self.fit = self._uncentered(covariance)
-        self._loss, self._gain = moments.loss, gain
-        self._recenter(moments.information[0, 1:] / moments.information[0, 0])
+
+        covariance, has_full_rank = _inverse(information)
+        self._step = covariance @ moments.score
+        self.coefficients = self.coefficients + self._step
+        gain_before, self._gain = self._gain, float(self._step @ moments.score) / 2
+        if self._gain < GAIN_TOLERANCE:
+            # Pulls that only come from measuring off center would hide an imbalance.
+            pull = moments.pull - np.abs([0, *offsets]) * moments.pull[0]
+            is_balanced = (np.abs(moments.score) < MAX_IMBALANCE * pull).all()
+            if self._has_landed and not has_full_rank:
+                self.searching = False
+            elif has_full_rank and is_balanced and (self._has_landed or self._gain < gain_before / 10):
+                self.searching, self.fit = False, self._uncentered(covariance)
+            elif self._steps >= self._next_leap:
+                self._before_leap, self._has_landed = (self.means, self.coefficients, self._step, self._loss), False
+                self.coefficients = self.coefficients + LEAP * self._step
+        self._recenter(offsets)
 
     def _recenter(self, offsets: np.ndarray) -> None:
         """Follow the means that the fit weights, which an extreme value stops distorting once it is explained."""
-        self.means += offsets
-        for coefficients in (self._accepted, self.coefficients):
-            coefficients[0] += coefficients[1:] @ offsets
+        shift = np.eye(len(self.coefficients))
+        shift[0, 1:] = offsets
+        self.means, self.coefficients, self._step = self.means + offsets, shift @ self.coefficients, shift @ self._step
 
     def _uncentered(self, covariance: np.ndarray) -> LogitFit:
         shift = np.eye(len(covariance))
@@ -90,14 +133,14 @@ class _Newton:
         return LogitFit(self._terms, self._n, shift @ self.coefficients, (covariance + covariance.T) / 2)
 
 
-def _inverse(information: np.ndarray) -> np.ndarray | None:
+def _inverse(information: np.ndarray) -> tuple[np.ndarray, bool]:
+    """The inverse within the directions that the data determines, and whether these are all."""
     diagonal = np.diag(information)
-    if not np.isfinite(information).all() or (diagonal <= 0).any():
-        return None
-    scale = np.outer(diagonal**-0.5, diagonal**-0.5)
-    if np.linalg.eigvalsh(information * scale)[0] < RANK_TOLERANCE:
-        return None
-    return np.linalg.inv(information * scale) * scale
+    scale = np.where(diagonal > 1e-280, diagonal, np.inf) ** -0.5
+    balanced = information * scale * scale[:, None]
+    has_full_rank = np.linalg.eigvalsh(balanced)[0] >= RANK_TOLERANCE
+    inverse = np.linalg.inv(balanced) if has_full_rank else np.linalg.pinv(balanced, RANK_TOLERANCE, hermitian=True)
+    return inverse * scale * scale[:, None], has_full_rank
 
 
 def _aggregate_moments(design: DataFrame, n_terms: int, searches: dict[int, _Newton]) -> dict[int, _Moments]:
@@ -111,6 +154,7 @@ def _aggregate_moments(design: DataFrame, n_terms: int, searches: dict[int, _New
     sums = [
         "greatest(-margin, 0) + log1p(exp(-abs(margin)))",
         *(f"sign * miss * z{i}" for i in range(size)),
+        *(f"miss * abs(z{i})" for i in range(size)),
         *(f"miss * (1 - miss) * z{i} * z{j}" for i, j in combinations_with_replacement(range(size), 2)),
     ]
     centered = [f"x{i} - state.means[{i}] AS z{i + 1}" for i in range(n_terms)]
@@ -125,8 +169,8 @@ def _aggregate_moments(design: DataFrame, n_terms: int, searches: dict[int, _New
     moments = {}
     for model, (loss, *values) in totals.collect():
         upper = np.zeros((size, size))
-        upper[np.triu_indices(size)] = values[size:]
-        moments[model] = _Moments(loss, np.array(values[:size]), upper + np.triu(upper, 1).T)
+        upper[np.triu_indices(size)] = values[2 * size :]
+        moments[model] = _Moments(loss, *np.reshape(values[: 2 * size], (2, size)), upper + np.triu(upper, 1).T)
     return moments
 
 
@@ -156,14 +200,15 @@ def fit_each_term(df: DataFrame, terms: Sequence[str], label: str) -> DataFrame:
     return inline_table(df.sparkSession, rows, COEFFICIENT_SCHEMA)
 
 
-def _fit_in_memory(values: np.ndarray, labels: np.ndarray, terms: Sequence[str]) -> LogitFit | None:
+def fit_in_memory(values: np.ndarray, labels: np.ndarray, terms: Sequence[str]) -> LogitFit | None:
+    """The same fit for a matrix with a column per term, for tasks that each hold a small group."""
     search = _Newton(terms, len(labels), labels.mean(), values.mean(axis=0))
     while search.searching:
         signed = np.column_stack([np.ones(len(labels)), values - search.means]) * (2 * labels - 1)[:, None]
         margin = signed @ search.coefficients
         miss = np.exp(-np.logaddexp(0, margin))
         information = signed.T @ (signed * (miss * (1 - miss))[:, None])
-        search.advance(_Moments(np.logaddexp(0, -margin).sum(), miss @ signed, information))
+        search.advance(_Moments(np.logaddexp(0, -margin).sum(), miss @ signed, miss @ np.abs(signed), information))
     return search.fit
 
 
@@ -193,7 +238,7 @@ def fit_per_group(df: DataFrame, by: Sequence[str], terms: Sequence[str], label:
 
     def fit_small_group(group: tuple, table: pa.Table) -> pa.Table:
         matrix = to_matrix(table.select([*terms, label]))
-        fit = _fit_in_memory(matrix[:, :-1], matrix[:, -1], terms)
+        fit = fit_in_memory(matrix[:, :-1], matrix[:, -1], terms)
         found = [(*(value.as_py() for value in group), *row) for row in (fit.coefficient_rows() if fit else [])]
         return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in found], arrow_schema)
 

@@ -11,10 +11,11 @@ from tests.brute_force import logistic_regression
 from tests.support import to_pandas, to_spark
 
 CHI_SQUARE_5_PERCENT = {1: 3.841459, 2: 5.991465, 3: 7.814728, 4: 9.487729, 9: 16.918978}
+TABLE_X, TABLE_Y = [0.0] * 50 + [1.0] * 50, [1] * 10 + [0] * 40 + [1] * 30 + [0] * 20
 
 
 def test_two_by_two_table_has_the_closed_form_solution(spark):
-    df = to_spark(spark, x=[0] * 50 + [1] * 50, y=[1] * 10 + [0] * 40 + [1] * 30 + [0] * 20)
+    df = to_spark(spark, x=TABLE_X, y=TABLE_Y)
     fit = logit.fit_logit(df, ["x"], "y")
     np.testing.assert_allclose(fit.estimates, [math.log(1 / 4), math.log(6)], rtol=1e-12)
     np.testing.assert_allclose(fit.covariance, [[1 / 8, -1 / 8], [-1 / 8, 5 / 24]], rtol=1e-7)
@@ -24,11 +25,30 @@ def test_two_by_two_table_has_the_closed_form_solution(spark):
     assert sorted(row[0] for row in df.select(fit.probability()).distinct().collect()) == pytest.approx([0.2, 0.6])
 
 
-def test_one_huge_value_that_the_model_explains_changes_nothing(spark):
-    df = to_spark(spark, x=[0] * 50 + [1] * 50 + [1e9], y=[1] * 10 + [0] * 40 + [1] * 30 + [0] * 20 + [1]).coalesce(1)
+@pytest.mark.parametrize("huge", [1e9, 1e20, 1e38])
+def test_one_huge_value_that_the_model_explains_changes_nothing(spark, huge):
+    df = to_spark(spark, x=[*TABLE_X, huge], y=[*TABLE_Y, 1]).coalesce(1)
     np.testing.assert_allclose(logit.fit_logit(df, ["x"], "y").estimates, [math.log(1 / 4), math.log(6)], rtol=1e-9)
 
 
+@pytest.mark.parametrize("huge", [1e20, 1e38])
+def test_one_huge_value_against_the_trend_holds_the_slope_just_below_zero(spark, huge):
+    # At slope 0 the other rows pull on it with 30 - 50 * 0.4 = 10, which this row's probability times x must cancel.
+    intercept = math.log(40 / 60)
+    fit = logit.fit_logit(to_spark(spark, x=[*TABLE_X, huge], y=[*TABLE_Y, 0]).coalesce(1), ["x"], "y")
+    np.testing.assert_allclose(fit.estimates, [intercept, (math.log(10 / huge) - intercept) / huge], rtol=1e-7)
+
+
+def test_separated_data_has_no_fit_even_with_a_huge_value():
+    assert logit.fit_in_memory(np.array([[0.0], [1], [2], [3], [1e38]]), np.array([0, 0, 1, 1, 1]), ["x"]) is None
+
+
+def test_running_out_of_steps_is_an_error(monkeypatch):
+    monkeypatch.setattr(logit, "MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        logit.fit_in_memory(np.reshape(TABLE_X, (-1, 1)), np.array(TABLE_Y), ["x"])
+
+
 @pytest.mark.parametrize(("df", "critical"), CHI_SQUARE_5_PERCENT.items())
 def test_chi_square_tail_at_the_five_percent_points(df, critical):
     assert [chi_square_tail(x, df) for x in (0, critical, 1e6)] == pytest.approx([1, 0.05, 0])
