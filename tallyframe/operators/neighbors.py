@@ -1,33 +1,37 @@
 """The k-nearest-neighbour join in several dimensions, without comparing all pairs.
 
 1. Repeated points are folded: a query point is searched once, and a candidate point keeps its first k keys.
-2. A tree grown on a sample of the candidates cuts space into cells of bounded size. A cell that draws many
-   queries is copied, and its queries are spread over the copies.
-3. Every query is searched in its own cell, which bounds the distance of its k-th neighbour.
-4. It then visits only the other cells that come within that distance, and the findings are merged.
+2. Tasks cut space into cells, level by level, each from a sample of the candidates in one cell of the level before.
+   Only the cuts are collected and broadcast.
+3. A cell with too many candidates is split into parts at random, and a part that draws many queries is copied. So
+   a task's share is bounded however large the tables are.
+4. Every query is searched in a part of its own cell, which bounds the distance of its k-th neighbour.
+5. It then visits only the other parts that come within that distance, and the findings are merged.
 """
 
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import constant
 from tallyframe.functions.randomness import uniform
 from tallyframe.operators.joins import attach
 from tallyframe.operators.ordering import first_row_per_group
-from tallyframe.operators.space_tree import SpaceTree, nearest_points
+from tallyframe.operators.space_tree import Cuts, SpaceTree, nearest_points
 from tallyframe.storage import materialize
 
 MIN_CELL_POINTS = 500
 MAX_CELL_POINTS = 25_000
 MIN_CELLS = 16
 MAX_CELLS = 65_536
+CELLS_PER_TASK = 256
 SAMPLED_POINTS_PER_CELL = 32
 
+_CUTS = "cell int, child array<bigint>, axis array<bigint>, threshold array<double>"
 _NEIGHBORS = "neighbors array<struct<squared_distance: double, key: bigint, target: double>>"
 
 
@@ -58,13 +62,13 @@ def nearest_neighbors(
     points = materialize(folded.unionByName(queries.select(*position).distinct(), allowMissingColumns=True))
     n_offered, n_asked = points.agg(F.count("key"), F.count_if(F.isnull("key"))).first()
 
-    cells = _Cells(points, axes, max(n_offered, n_asked))
-    at_home = materialize(cells.search_homes(k, slack))
+    cells = _Cells(points, axes, n_offered, n_asked, k)
+    at_home = materialize(cells.search_homes(slack))
     settled, open_queries = at_home.where(F.size("visits") == 0), at_home.where(F.size("visits") > 0)
     # A query collects at most k findings from each cell that it visits.
     merged = (
         open_queries.select(*axes, "neighbors")
-        .unionByName(cells.search_visited(open_queries, k))
+        .unionByName(cells.search_visited(open_queries))
         .where(F.size("neighbors") > 0)
         .groupBy(*axes)
         .agg(F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k).alias("neighbors"))
@@ -86,60 +90,102 @@ def nearest_others(df: DataFrame, features: Sequence[str], k: int, *, key: str,
     )
 
 
-class _Cells:
-    """The division of space among tasks, for `points` in which candidates have a key and queries have none."""
+def _shared(df: DataFrame, cuts: Cuts) -> Broadcast:
+    return df.sparkSession.sparkContext.broadcast((cuts.child, cuts.axis, cuts.threshold))
+
 
-    def __init__(self, points: DataFrame, axes: list[str], n_points: int):
-        # The cells follow from the points alone, so that a search with slack also gives the same result every time.
-        cell_points = max(min(n_points // MIN_CELLS, MAX_CELL_POINTS), MIN_CELL_POINTS, n_points // MAX_CELLS)
-        share = SAMPLED_POINTS_PER_CELL / cell_points
-        is_sampled = uniform(0, "cell sample", *points.columns) < share
-        sample = points.where(is_sampled).toArrow().sort_by([(axis, "ascending") for axis in axes])
-        sampled, is_query = _coordinates(sample, axes), np.asarray(sample["key"].is_null(), dtype=bool)
-        tree = SpaceTree(sampled[~is_query], SAMPLED_POINTS_PER_CELL)
+def _with_cell(df: DataFrame, axes: Sequence[str], cuts: Broadcast) -> DataFrame:
+    def add_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("cell", pa.array(Cuts(*cuts.value).home(_coordinates(batch, axes)), pa.int32()))
 
-        def add_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.append_column("cell", pa.array(tree.home(_coordinates(batch, axes)), pa.int32()))
+    in_one_cell = df.withColumn("cell", F.lit(0))
+    return df.mapInArrow(add_home, in_one_cell.schema.toNullable()) if len(cuts.value[0]) > 1 else in_one_cell
 
-        def with_cell(df: DataFrame) -> DataFrame:
-            return df.mapInArrow(add_home, df.withColumn("cell", F.lit(None).cast("int")).schema)
 
-        self._axes, self._tree, self._cell_points = axes, tree, cell_points
-        self._home_demand = {cell: n / share for cell, n in Counter(tree.home(sampled[is_query])).items()}
-        self._queries = with_cell(points.where(F.isnull("key")).select(axes))
-        self._candidates = with_cell(points.where(F.isnotnull("key")))
+def _grow_cuts(candidates: DataFrame, axes: list[str], n_candidates: int, n_cells: int, k: int) -> Cuts:
+    """Cut space into about so many cells, none with fewer than k candidates unless there is only one.
+
+    The cuts follow from the points alone, so that a search with slack also gives the same result every time.
+    """
+    per_cell = max(SAMPLED_POINTS_PER_CELL, 2 * k)
 
-    def search_homes(self, k: int, slack: float) -> DataFrame:
-        """Each query's neighbours in its own cell, the `reach` they leave, and the cells that it `visits` next."""
-        tree, axes = self._tree, self._axes
+    def cut_cell(sample: pa.Table) -> pa.Table:
+        tree = SpaceTree(_coordinates(sample.sort_by("_draw"), axes), per_cell, least=k)
+        columns = {"child": [tree.child], "axis": [tree.axis], "threshold": [tree.threshold]}
+        return pa.table({"cell": sample["cell"][:1], **columns})
+
+    cuts, n_made = Cuts.none(), 1
+    drawn = candidates.select(*axes, uniform(0, "cell sample", *axes, "key").alias("_draw"))
+    while n_made < n_cells:
+        n_made = min(n_made * CELLS_PER_TASK, n_cells)
+        sample = _with_cell(drawn.where(F.col("_draw") < n_made * per_cell / n_candidates), axes, _shared(drawn, cuts))
+        bounded = first_row_per_group(sample, ["cell"], ["_draw"], 2 * CELLS_PER_TASK * per_cell)
+        found = bounded.groupBy("cell").applyInArrow(cut_cell, _CUTS).collect()
+        cuts = cuts.refined({cell: Cuts(*map(np.array, columns)) for cell, *columns in found})
+    return cuts
+
+
+class _Cells:
+    """The division of space among tasks, for `points` in which candidates have a key and queries have none.
+
+    The parts of all cells are numbered in a row: those of a cell go from `first_part[cell]` up to the next cell's.
+    """
+
+    def __init__(self, points: DataFrame, axes: list[str], n_offered: int, n_asked: int, k: int):
+        self._axes, self._k = axes, k
+        self._part_points = max(min(max(n_offered, n_asked) // MIN_CELLS, MAX_CELL_POINTS), MIN_CELL_POINTS, 2 * k)
+        n_cells = min(-(-n_offered // self._part_points), MAX_CELLS)
+        cuts = _grow_cuts(points.where(F.isnotnull("key")), axes, n_offered, n_cells, k)
+        self._cuts = _shared(points, cuts)
+        located = materialize(_with_cell(points, axes, self._cuts))
+        sizes = located.groupBy("cell").agg(F.count("key"), F.count_if(F.isnull("key"))).collect()
+
+        n_parts, demand = np.zeros(len(cuts.child), np.int64), np.zeros(len(cuts.child))
+        for cell, n_candidates, n_queries in sizes:
+            n_parts[cell] = n_candidates // (2 * self._part_points) + 1
+            demand[cell] = n_queries / n_parts[cell]
+        self._first_part = np.concatenate([[0], np.cumsum(n_parts)])
+        self._home_demand = dict(enumerate(np.repeat(demand, n_parts)))
+        part = _entry(self._first_part, "cell") + F.pmod(F.xxhash64(*axes, "key"), _entry(n_parts, "cell"))
+        located = located.withColumn("part", part.cast("int"))
+        self._queries = located.where(F.isnull("key")).select(*axes, "part")
+        self._candidates = located.where(F.isnotnull("key")).toDF(*located.columns)
+
+    def search_homes(self, slack: float) -> DataFrame:
+        """Each query's neighbours in its own part, the `reach` they leave, and the parts that it `visits` next."""
+        cuts, first_part, axes, k = self._cuts, self._first_part, self._axes, self._k
 
         def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            return _search_home(queries, candidates, tree, axes, k, slack)
+            return _search_home(queries, candidates, Cuts(*cuts.value), first_part, axes, k, slack)
 
         return self._meet(self._queries, self._home_demand, search, f"{_NEIGHBORS}, reach double, visits array<int>")
 
-    def search_visited(self, open_queries: DataFrame, k: int) -> DataFrame:
-        """The neighbours within each query's reach, per cell that it visits."""
-        axes = self._axes
+    def search_visited(self, open_queries: DataFrame) -> DataFrame:
+        """The neighbours within each query's reach, per part that it visits."""
+        axes, k = self._axes, self._k
 
         def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             neighbors = _search(_coordinates(queries, axes), candidates, axes, k, np.asarray(queries["reach"]))
             return queries.select(axes).append_column("neighbors", neighbors)
 
-        visits = open_queries.select(*axes, "reach", F.explode("visits").alias("cell"))
-        return self._meet(visits, dict(visits.groupBy("cell").count().collect()), search, _NEIGHBORS)
+        visits = open_queries.select(*axes, "reach", F.explode("visits").alias("part"))
+        return self._meet(visits, dict(visits.groupBy("part").count().collect()), search, _NEIGHBORS)
 
     def _meet(self, queries: DataFrame, demand: Mapping[int, float], search: Callable, added_columns: str) -> DataFrame:
-        """Search each cell's queries among its candidates, in as many copies of the cell as its `demand` needs."""
-        per_cell = [max(1, int(demand.get(cell, 0) // self._cell_points)) for cell in range(len(self._tree.child))]
-        n_copies = F.get(constant(per_cell, "array<int>"), "cell")
+        """Search each part's queries among its candidates, in as many copies of the part as its `demand` needs."""
+        per_part = [max(1, demand.get(part, 0) // self._part_points) for part in range(self._first_part[-1])]
+        n_copies = _entry(per_part, "part")
         spread = queries.withColumn("copy", F.pmod(F.hash(*self._axes), n_copies))
         copied = self._candidates.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
-        meetings = spread.groupBy("cell", "copy").cogroup(copied.groupBy("cell", "copy"))
+        meetings = spread.groupBy("part", "copy").cogroup(copied.groupBy("part", "copy"))
         return meetings.applyInArrow(search, "".join(f"{axis} double, " for axis in self._axes) + added_columns)
 
 
+def _entry(numbers: Iterable[float], index: str) -> Column:
+    return F.get(constant(list(map(int, numbers)), "array<int>"), index)
+
+
 def _coordinates(rows: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> np.ndarray:
     return np.column_stack([np.asarray(rows[axis], dtype=np.float64) for axis in axes])
 
@@ -158,18 +204,18 @@ def _search(spots: np.ndarray, candidates: pa.Table, axes: Sequence[str], k: int
 
 
 def _search_home(
-    queries: pa.Table, candidates: pa.Table, tree: SpaceTree, axes: Sequence[str], k: int, slack: float
+    queries: pa.Table, candidates: pa.Table, cuts: Cuts, first_part: np.ndarray, axes: list[str], k: int, slack: float
 ) -> pa.Table:
     spots = _coordinates(queries, axes)
     reach = np.full(len(spots), np.inf)
     neighbors = _search(spots, candidates, axes, k, reach)
     if len(candidates) >= k:
         reach = np.asarray(neighbors.values.field("squared_distance"))[k - 1 :: k]
-    else:
-        # So few candidates bound nothing. The sampled ones around the cell have to, and none may be skipped.
-        reach, slack = tree.sure_reach(spots, k, 2 * SAMPLED_POINTS_PER_CELL), 0.0
-    asking, visited = tree.leaves_within(spots, reach / (1 + slack) ** 2)
-    away = np.flatnonzero(visited != np.asarray(queries["cell"])[asking])
+    asking, cells = cuts.leaves_within(spots, reach / (1 + slack) ** 2)
+    n_parts = np.diff(first_part)[cells]
+    asking = np.repeat(asking, n_parts)
+    visited = np.repeat(first_part[cells] - np.cumsum(n_parts) + n_parts, n_parts) + np.arange(len(asking))
+    away = np.flatnonzero(visited != np.asarray(queries["part"])[asking])
     away = away[np.argsort(asking[away])]
     visits = _lists(asking[away], pa.array(visited[away], pa.int32()), len(spots))
     position = {axis: queries[axis] for axis in axes}

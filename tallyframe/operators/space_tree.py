@@ -3,6 +3,9 @@
 All distances here are squared Euclidean ones.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 import numpy as np
 
 LEAF_POINTS = 64
@@ -14,12 +17,13 @@ def squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     return sum(np.subtract.outer(a, b) ** 2 for a, b in zip(queries.T, points.T))
 
 
-def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
+def _best_cut(points: np.ndarray, least: int) -> tuple[int, float] | None:
     """The axis of greatest variance and the gap between its values that halves the points most evenly."""
     spread = np.where(np.ptp(points, axis=0) > 0, points.var(axis=0), -1.0)
     axis = int(spread.argmax())
     values = np.sort(points[:, axis])
     gaps = np.flatnonzero(values[1:] > values[:-1]) + 1
+    gaps = gaps[(gaps >= least) & (gaps <= len(values) - least)]
     if not len(gaps):
         return None
     gap = gaps[np.abs(gaps - len(values) / 2).argmin()]
@@ -27,20 +31,71 @@ def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
     return axis, midway if midway < values[gap] else values[gap - 1]
 
 
-class SpaceTree:
-    """Cuts space into numbered boxes until each leaf has at most `leaf_size` points, or only equal ones.
+@dataclass
+class Cuts:
+    """A division of space, by numbered nodes. A node is a leaf if its `child` is 0.
+
+    Otherwise what lies up to `threshold` on `axis` goes to the node `child`, and the rest to `child + 1`.
+    """
+
+    child: np.ndarray
+    axis: np.ndarray
+    threshold: np.ndarray
+
+    @classmethod
+    def none(cls) -> "Cuts":
+        """All of space as one leaf."""
+        return cls(np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1))
+
+    def refined(self, within: Mapping[int, "Cuts"]) -> "Cuts":
+        """These cuts, with further ones within some of the leaves."""
+        child, axis, threshold = (column.tolist() for column in (self.child, self.axis, self.threshold))
+        for leaf, cuts in sorted(within.items()):
+            renumbered = np.where(cuts.child > 0, cuts.child + len(child) - 1, 0)
+            for column, added in ((child, renumbered), (axis, cuts.axis), (threshold, cuts.threshold)):
+                column[leaf] = added[0]
+                column.extend(added[1:])
+        return Cuts(np.array(child), np.array(axis), np.array(threshold))
+
+    def home(self, queries: np.ndarray) -> np.ndarray:
+        """The leaf that each query falls into."""
+        nodes = np.zeros(len(queries), dtype=np.int64)
+        while len(inner := np.flatnonzero(self.child[nodes])):
+            at = nodes[inner]
+            nodes[inner] = self.child[at] + (queries[inner, self.axis[at]] > self.threshold[at])
+        return nodes
+
+    def leaves_within(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The (query, leaf) pairs in which the leaf comes within the query's reach."""
+        asking, nodes, gaps = np.arange(len(queries)), np.zeros(len(queries), dtype=np.int64), np.zeros_like(queries)
+        found = [(asking[:0], nodes[:0])]
+        while len(asking):
+            inner = self.child[nodes] > 0
+            found.append((asking[~inner], nodes[~inner]))
+            asking, nodes, gaps = asking[inner], nodes[inner], gaps[inner]
+            beyond = queries[asking, self.axis[nodes]] - self.threshold[nodes]
+            far_gaps = gaps.copy()
+            far_gaps[np.arange(len(nodes)), self.axis[nodes]] = beyond
+            crosses = np.einsum("ij,ij->i", far_gaps, far_gaps) <= reach[asking] * (1 + 1e-12)
+            nodes = np.concatenate([self.child[nodes] + (beyond > 0), (self.child[nodes] + (beyond <= 0))[crosses]])
+            asking, gaps = np.concatenate([asking, asking[crosses]]), np.concatenate([gaps, far_gaps[crosses]])
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+class SpaceTree(Cuts):
+    """Cuts space until each leaf has at most `leaf_size` points, as far as that leaves `least` on both sides.
 
-    A node's children are numbered `child` and `child + 1`, and its points are `order[first:end]`.
+    A node's points are `order[first:end]`, and they lie in the box from `low` to `high`.
     """
 
-    def __init__(self, points: np.ndarray, leaf_size: int):
+    def __init__(self, points: np.ndarray, leaf_size: int, least: int = 1):
         self.points = points
         self.order = np.arange(len(points))
         everywhere = np.full(points.shape[1], np.inf)
         nodes, cuts = [(0, len(points), -everywhere, everywhere)], []
         for first, end, low, high in nodes:
             members = self.order[first:end]
-            cut = _best_cut(points[members]) if end - first > leaf_size else None
+            cut = _best_cut(points[members], least) if end - first > leaf_size else None
             cuts.append((len(nodes), *cut) if cut else (0, 0, 0.0))
             if cut:
                 axis, threshold = cut
@@ -50,7 +105,7 @@ class SpaceTree:
                 nodes.append((first, middle, low, np.where(on_axis, threshold, high)))
                 nodes.append((middle, end, np.where(on_axis, threshold, low), high))
         self.first, self.end, self.low, self.high = map(np.array, zip(*nodes))
-        self.child, self.axis, self.threshold = map(np.array, zip(*cuts))
+        super().__init__(*map(np.array, zip(*cuts)))
 
     def shrink_to_points(self) -> None:
         """Draw each box tight around its points, which prunes better when there are no other points."""
@@ -58,14 +113,6 @@ class SpaceTree:
             members = self.points[self.order[first:end]]
             self.low[node], self.high[node] = members.min(axis=0), members.max(axis=0)
 
-    def home(self, queries: np.ndarray) -> np.ndarray:
-        """The leaf that each query falls into."""
-        nodes = np.zeros(len(queries), dtype=np.int64)
-        while len(inner := np.flatnonzero(self.child[nodes])):
-            at = nodes[inner]
-            nodes[inner] = self.child[at] + (queries[inner, self.axis[at]] > self.threshold[at])
-        return nodes
-
     def sure_reach(self, queries: np.ndarray, k: int, n_tried: int) -> np.ndarray:
         """A distance within which each query has k points, from the `n_tried` points around its leaf."""
         if len(self.points) < k:

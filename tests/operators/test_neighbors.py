@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tallyframe.operators import neighbors
-from tallyframe.operators.space_tree import SpaceTree, squared_distances
+from tallyframe.operators.space_tree import Cuts, SpaceTree, squared_distances
 from tests.support import to_spark
 
 GENERATOR = np.random.default_rng(3)
@@ -28,7 +28,25 @@ def points_table(spark, points):
 
 @pytest.mark.parametrize("case", CASES)
 def test_neighbors_are_exact_with_ties_to_the_smallest_key(spark, case):
-    queries, candidates, k = CASES[case]
+    assert_exact(spark, *CASES[case])
+
+
+def test_tasks_stay_small_when_the_cells_run_out(spark, monkeypatch):
+    limits = {"MAX_CELLS": 4, "CELLS_PER_TASK": 2, "MAX_CELL_POINTS": 60, "MIN_CELL_POINTS": 60}
+    for name, limit in limits.items():
+        monkeypatch.setattr(neighbors, name, limit)
+    search = neighbors._search
+
+    def search_few(spots, candidates, *arguments):
+        if max(len(spots), len(candidates)) > 180:
+            raise MemoryError
+        return search(spots, candidates, *arguments)
+
+    monkeypatch.setattr(neighbors, "_search", search_few)
+    assert_exact(spark, CLOUD[:400] / 2, CLOUD, 5)
+
+
+def assert_exact(spark, queries, candidates, k):
     tables = points_table(spark, queries), points_table(spark, candidates)
     found = sorted(neighbors.nearest_neighbors(*tables, list("abc"), k, key="key", target="b").collect(), reverse=True)
     keys = 2**60 - np.arange(len(candidates))
@@ -48,3 +66,5 @@ def test_tree_reaches_every_leaf_that_holds_a_near_point(points, tight):
     asking, near = np.nonzero(distances <= reach[:, None])
     assert (np.bincount(asking) >= 3).all()
     assert set(zip(asking, tree.home(points)[near])) <= set(zip(*tree.leaves_within(queries, reach)))
+    cuts = Cuts.none().refined({0: tree})
+    assert set(zip(asking, cuts.home(points)[near])) <= set(zip(*cuts.leaves_within(queries, reach)))
