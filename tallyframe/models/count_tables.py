@@ -5,85 +5,109 @@ feature may have any number of categories. Without training rows there is no mod
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyframe.functions.aggregates import total
+from tallyframe.functions.columns import constant
 from tallyframe.functions.numbers import sigmoid
-from tallyframe.operators.joins import broadcast_if_small, join_groups
+from tallyframe.operators.joins import attach
+from tallyframe.operators.selection import label_counts
 from tallyframe.storage import materialize
 
+# A feature with up to this many categories is looked up in a constant array instead of being joined.
+MAX_INLINE_CATEGORIES = 256
 
-class _Counts:
-    """`n0` and `n1` rows per `feature_no` and `category`, with one collected summary row per feature."""
-
-    def __init__(self, df: DataFrame, features: Sequence[str], label: str):
-        categories = df.select(label, F.posexplode(F.array(*features)).alias("feature_no", "category"))
-        by_label = (F.count_if(F.col(label) == value).alias(f"n{value}") for value in (0, 1))
-        self.table = materialize(categories.groupBy("feature_no", "category").agg(*by_label))
-        self.summaries = sorted(
-            self.table.groupBy("feature_no")
-            .agg(
-                F.count("*").alias("n_categories"),
-                F.sum("n0").alias("n0"),
-                F.sum("n1").alias("n1"),
-                F.sum(F.greatest("n0", "n1")).alias("n_correct"),
-            )
-            .collect()
+
+@dataclass(frozen=True)
+class CategoryCounts:
+    """Stored `label_counts`, which rankings and classifiers can share, and one summary row per feature."""
+
+    cells: DataFrame
+    summaries: Mapping[str, Row]
+
+    @classmethod
+    def of(cls, df: DataFrame, features: Sequence[str], label: str) -> "CategoryCounts":
+        cells = materialize(label_counts(df, features, label))
+        summaries = side_by_side(cells).groupBy("feature").agg(
+            F.count("*").alias("n_categories"),
+            F.sum("n0").alias("n0"),
+            F.sum("n1").alias("n1"),
+            F.sum(F.greatest("n0", "n1")).alias("n_correct"),
         )
+        return cls(cells, {row.feature: row for row in sorted(summaries.collect())})
+
+    def only(self, features: Sequence[str]) -> "CategoryCounts":
+        """The counts of some of the features, without another pass."""
+        summaries = {name: row for name, row in self.summaries.items() if name in features}
+        return CategoryCounts(self.cells.where(F.col("feature").isin(list(features))), summaries)
+
+
+def side_by_side(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`label_counts` as `n0` and `n1` per `feature` and `category`."""
+    by_label = (total(F.when(F.col("label") == value, F.col("n"))).alias(f"n{value}") for value in (0, 1))
+    return cells.groupBy(*by, "feature", "category").agg(*by_label)
+
+
+def evidence() -> Column:
+    """How much more a category with these `n0` and `n1` speaks for label 1 than an unseen one, in log odds."""
+    return F.log1p("n1") - F.log1p("n0")
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """A row's log odds if its categories are all unseen, and the `evidence` that each seen one adds."""
+    """The counts, and a row's log odds if its categories are all unseen."""
 
-    features: Sequence[str]
+    counts: CategoryCounts
     base_log_odds: Column
-    evidence: DataFrame
-    n_categories: int
-
-    def transform(self, df: DataFrame, key: str) -> DataFrame:
-        """Add the posterior `probability` of label 1. A row's evidence is gathered under its unique `key`."""
-        categories = df.select("*", F.posexplode(F.array(*self.features)).alias("feature_no", "category"))
-        evidence = broadcast_if_small(self.evidence, self.n_categories)
-        return (
-            join_groups(categories, evidence, ["feature_no", "category"], "left")
-            .groupBy(key, *df.drop(key).columns)
-            .agg(sigmoid(total("evidence") + self.base_log_odds).alias("probability"))
-        )
 
-
-def _gaussian_evidence(df: DataFrame, numbers: Sequence[str], label: str) -> list[Column]:
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add the posterior `probability` of label 1. No row moves, unless a feature has very many categories."""
+        table = side_by_side(self.counts.cells).select("feature", "category", evidence().alias("evidence"))
+        sizes = {name: row.n_categories for name, row in self.counts.summaries.items()}
+        inlined = [name for name, size in sizes.items() if size <= MAX_INLINE_CATEGORIES]
+        listed, category_type = table.where(F.col("feature").isin(inlined)).collect(), table.schema[1].dataType
+        scored, log_odds = df, self.base_log_odds
+        for name, size in sizes.items():
+            if name in inlined:
+                own = {category: weight for feature, category, weight in listed if feature == name}
+                of_null = own.pop(None, 0.0)
+                place = F.array_position(constant(list(own), ArrayType(category_type)), F.col(name)).cast("int")
+                log_odds += F.coalesce(F.get(constant([0.0, *own.values()], "array<double>"), place), F.lit(of_null))
+            else:
+                own = table.where(F.col("feature") == name).drop("feature").toDF(name, f"_evidence_{name}")
+                scored = attach(scored, own, [name], size, "left")
+                log_odds += F.coalesce(f"_evidence_{name}", F.lit(0.0))
+        return scored.select(*df.columns, sigmoid(log_odds).alias("probability"))
+
+
+def gaussian_evidence(df: DataFrame, numbers: Sequence[str], label: str) -> list[Column]:
     """Per number that varies under both labels, the log ratio of its two normal densities; 0 where it is null."""
     shapes = (F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in numbers)
     by_label = {row[0]: row[1:] for row in df.groupBy(F.col(label) == 1).agg(*shapes).collect()} if numbers else {}
-    evidence = []
+    terms = []
     for name, (mean0, sd0), (mean1, sd1) in zip(numbers, by_label.get(False, ()), by_label.get(True, ())):
         if sd0 and sd1:
             z0, z1 = (F.col(name) - mean0) / sd0, (F.col(name) - mean1) / sd1
-            evidence.append(F.coalesce((z0 * z0 - z1 * z1) / 2 + math.log(sd0 / sd1), F.lit(0.0)))
-    return evidence
+            terms.append(F.coalesce((z0 * z0 - z1 * z1) / 2 + math.log(sd0 / sd1), F.lit(0.0)))
+    return terms
 
 
-def fit_naive_bayes(
-    df: DataFrame, features: Sequence[str], label: str, numbers: Sequence[str] = ()
-) -> NaiveBayes | None:
+def fit_naive_bayes(counts: CategoryCounts, further_evidence: Sequence[Column] = ()) -> NaiveBayes | None:
     """Take the features as independent within each label, adding one to every category's count.
 
-    `numbers` are further features that are not categories, but normally distributed within each label.
+    `further_evidence` is that of features which are not categories, such as `gaussian_evidence`.
     """
-    counts = _Counts(df, features, label)
-    if not counts.summaries:
+    if not (summaries := list(counts.summaries.values())):
         return None
-    n0, n1 = counts.summaries[0].n0, counts.summaries[0].n1
+    n0, n1 = summaries[0].n0, summaries[0].n1
     prior = math.log(n1 / n0) if n0 and n1 else math.copysign(math.inf, n1 - n0)
-    unseen = sum(math.log((n0 + row.n_categories) / (n1 + row.n_categories)) for row in counts.summaries)
-    evidence = counts.table.select("feature_no", "category", (F.log1p("n1") - F.log1p("n0")).alias("evidence"))
-    base_log_odds = sum(_gaussian_evidence(df, numbers, label), F.lit(prior + unseen))
-    return NaiveBayes(features, base_log_odds, evidence, sum(row.n_categories for row in counts.summaries))
+    unseen = sum(math.log((n0 + row.n_categories) / (n1 + row.n_categories)) for row in summaries)
+    return NaiveBayes(counts, sum(further_evidence, F.lit(prior + unseen)))
 
 
 @dataclass(frozen=True)
@@ -97,19 +121,18 @@ class OneRule:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add `predicted`."""
-        rule = broadcast_if_small(self.rule.withColumnRenamed("category", self.feature), self.n_categories)
-        return join_groups(df, rule, [self.feature], "left").fillna(self.default, "predicted")
+        rule = self.rule.withColumnRenamed("category", self.feature)
+        return attach(df, rule, [self.feature], self.n_categories, "left").fillna(self.default, "predicted")
 
 
-def fit_one_rule(df: DataFrame, features: Sequence[str], label: str) -> OneRule | None:
+def fit_one_rule(counts: CategoryCounts) -> OneRule | None:
     """Predict each category's commoner label, on the feature where that is right most often (Holte 1993).
 
     Ties go to label 0 and to the feature whose name sorts first.
     """
-    counts = _Counts(df, features, label)
     if not counts.summaries:
         return None
-    best = min(counts.summaries, key=lambda row: (-row.n_correct, features[row.feature_no]))
+    best = min(counts.summaries.values(), key=lambda row: (-row.n_correct, row.feature))
     commoner = (F.col("n1") > F.col("n0")).cast("int").alias("predicted")
-    rule = counts.table.where(F.col("feature_no") == best.feature_no).select("category", commoner)
-    return OneRule(features[best.feature_no], rule, best.n_categories, int(best.n1 > best.n0))
+    rule = side_by_side(counts.only([best.feature]).cells).select("category", commoner)
+    return OneRule(best.feature, rule, best.n_categories, int(best.n1 > best.n0))

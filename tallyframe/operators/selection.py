@@ -6,7 +6,7 @@ Rankings have one row per `feature`, with `rank_no` from 1; ties go to the name
 
 import math
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,10 @@ RANK_DECIMALS = 9
 MERIT_TOLERANCE = 1e-12
 
 
-def label_counts(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+def label_counts(df: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
     """The contingency tables of all features in one pass: `n` per `feature`, `category` and `label`."""
-    categories = df.unpivot([F.col(label).alias("label")], list(features), "feature", "category")
-    return categories.groupBy("feature", "category", "label").agg(F.count("*").alias("n"))
+    categories = df.unpivot([*by, F.col(label).alias("label")], list(features), "feature", "category")
+    return categories.groupBy(*by, "feature", "category", "label").agg(F.count("*").alias("n"))
 
 
 def _entropy() -> Column:
@@ -55,26 +55,31 @@ def rank_one_rules(counts: DataFrame, features: Sequence[str]) -> DataFrame:
     return _ranked(scores, F.col("n_correct"), features)
 
 
-def rank_gain_ratios(counts: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Rank by the information gained about the label per bit of the feature's own entropy (Quinlan 1986).
+def gain_ratios(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The information gained about the label per bit of each feature's own entropy (Quinlan 1986).
 
     Takes `label_counts`; gives `info_gain`, `split_entropy` and `gain_ratio`, all 0 for a constant feature.
     """
-    margins = [["feature", "category", "label"], ["feature", "category"], ["feature", "label"]]
+    table = [*by, "feature"]
+    margins = [[*table, "category", "label"], [*table, "category"], [*table, "label"]]
     joint, own, of_label = (F.max(F.when(F.col("margin") == i, F.col("entropy"))) for i in range(len(margins)))
-    scores = (
+    return (
         counts.groupingSets(margins, *margins[0])
         .agg(F.grouping_id().alias("margin"), F.sum("n").alias("n"))
-        .groupBy("feature", "margin")
+        .groupBy(*table, "margin")
         .agg(_entropy().alias("entropy"))
-        .groupBy("feature")
+        .groupBy(*table)
         .agg(
             F.when(own > 0, F.greatest(own + of_label - joint, F.lit(0.0))).otherwise(0.0).alias("info_gain"),
             own.alias("split_entropy"),
         )
         .withColumn("gain_ratio", F.coalesce(F.try_divide("info_gain", "split_entropy"), F.lit(0.0)))
     )
-    return _ranked(scores, F.col("gain_ratio"), features)
+
+
+def rank_gain_ratios(counts: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Rank by `gain_ratios`."""
+    return _ranked(gain_ratios(counts), F.col("gain_ratio"), features)
 
 
 def rank_correlations(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -90,12 +95,11 @@ def symmetric_uncertainties(df: DataFrame, variables: Sequence[str]) -> dict[fro
 
     One pass counts all two-way tables; only their entropies are collected.
     """
+    pairs = [{"i": i, "j": j} for i, j in combinations_with_replacement(range(len(variables)), 2)]
     cells = (
         df.select(F.array(*variables).alias("values"))
-        .select("values", F.posexplode("values").alias("i", "a"))
-        .select("i", "a", F.posexplode("values").alias("j", "b"))
-        .where(F.col("i") <= F.col("j"))
-        .groupBy("i", "j", "a", "b")
+        .select("values", F.inline(constant(pairs, "array<struct<i: int, j: int>>")))
+        .groupBy("i", "j", F.get("values", "i"), F.get("values", "j"))
         .agg(F.count("*").alias("n"))
     )
     entropy = {(i, j): bits for i, j, bits in cells.groupBy("i", "j").agg(_entropy()).collect()}

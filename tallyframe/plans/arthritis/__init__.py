@@ -9,6 +9,7 @@ from tallyframe.plans.arthritis.classifiers import (
     arthritis_one_rule_classifier,
     arthritis_random_forest,
 )
+from tallyframe.plans.arthritis.cross_validation import arthritis_cross_validation
 from tallyframe.plans.arthritis.grid import arthritis_selector_classifier_grid
 from tallyframe.plans.arthritis.selectors import (
     arthritis_correlation_ranking,
@@ -19,6 +20,7 @@ from tallyframe.plans.arthritis.selectors import (
 
 __all__ = [
     "arthritis_correlation_ranking",
+    "arthritis_cross_validation",
     "arthritis_decision_tree",
     "arthritis_gain_ratio_ranking",
     "arthritis_mixed_naive_bayes",

@@ -6,16 +6,17 @@ predict all others, unlabelled and undated ones included; without training inter
 """
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.metrics import predicted_class
-from tallyframe.models.count_tables import fit_naive_bayes, fit_one_rule
+from tallyframe.models.count_tables import CategoryCounts, fit_naive_bayes, fit_one_rule, gaussian_evidence
 from tallyframe.models.network import NetworkSettings, train_network
 from tallyframe.models.trees import fit_forest, fit_tree
 from tallyframe.models.voting import neighbor_vote
-from tallyframe.operators.scaling import fit_standard_scaler
+from tallyframe.operators.scaling import Scaler, fit_standard_scaler
 from tallyframe.plans import DEFAULT_SEED
 from tallyframe.plans.arthritis.interviews import (
     FEATURES,
@@ -28,18 +29,34 @@ from tallyframe.plans.arthritis.interviews import (
 )
 from tallyframe.storage import inline_table, materialize
 
-Classifier = Callable[[DataFrame, DataFrame, Sequence[str], int], DataFrame]
-
 # The classifiers' settings.
 TREE_DEPTH = 7
 FOREST_DEPTH = 8
 FOREST_TREES = 20
-NETWORK = NetworkSettings(hidden=(16,), epochs=20)
+NETWORK = NetworkSettings(hidden=(16,), epochs=20, learning_rate=0.08, epochs_per_average=5)
 N_NEIGHBORS = 5
 # Below every real code and measurement, so that a tree can split the missing values off.
 MISSING_FOR_TREES = -1
 
 
+class Training:
+    """The training interviews, and statistics of all their features. Each is computed once, for any classifier."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    @cached_property
+    def counts(self) -> CategoryCounts:
+        return CategoryCounts.of(as_categories(self.rows), FEATURES, LABEL)
+
+    @cached_property
+    def scaler(self) -> Scaler:
+        return fit_standard_scaler(as_numbers(self.rows), FEATURES)
+
+
+Classifier = Callable[[Training, DataFrame, Sequence[str], int], DataFrame]
+
+
 def _with_prediction(scored: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", predicted_class("probability", 0.5))
 
@@ -48,55 +65,55 @@ def _for_trees(interviews: DataFrame, features: Sequence[str]) -> DataFrame:
     return as_numbers(interviews, features).fillna(MISSING_FOR_TREES, list(features))
 
 
-def _standardized(train: DataFrame, others: DataFrame, features: Sequence[str]) -> list[DataFrame]:
+def _standardized(train: Training, others: DataFrame, features: Sequence[str]) -> list[DataFrame]:
     """Both tables in training standard deviations from the training mean, which stands in for missing values."""
-    tables = as_numbers(train, features), as_numbers(others, features)
-    scaler = fit_standard_scaler(tables[0], features)
+    tables = as_numbers(train.rows, features), as_numbers(others, features)
+    scaler = Scaler({name: train.scaler.anchors[name] for name in features})
     return [scaler.transform(table).fillna(0.0, list(features)) for table in tables]
 
 
-def naive_bayes(train: DataFrame, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
+def naive_bayes(train: Training, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
     """Naive Bayes on categories."""
-    model = fit_naive_bayes(as_categories(train, features), features, LABEL)
-    return _with_prediction(model.transform(as_categories(others, features), KEY))
+    model = fit_naive_bayes(train.counts.only(features))
+    return _with_prediction(model.transform(as_categories(others, features)))
 
 
-def mixed_naive_bayes(train: DataFrame, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
+def mixed_naive_bayes(train: Training, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
     """Naive Bayes with the answers as categories and the measurements as normally distributed numbers."""
     answers = [name for name in features if name not in MEASUREMENTS]
-    model = fit_naive_bayes(train, answers, LABEL, numbers=[name for name in features if name in MEASUREMENTS])
-    return _with_prediction(model.transform(others, KEY))
+    of_measurements = gaussian_evidence(train.rows, [name for name in features if name in MEASUREMENTS], LABEL)
+    return _with_prediction(fit_naive_bayes(train.counts.only(answers), of_measurements).transform(others))
 
 
-def one_rule(train: DataFrame, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
+def one_rule(train: Training, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
     """The best one-feature rule on categories; also adds the chosen `feature`."""
-    model = fit_one_rule(as_categories(train, features), features, LABEL)
+    model = fit_one_rule(train.counts.only(features))
     return model.transform(as_categories(others, features)).withColumn("feature", F.lit(model.feature))
 
 
-def tree(train: DataFrame, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
+def tree(train: Training, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
     """One classification tree."""
-    model = fit_tree(_for_trees(train, features), features, LABEL, seed=seed, max_depth=TREE_DEPTH)
+    model = fit_tree(_for_trees(train.rows, features), features, LABEL, seed=seed, max_depth=TREE_DEPTH)
     return _with_prediction(model.transform(_for_trees(others, features)))
 
 
-def forest(train: DataFrame, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
+def forest(train: Training, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
     """A random forest."""
     settings = {"key": KEY, "seed": seed, "max_depth": FOREST_DEPTH, "n_trees": FOREST_TREES}
-    model = fit_forest(_for_trees(train, features), features, LABEL, **settings)
+    model = fit_forest(_for_trees(train.rows, features), features, LABEL, **settings)
     return _with_prediction(model.transform(_for_trees(others, features)))
 
 
-def network(train: DataFrame, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
+def network(train: Training, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
     """A feed-forward network with one hidden layer, on standardised features."""
-    train, others = _standardized(train, others, features)
-    return _with_prediction(train_network(train, features, LABEL, NETWORK, key=KEY, seed=seed).transform(others))
+    rows, others = _standardized(train, others, features)
+    return _with_prediction(train_network(rows, features, LABEL, NETWORK, key=KEY, seed=seed).transform(others))
 
 
-def neighbors(train: DataFrame, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
+def neighbors(train: Training, others: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
     """The vote of the five nearest training interviews, on standardised features."""
-    train, others = _standardized(train, others, features)
-    return neighbor_vote(others, train, features, LABEL, k=N_NEIGHBORS, key=KEY)
+    rows, others = _standardized(train, others, features)
+    return neighbor_vote(others, rows, features, LABEL, k=N_NEIGHBORS, key=KEY)
 
 
 def _predict_untrained(spark: SparkSession, data_dir: str, classifier: Classifier, detail: str, seed: int) -> DataFrame:
@@ -106,7 +123,7 @@ def _predict_untrained(spark: SparkSession, data_dir: str, classifier: Classifie
     train = interviews.where("is_train")
     if train.isEmpty():
         return no_rows
-    return classifier(train, interviews.where("NOT is_train"), FEATURES, seed).select(no_rows.columns)
+    return classifier(Training(train), interviews.where("NOT is_train"), FEATURES, seed).select(no_rows.columns)
 
 
 def arthritis_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:

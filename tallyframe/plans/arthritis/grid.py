@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.metrics import accuracy
+from tallyframe.operators.selection import rank_gain_ratios, rank_one_rules
 from tallyframe.plans import DEFAULT_SEED
 from tallyframe.plans.arthritis import classifiers, selectors
-from tallyframe.plans.arthritis.interviews import KEY, LABEL, is_labelled, read_interviews
+from tallyframe.plans.arthritis.classifiers import Training
+from tallyframe.plans.arthritis.interviews import FEATURES, KEY, LABEL, is_labelled, read_interviews
 from tallyframe.session import run_together
-from tallyframe.storage import inline_table, materialize
+from tallyframe.storage import inline_table, materialize, scratch_space
 
 N_RANKED_FEATURES = 5
-RANKINGS = {
-    "one_rule": selectors.by_one_rule,
-    "correlation": selectors.by_correlation,
-    "gain_ratio": selectors.by_gain_ratio,
-}
 CLASSIFIERS = {
     "forest": classifiers.forest,
     "neighbors": classifiers.neighbors,
@@ -31,26 +28,38 @@ GRID_SCHEMA = "selector string, classifier string, features string, n_train bigi
 Features = tuple[str, ...]
 
 
-def _select_features(train: DataFrame) -> dict[str, Features]:
+def _select_features(train: Training) -> dict[str, Features]:
     def names(chosen: DataFrame) -> Features:
         return tuple(sorted(row.feature for row in chosen.collect()))
 
-    def best_ranked(name: str) -> Features:
-        return names(RANKINGS[name](train).where(F.col("rank_no") <= N_RANKED_FEATURES))
+    def best_ranked(ranking: DataFrame) -> Features:
+        return names(ranking.where(F.col("rank_no") <= N_RANKED_FEATURES))
+
+    def from_counts() -> dict[str, Features]:
+        cells, rankings = train.counts.cells, {"one_rule": rank_one_rules, "gain_ratio": rank_gain_ratios}
+        return {name: best_ranked(rank(cells, FEATURES)) for name, rank in rankings.items()}
 
-    choices = {"subset": lambda: names(selectors.by_subset_merit(train))}
-    return run_together(train.sparkSession, choices | {name: partial(best_ranked, name) for name in RANKINGS})
+    choices = {
+        "subset": lambda: names(selectors.by_subset_merit(train.rows)),
+        "correlation": lambda: best_ranked(selectors.by_correlation(train.rows)),
+    }
+    # The scaler is fitted meanwhile, so that the classifiers find it ready.
+    found = run_together(train.rows.sparkSession, choices | {"counted": from_counts, "scaler": lambda: train.scaler})
+    return {name: found[name] for name in choices} | found["counted"]
 
 
-def _test_accuracy(train: DataFrame, test: DataFrame, features: Features, classifier: str, seed: int) -> float | None:
+def _test_accuracies(train: Training, test: DataFrame, features: Features, seed: int) -> dict[str, float | None]:
     """Test interviews that agree in the selected features and the label are predicted once and weighted."""
-    cases = test.groupBy(*features, LABEL).agg(F.min(KEY).alias(KEY), F.count("*").alias("frequency"))
-    if features:
-        predictions = CLASSIFIERS[classifier](train.select(KEY, *features, LABEL), cases, features, seed)
-    else:
-        commoner_label = train.agg((F.avg(LABEL) > 0.5).cast("int")).scalar()
-        predictions = cases.withColumn("predicted", commoner_label)
-    return predictions.agg(accuracy(LABEL, "predicted", "frequency")).first()[0]
+    cases = materialize(test.groupBy(*features, LABEL).agg(F.min(KEY).alias(KEY), F.count("*").alias("frequency")))
+
+    def measure(classifier: classifiers.Classifier) -> float | None:
+        if features:
+            predictions = classifier(train, cases, features, seed)
+        else:
+            predictions = cases.withColumn("predicted", train.rows.agg((F.avg(LABEL) > 0.5).cast("int")).scalar())
+        return predictions.agg(accuracy(LABEL, "predicted", "frequency")).first()[0]
+
+    return run_together(test.sparkSession, {name: partial(measure, fit) for name, fit in CLASSIFIERS.items()})
 
 
 def arthritis_selector_classifier_grid(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -59,18 +68,15 @@ def arthritis_selector_classifier_grid(spark: SparkSession, data_dir: str, *, se
     Selection and fitting see only the labelled interviews before September; the other labelled ones test.
     Selectors that agree share their fits. Where no feature is selected, the commoner label is predicted.
     """
-    labelled = materialize(read_interviews(spark, data_dir).where(is_labelled()))
-    train, test = labelled.where("is_train"), labelled.where("NOT is_train")
-    n_train, n_test = labelled.agg(F.count_if("is_train"), F.count_if(~F.col("is_train"))).first()
-    selected = _select_features(train) if n_train else {}
-    fits = {
-        (features, classifier): partial(_test_accuracy, train, test, features, classifier, seed)
-        for classifier in CLASSIFIERS
-        for features in selected.values()
-    }
-    accuracies = run_together(spark, fits)
+    with scratch_space(spark):
+        labelled = materialize(read_interviews(spark, data_dir).where(is_labelled()))
+        train, test = Training(labelled.where("is_train")), labelled.where("NOT is_train")
+        n_train, n_test = labelled.agg(F.count_if("is_train"), F.count_if(~F.col("is_train"))).first()
+        selected = _select_features(train) if n_train else {}
+        fits = {features: partial(_test_accuracies, train, test, features, seed) for features in selected.values()}
+        accuracies = run_together(spark, fits)
     grid = [
-        (selector, classifier, ",".join(features), n_train, n_test, accuracies[features, classifier])
+        (selector, classifier, ",".join(features), n_train, n_test, accuracies[features][classifier])
         for selector, features in selected.items()
         for classifier in CLASSIFIERS
     ]

@@ -24,25 +24,19 @@ def by_subset_merit(labelled: DataFrame) -> DataFrame:
     return select_subset(as_categories(labelled), FEATURES, LABEL)
 
 
-def by_one_rule(labelled: DataFrame) -> DataFrame:
-    """The features ranked by the accuracy of their one-feature rules."""
-    return rank_one_rules(label_counts(as_categories(labelled), FEATURES, LABEL), FEATURES)
-
-
 def by_correlation(labelled: DataFrame) -> DataFrame:
     """The features ranked by the size of their linear correlation with the label."""
     return rank_correlations(as_numbers(labelled), FEATURES, LABEL)
 
 
-def by_gain_ratio(labelled: DataFrame) -> DataFrame:
-    """The features ranked by gain ratio."""
-    return rank_gain_ratios(label_counts(as_categories(labelled), FEATURES, LABEL), FEATURES)
-
-
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_interviews(spark, data_dir).where(is_labelled())
 
 
+def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return label_counts(as_categories(_labelled(spark, data_dir)), FEATURES, LABEL)
+
+
 def arthritis_subset_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features that go with arthritis but not with each other, in the order in which they were picked."""
     return by_subset_merit(_labelled(spark, data_dir))
@@ -50,7 +44,7 @@ def arthritis_subset_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arthritis_one_rule_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ranked by how many interviews a rule on that feature alone gets right."""
-    return by_one_rule(_labelled(spark, data_dir))
+    return rank_one_rules(_counts(spark, data_dir), FEATURES)
 
 
 def arthritis_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +54,4 @@ def arthritis_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFra
 
 def arthritis_gain_ratio_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ranked by the information they give about arthritis, relative to how finely they split."""
-    return by_gain_ratio(_labelled(spark, data_dir))
+    return rank_gain_ratios(_counts(spark, data_dir), FEATURES)

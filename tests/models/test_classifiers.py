@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from tallyframe.models.count_tables import fit_naive_bayes, fit_one_rule
+from tallyframe.models.count_tables import CategoryCounts, fit_naive_bayes, fit_one_rule, gaussian_evidence
 from tallyframe.models.trees import fit_forest, fit_tree
-from tests.support import to_pandas, to_spark
+from tests.support import physical_plan, to_pandas, to_spark
 
 
 @pytest.fixture(scope="module")
@@ -30,19 +30,30 @@ def test_forest_estimates_frequent_rows_well(repetitive):
     assert ((scored.probability > 0.5) == (scored.a + scored.b > 3))[scored.a + scored.b != 3].all()
 
 
+@pytest.mark.parametrize("seed", [1, 2, 42])
+def test_forest_gets_every_narrow_majority_of_a_large_group_right(spark, seed):
+    percents = [44, 46, 47, 48, 52, 54, 56, 58]
+    label = f"int(id DIV 8 % 100 < array{tuple(percents)}[id % 8]) AS y"
+    df = spark.range(80_000).selectExpr("id", "id % 2 AS a", "id DIV 2 % 2 AS b", "id DIV 4 % 2 AS c", label)
+    forest = fit_forest(df, ["a", "b", "c"], "y", key="id", seed=seed, max_depth=8, n_trees=20)
+    assert list(to_pandas(forest.transform(df.where("id < 8")), "id").probability > 0.5) == [p > 50 for p in percents]
+
+
 def test_null_is_a_category_and_unseen_ones_fall_back(spark):
     train = to_spark(spark, a=[1, 1, None, 2, 2], b=[7] * 5, y=[1, 1, 0, 0, 1])
     others = to_spark(spark, key=[0, 1, 2, 3, 4], a=[1, None, 2, 9, 9], b=[7] * 5)
-    rule = fit_one_rule(train, ["b", "a"], "y")
+    counts = CategoryCounts.of(train, ["b", "a"], "y")
+    rule = fit_one_rule(counts)
     assert (rule.feature, list(to_pandas(rule.transform(others), "key").predicted)) == ("a", [1, 0, 0, 1, 1])
 
     in_favour, against = 3 / 5 * np.array([3, 1, 2, 1, 1]) / 6, 2 / 5 * np.array([1, 2, 2, 1, 1]) / 5
-    posterior = to_pandas(fit_naive_bayes(train, ["a", "b"], "y").transform(others, "key"), "key").probability
-    np.testing.assert_allclose(posterior, in_favour / (in_favour + against))
+    scored = fit_naive_bayes(counts).transform(others)
+    np.testing.assert_allclose(to_pandas(scored, "key").probability, in_favour / (in_favour + against))
+    assert "Exchange" not in physical_plan(scored)
 
 
 @pytest.mark.parametrize("label", [0, 1])
 def test_naive_bayes_of_one_class_is_certain(spark, label):
     df = to_spark(spark, key=[0, 1], a=[1, 2], size=[3.0, 4.0], y=[label] * 2)
-    model = fit_naive_bayes(df, ["a"], "y", numbers=["size"])
-    assert {row.probability for row in model.transform(df, "key").collect()} == {label}
+    model = fit_naive_bayes(CategoryCounts.of(df, ["a"], "y"), gaussian_evidence(df, ["size"], "y"))
+    assert {row.probability for row in model.transform(df).collect()} == {label}

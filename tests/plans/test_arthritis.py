@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyframe.plans import DEFAULT_SEED, arthritis
+from tallyframe.plans.arthritis.classifiers import Training
 from tallyframe.plans.arthritis.grid import CLASSIFIERS
 from tallyframe.plans.arthritis.interviews import is_labelled, read_interviews
 from tests.support import run_sql, sql_frame, to_pandas
@@ -79,7 +80,7 @@ def test_every_pairing_of_the_grid_beats_the_commoner_label(spark, medium_dir):
 
 def test_grid_accuracies_equal_those_of_predicting_every_interview(spark, small_dir):
     labelled = read_interviews(spark, small_dir).where(is_labelled())
-    train, test = labelled.where("is_train"), labelled.where("NOT is_train")
+    train, test = Training(labelled.where("is_train")), labelled.where("NOT is_train")
     for row in arthritis.arthritis_selector_classifier_grid(spark, small_dir).where("selector = 'subset'").collect():
         predictions = to_pandas(CLASSIFIERS[row.classifier](train, test, row.features.split(","), DEFAULT_SEED))
         assert row.accuracy == pytest.approx((predictions.predicted == predictions.arthritis).mean()), row.classifier
@@ -92,3 +93,51 @@ def test_grid_falls_back_to_the_commoner_label_when_no_feature_is_selected(spark
     assert len(grid) == 24 and set(grid.features[grid.selector == "subset"]) == {""}
     share = interviews(odd_dir, f"arthritis IN (0, 1) AND NOT {IS_TRAIN}").arthritis.mean()
     assert np.allclose(grid.accuracy[(grid.selector == "subset") | (grid.classifier != "network")], share)
+
+
+def naive_bayes_odds(train, others, features):
+    sizes = train.arthritis.value_counts()
+    odds = np.full(len(others), sizes[1] / sizes[0])
+    for name in features:
+        for label, power in ((1, 1), (0, -1)):
+            counts = others[name].map(train[name][train.arthritis == label].value_counts()).fillna(0)
+            odds *= ((counts.to_numpy(float) + 1) / (sizes[label] + train[name].nunique())) ** power
+    return odds
+
+
+def test_mixed_naive_bayes_multiplies_counted_and_normal_likelihoods(spark, small_dir):
+    train, others = (interviews(small_dir, condition) for condition in (IS_TRAIN, f"NOT {IS_TRAIN}"))
+    answers = dict.fromkeys(train.filter(regex="^q_"), -1)
+    odds = naive_bayes_odds(train.fillna(answers), others.fillna(answers), answers)
+    for name in train.filter(regex="^m_"):
+        for label, power in ((1, 1), (0, -1)):
+            known = train[name][train.arthritis == label].dropna().to_numpy(float)
+            z = (others[name].to_numpy(float, na_value=np.nan) - known.mean()) / known.std()
+            odds *= np.nan_to_num(np.exp(-z * z / 2) / known.std(), nan=1.0) ** power
+    found = to_pandas(arthritis.arthritis_mixed_naive_bayes(spark, small_dir), "interview_id")
+    np.testing.assert_allclose(found.probability, odds / (1 + odds))
+
+
+def test_cross_validation_selects_and_fits_on_the_other_folds_alone(spark, data_dir):
+    frame = interviews(data_dir, "arthritis IN (0, 1)").filter(regex="^[qm]_|arthritis").astype(float)
+    frame.update(frame.filter(regex="^m_") // 10)
+    frame, folds = frame.fillna(-99), frame.groupby("arthritis").cumcount() % 10 + 1
+    found = to_pandas(arthritis.arthritis_cross_validation(spark, data_dir), "interview_id")
+    assert list(found.fold) == list(folds) and list(found.arthritis) == list(frame.arthritis)
+
+    def entropy(rows, *columns):
+        shares = rows.value_counts(list(columns), normalize=True)
+        return -(shares * np.log2(shares)).sum()
+
+    def gain_ratio(rows, name):
+        own = entropy(rows, name)
+        return round((own + entropy(rows, "arthritis") - entropy(rows, name, "arthritis")) / own, 9) if own else 0
+
+    for fold, rows in found.groupby("fold"):
+        train = frame[folds != fold]
+        ranked = sorted((-gain_ratio(train, name), name) for name in frame if name != "arthritis")
+        features = sorted(name for _, name in ranked[:5])
+        odds = naive_bayes_odds(train, frame[folds == fold], features)
+        assert set(rows.features) == {",".join(features)}
+        np.testing.assert_allclose(rows.probability, odds / (1 + odds))
+        np.testing.assert_allclose(rows.fold_accuracy, ((odds > 1) == rows.arthritis).mean())
