@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.catalog import QUERIES, STREAMS
+from tallyframe.plans.phones.stored_models import score_lines, train_models
 from tallyframe.plans.phones.training import evaluate_logistic, evaluate_svm
 from tallyframe.session import build_session
-from tallyframe.sources.importing import import_table
-from tallyframe.sources.tables import TABLES
+from tallyframe.sources.importing import import_table, numbered_lines
+from tallyframe.sources.lines import read_lines
+from tallyframe.sources.tables import PHONE_TEST_LINES, TABLES
 from tallyframe.storage import write_and_read
 
 SHOWN_ROWS = 100
@@ -40,6 +42,15 @@ def _run_classifier(spark: SparkSession, arguments: argparse.Namespace) -> DataF
     return arguments.evaluate(spark, arguments.train_path, arguments.test_path)
 
 
+def _run_training(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return train_models(read_lines(spark, arguments.train_path), arguments.model_dir)
+
+
+def _run_scoring(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    lines = numbered_lines(spark, PHONE_TEST_LINES, arguments.lines_path)
+    return write_and_read(score_lines(lines, arguments.model_dir), arguments.output_dir)
+
+
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job, table = STREAMS[arguments.job]
     return job(table.read_stream(spark, arguments.inbox, arguments.files_per_batch), arguments.folder)
@@ -72,6 +83,17 @@ def _parser() -> argparse.ArgumentParser:
         classifier.add_argument("test_path", help="text files of phone specifications to test on")
         classifier.set_defaults(action=_run_classifier, evaluate=evaluate)
 
+    training = commands.add_parser("phone-train", help="train both phone price classifiers and store them")
+    training.add_argument("train_path", help="text files of phone specifications to train on")
+    training.add_argument("model_dir", help="a new folder for the models")
+    training.set_defaults(action=_run_training)
+
+    scoring = commands.add_parser("phone-score", help="score phone specifications with stored classifiers")
+    scoring.add_argument("model_dir", help="a folder that phone-train wrote")
+    scoring.add_argument("lines_path", help="text files of phone specifications to score")
+    scoring.add_argument("output_dir", help="a new folder for the predictions")
+    scoring.set_defaults(action=_run_scoring)
+
     stream = commands.add_parser("stream", help="fold newly arrived files into a stored summary")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="the folder in which Parquet files arrive")

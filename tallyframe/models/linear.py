@@ -17,6 +17,7 @@ from tallyframe.models.vectors import labelled_vectors
 from tallyframe.session import run_together
 
 MAX_LOGISTIC_ITERATIONS = 10_000
+LONGEST_ROW = 1e15
 
 
 @dataclass(frozen=True)
@@ -65,8 +66,14 @@ def fit_logistic_classifiers(
 def fit_hinge_classifier(
     df: DataFrame, features: Sequence[str], label: str, penalty: float, n_rows: int | None = None
 ) -> LinearClassifier:
-    """Minimise mean hinge loss + penalty / 2 * sum(weight^2): a linear support vector classifier."""
+    """Minimise mean hinge loss + penalty / 2 * sum(weight^2): a linear support vector classifier.
+
+    A row with a value beyond `LONGEST_ROW` in effect only demands to lie on its own side of the boundary. It is
+    scaled down to that size, at which it demands the same within double precision, and nothing overflows.
+    """
     n_rows = df.count() if n_rows is None else n_rows
     cost = 1 / (penalty * max(n_rows, 1))
-    model = fit_support_vector_classifier(df, features, label, linear_kernel(), cost=cost, fit_intercept=False)
+    excess = F.greatest(F.lit(LONGEST_ROW), *map(F.abs, features)) / LONGEST_ROW
+    rows = df.withColumns({name: F.col(name) / excess for name in features})
+    model = fit_support_vector_classifier(rows, features, label, linear_kernel(), cost=cost, fit_intercept=False)
     return LinearClassifier(features, model.weights.tolist())

@@ -2,6 +2,7 @@
 
 from tallyframe.plans.phones.scoring import phone_batch_scoring, phone_confusion_metrics
 from tallyframe.plans.phones.specifications import phone_labelled_points, phone_line_audit
+from tallyframe.plans.phones.stored_models import phone_stored_model_scoring
 from tallyframe.plans.phones.training import phone_penalty_sweep, phone_price_logistic, phone_price_svm
 
 __all__ = [
@@ -12,4 +13,5 @@ __all__ = [
     "phone_penalty_sweep",
     "phone_price_logistic",
     "phone_price_svm",
+    "phone_stored_model_scoring",
 ]

@@ -8,7 +8,6 @@ from tallyframe.operators.reshaping import stack
 from tallyframe.sources.lines import LINE, is_valid, parse_labelled_lines
 from tallyframe.sources.reports import Report
 from tallyframe.sources.tables import PHONE_TEST_LINES, PHONE_TRAIN_LINES
-from tallyframe.storage import materialize
 
 # The model's features, and the zero-based fields of a line that hold them.
 FEATURE_FIELDS = {
@@ -54,15 +53,8 @@ def phone_labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_line_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count both files' lines per verdict, and write those that a classifier cannot use to `quarantine`."""
-    # Valid lines collapse into one row per file while the others stay apart, so one parse serves both outputs.
-    if_invalid = (F.when(~is_valid(), F.col(name)).alias(name) for name in ("line_id", LINE))
-    tallies = materialize(
-        parse_specifications(both_files(spark, data_dir))
-        .groupBy("dataset", "verdict", *if_invalid)
-        .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
-    )
-    quarantined = tallies.where(~is_valid()).select("dataset", "line_id", "verdict", LINE)
+    lines = parse_specifications(both_files(spark, data_dir))
+    quarantined = lines.where(~is_valid()).select("dataset", "line_id", "verdict", LINE)
     Report(spark, "phone-line-audit", output_dir).write("quarantine", quarantined)
-    return tallies.groupBy("dataset", "verdict").agg(
-        F.sum("n_lines").alias("n_lines"), F.min("first_line_id").alias("first_line_id")
-    )
+    tallies = F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id")
+    return lines.groupBy("dataset", "verdict").agg(*tallies)

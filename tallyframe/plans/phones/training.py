@@ -19,6 +19,17 @@ HINGE_PENALTY = 0.2
 SWEPT_PENALTIES = (0.005, 0.05, 0.5, 5.0)
 
 
+def fit_logistic(training: DataFrame, n_train: int) -> LinearClassifier:
+    """The penalised logistic classifier of labelled points."""
+    (fitted,) = fit_logistic_classifiers(training, FEATURES, "label", [LOGISTIC_PENALTY]).values()
+    return fitted.classifier
+
+
+def fit_svm(training: DataFrame, n_train: int) -> LinearClassifier:
+    """The linear support vector classifier of labelled points."""
+    return fit_hinge_classifier(training, FEATURES, "label", HINGE_PENALTY, n_train)
+
+
 def _train_and_test(
     spark: SparkSession, train_path: str, test_path: str, fit: Callable[[DataFrame, int], LinearClassifier]
 ) -> DataFrame:
@@ -39,21 +50,12 @@ def _train_and_test(
 
 def evaluate_logistic(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
     """Train a penalised logistic classifier; one row with its weights, confusion counts and test scores."""
-
-    def fit(training: DataFrame, n_train: int) -> LinearClassifier:
-        (fitted,) = fit_logistic_classifiers(training, FEATURES, "label", [LOGISTIC_PENALTY]).values()
-        return fitted.classifier
-
-    return _train_and_test(spark, train_path, test_path, fit)
+    return _train_and_test(spark, train_path, test_path, fit_logistic)
 
 
 def evaluate_svm(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
     """Train a linear support vector classifier; one row with its weights, confusion counts and test scores."""
-
-    def fit(training: DataFrame, n_train: int) -> LinearClassifier:
-        return fit_hinge_classifier(training, FEATURES, "label", HINGE_PENALTY, n_train)
-
-    return _train_and_test(spark, train_path, test_path, fit)
+    return _train_and_test(spark, train_path, test_path, fit_svm)
 
 
 def phone_price_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

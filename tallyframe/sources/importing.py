@@ -22,11 +22,12 @@ def with_source_numbers(df: DataFrame, name: str) -> DataFrame:
     return with_row_numbers(placed, _SOURCE_ORDER, name).drop(*_SOURCE_ORDER)
 
 
-def _lines(spark: SparkSession, table: Table, source: str) -> DataFrame:
+def numbered_lines(spark: SparkSession, table: Table, source: str) -> DataFrame:
+    """The lines of text files with the columns of a table of raw lines."""
     text = spark.read.text(source).select(F.col("value").alias(LINE), "_metadata.file_name")
     lines = with_source_numbers(text, "line_id")
     if "line_no" not in table.names:
-        return lines
+        return lines.select(table.names)
     starts = lines.groupBy("file_name").agg(F.min("line_id").alias("_first"))
     with_starts = attach(lines, starts, ["file_name"], len(text.inputFiles()))
     return with_starts.withColumn("line_no", (F.col("line_id") - F.col("_first") + 1).cast("int"))
@@ -55,7 +56,7 @@ def import_table(
     and tells files apart by their names alone.
     """
     if LINE in table.names:
-        rows = _lines(spark, table, source)
+        rows = numbered_lines(spark, table, source)
     else:
         rows = _records(spark, table, source, header, line_breaks)
     return write_and_read(rows.select(table.names), table.path(data_dir))

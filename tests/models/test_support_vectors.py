@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tallyframe.models import blocks, kernels
+from tallyframe.models.linear import fit_hinge_classifier
 from tallyframe.models.support_vectors import fit_support_vector_classifier, fit_support_vector_regression
 from tests.brute_force import class_intervals, interval_losses, support_vector_solution
 from tests.support import to_pandas, to_spark
@@ -60,3 +61,16 @@ def test_classifier_of_one_class_predicts_that_class(spark, label):
     df = to_spark(spark, x=POINTS[:, 0], y=[label] * 60).coalesce(1)
     model = fit_support_vector_classifier(df, ["x"], "y", kernels.linear_kernel(), cost=1.0)
     assert {row[0] > 0 for row in df.select(model.decision_value()).collect()} == {label == 1}
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_value_whose_square_overflows_is_still_classified_right(spark, label):
+    x, z, noise = POINTS.T
+    labels = (x + z + noise > 0).astype(int)
+    df = to_spark(spark, x=[*x, 1e200], z=[*z, 1.0], y=[*labels, label]).coalesce(1)
+    weights = np.array(fit_hinge_classifier(df, ["x", "z"], "y", penalty=1 / 61).weights)
+    # Against the trend, that row leaves the first feature no weight to speak of.
+    usable, intervals = POINTS[:, 1 - label : 2], class_intervals(labels)
+    _, least = support_vector_solution(usable @ usable.T, *intervals, np.ones(60), fit_intercept=False)
+    found = weights @ weights / 2 + interval_losses(POINTS[:, :2] @ weights, *intervals).sum()
+    assert found == pytest.approx(least, rel=5e-3) and (2 * label - 1) * weights[0] * 1e200 >= 1

@@ -6,7 +6,7 @@ import pytest
 from tallyframe.equivalent_sql import equivalent_sql
 from tallyframe.plans import phones
 from tests.brute_force import class_intervals, interval_losses, logistic_regression, support_vector_solution
-from tests.support import assert_same_rows, run_sql, sql_frame
+from tests.support import assert_same_rows, physical_plan, run_sql, sql_frame, to_pandas
 
 pytestmark = pytest.mark.parametrize("data_dir", ["small_dir", "odd_dir"], indirect=True)
 
@@ -70,8 +70,22 @@ def test_penalty_sweep(spark, data_dir):
 
 
 def test_audit_quarantines_exactly_the_invalid_lines(spark, data_dir, tmp_path):
-    phones.phone_line_audit(spark, data_dir, str(tmp_path))
+    plan = physical_plan(phones.phone_line_audit(spark, data_dir, str(tmp_path)))
+    assert "raw_line" not in plan.partition(") Exchange")[2]
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine").groupBy("dataset", "verdict").count()
     audit = equivalent_sql(phones.phone_line_audit)
     expected = f"SELECT dataset, verdict, n_lines AS count FROM ({audit}) WHERE verdict <> 'valid'"
     assert_same_rows(quarantined, run_sql(data_dir, expected))
+
+
+def test_stored_models_are_the_trained_ones_and_score_every_valid_line(spark, data_dir, tmp_path):
+    scored = to_pandas(phones.phone_stored_model_scoring(spark, data_dir, str(tmp_path)), "margin", "label")
+    stored = {row.model: row.weights for row in spark.read.parquet(f"{tmp_path}/models").collect()}
+    found, least = logistic_objectives(data_dir, stored["logistic"], 0.5)
+    assert found == pytest.approx(least, rel=1e-5)
+    assert stored["svm"] == pytest.approx(phones.phone_price_svm(spark, data_dir).first().weights)
+    features, labels = points(data_dir, "test")
+    for model, weights in stored.items():
+        rows = scored[scored.model == model]
+        np.testing.assert_allclose(rows.margin, np.sort(features @ weights), atol=1e-12)
+        assert rows.line_id.is_unique and rows.label.sum() == labels.sum() and (rows.predicted == (rows.margin > 0)).all()

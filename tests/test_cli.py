@@ -44,6 +44,15 @@ def test_classifier_reads_text_files(spark, tmp_path, capsys, model):
     assert shown["n_train"] == shown["n_test"] == "34" and 0 < float(shown["f1_score"]) <= 1
 
 
+def test_models_that_one_command_stores_serve_another(spark, tmp_path):
+    (tmp_path / "phones.csv").write_text("\n".join(PHONE_LINES))
+    (tmp_path / "new.csv").write_text("\n".join([PHONE_LINES[0], "1,2,3", PHONE_LINES[1]]))
+    main(["phone-train", f"{tmp_path}/phones.csv", f"{tmp_path}/models"])
+    main(["phone-score", f"{tmp_path}/models", f"{tmp_path}/new.csv", f"{tmp_path}/scored"])
+    scored = spark.read.parquet(f"{tmp_path}/scored").select("model", "line_id")
+    assert sorted(scored.collect()) == [("logistic", 1), ("logistic", 3), ("svm", 1), ("svm", 3)]
+
+
 def test_stream_works_off_its_inbox(spark, tmp_path_factory, capsys):
     inbox, folder = (tmp_path_factory.mktemp(part) for part in ("inbox", "job"))
     write_table(PHONE_TEST_LINES, ODD_ROWS[PHONE_TEST_LINES], inbox / "lines.parquet")
