@@ -16,6 +16,11 @@ def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
     return F.try_divide(F.sum(as_column(value) * as_column(weight)), F.sum(weight))
 
 
+def row_count(frequency: ColumnOrName | None) -> Column:
+    """The number of rows, where each stands for `frequency` rows if that is given."""
+    return F.count("*") if frequency is None else F.sum(frequency)
+
+
 def total(value: ColumnOrName) -> Column:
     """A sum that is 0, not null, over no rows."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.aggregates import total, weighted_mean
-from tallyframe.operators.joins import attach, join_groups
-from tallyframe.operators.quantiles import FREQUENCY, Distribution
+from tallyframe.operators.joins import attach
+from tallyframe.operators.quantiles import FIVE_NUMBERS, FREQUENCY, Distribution
 from tallyframe.storage import materialize
 
 # Pooling the values within 1/16 of a bandwidth at their mean moves a curve by under 0.05% of a kernel's peak.
@@ -22,26 +22,28 @@ def silverman_bandwidths(distribution: Distribution) -> DataFrame:
 
     Where the interquartile range is 0, the standard deviation is used alone.
     """
-    by = distribution.by
-    deviations = distribution.rows.groupBy(*by).agg(F.stddev_samp(distribution.value).alias("sd"))
+    by, n, frequency = distribution.by, F.col("n"), F.col(FREQUENCY)
+    # The median lies within one deviation of the mean, so squares about it lose no precision.
+    offset = F.col(distribution.value) - F.col("median")
+    squares = F.sum(frequency * offset * offset) - F.sum(frequency * offset) ** 2 / n
     spread = F.least("sd", F.nullif(F.col("q3") - F.col("q1"), F.lit(0.0)) / 1.34)
     return (
-        join_groups(distribution.five_numbers(), deviations, by)
+        attach(distribution.counts, distribution.five_numbers(), by, distribution.sizes.n_groups)
+        .groupBy(*by, "n", *FIVE_NUMBERS)
+        .agg(F.sqrt(F.try_divide(squares, n - 1)).alias("sd"))
         .where(F.col("min_value") < F.col("max_value"))
         .select(*by, "n", (0.9 * spread * F.pow("n", -0.2)).alias("bandwidth"))
     )
 
 
-def kernel_density(
-    df: DataFrame, value: str, by: Sequence[str], low: Column, high: Column, n_points: int = 512
-) -> DataFrame:
+def kernel_density(distribution: Distribution, low: Column, high: Column, n_points: int = 512) -> DataFrame:
     """Per group and `grid_no`: `x`, `n`, `bandwidth` and the estimated `density` at x.
 
     The grid runs evenly from `low` to `high`, which may depend on the grouping columns. Values are pooled
     into narrow bins, and each bin adds its kernel only to the grid points within reach, so the work after
     counting hardly grows with the rows.
     """
-    distribution = Distribution(df, value, by)
+    value, by = distribution.value, distribution.by
     bandwidths = materialize(silverman_bandwidths(distribution))
     curve = [*by, "n", "bandwidth"]
     bandwidth, center = F.col("bandwidth"), F.col("center")

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.aggregates import pearson, strict_mean
+from tallyframe.functions.aggregates import pearson, row_count, strict_mean
 from tallyframe.functions.numbers import is_finite, round_down_to
-from tallyframe.operators.joins import join_groups
+from tallyframe.operators.joins import attach
 from tallyframe.operators.reshaping import blank_non_finite, melt_pairs
+from tallyframe.storage import materialize
 
 
 def profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,35 +55,53 @@ def add_totals(earlier: DataFrame | None, later: DataFrame, keys: Sequence[str]
     return earlier.select(later.columns).unionByName(later).groupBy(*keys).agg(*sums)
 
 
-def with_shares(counts: DataFrame, by: Sequence[str] = (), name: str = "share") -> DataFrame:
-    """Add each count `n` as a share of its group's total, without gathering the group in one task."""
+def with_shares(
+    counts: DataFrame, by: Sequence[str] = (), name: str = "share", n_groups: int | None = None
+) -> DataFrame:
+    """Add each count `n` as a share of its group's total, without gathering the group in one task.
+
+    `n_groups`, an upper bound, spares storing the counts and counting their groups.
+    """
     if not by:
         return counts.withColumn(name, F.col("n") / counts.agg(F.sum("n")).scalar())
+    counts = counts if n_groups else materialize(counts)
     totals = counts.groupBy(*by).agg(F.sum("n").alias("_total"))
-    return join_groups(counts, totals, by).withColumn(name, F.col("n") / F.col("_total")).drop("_total")
+    with_totals = attach(counts, totals, by, n_groups or totals.count())
+    return with_totals.withColumn(name, F.col("n") / F.col("_total")).drop("_total")
 
 
 def frequency_tables(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Per `variable` and non-null `category`: `n` rows and their `share` of the variable's total."""
     categories = df.unpivot([], list(variables), "variable", "category").where(F.isnotnull("category"))
-    return with_shares(categories.groupBy("variable", "category").agg(F.count("*").alias("n")), ["variable"])
-
-
-def density_histogram(df: DataFrame, value: str, width: float, by: Sequence[str] = ()) -> DataFrame:
+    counts = categories.groupBy("variable", "category").agg(F.count("*").alias("n"))
+    return with_shares(counts, ["variable"], n_groups=len(variables))
+
+
+def density_histogram(
+    df: DataFrame,
+    value: str,
+    width: float,
+    by: Sequence[str] = (),
+    *,
+    frequency: str | None = None,
+    n_groups: int | None = None,
+) -> DataFrame:
     """Per group and non-empty bin: `bin_center`, `n` and a `density` that gives each group's bars area 1.
 
     Bins are centred on the multiples of `width` and closed on the right.
     """
     center = 0.0 - round_down_to(width / 2 - F.col(value), width)
-    counts = df.where(is_finite(value)).groupBy(*by, center.alias("bin_center")).agg(F.count("*").alias("n"))
-    return with_shares(counts, by, "density").withColumn("density", F.col("density") / width)
+    counts = df.where(is_finite(value)).groupBy(*by, center.alias("bin_center")).agg(row_count(frequency).alias("n"))
+    return with_shares(counts, by, "density", n_groups).withColumn("density", F.col("density") / width)
 
 
-def scatter_cells(df: DataFrame, x: str, y: str, sides: tuple[float, float], by: Sequence[str] = ()) -> DataFrame:
+def scatter_cells(
+    df: DataFrame, x: str, y: str, sides: tuple[float, float], by: Sequence[str] = (), n_groups: int | None = None
+) -> DataFrame:
     """A scatter plot for any number of points: `x_low`, `y_low`, `n` and `share` of each non-empty cell."""
     corner = round_down_to(x, sides[0]).alias("x_low"), round_down_to(y, sides[1]).alias("y_low")
     counts = df.where(is_finite(x) & is_finite(y)).groupBy(*by, *corner).agg(F.count("*").alias("n"))
-    return with_shares(counts, by)
+    return with_shares(counts, by, n_groups=n_groups)
 
 
 def correlation(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.aggregates import total
+from tallyframe.functions.aggregates import row_count, total
 from tallyframe.functions.numbers import is_finite
 from tallyframe.operators.joins import attach
 from tallyframe.operators.ordering import group_sizes, with_group_running_totals
@@ -47,16 +47,16 @@ class Distribution:
 
     Rows are first reduced to one count per distinct value, so frequent values cost nothing. Large groups are
     then cut into slices, and only the slices that hold a wanted rank are sorted. Unlike with `percentile`, no
-    task ever holds all values of a large group.
+    task ever holds all values of a large group. If the rows are counts already, name their `frequency`.
     """
 
-    def __init__(self, df: DataFrame, value: str, by: Sequence[str]):
+    def __init__(self, df: DataFrame, value: str, by: Sequence[str], frequency: str | None = None):
         if not by:
             raise ValueError("Name at least one grouping column; `melt` adds one to an ungrouped table.")
         self.value = value
         self.by = list(by)
         self.rows = df.where(is_finite(value))
-        self.counts = materialize(self.rows.groupBy(*by, value).agg(F.count("*").alias(FREQUENCY)))
+        self.counts = materialize(self.rows.groupBy(*by, value).agg(row_count(frequency).alias(FREQUENCY)))
         self.sizes = group_sizes(self.counts, by)
 
     def five_numbers(self, rule: QuantileRule = QuantileRule.LINEAR) -> DataFrame:

@@ -21,6 +21,8 @@ MIN_SLICE_ROWS = 1_000
 MAX_SLICE_ROWS = 1_000_000
 MAX_SLICES = 65_536
 SLICES_PER_CORE = 32
+# With one sampled row per cut, the largest slice would be several times the mean.
+SAMPLED_ROWS_PER_CUT = 16
 # Planning takes longer with every cut point, so only the number of rows may ask for more slices than this.
 MAX_SLICES_FOR_BALANCE = 4_096
 
@@ -55,8 +57,9 @@ def with_slices(df: DataFrame, order: Sequence[ColumnOrName], n_rows: int) -> Da
         return df.withColumn(SLICE, F.lit(0))
     parts = [as_column(part) for part in order]
     key = parts[0] if len(parts) == 1 else F.struct(*(part.alias(f"part{i}") for i, part in enumerate(parts)))
-    sampled = df.select(key.alias("cut")).sample(n_cuts / n_rows, seed=0).dropna()
-    drawn = [row.asDict(recursive=True)["cut"] for row in sampled.collect()]
-    cuts = random.Random(0).sample(drawn, min(len(drawn), n_cuts))
-    sorted_cuts = F.sort_array(constant(cuts, ArrayType(sampled.schema["cut"].dataType)))
-    return with_search_position(df, SLICE, sorted_cuts, len(cuts), key)
+    sampled = df.select(key.alias("cut")).sample(min(SAMPLED_ROWS_PER_CUT * (n_cuts + 1) / n_rows, 1.0), seed=0)
+    drawn = sampled.agg(F.sort_array(F.collect_list("cut")).alias("drawn"))
+    step = F.ceil(F.size("drawn") / (n_cuts + 1))
+    evenly = drawn.select(F.filter("drawn", lambda _, place: (place > 0) & (place % step == 0)).alias("cuts"))
+    cuts = evenly.first().asDict(recursive=True)["cuts"]
+    return with_search_position(df, SLICE, constant(cuts, ArrayType(sampled.schema["cut"].dataType)), len(cuts), key)

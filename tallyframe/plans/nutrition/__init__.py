@@ -3,7 +3,12 @@
 Null, NaN and infinite measures are missing. A record that was entered twice counts twice.
 """
 
-from tallyframe.plans.nutrition.deliveries import survey_csv_ingest, survey_csv_type_inference, survey_delivery_merge
+from tallyframe.plans.nutrition.deliveries import (
+    district_sheet_ingest,
+    survey_csv_ingest,
+    survey_csv_type_inference,
+    survey_delivery_merge,
+)
 from tallyframe.plans.nutrition.distributions import (
     country_box_stats,
     district_correlation_matrix,
@@ -45,6 +50,7 @@ __all__ = [
     "district_inclusion_probabilities",
     "district_nearest_poorer_match",
     "district_sample_with_replacement",
+    "district_sheet_ingest",
     "district_stratified_sample",
     "district_stunting_order",
     "district_systematic_sample",

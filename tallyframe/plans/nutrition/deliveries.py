@@ -2,17 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, NumericType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tallyframe.functions.numbers import is_finite
 from tallyframe.operators.describing import add_totals
 from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.operators.reshaping import computed_once
 from tallyframe.plans.nutrition.measures import has_country_code
-from tallyframe.sources.csv_files import read_csv_inferred
-from tallyframe.sources.lines import csv_fault, infer_field_types, is_csv_record, with_typed_fields
+from tallyframe.sources.csv_files import read_csv, with_inferred_types
+from tallyframe.sources.importing import with_source_numbers
+from tallyframe.sources.lines import csv_fault, infer_field_types, is_csv_record, split_records, with_typed_fields
 from tallyframe.sources.reports import Report
-from tallyframe.sources.tables import DISTRICT_RATES, NUTRITION_SURVEYS, SURVEY_CSV_LINES, SchemaMismatch
+from tallyframe.sources.tables import (
+    DISTRICT_RATES,
+    DISTRICT_SHEETS,
+    NUTRITION_SURVEYS,
+    SURVEY_CSV_LINES,
+    SchemaMismatch,
+)
 from tallyframe.sources.versions import VersionedTables
 from tallyframe.storage import materialize, new_folder
 
@@ -23,15 +30,38 @@ MERGE_BATCHES = 3
 def read_district_sheets(spark: SparkSession, path: str, *, line_breaks: bool = False) -> DataFrame:
     """CSV sheets of district rates under a header, named by position and widened to the declared types.
 
-    Types are inferred first, so that text in a numeric column is reported instead of being read as a gap.
+    Types are inferred first, so that text in a numeric column is reported instead of being read as a gap. Countries
+    stay text. Sheets without an id column are numbered in file order.
     """
-    sheets = read_csv_inferred(spark, path, names=DISTRICT_RATES.names, line_breaks=line_breaks)
-    declared = DISTRICT_RATES.schema
-    for name, found in sheets.dtypes:
-        not_numeric = found == "string" and isinstance(declared[name].dataType, NumericType)
-        if not_numeric and not sheets.dropna(subset=name).isEmpty():
+    key, country, *numbers = DISTRICT_RATES.names
+    texts = read_csv(spark, path, None, header=True, line_breaks=line_breaks)
+    if len(texts.columns) == len(numbers) + 1:
+        texts = with_source_numbers(texts.toDF(country, *numbers), key).select(DISTRICT_RATES.names)
+    if len(texts.columns) != len(numbers) + 2:
+        raise SchemaMismatch(f"{path} has {len(texts.columns)} columns, not {len(numbers) + 1} after an optional id")
+    sheets = with_inferred_types(texts.toDF(*DISTRICT_RATES.names), keep_as_text=[country])
+    for name, found in sheets.drop(country).dtypes:
+        if found == "string":
             raise SchemaMismatch(f"{path}: {name} holds text where numbers are expected")
-    return sheets.select(*(F.col(field.name).cast(field.dataType) for field in declared))
+    return sheets.select(*(F.col(field.name).cast(field.dataType) for field in DISTRICT_RATES.schema))
+
+
+def district_sheet_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the delivered rate sheets, each stored whole in one row, into the typed table `districts`.
+
+    Rows are known by `sheet_id` and `record_no`, which counts from 1 below the header. A field that is no number
+    of its column's kind becomes null. Records that are malformed or have not eight fields go to `rejected_records`.
+    """
+    _, country, *numbers = DISTRICT_RATES.schema
+    schema = StructType([country, *(StructField(field.name, DoubleType()) for field in numbers)])
+    records = split_records(DISTRICT_SHEETS.read(spark, data_dir), "content").where("record_no > 0")
+    is_sound, code = is_csv_record(len(schema)), F.col("income_class")
+    districts = with_typed_fields(records.where(is_sound), schema).select("sheet_id", "record_no", *schema.names)
+    sections = {
+        "districts": lambda: districts.withColumn("income_class", F.when(code == F.rint(code), code.try_cast("int"))),
+        "rejected_records": lambda: records.where(~is_sound).withColumn("verdict", csv_fault()),
+    }
+    return Report(spark, "district-sheets", output_dir).write_all(sections)["districts"]
 
 
 def delivery_schema() -> StructType:

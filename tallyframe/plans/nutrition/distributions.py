@@ -1,5 +1,7 @@
 """How the measures are distributed, overall and by group, and how they go together."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,26 +33,42 @@ def measure_mean_sd(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _by_income_group(spark: SparkSession, data_dir: str) -> Distribution:
-    districts = DISTRICT_RATES.read(spark, data_dir).where(has_income_group())
-    rates = melt(districts, UNDERNUTRITION_MEASURES, keep=["district_id", "income_class"])
-    return Distribution(rates, "value", ["measure", "income_class"])
+def rate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `n_districts` per `measure`, `income_class` and `value`: all that boxes, histograms and densities need."""
+    rates = _rates(spark, data_dir, MEASURES).dropna(subset="value")
+    return rates.groupBy("measure", "income_class", "value").agg(F.count("*").alias("n_districts"))
 
 
-def income_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box statistics of each undernutrition measure per income group, from the poorest group to the richest."""
+def _rates(spark: SparkSession, data_dir: str, measures: Iterable[str]) -> DataFrame:
+    """One row per district and measure, with the columns of `rate_counts`."""
+    rates = melt(DISTRICT_RATES.read(spark, data_dir), list(measures), keep=["district_id", "income_class"])
+    return rates.withColumn("n_districts", F.lit(1))
+
+
+def _by_income_group(rates: DataFrame) -> Distribution:
+    grouped = rates.where(has_income_group() & F.col("measure").isin(*UNDERNUTRITION_MEASURES))
+    return Distribution(grouped, "value", ["measure", "income_class"], "n_districts")
+
+
+def income_boxes(rates: DataFrame) -> DataFrame:
+    """`income_box_stats` from `rate_counts`."""
     income_group = ordinal_label("income_class", INCOME_GROUPS).alias("income_group")
     return (
-        _by_income_group(spark, data_dir)
+        _by_income_group(rates)
         .box_stats(QuantileRule.HAZEN)
         .select("measure", "income_class", income_group, *BOX_COLUMNS)
         .orderBy("measure", "income_class")
     )
 
 
+def income_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics of each undernutrition measure per income group, from the poorest group to the richest."""
+    return income_boxes(_rates(spark, data_dir, UNDERNUTRITION_MEASURES))
+
+
 def income_outlier_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The districts whose rate of a measure lies beyond the box fences of their income group."""
-    outliers = _by_income_group(spark, data_dir).outliers(QuantileRule.HAZEN)
+    outliers = _by_income_group(_rates(spark, data_dir, UNDERNUTRITION_MEASURES)).outliers(QuantileRule.HAZEN)
     return outliers.select("district_id", "measure", "income_class", F.col("value").alias("rate"), "side")
 
 
@@ -67,21 +85,32 @@ def survey_approximate_quartiles(spark: SparkSession, data_dir: str) -> DataFram
     return approximate_five_numbers(surveys, MEASURES, ["ref_year"], QUARTILE_RANK_ERROR)
 
 
-def _charted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    rates = melt(DISTRICT_RATES.read(spark, data_dir), list(CHART_LIMITS))
-    return rates.where(F.col("value").between(0.0, recode("measure", CHART_LIMITS)))
+def _charted(rates: DataFrame) -> DataFrame:
+    is_charted = F.col("measure").isin(*CHART_LIMITS)
+    return rates.where(is_charted & F.col("value").between(0.0, recode("measure", CHART_LIMITS)))
+
+
+def histograms(rates: DataFrame) -> DataFrame:
+    """`measure_histograms` from `rate_counts`."""
+    options = {"frequency": "n_districts", "n_groups": len(CHART_LIMITS)}
+    bins = density_histogram(_charted(rates), "value", width=1.0, by=["measure"], **options)
+    return bins.withColumn("bin_center", F.col("bin_center").cast("int"))
 
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density histograms of the charted measures, in bins one percentage point wide."""
-    histograms = density_histogram(_charted_rates(spark, data_dir), "value", width=1.0, by=["measure"])
-    return histograms.withColumn("bin_center", F.col("bin_center").cast("int"))
+    return histograms(_rates(spark, data_dir, CHART_LIMITS))
+
+
+def density_curves(rates: DataFrame) -> DataFrame:
+    """`measure_density_curves` from `rate_counts`."""
+    distribution = Distribution(_charted(rates), "value", ["measure"], "n_districts")
+    return kernel_density(distribution, low=F.lit(0.0), high=recode("measure", CHART_LIMITS))
 
 
 def measure_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth curves that go with the histograms, on 512 points from 0 to each measure's chart limit."""
-    rates = _charted_rates(spark, data_dir)
-    return kernel_density(rates, "value", ["measure"], low=F.lit(0.0), high=recode("measure", CHART_LIMITS))
+    return density_curves(_rates(spark, data_dir, CHART_LIMITS))
 
 
 def measure_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +128,4 @@ def district_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame
 def measure_scatter_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The districts' scatter-plot matrix as counts in square cells, two percentage points a side."""
     pairs = melt_pairs(DISTRICT_RATES.read(spark, data_dir), MEASURES)
-    return scatter_cells(pairs, "x", "y", SCATTER_CELL_SIDES, by=["measure_x", "measure_y"])
+    return scatter_cells(pairs, "x", "y", SCATTER_CELL_SIDES, ["measure_x", "measure_y"], len(MEASURES) ** 2)

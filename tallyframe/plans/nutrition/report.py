@@ -5,17 +5,23 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.operators.ordering import RowIndex
 from tallyframe.operators.reshaping import stack
 from tallyframe.plans import DEFAULT_SEED
 from tallyframe.plans.nutrition import distributions, resampling, samples, trends
 from tallyframe.plans.nutrition.measures import TREND_MEASURES, UNDERNUTRITION_MEASURES
+from tallyframe.session import run_together
 from tallyframe.sources.reports import Report
 from tallyframe.sources.tables import DISTRICT_RATES, NUTRITION_SURVEYS
+from tallyframe.storage import materialize, scratch_space
 
-DESCRIPTIVE_SECTIONS = {
-    "density_curves": distributions.measure_density_curves,
-    "income_box_stats": distributions.income_box_stats,
-    "histograms": distributions.measure_histograms,
+# The sections that share one table of counts, and those that are a single pass over an input table.
+COUNTED_SECTIONS = {
+    "density_curves": distributions.density_curves,
+    "income_box_stats": distributions.income_boxes,
+    "histograms": distributions.histograms,
+}
+ONE_PASS_SECTIONS = {
     "mean_sd": distributions.measure_mean_sd,
     "correlations": distributions.district_correlation_matrix,
     "scatter_matrix": distributions.measure_scatter_matrix,
@@ -34,13 +40,22 @@ def nutrition_report(
     for table in (DISTRICT_RATES, NUTRITION_SURVEYS):
         table.read_checked(spark, data_dir)
     report = Report(spark, "nutrition-report", output_dir)
-    index = samples.district_index(spark, data_dir)
-    sections = {
-        "design_comparison": partial(samples.compare_designs, index, report, seed),
-        "sampling_distribution": partial(resampling.describe_resamples, index, report, seed),
-        **{name: partial(query, spark, data_dir) for name, query in DESCRIPTIVE_SECTIONS.items()},
-    }
-    return report.write("headline_figures", _headline_figures(report.write_all(sections)))
+
+    def sampled_sections() -> dict[str, DataFrame]:
+        index = RowIndex(materialize(samples.district_frame(spark, data_dir)), "district_id")
+        studies = {"design_comparison": samples.compare_designs, "sampling_distribution": resampling.describe_resamples}
+        return report.write_all({name: partial(study, index, report, seed) for name, study in studies.items()})
+
+    def counted_sections() -> dict[str, DataFrame]:
+        counts = materialize(distributions.rate_counts(spark, data_dir))
+        return report.write_all({name: partial(section, counts) for name, section in COUNTED_SECTIONS.items()})
+
+    def one_pass_sections() -> dict[str, DataFrame]:
+        return report.write_all({name: partial(query, spark, data_dir) for name, query in ONE_PASS_SECTIONS.items()})
+
+    with scratch_space(spark):
+        parts = run_together(spark, {"sampled": sampled_sections, "counted": counted_sections, "rest": one_pass_sections})
+    return report.write("headline_figures", _headline_figures(parts["counted"] | parts["rest"]))
 
 
 def _figures(section: DataFrame, measure: str, item: Column, figure: str) -> DataFrame:

@@ -34,7 +34,8 @@ def stunting_resampled_means(spark: SparkSession, data_dir: str, *, seed: int =
 def describe_resamples(index: RowIndex, report: Report, seed: int) -> DataFrame:
     """Write the `resampled_means` and the `resampled_mean_histograms`, and summarise the means per size."""
     means = report.write("resampled_means", _resamples(index, seed))
-    report.write("resampled_mean_histograms", density_histogram(means, "sample_mean", MEANS_BIN_WIDTH, ["sample_size"]))
+    histograms = density_histogram(means, "sample_mean", MEANS_BIN_WIDTH, ["sample_size"], n_groups=len(RESAMPLE_SIZES))
+    report.write("resampled_mean_histograms", histograms)
     frame_mean, frame_sd = index.rows.agg(F.avg("stunting"), F.stddev_pop("stunting")).first()
     return means.groupBy("sample_size").agg(
         F.count("*").cast("int").alias("n_replicates"),

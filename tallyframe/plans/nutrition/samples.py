@@ -24,14 +24,15 @@ DISTRICT_SAMPLE_SIZE = 20
 LARGE_SAMPLE_SHARE = Fraction(1, 10)
 
 
-def _district_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The districts that report stunting, with what the designs need of them."""
     districts = DISTRICT_RATES.read(spark, data_dir).where(is_finite("stunting"))
     return districts.select("district_id", "income_class", "stunting")
 
 
 def district_index(spark: SparkSession, data_dir: str) -> RowIndex:
     """The districts that report stunting, counted in file order."""
-    return RowIndex(_district_frame(spark, data_dir), "district_id")
+    return RowIndex(district_frame(spark, data_dir), "district_id")
 
 
 def _by_income_code(districts: DataFrame, seed: int) -> DataFrame:
@@ -69,12 +70,12 @@ def district_unequal_probability_sample(
 
     The code of the low-income class is 0, so its districts are never drawn.
     """
-    return _by_income_code(_district_frame(spark, data_dir), seed)
+    return _by_income_code(district_frame(spark, data_dir), seed)
 
 
 def district_stratified_sample(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """20 districts, shared among the income classes in proportion to their size."""
-    return _within_income_classes(_district_frame(spark, data_dir), seed)
+    return _within_income_classes(district_frame(spark, data_dir), seed)
 
 
 def district_inclusion_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tallyframe.plans.stroke.description import (
     stroke_marker_auc,
     stroke_outlier_records,
 )
+from tallyframe.plans.stroke.replication import stroke_study_replication
 from tallyframe.plans.stroke.risk_model import (
     stroke_approximate_roc,
     stroke_coefficient_covariance,
@@ -24,7 +25,7 @@ from tallyframe.plans.stroke.risk_model import (
     stroke_score_log_loss,
     stroke_unadjusted_odds_ratios,
 )
-from tallyframe.plans.stroke.study import stroke_risk_study
+from tallyframe.plans.stroke.study import stroke_risk_study, stroke_sample_study
 
 __all__ = [
     "bmi_glucose_correlation",
@@ -44,6 +45,8 @@ __all__ = [
     "stroke_risk_study",
     "stroke_sample_export",
     "stroke_sample_model",
+    "stroke_sample_study",
     "stroke_score_log_loss",
+    "stroke_study_replication",
     "stroke_unadjusted_odds_ratios",
 ]

@@ -47,15 +47,19 @@ def clean_records(records: DataFrame) -> DataFrame:
     )
 
 
-def usable_records(records: DataFrame) -> DataFrame:
+def usable(cleaned: DataFrame) -> DataFrame:
     """The cleaned records that have every term of the model and a known outcome."""
-    return clean_records(records.where(F.col("stroke").isin(0, 1))).dropna(subset=list(TERMS.values()))
+    return cleaned.where(F.col("stroke").isin(0, 1)).dropna(subset=list(TERMS.values()))
+
+
+def as_terms(cleaned: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFrame:
+    """The kept columns, the terms and `stroke` of the usable ones among cleaned records."""
+    return usable(cleaned).select(*keep, *(F.col(source).alias(term) for term, source in TERMS.items()), "stroke")
 
 
 def model_rows(records: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFrame:
-    """The kept columns, the terms and `stroke` of the usable records."""
-    terms = [F.col(source).alias(term) for term, source in TERMS.items()]
-    return usable_records(records).select(*keep, *terms, "stroke")
+    """`as_terms` of raw records."""
+    return as_terms(clean_records(records), keep)
 
 
 def stroke_clean_recode(spark: SparkSession, data_dir: str) -> DataFrame:

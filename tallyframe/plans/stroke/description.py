@@ -19,40 +19,61 @@ MARKERS = ("age", "glucose", "bmi")
 SCATTER_CELL_SIDES = (1.0, 5.0)
 
 
-def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = clean_records(STROKE_RECORDS.read(spark, data_dir))
-    return cleaned.select("record_id", F.col("bmi_value").alias("bmi"), "glucose")
+def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_records(STROKE_RECORDS.read(spark, data_dir))
 
 
-def _measurement_distribution(spark: SparkSession, data_dir: str) -> Distribution:
-    values = melt(_measurements(spark, data_dir), ["glucose", "bmi"], keep=["record_id"], name="variable")
+def _measurement_distribution(cleaned: DataFrame) -> Distribution:
+    measurements = cleaned.select("record_id", F.col("bmi_value").alias("bmi"), "glucose")
+    values = melt(measurements, ["glucose", "bmi"], keep=["record_id"], name="variable")
     return Distribution(values, "value", ["variable"])
 
 
+def _frequencies(cleaned: DataFrame) -> DataFrame:
+    renamed = cleaned.withColumnRenamed("residence_type", "residence")
+    return frequency_tables(renamed, ["residence", "work_label", "work_group"])
+
+
+def _boxes(cleaned: DataFrame) -> DataFrame:
+    return _measurement_distribution(cleaned).box_stats(QuantileRule.HINGES)
+
+
+def _correlation(cleaned: DataFrame) -> DataFrame:
+    return correlation(cleaned, "bmi_value", "glucose")
+
+
+def _scatter(cleaned: DataFrame) -> DataFrame:
+    return scatter_cells(cleaned, "bmi_value", "glucose", SCATTER_CELL_SIDES)
+
+
+# The study's descriptive sections as functions of the cleaned records, and what they read beside the model's terms.
+SECTIONS = {"box_stats": _boxes, "frequency_tables": _frequencies, "correlation": _correlation, "scatter": _scatter}
+DESCRIBED_COLUMNS = ("record_id", "residence_type", "work_label", "work_group")
+
+
 def stroke_frequency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the cleaned records divide by residence, by work label and by private against other work."""
-    cleaned = clean_records(STROKE_RECORDS.read(spark, data_dir)).withColumnRenamed("residence_type", "residence")
-    return frequency_tables(cleaned, ["residence", "work_label", "work_group"])
+    return _frequencies(_cleaned(spark, data_dir))
 
 
 def stroke_five_number_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tukey's five numbers of glucose level and body mass index, with whiskers and outlier counts."""
-    return _measurement_distribution(spark, data_dir).box_stats(QuantileRule.HINGES)
+    return _boxes(_cleaned(spark, data_dir))
 
 
 def stroke_outlier_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements that `stroke_five_number_summary` counts as outliers, for checking at the source."""
-    return _measurement_distribution(spark, data_dir).outliers(QuantileRule.HINGES)
+    return _measurement_distribution(_cleaned(spark, data_dir)).outliers(QuantileRule.HINGES)
 
 
 def bmi_glucose_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of the two numeric predictors. A strong one would blur their separate effects."""
-    return correlation(_measurements(spark, data_dir), "bmi", "glucose")
+    return _correlation(_cleaned(spark, data_dir))
 
 
 def bmi_glucose_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter plot of glucose level (y) against body mass index (x), as cell counts."""
-    return scatter_cells(_measurements(spark, data_dir), "bmi", "glucose", SCATTER_CELL_SIDES)
+    return _scatter(_cleaned(spark, data_dir))
 
 
 def stroke_glucose_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

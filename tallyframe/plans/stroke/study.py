@@ -9,22 +9,15 @@ from tallyframe.operators.roc import area_under_curve, roc_curve
 from tallyframe.operators.sampling import simple_sample
 from tallyframe.plans import DEFAULT_SEED
 from tallyframe.plans.stroke import description
-from tallyframe.plans.stroke.cleaning import SAMPLE_SIZE, model_rows, usable_records
+from tallyframe.plans.stroke.cleaning import SAMPLE_SIZE, TERMS, as_terms, clean_records, sample_records, usable
 from tallyframe.plans.stroke.risk_model import fit_stroke_model, with_probability
 from tallyframe.session import run_together
 from tallyframe.sources.reports import Report
 from tallyframe.sources.tables import STROKE_RECORDS
-from tallyframe.storage import inline_table
+from tallyframe.storage import inline_table, materialize, scratch_space
 
 FINDINGS_SCHEMA = f"{COEFFICIENT_SCHEMA}, wald_chi2 double, wald_p double, auc double"
 
-DESCRIPTIVE_SECTIONS = {
-    "box_stats": description.stroke_five_number_summary,
-    "frequency_tables": description.stroke_frequency_tables,
-    "correlation": description.bmi_glucose_correlation,
-    "scatter": description.bmi_glucose_scatter,
-}
-
 
 def stroke_risk_study(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
@@ -35,16 +28,30 @@ def stroke_risk_study(
     under the ROC curve. Writes the descriptive sections, a CSV `sample` of the cleaned records, the
     `roc_curve` and the `findings`.
     """
-    records = STROKE_RECORDS.read_checked(spark, data_dir)
-    report = Report(spark, "stroke-study", output_dir)
-    sections = {name: partial(query, spark, data_dir) for name, query in DESCRIPTIVE_SECTIONS.items()}
-    sample = simple_sample(usable_records(records), "record_id", SAMPLE_SIZE, seed)
-    parts = {
-        "findings": lambda: _findings(model_rows(records), report),
-        "sample": lambda: report.write_csv("sample", sample),
-        "description": lambda: report.write_all(sections),
-    }
-    return run_together(spark, parts)["findings"]
+    return _study(STROKE_RECORDS.read_checked(spark, data_dir), Report(spark, "stroke-study", output_dir), seed)
+
+
+def stroke_sample_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The whole of `stroke_risk_study`, joint test and ROC area included, on the exported 1,000-record sample."""
+    sample = sample_records(STROKE_RECORDS.read_checked(spark, data_dir), seed)
+    return _study(sample, Report(spark, "stroke-sample-study", output_dir), seed)
+
+
+def _study(records: DataFrame, report: Report, seed: int) -> DataFrame:
+    """Read the records twice: for the sample with all its columns, and for the narrow table behind all the rest."""
+    spark, cleaned = records.sparkSession, clean_records(records)
+    with scratch_space(spark):
+        narrow = materialize(cleaned.select(*description.DESCRIBED_COLUMNS, *TERMS.values(), "stroke"))
+        drawn = F.broadcast(simple_sample(usable(narrow).select("record_id"), "record_id", SAMPLE_SIZE, seed))
+        sections = {name: partial(section, narrow) for name, section in description.SECTIONS.items()}
+        parts = {
+            "findings": lambda: _findings(as_terms(narrow), report),
+            "sample": lambda: report.write_csv("sample", cleaned.join(drawn, "record_id", "left_semi")),
+            "description": lambda: report.write_all(sections),
+        }
+        return run_together(spark, parts)["findings"]
 
 
 def _findings(rows: DataFrame, report: Report) -> DataFrame:

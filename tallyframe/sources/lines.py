@@ -18,7 +18,8 @@ LINE = "raw_line"
 VALID = "valid"
 MISSING_MARKERS = ("", "NA")
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,6 +29,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF(LINE)
 
 
+def split_records(files: DataFrame, content: str) -> DataFrame:
+    """Cut whole CSV files, one per row, into a row per record: its text as `raw_line`, and its `record_no` from 0.
+
+    Records end in LF or CRLF outside quotes. A quote that does not enclose a whole field spoils only its own line.
+    """
+    # A quoted field counts only if a comma or the end of the record follows it.
+    field = rf"(?>{_QUOTED}(?=,|\r?\n|\r?\z)|(?:[^,\r\n]++|\r(?!\n|\z))*+)"
+    record = rf"(?!\z)(?:\A\uFEFF)?+({field}(?:,{field})*+)\r?(?:\n|\z)"
+    records = F.posexplode(F.regexp_extract_all(content, F.lit(record), 1))
+    return files.select(*files.drop(content).columns, records.alias("record_no", LINE))
+
+
 def is_valid() -> Column:
     """True for the lines that passed validation."""
     return F.col("verdict") == VALID

@@ -66,6 +66,7 @@ DISTRICT_RATES = Table(
     """district_id bigint, country string, income_class int, severe_wasting double, wasting double,
     overweight double, stunting double, underweight double, population double""",
 )
+DISTRICT_SHEETS = Table("district_sheets", "sheet_id bigint, file_name string, content string")
 STROKE_RECORDS = Table(
     "stroke_records",
     """record_id bigint, gender string, age double, hypertension int, heart_disease int, ever_married string,

@@ -1,11 +1,13 @@
-"""One local session, and four data folders: two supplied sizes, hand-made odd rows, and no rows at all."""
+"""One local session, and five data folders: two supplied sizes, supplied gaps, hand-made odd rows, and no rows at all."""
 
 import os
 
 import pytest
 
+from tallyframe.models import count_tables
 from tallyframe.operators import joins, nearest, ordering
 from tallyframe.session import build_session
+from tallyframe.sources.tables import Table
 from tests.odd_rows import ODD_ROWS
 from tests.support import write_table
 
@@ -28,6 +30,13 @@ def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def gappy_dir():
+    """The supplied tables with nulls and repeats strewn in."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return folder if os.path.isdir(folder) else pytest.skip("TEST_DATA_DIR has no folder named odd.")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("odd"))
@@ -57,3 +66,25 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(ordering, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(nearest, "MAX_INLINE_CANDIDATES", 0)
+    monkeypatch.setattr(count_tables, "MAX_INLINE_CATEGORIES", 6)
+
+
+@pytest.fixture
+def count_scans(spark, monkeypatch):
+    """Gives a counter of the tasks that read a table from then on. A small table is read by one task per scan."""
+
+    def watch(watched: Table):
+        scans, read = spark.sparkContext.accumulator(0), Table.read
+
+        def counted(batches):
+            scans.add(1)
+            return batches
+
+        def read_counted(table, *arguments):
+            rows = read(table, *arguments)
+            return rows.mapInArrow(counted, rows.schema) if table == watched else rows
+
+        monkeypatch.setattr(Table, "read", read_counted)
+        return scans
+
+    return watch

@@ -56,6 +56,13 @@ PHONE_LINES = [
     " \t\r",
     "export stalled, retrying " * 400,
 ]
+SHEETS = [
+    '\ufeff"Land\nname",,x,x,c,d,e,f\r\n004,2.0,1,NA,,4.5,<0.1,1.2e3\r\n\r\n"Two\r\n""lines""",2.5,1,2,3,4,5,"6"\r\n',
+    'a,b,c,d,e,f,g,h\nstray " quote,1,1,2,3,4,5,6\nshort,1\n Norra , 3 ,1,2,3,4,5,6\n"cut off,1,2',
+    "only,a,header",
+    "",
+    None,
+]
 
 _INTERVIEWS = _mixed(
     "interview_id",
@@ -99,6 +106,7 @@ ODD_ROWS = {
         **{**MEASURES, "overweight": [4.1, None], "severe_wasting": [NAN]},
         population=[None, NAN, INF, -1.0, 0.0, *[0.25, 1.0, 3.5] * 8, 60.0, 5000.0],
     ),
+    tables.DISTRICT_SHEETS: [{"sheet_id": i, "file_name": f"{i}.csv", "content": text} for i, text in enumerate(SHEETS)],
     tables.STROKE_RECORDS: _mixed(
         "record_id",
         900,

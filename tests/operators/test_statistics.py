@@ -47,7 +47,8 @@ def test_histogram_bins_close_on_the_right_and_have_area_one(spark):
 
 def test_kernel_density_of_known_values(spark):
     df = to_spark(spark, group=list("aaaaaaaabbbbbcc"), v=[1, 2, 3, 4, 5, 6, 7, 100, 4, 4, 4, 4, 9, 2, 2.0])
-    curves = to_pandas(kernel_density(df, "v", ["group"], F.lit(0.0), F.lit(8.0), n_points=3), "group", "x")
+    distribution = Distribution(df, "v", ["group"])
+    curves = to_pandas(kernel_density(distribution, F.lit(0.0), F.lit(8.0), n_points=3), "group", "x")
     assert list(curves.group) == list("aaabbb")
     assert (curves.bandwidth[1], curves.density[1]) == pytest.approx((1.550914, 0.122294), abs=1e-6)
     assert curves.bandwidth[3] == pytest.approx(0.9 * np.std([4, 4, 4, 4, 9], ddof=1) * 5**-0.2)

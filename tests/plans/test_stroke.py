@@ -113,8 +113,35 @@ def test_exported_sample_is_even_and_gives_the_sample_model(spark, medium_dir):
     assert len(sample) == len(set(sample.record_id) & set(eligible)) == 1000
     assert_evenly_drawn(sample.record_id, eligible)
     rows = usable_rows(medium_dir)
-    estimates, _, _ = exact_fit(rows[rows.record_id.isin(sample.record_id)])
+    rows = rows[rows.record_id.isin(sample.record_id)]
+    estimates, covariance, probabilities = exact_fit(rows)
     np.testing.assert_allclose(to_pandas(stroke.stroke_sample_model(spark, medium_dir), "term").estimate, estimates[1:])
+    study = stroke.stroke_sample_study(spark, medium_dir).first()
+    chi2 = estimates[1:] @ np.linalg.inv(covariance[1:, 1:]) @ estimates[1:]
+    area = pairwise_auc(probabilities, rows.stroke.to_numpy())
+    assert (study.n, study.wald_chi2, study.auc) == pytest.approx((len(rows), chi2, area))
+
+
+def test_replication_fits_disjoint_samples_that_cover_all_records(spark, data_dir, tmp_path):
+    samples = sorted(stroke.stroke_study_replication(spark, data_dir, str(tmp_path)).collect())
+    records = usable_rows(data_dir).set_index("record_id")
+    assert sorted(i for sample in samples for i in sample.record_ids) == list(records.index)
+    assert [(sample.sample_no, sample.n) for sample in samples[:-1]] == [(i, 1000) for i in range(1, len(samples))]
+    fitted = [sample for sample in samples if sample.auc is not None]
+    assert len(fitted) >= max(len(samples) - 1, 1)
+    for sample in fitted:
+        assert sample.record_ids == sorted(sample.record_ids)
+        assert_evenly_drawn(sample.record_ids, records.index)
+        rows = records.loc[sample.record_ids]
+        estimates, covariance, probabilities = exact_fit(rows)
+        z = (estimates / np.sqrt(np.diag(covariance)))[1:]
+        assert sample.odds_ratios == pytest.approx(np.exp(estimates[1:]))
+        assert sample.p_values == pytest.approx([math.erfc(abs(value) / math.sqrt(2)) for value in z])
+        assert sample.wald_chi2 == pytest.approx(estimates[1:] @ np.linalg.inv(covariance[1:, 1:]) @ estimates[1:])
+        assert sample.auc == pytest.approx(pairwise_auc(probabilities, rows.stroke.to_numpy()))
+    shares = dict(spark.read.parquet(f"{tmp_path}/rejections").select("test", "share_rejected").collect())
+    rejected = np.mean([np.array([*sample.p_values, sample.wald_p]) < 0.05 for sample in fitted], axis=0)
+    assert shares == pytest.approx(dict(zip([*TERMS, "joint"], rejected)))
 
 
 def test_export_of_fewer_records_is_an_exact_round_trip(spark, odd_dir):

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tallyframe.session import run_together
 from tallyframe.sources.csv_files import read_csv, write_csv
 from tallyframe.sources.reports import Report
 from tallyframe.sources.tables import PHONE_TEST_LINES, SchemaMismatch
 from tallyframe.sources.versions import VersionedTables
-from tallyframe.storage import shared_folder
+from tallyframe.storage import keeps_only_result, materialize, scratch_space, shared_folder
 from tests.support import to_spark
 
 
@@ -69,3 +70,22 @@ def test_tables_change_together_or_not_at_all(spark, tmp_path):
     assert (tables.current("state").count(), tables.appended("log").count()) == (7, 3)
     with pytest.raises(ValueError, match="already past"):
         tables.commit({}, version=10)
+
+
+def is_stored(df):
+    return all(os.path.exists(path.removeprefix("file://")) for path in df.inputFiles())
+
+
+def test_a_job_frees_what_it_stored_on_the_way_but_not_its_result(spark):
+    outside, steps = materialize(spark.range(2)), {}
+
+    @keeps_only_result
+    def job(df):
+        steps.update(run_together(spark, {"in a thread": lambda: materialize(df)}), directly=materialize(df))
+        return steps["in a thread"].union(steps["directly"])
+
+    with pytest.raises(InterruptedError), scratch_space(spark):
+        result = job(outside)
+        assert result.count() == 4 and not any(map(is_stored, steps.values()))
+        raise InterruptedError
+    assert is_stored(outside) and not is_stored(result)

@@ -4,6 +4,8 @@ import pytest
 
 from tallyframe.catalog import QUERIES
 from tallyframe.equivalent_sql import equivalent_sql
+from tallyframe.sources.tables import DISTRICT_RATES, STROKE_RECORDS
+from tallyframe.storage import hadoop_location, shared_folder
 from tests.support import assert_same_rows, physical_plan, run_sql
 
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
@@ -17,7 +19,7 @@ ROWS_WITHOUT_INPUT = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("data_dir", ["medium_dir", "odd_dir", "empty_dir"], indirect=True)
+@pytest.mark.parametrize("data_dir", ["medium_dir", "gappy_dir", "odd_dir", "empty_dir"], indirect=True)
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_agrees_with_its_sql(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
@@ -46,6 +48,24 @@ def test_query_copes_with_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+def test_query_copes_with_nulls_and_repeats(spark, gappy_dir, name):
+    assert QUERIES[name](spark, gappy_dir).toArrow().num_rows
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "most"), [("nutrition_report", DISTRICT_RATES, 6), ("stroke_risk_study", STROKE_RECORDS, 2)]
+)
+def test_reports_share_their_scans_and_free_their_intermediates(spark, small_dir, count_scans, name, table, most):
+    def intermediates():
+        files, pattern = hadoop_location(spark, f"{shared_folder(spark)}/intermediate-*")
+        return len(files.globStatus(pattern))
+
+    scans, before = count_scans(table), intermediates()
+    assert QUERIES[name](spark, small_dir).collect()
+    assert 0 < scans.value <= most and intermediates() == before
+
+
 def test_scans_read_only_the_needed_columns_and_take_the_filters(spark, small_dir):
     plan = physical_plan(QUERIES["country_lowest_stunting"](spark, small_dir))
     assert "ReadSchema: struct<survey_id:bigint,iso:string,ref_year:int,stunting:double>" in plan
