@@ -54,7 +54,7 @@ def nutrition_report(
         return report.write_all({name: partial(query, spark, data_dir) for name, query in ONE_PASS_SECTIONS.items()})
 
     with scratch_space(spark):
-        parts = run_together(spark, {"sampled": sampled_sections, "counted": counted_sections, "rest": one_pass_sections})
+        parts = run_together(spark, {"drawn": sampled_sections, "counted": counted_sections, "rest": one_pass_sections})
     return report.write("headline_figures", _headline_figures(parts["counted"] | parts["rest"]))
 
 

@@ -1,4 +1,4 @@
-"""One local session, and five data folders: two supplied sizes, supplied gaps, hand-made odd rows, and no rows at all."""
+"""One local session, and five data folders: two supplied sizes, supplied gaps, hand-made odd rows, and no rows."""
 
 import os
 

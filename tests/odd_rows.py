@@ -106,7 +106,7 @@ ODD_ROWS = {
         **{**MEASURES, "overweight": [4.1, None], "severe_wasting": [NAN]},
         population=[None, NAN, INF, -1.0, 0.0, *[0.25, 1.0, 3.5] * 8, 60.0, 5000.0],
     ),
-    tables.DISTRICT_SHEETS: [{"sheet_id": i, "file_name": f"{i}.csv", "content": text} for i, text in enumerate(SHEETS)],
+    tables.DISTRICT_SHEETS: [{"sheet_id": i, "file_name": str(i), "content": text} for i, text in enumerate(SHEETS)],
     tables.STROKE_RECORDS: _mixed(
         "record_id",
         900,

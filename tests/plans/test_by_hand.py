@@ -61,13 +61,17 @@ ANSWERS = {
     nutrition.country_yearly_change: (
         "true",
         "measure ref_year n mean previous_year growth_factor",
-        [("stunting", 2001, 2, 20, None, None), ("stunting", 2010, 1, 5, 2001, 0.25), ("wasting", 2001, 2, 2, None, None)],
+        [
+            ("stunting", 2001, 2, 20, None, None),
+            ("stunting", 2010, 1, 5, 2001, 0.25),
+            ("wasting", 2001, 2, 2, None, None),
+        ],
     ),
     nutrition.country_lowest_stunting: ("true", "iso survey_id stunting", [("XAA", 3, 5)]),
     nutrition.country_box_stats: ("measure = 'stunting'", "n q1 median q3 n_outliers", [(3, 6.25, 10, 25, 0)]),
     nutrition.yearly_trends_strict: ("true", "ref_year mean_stunting in_report", [(2001, 20, False), (2011, 1, True)]),
     nutrition.yearly_trends_available: ("ref_year = 2010", "n_surveys mean_stunting mean_wasting", [(2, 5, None)]),
-    nutrition.measure_correlation_matrix: ("n > 0", "income_class measure_a measure_b r", [(0, "stunting", "wasting", 1)]),
+    nutrition.measure_correlation_matrix: ("n > 0", "measure_a measure_b n r", [("stunting", "wasting", 2, 1)]),
     nutrition.survey_csv_type_inference: (
         "field_no IN (5, 10, 12, 14)",
         "field_no n_missing n_integer n_decimal n_text inferred_type",
@@ -105,7 +109,11 @@ ANSWERS = {
     phones.phone_confusion_metrics: ("dataset = 'train'", "tp fp f1_score accuracy", [(1, 1, 2 / 3, 0.5)]),
     phones.phone_line_audit: ("dataset = 'train'", "verdict n_lines", [("bad_feature", 1), ("blank", 1), ("valid", 2)]),
     arthritis.arthritis_one_rule_ranking: ("rank_no < 3", "feature accuracy", [("m_age", 0.5), ("q_joint_pain", 1)]),
-    arthritis.arthritis_gain_ratio_ranking: ("split_entropy > 0", "feature gain_ratio", [("q_joint_pain", 1), ("q_sex", 0)]),
+    arthritis.arthritis_gain_ratio_ranking: (
+        "split_entropy > 0",
+        "feature gain_ratio",
+        [("q_joint_pain", 1), ("q_sex", 0)],
+    ),
     arthritis.arthritis_correlation_ranking: ("n > 0", "rank_no feature r", [(1, "q_joint_pain", -1), (2, "q_sex", 0)]),
 }
 

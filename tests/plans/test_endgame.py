@@ -119,7 +119,7 @@ def test_predicted_positions_come_from_the_best_model(spark, data_dir, tmp_path)
 
     errors = to_pandas(endgame.endgame_regressor_comparison(spark, data_dir)).set_index(["family", "setting"]).rmse
     ((family, setting, error),) = set(zip(result.family, result.setting, result.test_rmse))
-    assert [errors[family, setting], errors.min(), held_out_error(result, result.prediction)] == pytest.approx([error] * 3)
+    assert np.allclose([errors[family, setting], errors.min(), held_out_error(result, result.prediction)], error)
 
     before = {"two": "one", "three": "two", "four": "three"}
     for (outcome, prediction), rows in result.groupby([cases.outcome.to_numpy(), "prediction"]):

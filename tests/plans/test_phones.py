@@ -88,4 +88,5 @@ def test_stored_models_are_the_trained_ones_and_score_every_valid_line(spark, da
     for model, weights in stored.items():
         rows = scored[scored.model == model]
         np.testing.assert_allclose(rows.margin, np.sort(features @ weights), atol=1e-12)
-        assert rows.line_id.is_unique and rows.label.sum() == labels.sum() and (rows.predicted == (rows.margin > 0)).all()
+        assert rows.line_id.is_unique and rows.label.sum() == labels.sum()
+        assert (rows.predicted == (rows.margin > 0)).all()
