@@ -65,7 +65,8 @@ class Rotation:
     def share_limits(self, significance: float) -> list[float]:
         """The `share_limit` after each block."""
         total, padded = self.matrix.shape
-        return [share_limit(seen, total, significance) for seen in range(BLOCK_DIMENSIONS, padded + 1, BLOCK_DIMENSIONS)]
+        block_ends = range(BLOCK_DIMENSIONS, padded + 1, BLOCK_DIMENSIONS)
+        return [share_limit(seen, total, significance) for seen in block_ends]
 
 
 def scan(

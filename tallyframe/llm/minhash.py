@@ -134,7 +134,8 @@ class MinHash:
                 tried, others = others[:n_next], others[n_next:]
                 is_common = last_holder[shingles[ranges(bounds[tried], n_shared[tried])]] == row
                 common = row_sums(is_common.astype(np.int64), bounds_of(n_shared[tried]))
-                linked = np.append(groups[tried[self.reaches_threshold(common, sizes[tried] + sizes[row])]], groups[row])
+                is_linked = self.reaches_threshold(common, sizes[tried] + sizes[row])
+                linked = np.append(groups[tried[is_linked]], groups[row])
                 for group in set(linked.tolist()):
                     groups[groups == group] = linked.min()
                 others, n_next = others[groups[others] != groups[row]], n_next * 4

@@ -136,7 +136,8 @@ def _date(value: Column, permute: Feistel, layout: str) -> Column:
 
 def _date_format(layout: str) -> Format:
     pattern = "".join(r"\d" if character.isalpha() else f"[{character}]" for character in layout)
-    return Format("date", pattern, partial(_date, layout=layout), lambda v: _day(v, layout).between(FIRST_DAY, LAST_DAY))
+    permuted = partial(_date, layout=layout)
+    return Format("date", pattern, permuted, lambda value: _day(value, layout).between(FIRST_DAY, LAST_DAY))
 
 
 def _email(value: Column, permute: Feistel) -> Column:

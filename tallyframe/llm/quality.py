@@ -35,8 +35,8 @@ def judge_quality(docs: DataFrame, false_alarm_rate: float = 1e-6, min_group_siz
     cannot become its norm. Null is a language or source like any other. A group with fewer than `min_group_size`
     distinct documents is judged by the estimate for the whole corpus.
     """
-    statistics = text_statistics(F.col("text")).alias("statistics")
-    counted = store(docs.select("doc_id", "lang", "source", statistics)).select("doc_id", "lang", "source", "statistics.*")
+    stored = store(docs.select("doc_id", "lang", "source", text_statistics(F.col("text")).alias("statistics")))
+    counted = stored.select("doc_id", "lang", "source", "statistics.*")
     fails = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     described = counted.withColumns({"base_failed": fails, "vector": F.when(~fails, F.array(*map(F.expr, FEATURES)))})
 

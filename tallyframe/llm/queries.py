@@ -59,9 +59,8 @@ def document_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of 4,096-token sequences, with their `tokens` and a checksum of those."""
     tokenized = tokenize(docs, read_tokenizer(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    return pack_sequences(tokenized).select(
-        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "tokens"
-    )
+    pieces, checksum = pack_sequences(tokenized), F.crc32("tokens").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "tokens")
 
 
 def document_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ NORMAL_IQR = 1.349
 
 def chi_square_quantile(share: float, df: int) -> float:
     """The value, to three decimals, below which that share of a chi-square distribution lies."""
-    return bisect(range(10**7), False, key=lambda thousandths: chi_square_tail(thousandths / 1e3, df) <= 1 - share) / 1e3
+    return bisect(range(10**7), False, key=lambda steps: chi_square_tail(steps / 1e3, df) <= 1 - share) / 1e3
 
 
 def squared_distance() -> Column:

@@ -55,7 +55,7 @@ class Bags:
     def spread(self, values: np.ndarray, n_buckets: int) -> np.ndarray:
         """The transpose of `means`: per bucket, its share of each column of `values`, which has a row per text."""
         n_words, n_ngrams = np.diff(self.text_bounds), np.diff(self.word_bounds)
-        by_word = (np.bincount(self.codes, np.repeat(column / self.sizes, n_words), len(n_ngrams)) for column in values.T)
+        by_word = (np.bincount(self.codes, np.repeat(parts, n_words), len(n_ngrams)) for parts in values.T / self.sizes)
         return np.column_stack([np.bincount(self.ngrams, np.repeat(sums, n_ngrams), n_buckets) for sums in by_word])
 
     def text_counts(self, labels: np.ndarray, n_classes: int) -> np.ndarray:

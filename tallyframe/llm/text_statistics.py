@@ -31,8 +31,9 @@ def text_statistics(text: Column) -> Column:
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in named.items()))
 
+    all_words = F.array_remove(F.split(text, r"\s"), "")
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    return let(F.array_remove(F.split(text, r"\s"), ""), lambda words: let(all_lines, lambda lines: counts(words, lines)))
+    return let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
 
 
 def _n_repeat_words(words: Column) -> Column:

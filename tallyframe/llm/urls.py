@@ -44,8 +44,8 @@ def judge_pages(
     A null url, or one without `://`, has an empty host and path and is allowed. Null html has no links. Repeated
     rows are each judged, and further columns are ignored.
     """
-    addresses = pages.select("page_id", "html", _host("url").alias("host"), _address_part("url", 2).alias("path"))
-    ruled = addresses.withColumn("fit", _fitting_rule(rules)).select("page_id", "host", "path", "fit.rule", "fit.verdict")
+    addresses = pages.select("page_id", _host("url").alias("host"), _address_part("url", 2).alias("path"))
+    ruled = addresses.withColumn("fit", _fitting_rule(rules)).select(*addresses.columns, "fit.rule", "fit.verdict")
     reputation = host_reputation(host_links(pages), _seeds_by_majority(ruled) if seeds is None else seeds)
     scored = look_up(ruled, reputation, ["host"], "left").fillna(0.0, ["trust", "distrust"])
     is_suspect = F.col("distrust") > F.greatest("trust", F.lit(max_distrust))

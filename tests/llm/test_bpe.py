@@ -17,7 +17,7 @@ from tallyframe.llm.queries import BYTE_PAIR_TOKENIZER, PACKING_TOKENIZER, docum
 from tests.llm.corpora import documents, odd_documents, prose
 from tests.support import sql_frame, to_spark
 
-FRAGMENTS = ["<|endoftext|>", "<|", " ", "\n", "\r\n", "\xa0", "　", "\x85", "\x1c", "'s", "'", "a", "é", ".", ",", "7"]
+FRAGMENTS = ["<|endoftext|>", "<|", "\r\n", "'s", *" \n\xa0\N{IDEOGRAPHIC SPACE}\x85\x1c'aé.,7"]
 
 
 @pytest.fixture(scope="module")

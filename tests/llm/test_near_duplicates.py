@@ -54,8 +54,8 @@ def test_agreement_of_signatures_estimates_the_similarity():
 
 
 def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark):
-    rows = list(enumerate(["a b c d e f g", "A b c d e f g h", "p q r s t u", "p q r s t u v", "x y", "X\ny", "É", "é"]))
-    found = near_duplicate_groups(documents(spark, rows)).collect()
+    texts = ["a b c d e f g", "A b c d e f g h", "p q r s t u", "p q r s t u v", "x y", "X\ny", "É", "é"]
+    found = near_duplicate_groups(documents(spark, list(enumerate(texts)))).collect()
     assert [row.component_id for row in sorted(found)] == [0, 0, 2, 3, 4, 4, 6, 7]
 
 

@@ -23,7 +23,7 @@ ROWS = [(i, prose(i, 40) + f" {INSULTS[i % 2]}" * (i % 5 == 0)) for i in range(3
 
 @pytest.fixture(scope="module")
 def labels(spark):
-    return to_spark(spark, doc_id=[*range(300), 0, 1, 2, None], toxic=[*(int(i % 5 == 0) for i in range(300)), 0, None, 9, 1])
+    return to_spark(spark, doc_id=[*range(300), 0, 1, 2, None], toxic=[*[1, 0, 0, 0, 0] * 60, 0, None, 9, 1])
 
 
 @pytest.fixture(scope="module")
