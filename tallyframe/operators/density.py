@@ -1,7 +1,6 @@
 """Gaussian kernel density curves, per group."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

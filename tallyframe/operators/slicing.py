@@ -5,7 +5,6 @@ become fixed cut points, and each row finds its slice by binary search. Because
 of the plan, every pass over the table, and every retried task, sees the same slices.
 """
 
-import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
