@@ -18,7 +18,7 @@ from tallyframe.llm.pseudonyms import pseudonymize
 from tallyframe.llm.quality import judge_quality
 from tallyframe.llm.ragged import unpack
 from tallyframe.llm.substrings import remove_repeated_passages
-from tallyframe.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from tallyframe.llm.tables import EMBEDDINGS, LABELS, PAGES, read_documents
 from tallyframe.llm.toxicity import fit_toxicity, score_toxicity
 from tallyframe.llm.urls import ALLOW, BLOCK, Rule, judge_pages
 from tallyframe.llm.vector_index import build_index
@@ -46,14 +46,14 @@ def _in_fold(fold: int, n_folds: int) -> Column:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language and its spans. A quarter, marked `held_out`, is never learned from."""
-    docs = DOCUMENTS.read(spark, data_dir).withColumn("held_out", _in_fold(2, 4))
+    docs = read_documents(spark, data_dir).withColumn("held_out", _in_fold(2, 4))
     identified = identify_languages(docs, fit_languages(docs.where("NOT held_out")))
     return identified.select("doc_id", "held_out", "lang_pred", "score", "spans")
 
 
 def document_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at 75% shared five-word shingles, and whether it is the one kept."""
-    return near_duplicate_groups(DOCUMENTS.read(spark, data_dir))
+    return near_duplicate_groups(read_documents(spark, data_dir))
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -65,7 +65,7 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 def document_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4,096 tokens."""
-    return packed_pieces(DOCUMENTS.read(spark, data_dir), tokenizer_dir).drop("tokens")
+    return packed_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("tokens")
 
 
 def pseudonym_key(spark: SparkSession) -> str:
@@ -78,26 +78,27 @@ def pseudonym_key(spark: SparkSession) -> str:
 
 def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with its personal data replaced by pseudonyms of the same format."""
-    return pseudonymize(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"), pseudonym_key(spark))
+    return pseudonymize(read_documents(spark, data_dir).select("doc_id", "text"), pseudonym_key(spark))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic. The labels of a fifth, marked `held_out`, are never learned from."""
-    docs, is_held_out = DOCUMENTS.read(spark, data_dir), _in_fold(0, 5)
+    docs, is_held_out = read_documents(spark, data_dir), _in_fold(0, 5)
     model = fit_toxicity(docs, LABELS.read(spark, data_dir).where(~is_held_out))
     return score_toxicity(docs, model).select("doc_id", is_held_out.alias("held_out"), "score", "predicted")
 
 
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word windows of earlier documents, with a digest of the rest."""
-    cut = remove_repeated_passages(DOCUMENTS.read(spark, data_dir))
+    cut = remove_repeated_passages(read_documents(spark, data_dir))
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors by cosine, among all, for each vector whose id is divisible by 50."""
-    vectors = EMBEDDINGS.read(spark, data_dir)
+    # Read with the stored schema, since vectors may come in single or double precision.
+    vectors = spark.read.parquet(EMBEDDINGS.path(data_dir))
     return build_index(vectors, N_NEIGHBORS).search(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), N_NEIGHBORS)
 
 
@@ -109,13 +110,13 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether they pass the base rules and are usual for its language and source."""
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return judge_quality(DOCUMENTS.read(spark, data_dir)).select(*leading, "distance")
+    return judge_quality(read_documents(spark, data_dir)).select(*leading, "distance")
 
 
 def document_token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-pair tokens, with digests of the ids and of the text that they decode to."""
     codec = BytePairCodec(spark, read_tokenizer(BYTE_PAIR_TOKENIZER, tokenizer_dir))
-    encoded = DOCUMENTS.read(spark, data_dir).select("doc_id", codec.encode("text").alias("tokens"))
+    encoded = read_documents(spark, data_dir).select("doc_id", codec.encode("text").alias("tokens"))
     return encoded.select(
         "doc_id",
         (F.octet_length("tokens") / TOKEN_TYPE.itemsize).cast("bigint").alias("n_tokens"),

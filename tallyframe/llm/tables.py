@@ -1,8 +1,24 @@
 """The corpus tables. A data folder holds each as `<name>.parquet`."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tallyframe.sources.tables import Table
+from tallyframe.storage import hadoop_location
 
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 PAGES = Table("pages", "page_id bigint, url string, html string")
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
+
+# Between these sizes, a table may be a single row group that is worth sharing out among the cores.
+SPREAD_BYTES = range(4 << 20, 64 << 20)
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. One file of moderate size is spread over all cores, as it would otherwise be one task's work."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    files, path = hadoop_location(spark, DOCUMENTS.path(data_dir))
+    status = files.getFileStatus(path)
+    if status.isFile() and status.getLen() in SPREAD_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs

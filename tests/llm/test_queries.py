@@ -5,6 +5,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyframe.equivalent_sql import equivalent_sql
 from tallyframe.llm import queries
+from tallyframe.llm.__main__ import main
 from tests.support import assert_same_rows, physical_plan, run_sql
 from tests.test_recovery import lose_executor_state
 
@@ -34,3 +35,8 @@ def test_no_step_runs_python_or_joins_all_pairs(spark, small_dir, monkeypatch, q
     before_every_write(monkeypatch, lambda df: plans.append(physical_plan(df)))
     plans.append(physical_plan(query(spark, small_dir)))
     assert not [step for step in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop") if step in "".join(plans)]
+
+
+def test_the_command_stores_the_whole_result(spark, small_dir, tmp_path):
+    main(["page_verdicts", small_dir, f"{tmp_path}/verdicts"])
+    assert spark.read.parquet(f"{tmp_path}/verdicts").count() == run_sql(small_dir, "FROM pages").num_rows
