@@ -19,6 +19,17 @@ Built = TypeVar("Built")
 
 # Working arrays are some tens of times larger than the text that they describe.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of `BATCH_BYTES`, unless the session names a size.
+
+    Both sides hold several copies of a batch, so Spark's default of 64 MB costs a task some hundreds.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def row_slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
@@ -32,6 +43,7 @@ def _bytes_before(values: pa.Array) -> np.ndarray:
 
 def map_slices(function: Callable[..., pa.Array], result_type: str, *columns: ColumnOrName) -> Column:
     """A column computed slice by slice from a string or binary column and any others. Only these cross to Python."""
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

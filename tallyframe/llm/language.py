@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import constant
 from tallyframe.functions.randomness import uniform
-from tallyframe.llm.batches import SLICE_BYTES, PerWorker, map_slices, readable, row_slices
+from tallyframe.llm.batches import SLICE_BYTES, PerWorker, map_slices, readable, row_slices, use_small_batches
 from tallyframe.llm.frames import with_fields
 from tallyframe.llm.ragged import lists, row_numbers, row_sums, structs
 from tallyframe.llm.subwords import Spellings, in_categories
@@ -147,6 +147,7 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 5_000, seed: int = 0
     Rows with a null `lang` are ignored, and repeated rows count each time. Tasks do the counting, and only the
     model's counts are collected. Without labelled rows the model knows no language.
     """
+    use_small_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang") != UNDETERMINED)
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
