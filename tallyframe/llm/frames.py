@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import attach, broadcast_if_small
+from tallyframe.operators.joins import MAX_BROADCAST_ROWS, attach, broadcast_if_small
 from tallyframe.storage import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -25,10 +25,16 @@ def store(df: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a narrow table with one row per key to rows in which any key may be very frequent."""
+def look_up(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, costly_rows: bool = False
+) -> DataFrame:
+    """Join a narrow table with one row per key to rows in which any key may be very frequent.
+
+    If that table is too large to broadcast, the rows are read three times, so `costly_rows` are stored first.
+    """
     lookup = store(lookup)
-    return attach(rows, lookup, on, lookup.count(), how)
+    n_keys = lookup.count()
+    return attach(store(rows) if costly_rows and n_keys > MAX_BROADCAST_ROWS else rows, lookup, on, n_keys, how)
 
 
 def sized(stored: DataFrame) -> DataFrame:

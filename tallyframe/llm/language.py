@@ -188,7 +188,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
     The score is that share of all letters, times the language's probability on those words. Only `text` is read.
     A null text, or one without letters, is `UNDETERMINED` with score 0. A text in none of the model's scripts gets
-    the most frequent language with score 0, and so does a tie between languages.
+    the most frequent language with score 0. A tie goes to the more frequent language.
     """
     shared = PerWorker(docs.sparkSession, lambda: model)
     # Scores take memory per word and language.
@@ -202,7 +202,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     return with_fields(docs, map_slices(label, result_type, readable("text")))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows whose `identify_languages` score is at least `min_score`, unchanged. Texts without letters go."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+    """The rows whose `identify_languages` score is at least `min_score`, unchanged.
+
+    By default one known language must hold half of a text. Texts without letters always go.
+    """
     identified = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
     return identified.where((F.col("score") >= min_score) & (F.col("lang_pred") != UNDETERMINED)).select("row.*")

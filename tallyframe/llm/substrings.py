@@ -69,7 +69,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     passages = texts.join(census.drop("crowded").hint("merge"), ["doc_id", "version"], "left").mapInArrow(
         partial(_shared_passages, window=window), _PASSAGE
     )
-    passages = look_up(passages, spreads, ["anchor"], "left").fillna({"spread": 1})
+    passages = look_up(passages, spreads, ["anchor"], "left", costly_rows=True).fillna({"spread": 1})
 
     # A spread anchor's shards each miss matches that lie in the others. What stays unmatched there is, per shard,
     # one document's copy of each window. These windows meet in ever fewer shards, until one shard sees all.
