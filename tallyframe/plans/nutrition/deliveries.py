@@ -21,10 +21,11 @@ from tallyframe.sources.tables import (
     SchemaMismatch,
 )
 from tallyframe.sources.versions import VersionedTables
-from tallyframe.storage import materialize, new_folder
+from tallyframe.storage import materialize, new_folder, scratch_space
 
 HEADER_LINE_NO = 1
 MERGE_BATCHES = 3
+MAX_FILE_LIST_PARTS = 50
 
 
 def read_district_sheets(spark: SparkSession, path: str, *, line_breaks: bool = False) -> DataFrame:
@@ -122,6 +123,7 @@ class StuntingSummary:
         """Merge in the lines of whole files, passing over files merged before. Returns the number of new files."""
         if self._tables.next_version == 0:
             raise RuntimeError("Start the summary before merging deliveries into it.")
+        self._tables.compact("files", MAX_FILE_LIST_PARTS)
         n_merged = self._tables.note["n_files"]
         merged = broadcast_if_small(self._tables.appended("files"), n_merged)
         new_files = materialize(lines.select("file_name").distinct().join(merged, "file_name", "left_anti"))
@@ -159,5 +161,6 @@ def survey_delivery_merge(
     lines = SURVEY_CSV_LINES.read(spark, data_dir)
     batch_of_file = F.pmod(F.xxhash64("file_name"), F.lit(n_batches))
     for batch in range(n_batches):
-        summary.merge(lines.where(batch_of_file == batch))
+        with scratch_space(spark):
+            summary.merge(lines.where(batch_of_file == batch))
     return summary.means()

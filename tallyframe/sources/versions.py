@@ -45,7 +45,23 @@ class VersionedTables:
 
     def appended(self, table: str) -> DataFrame | None:
         """What all versions wrote to a table that each version adds to; None before the first."""
-        return self._read(table, self._commits)
+        return self._read(table, self._appended_parts(table))
+
+    def compact(self, table: str, max_parts: int = 1) -> None:
+        """Rewrite a table that each version adds to as one part, if it has more than `max_parts`.
+
+        Later reads skip the parts before it, which may then be removed.
+        """
+        if len(self._appended_parts(table)) > max_parts:
+            name = f"{self._commits[-1]}-{uuid.uuid4().hex}"
+            self.appended(table).write.parquet(self._part(table, name))
+            self._write_marker(f"compacted.{table}.{name}", {})
+
+    def _appended_parts(self, table: str) -> list[str]:
+        found = self._files.globStatus(self._marker_path(f"compacted.{table}.*")) or []
+        # A compacted part is named after the last commit that it holds, so it sorts between that and the next.
+        latest = sorted(status.getPath().getName().rpartition(".")[2] for status in found)[-1:]
+        return latest + [commit for commit in self._commits if [commit] > latest]
 
     def commit(self, tables: Mapping[str, DataFrame], *, note: Any = None, version: int | None = None) -> None:
         """Write the tables and the note as the next version, or as the given later one."""

@@ -72,6 +72,16 @@ def test_tables_change_together_or_not_at_all(spark, tmp_path):
         tables.commit({}, version=10)
 
 
+def test_a_compacted_table_keeps_its_rows_in_fewer_parts(spark, tmp_path):
+    tables = VersionedTables(spark, str(tmp_path))
+    for version in range(4):
+        tables.commit({"log": spark.range(version, version + 1)})
+        tables.compact("log", max_parts=2)
+    log = VersionedTables(spark, str(tmp_path)).appended("log")
+    assert sorted(row.id for row in log.collect()) == [0, 1, 2, 3]
+    assert len(set(map(os.path.dirname, log.inputFiles()))) == 2
+
+
 def is_stored(df):
     return all(os.path.exists(path.removeprefix("file://")) for path in df.inputFiles())
 
