@@ -5,8 +5,10 @@
    a text travels once to its near copies and not once per band.
 3. A circle is one tile, which a task links completely. A large circle is cut into tiles that each hold the leader,
    which connects a family of near copies in linear time.
-4. Buckets of large circles may then still span several groups. Their documents outside the largest group are
-   compared with all others, block against block, so no link is lost however large a bucket is.
+4. Buckets of large circles may then still span several groups. Counting shows which of their documents have too
+   many shingles of their own to be linked with any other, as pages that only share boilerplate do.
+5. Of the rest, those outside the largest group meet all others, block against block. So no link is lost, however
+   large a bucket is.
 """
 
 from functools import partial
@@ -23,9 +25,11 @@ from tallyframe.llm.minhash import MinHash, ShingleSets
 from tallyframe.llm.ragged import runs, structs
 from tallyframe.storage import keeps_only_result
 
-# The text in one block of a circle. Every document counts as at least 1/BLOCK_DOCUMENTS of that.
+# The most text in one block of a circle. Every document counts as at least 1/BLOCK_DOCUMENTS of that.
 BLOCK_BYTES = 3 << 20
 BLOCK_DOCUMENTS = 1_500
+# Blocks start so many times smaller and grow only once there are so many, which spreads a circle over tasks.
+FIRST_BLOCKS = 16
 
 
 @keeps_only_result
@@ -38,7 +42,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     """
     sketch_type = "n_shingles bigint, digest binary, buckets array<bigint>"
     sketch = map_slices(partial(_sketch, minhash=minhash), sketch_type, readable("text"))
-    weight = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_DOCUMENTS))
+    weight = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_DOCUMENTS)).cast("bigint")
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketches = store(docs.select("doc_id", weight.alias("weight"), sketch.alias("s")).select("doc_id", "weight", "s.*"))
 
@@ -54,8 +58,10 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     links = store(_link_tiles(docs, _leader_tiles(look_up(circles, large, ["leader"], "left")), minhash))
     groups = connected_components(links.union(linkable.select("doc_id", "original")))
     if large.count():
-        tiles = _remaining_tiles(look_up(members, large, ["leader"], "left_semi"), groups)
-        groups = connected_components(groups.union(store(_link_tiles(docs, tiles, minhash))))
+        unsettled = _unsettled_circles(look_up(members, large, ["leader"], "left_semi"), groups)
+        if unsettled.count():
+            tiles = _remaining_tiles(store(_within_reach(docs, unsettled, minhash)))
+            groups = connected_components(groups.union(store(_link_tiles(docs, tiles, minhash))))
 
     grouped = _with_group(sketches, groups)
     return grouped.select(
@@ -89,7 +95,8 @@ def _leaders(rows: DataFrame, key: str) -> DataFrame:
 
 def _n_blocks(weight: Column) -> Column:
     """An aggregate: the blocks that documents of these weights need, and no more than one for each."""
-    return F.least(F.ceil(F.sum(weight) / BLOCK_BYTES), F.count(weight))
+    n_full = F.sum(weight) / BLOCK_BYTES
+    return F.least(F.ceil(F.greatest(n_full, F.least(n_full, F.lit(1)) * FIRST_BLOCKS)), F.count(weight))
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -106,13 +113,40 @@ def _leader_tiles(circles: DataFrame) -> DataFrame:
     return seated.select(F.xxhash64("leader", "block").alias("key"), "doc_id", F.col("doc_id").alias("group"))
 
 
-def _remaining_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Tiles of two blocks each, in which all documents meet that share a bucket but not yet a group."""
+def _unsettled_circles(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that span several groups. All such buckets with the same least group form a `circle`."""
     members = store(_with_group(members, groups))
     spans = members.groupBy("bucket").agg(F.min("group").alias("circle"), F.max("group").alias("last"))
     unsettled = look_up(members, spans.where("circle < last").drop("last"), ["bucket"])
-    circles = store(unsettled.groupBy("circle", "doc_id", "group").agg(F.max("weight").alias("weight")))
+    return store(unsettled.groupBy("circle", "doc_id", "group").agg(F.max("weight").alias("weight")))
 
+
+def _within_reach(docs: DataFrame, circles: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that could still reach the threshold, given the shingles that no other member of the circle has."""
+
+    def shingle_lists(texts: pa.Array) -> pa.Array:
+        sets = ShingleSets.of(texts, minhash.shingle_words)
+        return pa.ListArray.from_arrays(sets.bounds, sets.hashes.view(np.int64))
+
+    shingles = map_slices(shingle_lists, "array<bigint>", readable("text")).alias("shingles")
+    own = F.xxhash64("doc_id", "text").alias("own")
+    texts = docs.join(sized(circles), "doc_id").select("circle", "doc_id", own, shingles)
+    # Every text gets one more shingle that is surely its own, so that none is missing from the count.
+    marked = F.explode(F.array_append("shingles", F.col("own"))).alias("shingle")
+    held = texts.select("circle", "doc_id", "own", F.size("shingles").alias("n"), marked).groupBy("circle", "shingle")
+    holders = held.agg(*(F.min(name).alias(name) for name in ("doc_id", "own", "n")), F.max("own").alias("last"))
+    counts = store(holders.where("own = last").groupBy("circle", "doc_id", "own", "n").count())
+
+    # At best, a partner holds all of the shared shingles, and is no larger than it has to be.
+    n, shared = F.col("n").cast("bigint"), F.col("n") - F.col("count") + 1
+    hopeful = counts.where(minhash.reaches_threshold(shared, n + shared))
+    hopeful = look_up(hopeful, hopeful.groupBy("circle").agg(F.min("n").alias("least_n")), ["circle"])
+    reaching = hopeful.where(minhash.reaches_threshold(shared, n + F.greatest(shared, "least_n")))
+    return circles.join(reaching, ["circle", "doc_id"], "left_semi")
+
+
+def _remaining_tiles(circles: DataFrame) -> DataFrame:
+    """Tiles of two blocks each, in which all members of a circle meet that are not yet in one group."""
     weights = circles.groupBy("circle", "group").agg(F.sum("weight").alias("weight"))
     largest = weights.groupBy("circle").agg(F.max(F.struct("weight", "group"))["group"].alias("largest"))
     circles = look_up(circles, largest, ["circle"])
