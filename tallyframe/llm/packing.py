@@ -24,7 +24,7 @@ SHARD_DOCUMENTS = 2_048
 # No document is cut to fill a gap below this share of a sequence.
 MIN_GAP_SHARE = 1 / 128
 
-_PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, tokens binary"
+_PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
 
 
 def tokenize(docs: DataFrame, definition: str, end_token: int) -> DataFrame:
@@ -67,7 +67,10 @@ def pack_sequences(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, seed: int =
     n_shards = docs.count() // SHARD_DOCUMENTS + 1
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("tokens", F.lit(b"")).alias("tokens"))
     drawn = rows.withColumn("draw", random_key(seed, "packing", "doc_id", "tokens"))
-    sharded = drawn.withColumn("shard", F.pmod("draw", F.lit(n_shards))).repartition("shard")
+    # Dealt out in turn, as hashing a few shards would load the partitions unevenly.
+    n_partitions = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shard = F.pmod("draw", F.lit(n_shards)).cast("int")
+    sharded = drawn.withColumn("shard", shard).repartitionById(n_partitions, "shard")
     ordered = sharded.sortWithinPartitions("shard", "draw", "doc_id").drop("draw")
     return ordered.mapInArrow(partial(_pack_shards, capacity=capacity), _PIECE)
 
