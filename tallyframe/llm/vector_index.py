@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 MAX_LISTS = 2_048
 # The rows of a block of vectors or queries. A pair of blocks sets the memory of a task.
 BLOCK_ROWS = 1_024
+# The blocks of a list stand on shelves of about so many rows, and a block of queries is sent once to each shelf.
+SHELF_ROWS = 16_384
 KMEANS_STEPS = 8
 SIGNIFICANCE = 1e-3
 
@@ -163,8 +165,10 @@ def _list_sizes(rows: DataFrame, size: Column, n_lists: int) -> np.ndarray:
     return np.array([sizes.get(list_id, 0) for list_id in range(n_lists)])
 
 
-def _n_parts(list_sizes: np.ndarray) -> Column:
-    return constant((-(-list_sizes // BLOCK_ROWS)).tolist(), "array<int>")[F.col("list_id")]
+def _n_parts(list_sizes: np.ndarray, most_rows: int) -> Column:
+    """Into how many parts a row's list is cut, so that none exceeds `most_rows` or twice the mean list."""
+    part_rows = min(most_rows, 2 * math.ceil(list_sizes.mean()))
+    return constant((-(-list_sizes // part_rows)).tolist(), "array<int>")[F.col("list_id")]
 
 
 @keeps_only_result
@@ -181,8 +185,10 @@ def _list_blocks(vectors: DataFrame, geometry: Geometry) -> DataFrame:
         return pa.table(block).append_column("list_id", rows["list_id"][:1]).append_column("part", rows["part"][:1])
 
     listed = store(_one_per_id(vectors).withColumn("list_id", F.arrow_udf(nearest_list, "bigint")("vector")))
-    part = F.pmod(F.hash("vec_id"), _n_parts(_list_sizes(listed, F.lit(1), len(geometry.centroids))))
-    return listed.withColumn("part", part).groupBy("list_id", "part").applyInArrow(as_block, _BLOCK)
+    list_sizes = _list_sizes(listed, F.lit(1), len(geometry.centroids))
+    parted = listed.withColumn("part", F.pmod(F.hash("vec_id"), _n_parts(list_sizes, BLOCK_ROWS)))
+    blocks = parted.groupBy("list_id", "part").applyInArrow(as_block, _BLOCK)
+    return blocks.withColumn("shelf", F.col("part") % _n_parts(list_sizes, SHELF_ROWS))
 
 
 @keeps_only_result
@@ -196,7 +202,7 @@ def _search(queries: DataFrame, index: VectorIndex, k: int, significance: float)
 
     def wave(with_radius: DataFrame, ranks: slice) -> DataFrame:
         probes = _probes(with_radius, shared, index.list_sizes, index.n_probes, k, ranks)
-        return probes.join(index.blocks.hint("merge"), ["list_id", "part"]).mapInArrow(scan_tiles, _HIT)
+        return probes.join(index.blocks.hint("merge"), ["list_id", "shelf"]).mapInArrow(scan_tiles, _HIT)
 
     n_first = index.n_probes // 16 + 1
     first = store(_best(wave(queries.withColumn("radius", F.lit(math.inf)), slice(n_first)), k))
@@ -208,7 +214,7 @@ def _search(queries: DataFrame, index: VectorIndex, k: int, significance: float)
 def _probes(
     queries: DataFrame, geometry: PerWorker[Geometry], list_sizes: np.ndarray, n_probes: int, k: int, ranks: slice
 ) -> DataFrame:
-    """Per block of queries and part of a list, those queries which probe that list at one of these ranks."""
+    """Per block of queries and shelf of a list, those queries which probe that list at one of these ranks."""
 
     def by_list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in batches:
@@ -222,7 +228,7 @@ def _probes(
                 yield _one_row(list_id=list_id, query_ids=ids[rows], queries=units[rows].tobytes(), radii=radii[rows])
 
     probes = queries.groupBy("block").applyInArrow(by_list, _PROBE)
-    return probes.withColumn("part", F.explode(F.sequence(F.lit(0), _n_parts(list_sizes) - 1)))
+    return probes.withColumn("shelf", F.explode(F.sequence(F.lit(0), _n_parts(list_sizes, SHELF_ROWS) - 1)))
 
 
 def _scan_tiles(
