@@ -37,7 +37,8 @@ class BytePairCodec:
     """Column functions for a byte-level BPE tokenizer, given as the JSON of the `tokenizers` library.
 
     Tokens are one binary per text, of little-endian unsigned 32-bit ids. Null counts as empty in both directions.
-    Each row is coded on its own, so repeated rows get equal results, and no row is shuffled.
+    Each text is coded whole and on its own, so repeated rows get equal results, no row is shuffled, and other columns
+    play no part.
     """
 
     def __init__(self, spark: SparkSession, definition: str):

@@ -189,6 +189,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     The score is that share of all letters, times the language's probability on those words. Only `text` is read.
     A null text, or one without letters, is `UNDETERMINED` with score 0. A text in none of the model's scripts gets
     the most frequent language with score 0. A tie goes to the more frequent language.
+
+    Long texts are read whole, and repeated rows get equal results. Other columns stay, but for any that is named like
+    a result. An empty table gives no rows.
     """
     shared = PerWorker(docs.sparkSession, lambda: model)
     # Scores take memory per word and language.
@@ -205,7 +208,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows whose `identify_languages` score is at least `min_score`, unchanged.
 
-    By default one known language must hold half of a text. Texts without letters always go.
+    By default one known language must hold half of a text. Texts without letters always go. A model that knows no
+    language rejects no others.
     """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
     return identified.where((F.col("score") >= min_score) & (F.col("lang_pred") != UNDETERMINED)).select("row.*")

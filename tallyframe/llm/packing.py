@@ -60,7 +60,8 @@ def pack_sequences(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, seed: int =
 
     Shards are drawn by a hash of each row, so sources mix, no key or group of copies makes a shard large, and the
     result does not depend on the partitioning. Every row is packed, also if it is repeated or has no id. A row with
-    null or no tokens has no pieces.
+    null or no tokens has no pieces, nor has an empty table. Among equally good places the fullest sequence wins. Other
+    columns are ignored.
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token.")

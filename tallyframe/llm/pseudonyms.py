@@ -23,7 +23,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
     Adds `kinds`, which names each replaced value's kind in order, and their number `n_replaced`. A pseudonym is as
     long as its value and passes the same checks. What fails its checksum, range or calendar is left alone, as is
-    all other text. Null stays null. Rows are treated one by one, so equal rows get equal results.
+    all other text. Null and empty texts stay as they are, and long ones are searched whole.
+
+    Repeated rows get equal results. Other columns stay, but for any that is named like a result. An empty table gives
+    no rows.
     """
     return with_fields(docs, _permuted_text(F.col("text"), key, inverse=False))
 

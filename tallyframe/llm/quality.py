@@ -34,6 +34,9 @@ def judge_quality(docs: DataFrame, false_alarm_rate: float = 1e-6, min_group_siz
     The estimates use all documents that pass the base rules. Equal statistics count once per group, so that copies
     cannot become its norm. Null is a language or source like any other. A group with fewer than `min_group_size`
     distinct documents is judged by the estimate for the whole corpus.
+
+    Long texts are counted whole, and repeated rows each get a row. Other columns are ignored. An empty table gives no
+    rows.
     """
     stored = store(docs.select("doc_id", "lang", "source", text_statistics(F.col("text")).alias("statistics")))
     counted = stored.select("doc_id", "lang", "source", "statistics.*")

@@ -40,7 +40,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     first occurrence stays. What is left keeps its white space; a text that is repeated as a whole becomes empty.
 
     Null, empty and short texts are returned as they are. Repeats within a text, or among rows of the same id, do
-    not count. A row without an id is neither earlier nor later than any other.
+    not count. A row without an id is neither earlier nor later than any other. Long texts are searched whole.
+    Other columns stay, but for any that is named like a result. An empty table gives no rows.
     """
     spans = repeated_spans(docs, window)
     name = free_name(docs, "repeats")

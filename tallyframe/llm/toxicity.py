@@ -35,7 +35,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     """Add `score`, the probability that `text` is toxic, and `predicted`, which is 1 from `THRESHOLD` on, else 0.
 
-    Equal texts get equal scores. A null or empty text gets that of a text in which nothing tells either way.
+    Equal texts get equal scores. A null or empty text gets that of a text in which nothing tells either way, and a
+    long one is averaged over all its words. Other columns stay, but for any that is named like a result. An empty
+    table gives no rows.
     """
     shared = PerWorker(docs.sparkSession, lambda: model)
     score = map_slices(lambda texts: shared.get().probabilities(texts)[:, 1], "double", readable("text"))

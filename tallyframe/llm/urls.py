@@ -41,8 +41,8 @@ def judge_pages(
     any size; by default they are the hosts of whose pages the rules allow, or block, more than half. Rules are tried
     one by one, so long lists of whole hosts belong in `seeds`.
 
-    A null url, or one without `://`, has an empty host and path and is allowed. Null html has no links. Repeated
-    rows are each judged, and further columns are ignored.
+    A null url, or one without `://`, has an empty host and path and is allowed. Null html has no links, and long
+    html is searched whole. Repeated rows are each judged, other columns are ignored, and an empty table gives no rows.
     """
     addresses = pages.select("page_id", _host("url").alias("host"), _address_part("url", 2).alias("path"))
     ruled = addresses.withColumn("fit", _fitting_rule(rules)).select(*addresses.columns, "fit.rule", "fit.verdict")

@@ -101,8 +101,8 @@ def build_index(
     `n_trial_queries` rows, among all rows, then show how many lists must be probed to reach `target_recall`.
 
     Rows without an id take no part, nor do vectors that are null or zero, hold a null or a non-finite number, or
-    differ from the most common length. Of rows that share an id, the vector that sorts first counts. An index
-    without rows finds nothing.
+    differ from the most common length. Of rows that share an id, the vector that sorts first counts. Other columns
+    are ignored. An index without rows finds nothing.
     """
     spark, usable = vectors.sparkSession, _usable(vectors)
     commonest = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tallyframe.llm.tables import DOCUMENTS
 from tallyframe.sources.versions import VersionedTables
-from tests.llm.corpora import ODD_DOCS, altered, documents, prose, with_clashes
+from tests.llm.corpora import ODD_DOCS, altered, documents, odd_documents, prose, with_clashes
 from tests.llm.test_packing import library_tokens
 
 PASSAGE = prose("passage", 60)
@@ -40,6 +40,19 @@ def test_every_stage_takes_effect_and_a_second_run_only_reads(spark, tmp_path, m
         assert b"".join(piece.tokens for piece in reread if piece.doc_id == doc_id) == ids.tobytes()
 
 
+@pytest.mark.parametrize(
+    ("stage", "n_rows"),
+    [("language_id", 12), ("minhash_near_dedup", 12), ("substring_dedup", 16), ("pii", 16), ("packing", 16)],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, n_rows):
+    documents(spark, PLANTED).write.parquet(DOCUMENTS.path(str(tmp_path)))
+    result = dict(corpus_pipeline.STAGES)[stage](spark, odd_documents(spark), str(tmp_path))
+    if stage == "packing":
+        assert result.where("start = 0").count() == n_rows
+    else:
+        assert result.columns == DOCUMENTS.names and len(result.collect()) == n_rows
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "none identified"])
 def test_no_documents_give_no_pieces(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(DOCUMENTS.path(str(tmp_path)))
