@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns of the `documents` table and drop any others. Null and letterless texts go in the first stage,
-repeated rows in the second; nulls in other columns are carried along, and no documents give no pieces.
+return the columns of the `documents` table. In every stage, other columns are dropped whatever their names, long
+texts are processed whole, nulls in `lang`, `source` and `n_chars` are carried along, and no rows give no rows.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -24,29 +24,44 @@ from tallyframe.storage import new_folder, scratch_space
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages which the corpus is labelled with."""
+    """Drop the documents that are not clearly in one of the languages which the corpus is labelled with.
+
+    Null, empty and letterless texts go. Repeated rows stay or go together, and the id plays no part.
+    """
     return keep_identified(docs.select(*DOCUMENTS.names), fit_languages(DOCUMENTS.read(spark, sf_dir)))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Of rows that share an id, one stays. Null and empty texts, and rows without an id, are copies of nothing.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENTS.names))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 13 words or more that an earlier document holds. `n_chars` follows, and every row stays."""
+    """Cut passages of 13 words or more that an earlier document holds. `n_chars` follows, and every row stays.
+
+    Null and empty texts, and rows without an id, are unchanged. Rows that share an id are not earlier than each other.
+    """
     cut = remove_repeated_passages(docs.select(*DOCUMENTS.names))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", n_chars).select(*DOCUMENTS.names)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms of the same length, under the session's key."""
+    """Replace personal data by pseudonyms of the same length, under the session's key.
+
+    Every row stays, repeated ones and those without an id too. Null and empty texts are unchanged.
+    """
     return pseudonymize(docs.select(*DOCUMENTS.names), pseudonym_key(spark)).select(*DOCUMENTS.names)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and return them as pieces of sequences of 4,096 tokens."""
+    """Tokenize the documents, and return them as pieces of sequences of 4,096 tokens.
+
+    Every row is packed, repeated ones and those without an id too. A null or empty text is the end token alone.
+    """
     return packed_pieces(docs.select("doc_id", "text"))
 
 
