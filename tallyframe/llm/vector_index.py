@@ -28,8 +28,9 @@ from tallyframe.storage import inline_table, keeps_only_result, scratch_space
 log = logging.getLogger(__name__)
 
 MAX_LISTS = 2_048
-# The rows of a block of vectors or queries. A pair of blocks sets the memory of a task.
+# The most rows and numbers in a block of vectors or queries. A pair of blocks sets the memory of a task.
 BLOCK_ROWS = 1_024
+BLOCK_VALUES = 1 << 16
 # The blocks of a list stand on shelves of about so many rows, and a block of queries is sent once to each shelf.
 SHELF_ROWS = 16_384
 KMEANS_STEPS = 8
@@ -47,6 +48,10 @@ class Geometry:
     centroids: np.ndarray
     rotation: Rotation
 
+    @property
+    def block_rows(self) -> int:
+        return min(BLOCK_ROWS, math.ceil(BLOCK_VALUES / self.centroids.shape[1]))
+
     def lists_by_nearness(self, units: np.ndarray) -> np.ndarray:
         return np.argsort(-units @ self.centroids.T, axis=1, kind="stable")
 
@@ -186,7 +191,7 @@ def _list_blocks(vectors: DataFrame, geometry: Geometry) -> DataFrame:
 
     listed = store(_one_per_id(vectors).withColumn("list_id", F.arrow_udf(nearest_list, "bigint")("vector")))
     list_sizes = _list_sizes(listed, F.lit(1), len(geometry.centroids))
-    parted = listed.withColumn("part", F.pmod(F.hash("vec_id"), _n_parts(list_sizes, BLOCK_ROWS)))
+    parted = listed.withColumn("part", F.pmod(F.hash("vec_id"), _n_parts(list_sizes, geometry.block_rows)))
     blocks = parted.groupBy("list_id", "part").applyInArrow(as_block, _BLOCK)
     return blocks.withColumn("shelf", F.col("part") % _n_parts(list_sizes, SHELF_ROWS))
 
@@ -198,7 +203,8 @@ def _search(queries: DataFrame, index: VectorIndex, k: int, significance: float)
     shared = PerWorker(queries.sparkSession, lambda: geometry)
     scan_tiles = partial(_scan_tiles, geometry=shared, k=k, share_limits=geometry.rotation.share_limits(significance))
     queries = store(_one_per_id(queries).withColumnRenamed("vec_id", "query_id"))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(queries.count() // BLOCK_ROWS + 1)))
+    n_blocks = queries.count() // geometry.block_rows + 1
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
 
     def wave(with_radius: DataFrame, ranks: slice) -> DataFrame:
         probes = _probes(with_radius, shared, index.list_sizes, index.n_probes, k, ranks)
