@@ -5,10 +5,10 @@
    a text travels once to its near copies and not once per band.
 3. A circle is one tile, which a task links completely. A large circle is cut into tiles that each hold the leader,
    which connects a family of near copies in linear time.
-4. Buckets of large circles may then still span several groups. Counting shows which of their documents have too
-   many shingles of their own to be linked with any other, as pages that only share boilerplate do.
-5. Of the rest, those outside the largest group meet all others, block against block. So no link is lost, however
-   large a bucket is.
+4. Buckets of large circles may then still span several groups. Their documents outside the largest group meet all
+   others, block against block. So no link is lost, however large a bucket is.
+5. With more than a block of such outsiders that would take quadratic time. So counting first rules out those with
+   too many shingles of their own to be linked with any other, such as pages that only share boilerplate.
 """
 
 from functools import partial
@@ -28,7 +28,7 @@ from tallyframe.storage import keeps_only_result
 # The most text in one block of a circle. Every document counts as at least 1/BLOCK_DOCUMENTS of that.
 BLOCK_BYTES = 3 << 20
 BLOCK_DOCUMENTS = 1_500
-# Blocks start so many times smaller and grow only once there are so many, which spreads a circle over tasks.
+# A circle is cut into so many blocks before they reach that size, so that several tasks share it.
 FIRST_BLOCKS = 16
 
 
@@ -38,7 +38,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
     A to Z are lower-cased. A text of fewer words than a shingle has its whole sequence as the only shingle. Null
     and blank texts have none and are linked with nothing, like rows without an id; all these are kept. Rows that
-    share an id are one document, which has the links of all its texts.
+    share an id are one document, which has the links of all its texts. Long texts are shingled whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     sketch_type = "n_shingles bigint, digest binary, buckets array<bigint>"
     sketch = map_slices(partial(_sketch, minhash=minhash), sketch_type, readable("text"))
@@ -60,7 +61,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     if large.count():
         unsettled = _unsettled_circles(look_up(members, large, ["leader"], "left_semi"), groups)
         if unsettled.count():
-            tiles = _remaining_tiles(store(_within_reach(docs, unsettled, minhash)))
+            tiles = _remaining_tiles(_thinned(docs, unsettled, minhash))
             groups = connected_components(groups.union(store(_link_tiles(docs, tiles, minhash))))
 
     grouped = _with_group(sketches, groups)
@@ -72,7 +73,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Keep the row with the least id of each group of `near_duplicate_groups`, with all its columns.
 
-    Of rows that share that id, the one whose text sorts first stays. Rows without an id all stay.
+    Of rows that share that id, the one whose text sorts first stays. Rows without an id, or without words, all stay.
     """
     copies = near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id")
     originals = docs.where("doc_id IS NOT NULL").join(copies.hint("merge"), "doc_id", "left_anti")
@@ -94,9 +95,9 @@ def _leaders(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _n_blocks(weight: Column) -> Column:
-    """An aggregate: the blocks that documents of these weights need, and no more than one for each."""
-    n_full = F.sum(weight) / BLOCK_BYTES
-    return F.least(F.ceil(F.greatest(n_full, F.least(n_full, F.lit(1)) * FIRST_BLOCKS)), F.count(weight))
+    """An aggregate over a circle: the blocks that its documents of these weights need, and at most one for each."""
+    block_bytes = F.least(F.greatest(F.sum("weight"), F.lit(BLOCK_BYTES)) / FIRST_BLOCKS, F.lit(BLOCK_BYTES))
+    return F.least(F.ceil(F.sum(weight) / block_bytes), F.count(weight))
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -118,7 +119,20 @@ def _unsettled_circles(members: DataFrame, groups: DataFrame) -> DataFrame:
     members = store(_with_group(members, groups))
     spans = members.groupBy("bucket").agg(F.min("group").alias("circle"), F.max("group").alias("last"))
     unsettled = look_up(members, spans.where("circle < last").drop("last"), ["bucket"])
-    return store(unsettled.groupBy("circle", "doc_id", "group").agg(F.max("weight").alias("weight")))
+    circles = store(unsettled.groupBy("circle", "doc_id", "group").agg(F.max("weight").alias("weight")))
+    weights = circles.groupBy("circle", "group").agg(F.sum("weight").alias("weight"))
+    largest = weights.groupBy("circle").agg(F.max(F.struct("weight", "group"))["group"].alias("largest"))
+    return look_up(circles, largest, ["circle"]).withColumn("is_outside", F.col("group") != F.col("largest"))
+
+
+def _thinned(docs: DataFrame, circles: DataFrame, minhash: MinHash) -> DataFrame:
+    """Of circles with more than a block of outsiders, keep only the members that are `_within_reach`."""
+    outsiders = circles.where("is_outside").groupBy("circle").agg(F.sum("weight").alias("weight"))
+    crowded = store(outsiders.where(F.col("weight") > BLOCK_BYTES).select("circle"))
+    if not crowded.count():
+        return circles
+    reaching = _within_reach(docs, store(look_up(circles, crowded, ["circle"])), minhash)
+    return store(reaching.unionByName(look_up(circles, crowded, ["circle"], "left_anti")))
 
 
 def _within_reach(docs: DataFrame, circles: DataFrame, minhash: MinHash) -> DataFrame:
@@ -147,10 +161,7 @@ def _within_reach(docs: DataFrame, circles: DataFrame, minhash: MinHash) -> Data
 
 def _remaining_tiles(circles: DataFrame) -> DataFrame:
     """Tiles of two blocks each, in which all members of a circle meet that are not yet in one group."""
-    weights = circles.groupBy("circle", "group").agg(F.sum("weight").alias("weight"))
-    largest = weights.groupBy("circle").agg(F.max(F.struct("weight", "group"))["group"].alias("largest"))
-    circles = look_up(circles, largest, ["circle"])
-    is_outside = F.col("group") != F.col("largest")
+    is_outside = F.col("is_outside")
     block_counts = circles.groupBy("circle").agg(
         _n_blocks(F.when(is_outside, F.col("weight"))).alias("n_outer"),
         _n_blocks(F.when(~is_outside, F.col("weight"))).alias("n_inner"),
@@ -159,7 +170,7 @@ def _remaining_tiles(circles: DataFrame) -> DataFrame:
     # The outer blocks come first and meet every block. The inner ones need not meet each other.
     block = F.when(is_outside, F.pmod(draw, n_outer)).otherwise(n_outer + F.pmod(draw, n_inner))
     partners = F.sequence(F.lit(0), F.when(is_outside, n_outer + n_inner).otherwise(n_outer) - 1)
-    seated = look_up(circles, block_counts, ["circle"]).withColumn("partner", F.explode(partners))
+    seated = look_up(circles, block_counts.where("n_outer > 0"), ["circle"]).withColumn("partner", F.explode(partners))
     key = F.xxhash64("circle", F.least(block, "partner"), F.greatest(block, "partner"))
     return seated.select(key.alias("key"), "doc_id", "group")
 

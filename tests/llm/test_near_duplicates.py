@@ -59,12 +59,19 @@ def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark):
     assert [row.component_id for row in sorted(found)] == [0, 0, 2, 3, 4, 4, 6, 7]
 
 
-@pytest.mark.parametrize("block_documents", [10_000, 8], ids=["one tile per circle", "large circles"])
+@pytest.mark.parametrize("block_documents", [10_000, 500, 8], ids=["small circles", "few outsiders", "many outsiders"])
 def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, block_documents):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", block_documents)
     assert in_any_order(near_duplicate_groups(documents(spark, families())).collect()) == expected_groups(families())
 
 
+def test_counting_rules_out_documents_that_only_share_boilerplate(spark):
+    rows = [(i, f"{prose('boilerplate', 50)} {prose(max(i, 1), 12)}") for i in range(30)]
+    circle = spark.range(30).selectExpr("0 AS circle", "id AS doc_id")
+    reaching = near_duplicates._within_reach(documents(spark, rows), circle, MinHash())
+    assert sorted(row.doc_id for row in reaching.collect()) == [0, 1]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_without_any_broadcast_of_whole_lookups(spark):
     assert in_any_order(near_duplicate_groups(odd_documents(spark)).collect()) == expected_groups(ODD_DOCS)
