@@ -11,5 +11,7 @@ from importlib.resources import files
 
 def equivalent_sql(query: Callable) -> str | None:
     """The SQL that returns the same rows as the query, or None if it has none."""
-    statement = files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"
+    if not (package := inspect.getmodule(query).__package__):
+        return None
+    statement = files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
