@@ -7,7 +7,7 @@ No step gathers a node's neighbours: their minimum is an aggregate, which is joi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.frames import look_up, store
+from tallyframe.llm.frames import look_up, store_narrow
 from tallyframe.storage import keeps_only_result
 
 
@@ -20,9 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = (links[position] for position in range(2))
     ordered = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = store(ordered.distinct())
+    edges = store_narrow(ordered.distinct())
     while not _are_stars(edges):
-        edges = store(_small_star(store(_large_star(edges))))
+        edges = store_narrow(_small_star(store_narrow(_large_star(edges))))
     return edges
 
 

@@ -9,6 +9,7 @@ from tallyframe.operators.joins import MAX_BROADCAST_ROWS, attach, broadcast_if_
 from tallyframe.storage import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FILES_PER_CORE = 4
 
 
 def store(df: DataFrame) -> DataFrame:
@@ -25,6 +26,11 @@ def store(df: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def store_narrow(df: DataFrame) -> DataFrame:
+    """`store` for ids and counts, which would otherwise leave a tiny file for each shuffle partition."""
+    return store(df.coalesce(FILES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism))
+
+
 def look_up(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, costly_rows: bool = False
 ) -> DataFrame:
@@ -32,7 +38,7 @@ def look_up(
 
     If that table is too large to broadcast, the rows are read three times, so `costly_rows` are stored first.
     """
-    lookup = store(lookup)
+    lookup = store_narrow(lookup)
     n_keys = lookup.count()
     return attach(store(rows) if costly_rows and n_keys > MAX_BROADCAST_ROWS else rows, lookup, on, n_keys, how)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.batches import SLICE_BYTES, map_shards, map_slices, readable
 from tallyframe.llm.components import connected_components
-from tallyframe.llm.frames import free_name, look_up, sized, store
+from tallyframe.llm.frames import free_name, look_up, sized, store, store_narrow
 from tallyframe.llm.minhash import MinHash, ShingleSets
 from tallyframe.llm.ragged import runs, structs
 from tallyframe.storage import keeps_only_result
@@ -54,8 +54,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     entries = representatives.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
     members = store(look_up(entries, _leaders(entries, "bucket"), ["bucket"]))
 
-    circles = store(members.groupBy("leader", "doc_id").agg(F.max("weight").alias("weight")))
-    large = store(circles.groupBy("leader").agg(_n_blocks(F.col("weight")).alias("n_blocks")).where("n_blocks > 1"))
+    circles = store_narrow(members.groupBy("leader", "doc_id").agg(F.max("weight").alias("weight")))
+    n_blocks = _n_blocks(F.col("weight")).alias("n_blocks")
+    large = store_narrow(circles.groupBy("leader").agg(n_blocks).where("n_blocks > 1"))
     links = store(_link_tiles(docs, _leader_tiles(look_up(circles, large, ["leader"], "left")), minhash))
     groups = connected_components(links.union(linkable.select("doc_id", "original")))
     if large.count():
@@ -119,7 +120,7 @@ def _unsettled_circles(members: DataFrame, groups: DataFrame) -> DataFrame:
     members = store(_with_group(members, groups))
     spans = members.groupBy("bucket").agg(F.min("group").alias("circle"), F.max("group").alias("last"))
     unsettled = look_up(members, spans.where("circle < last").drop("last"), ["bucket"])
-    circles = store(unsettled.groupBy("circle", "doc_id", "group").agg(F.max("weight").alias("weight")))
+    circles = store_narrow(unsettled.groupBy("circle", "doc_id", "group").agg(F.max("weight").alias("weight")))
     weights = circles.groupBy("circle", "group").agg(F.sum("weight").alias("weight"))
     largest = weights.groupBy("circle").agg(F.max(F.struct("weight", "group"))["group"].alias("largest"))
     return look_up(circles, largest, ["circle"]).withColumn("is_outside", F.col("group") != F.col("largest"))
@@ -128,11 +129,11 @@ def _unsettled_circles(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _thinned(docs: DataFrame, circles: DataFrame, minhash: MinHash) -> DataFrame:
     """Of circles with more than a block of outsiders, keep only the members that are `_within_reach`."""
     outsiders = circles.where("is_outside").groupBy("circle").agg(F.sum("weight").alias("weight"))
-    crowded = store(outsiders.where(F.col("weight") > BLOCK_BYTES).select("circle"))
+    crowded = store_narrow(outsiders.where(F.col("weight") > BLOCK_BYTES).select("circle"))
     if not crowded.count():
         return circles
     reaching = _within_reach(docs, store(look_up(circles, crowded, ["circle"])), minhash)
-    return store(reaching.unionByName(look_up(circles, crowded, ["circle"], "left_anti")))
+    return store_narrow(reaching.unionByName(look_up(circles, crowded, ["circle"], "left_anti")))
 
 
 def _within_reach(docs: DataFrame, circles: DataFrame, minhash: MinHash) -> DataFrame:
@@ -149,7 +150,7 @@ def _within_reach(docs: DataFrame, circles: DataFrame, minhash: MinHash) -> Data
     marked = F.explode(F.array_append("shingles", F.col("own"))).alias("shingle")
     held = texts.select("circle", "doc_id", "own", F.size("shingles").alias("n"), marked).groupBy("circle", "shingle")
     holders = held.agg(*(F.min(name).alias(name) for name in ("doc_id", "own", "n")), F.max("own").alias("last"))
-    counts = store(holders.where("own = last").groupBy("circle", "doc_id", "own", "n").count())
+    counts = store_narrow(holders.where("own = last").groupBy("circle", "doc_id", "own", "n").count())
 
     # At best, a partner holds all of the shared shingles, and is no larger than it has to be.
     n, shared = F.col("n").cast("bigint"), F.col("n") - F.col("count") + 1
@@ -185,5 +186,5 @@ def _link_tiles(docs: DataFrame, tiles: DataFrame, minhash: MinHash) -> DataFram
         after = np.concatenate([minhash.merge_groups(sets[rows], signatures[rows], before[rows]) for rows in tile_rows])
         return pa.record_batch({"node": before, "root": after}).filter(before != after)
 
-    seats = docs.join(sized(store(tiles)), "doc_id").select("key", "group", readable("text").alias("text"))
+    seats = docs.join(sized(store_narrow(tiles)), "doc_id").select("key", "group", readable("text").alias("text"))
     return map_shards(seats, link, "node bigint, root bigint", SLICE_BYTES)
