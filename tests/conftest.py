@@ -66,7 +66,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(ordering, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(nearest, "MAX_INLINE_CANDIDATES", 0)
-    monkeypatch.setattr(count_tables, "MAX_INLINE_CATEGORIES", 6)
+    monkeypatch.setattr(count_tables, "MAX_INLINE_CATEGORIES", 10)
 
 
 @pytest.fixture
