@@ -3,16 +3,25 @@
 Trust is PageRank personalised on trusted hosts: good hosts seldom link to bad ones. Distrust is the same from
 blocked hosts, against the links: whoever links to a bad host is suspect. See Gyöngyi, Garcia-Molina and Pedersen,
 "Combating web spam with TrustRank" (2004), and Krishnan and Raj, "Web spam detection with anti-trust rank" (2006).
+
+The links are gathered into lists once and then stay in their partitions, so a step shuffles only scores. A hub's
+links are cut into parts of bounded length, which lie in different partitions and each get a copy of its score.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.frames import look_up, store
-from tallyframe.operators.joins import attach
-from tallyframe.storage import keeps_only_result
+from tallyframe.llm.frames import store, store_narrow
+from tallyframe.operators.joins import attach, broadcast_if_small
+from tallyframe.storage import cached, keeps_only_result
+
+# A host with more links in one direction is a hub, and each part of its links holds about so many.
+PART_LINKS = 2_000
+
+_SENDER = ["is_trusted", "host"]
+_OUTLET = [*_SENDER, "part"]
 
 
 @keeps_only_result
@@ -23,16 +32,45 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, n
     host shares `damping` times what it just received among its neighbours. Scores are thus PageRank in units of
     one seed, and mean the same in a graph of any size. Repeated rows count once; loops and nulls are ignored.
     """
-    edges = store(edges.where("source != target").select("source", "target").distinct())
-    forward = edges.selectExpr("true AS is_trusted", "source AS host", "target AS receiver")
-    channels = forward.union(edges.selectExpr("false", "target", "source"))
-    sender = ["is_trusted", "host"]
-    channels = store(look_up(channels, channels.groupBy(*sender).agg((damping / F.count("*")).alias("share")), sender))
-
-    waves = [store(seeds.select(*sender).dropna().distinct().withColumn("amount", F.lit(1.0)))]
-    while len(waves) <= n_steps and (n_senders := waves[-1].count()):
-        sent = attach(channels, waves[-1], sender, n_senders).groupBy("is_trusted", F.col("receiver").alias("host"))
-        waves.append(store(sent.agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))))
+    graph = LinkLists(edges)
+    waves = [store_narrow(seeds.select(*_SENDER).dropna().distinct().withColumn("amount", F.lit(1.0)))]
+    with cached(graph.outlets):
+        # Counting also fills the cache, and only then does the planner rely on its partitioning.
+        has_links = graph.outlets.count() > 0
+        while has_links and len(waves) <= n_steps and waves[-1].count():
+            waves.append(store(graph.passed_on(waves[-1], damping)))
     return reduce(DataFrame.union, waves).groupBy("host").agg(
         F.expr("sum(if(is_trusted, amount, 0)) AS trust"), F.expr("sum(if(is_trusted, 0, amount)) AS distrust")
     )
+
+
+class LinkLists:
+    """The `outlets` of every host: the `receivers` of its trust or its distrust, and its `n_links` that way."""
+
+    def __init__(self, edges: DataFrame):
+        edges = store(edges.where("source != target").select("source", "target").distinct())
+        forward = edges.selectExpr("true AS is_trusted", "source AS host", "target AS receiver")
+        links = forward.union(edges.selectExpr("false", "target", "source"))
+        degrees = links.groupBy(*_SENDER).agg(F.count("*").alias("hub_links"))
+        hubs = store_narrow(degrees.where(F.col("hub_links") > PART_LINKS))
+        n_hubs = hubs.count()
+        self._hubs = broadcast_if_small(hubs, n_hubs)
+
+        part = F.pmod(F.xxhash64("receiver"), _n_parts())
+        parted = attach(links, hubs, _SENDER, n_hubs, "left").withColumn("part", part).repartition(*_OUTLET)
+        n_links = F.coalesce(F.max("hub_links"), F.count("*")).alias("n_links")
+        outlets = parted.groupBy(*_OUTLET).agg(F.collect_list("receiver").alias("receivers"), n_links)
+        self.outlets = outlets.sortWithinPartitions(*_OUTLET)
+
+    def passed_on(self, wave: DataFrame, damping: float) -> DataFrame:
+        """The `amount` that each host receives when all hosts of the wave share theirs among their neighbours."""
+        parts = F.explode(F.sequence(F.lit(0), _n_parts() - 1))
+        offers = wave.join(self._hubs, _SENDER, "left").withColumn("part", parts)
+        share = (damping * F.col("amount") / F.col("n_links")).alias("share")
+        sent = self.outlets.join(offers.hint("merge"), _OUTLET).select("is_trusted", "receivers", share)
+        received = sent.select("is_trusted", F.explode("receivers").alias("host"), "share")
+        return received.groupBy(*_SENDER).agg(F.sum("share").alias("amount"))
+
+
+def _n_parts() -> Column:
+    return F.coalesce(F.ceil(F.col("hub_links") / PART_LINKS), F.lit(1))

@@ -4,11 +4,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyframe.llm.link_graph import host_reputation
+from tallyframe.llm import link_graph
+from tallyframe.llm.frames import store
+from tallyframe.llm.link_graph import LinkLists, host_reputation
 from tallyframe.llm.queries import URL_RULES, page_verdicts
 from tallyframe.llm.urls import ALLOW, BLOCK, Rule, host_links, judge_pages
+from tallyframe.storage import cached
 from tests.llm.corpora import LONG_TEXT, with_clashes
 from tests.support import sql_frame, to_pandas, to_spark
+from tests.test_recovery import lose_executor_state
 
 ADDRESSES = {
     "https://WWW.Example.NET/en/Page?q=/de/": ("www.example.net", "/en/Page", "example.net/en/", ALLOW),
@@ -72,7 +76,22 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted(spark):
     assert [row.verdict for row in sorted(judge_pages(pages, [], own_seeds).collect())] == [ALLOW] * 5 + [BLOCK]
 
 
-def test_reputation_is_personalised_pagerank(spark):
+@pytest.fixture
+def hubs_and_losses(spark, monkeypatch):
+    """Makes most hosts hubs, and loses all that the executors hold before every step."""
+
+    def lose_state_first(df):
+        lose_executor_state(spark)
+        return store(df)
+
+    monkeypatch.setattr(link_graph, "PART_LINKS", 2)
+    monkeypatch.setattr(link_graph, "store", lose_state_first)
+
+
+@pytest.mark.parametrize("is_hard", [False, True], ids=["plain", "hubs and lost executors"])
+def test_reputation_is_personalised_pagerank(spark, request, is_hard):
+    if is_hard:
+        request.getfixturevalue("hubs_and_losses")
     sources, targets = np.random.default_rng(0).integers(0, 30, (2, 120))
     targets[::3] = 1
     edges = to_spark(spark, source=[*map(str, sources), None], target=[*map(str, targets), "1"])
@@ -86,6 +105,17 @@ def test_reputation_is_personalised_pagerank(spark):
         np.testing.assert_allclose(found[name], sum(np.linalg.matrix_power(step, n) for n in range(7))[seed])
 
 
+def test_a_hub_is_cut_into_parts_and_a_step_moves_no_links(spark, monkeypatch):
+    monkeypatch.setattr(link_graph, "PART_LINKS", 100)
+    graph = LinkLists(spark.range(1_000).selectExpr("'hub' AS source", "string(id) AS target"))
+    with cached(graph.outlets) as outlets:
+        assert outlets.selectExpr("max(size(receivers))").first()[0] < 150
+        step = graph.passed_on(to_spark(spark, is_trusted=[True], host=["hub"], amount=[1.0]), damping=0.5)
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+        assert sorted(step.collect()) == sorted((True, str(i), 0.0005) for i in range(1_000))
+
+
 def test_empty_table(spark):
     assert judge_pages(pages_table(spark, []), URL_RULES).collect() == []
 
