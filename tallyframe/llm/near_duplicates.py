@@ -23,6 +23,7 @@ from tallyframe.llm.components import connected_components
 from tallyframe.llm.frames import free_name, look_up, sized, store, store_narrow
 from tallyframe.llm.minhash import MinHash, ShingleSets
 from tallyframe.llm.ragged import runs, structs
+from tallyframe.llm.repeated_rows import fold_repeats
 from tallyframe.storage import keeps_only_result
 
 # The most text in one block of a circle. Every document counts as at least 1/BLOCK_DOCUMENTS of that.
@@ -57,13 +58,14 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     circles = store_narrow(members.groupBy("leader", "doc_id").agg(F.max("weight").alias("weight")))
     n_blocks = _n_blocks(F.col("weight")).alias("n_blocks")
     large = store_narrow(circles.groupBy("leader").agg(n_blocks).where("n_blocks > 1"))
-    links = store(_link_tiles(docs, _leader_tiles(look_up(circles, large, ["leader"], "left")), minhash))
+    texts = fold_repeats(docs.where("doc_id IS NOT NULL"))
+    links = store(_link_tiles(texts, _leader_tiles(look_up(circles, large, ["leader"], "left")), minhash))
     groups = connected_components(links.union(linkable.select("doc_id", "original")))
     if large.count():
         unsettled = _unsettled_circles(look_up(members, large, ["leader"], "left_semi"), groups)
         if unsettled.count():
-            tiles = _remaining_tiles(_thinned(docs, unsettled, minhash))
-            groups = connected_components(groups.union(store(_link_tiles(docs, tiles, minhash))))
+            tiles = _remaining_tiles(_thinned(texts, unsettled, minhash))
+            groups = connected_components(groups.union(store(_link_tiles(texts, tiles, minhash))))
 
     grouped = _with_group(sketches, groups)
     return grouped.select(
@@ -76,11 +78,16 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     Of rows that share that id, the one whose text sorts first stays. Rows without an id, or without words, all stay.
     """
-    copies = near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id")
-    originals = docs.where("doc_id IS NOT NULL").join(copies.hint("merge"), "doc_id", "left_anti")
+    copies = near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id").distinct()
+    identified = fold_repeats(docs.where("doc_id IS NOT NULL"), _first_per_id)
+    originals = identified.join(copies.hint("merge"), "doc_id", "left_anti")
+    return docs.where("doc_id IS NULL").unionByName(_first_per_id(originals))
+
+
+def _first_per_id(docs: DataFrame) -> DataFrame:
     place = free_name(docs, "place")
-    numbered = originals.withColumn(place, F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY text NULLS LAST)"))
-    return docs.where("doc_id IS NULL").unionByName(numbered.where(F.col(place) == 1).drop(place))
+    numbered = docs.withColumn(place, F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY text NULLS LAST)"))
+    return numbered.where(F.col(place) == 1).drop(place)
 
 
 def _sketch(texts: pa.Array, minhash: MinHash) -> pa.Array:

@@ -17,7 +17,9 @@ from tokenizers import Tokenizer
 from tallyframe.functions.randomness import random_key
 from tallyframe.llm.batches import PerWorker, map_slices, readable, row_slices
 from tallyframe.llm.chunks import TOKEN_TYPE, ChunkEncoder
+from tallyframe.llm.frames import look_up
 from tallyframe.llm.ragged import bounds_of, pack, runs, unpack
+from tallyframe.llm.repeated_rows import frequent_ids
 
 SEQUENCE_TOKENS = 4_096
 SHARD_DOCUMENTS = 2_048
@@ -58,24 +60,36 @@ def pack_sequences(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, seed: int =
     Its `tokens` come with it. Documents stay whole, except that long ones first fill sequences of their own, and the
     last few of a shard are cut to fill the gaps that are left.
 
-    Shards are drawn by a hash of each row, so sources mix, no key or group of copies makes a shard large, and the
-    result does not depend on the partitioning. Every row is packed, also if it is repeated or has no id. A row with
-    null or no tokens has no pieces, nor has an empty table. Among equally good places the fullest sequence wins. Other
-    columns are ignored.
+    Shards are drawn by a hash of each row, so sources mix and no key or group of copies makes a shard large. The
+    layout depends on the partitioning only where one id, or null, has more rows than a shard: nothing but the place
+    where they lie may tell those apart.
+
+    Every row is packed, also if it is repeated or has no id. A row with null or no tokens has no pieces, nor has an
+    empty table. Among equally good places the fullest sequence wins. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token.")
     n_shards = docs.count() // SHARD_DOCUMENTS + 1
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("tokens", F.lit(b"")).alias("tokens"))
-    drawn = rows.withColumn("draw", random_key(seed, "packing", "doc_id", "tokens"))
     # Dealt out in turn, as hashing a few shards would load the partitions unevenly.
     n_partitions = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shard = F.pmod("draw", F.lit(n_shards)).cast("int")
-    sharded = drawn.withColumn("shard", shard).repartitionById(n_partitions, "shard")
+    sharded = _with_draw(rows, seed).withColumn("shard", shard).repartitionById(n_partitions, "shard")
     ordered = sharded.sortWithinPartitions("shard", "draw", "doc_id").drop("draw")
     return ordered.mapInArrow(partial(_pack_shards, capacity=capacity), _PIECE)
 
 
+def _with_draw(rows: DataFrame, seed: int) -> DataFrame:
+    """Add a random `draw`. Equal rows of a frequent id get another one in each partition, whatever their order."""
+    draw = partial(random_key, seed, "packing", "doc_id", "tokens")
+    frequent = frequent_ids(rows, SHARD_DOCUMENTS)
+    if frequent is None:
+        return rows.withColumn("draw", draw())
+    located = rows.withColumn("origin", F.spark_partition_id())
+    marked = look_up(located, frequent.withColumn("is_frequent", F.lit(True)), ["doc_id"], "left", costly_rows=True)
+    return marked.select(*rows.columns, draw(F.when(F.col("is_frequent"), F.col("origin"))).alias("draw"))
+
+
 def assemble_sequences(pieces: DataFrame, pad_token: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per sequence: its `tokens` padded to `capacity`, `n_tokens` before padding, and its pieces' `offsets`."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "tokens")))

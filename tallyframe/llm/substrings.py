@@ -20,6 +20,7 @@ from tallyframe.llm.fm_index import FMIndex
 from tallyframe.llm.frames import free_name, look_up, store, with_fields
 from tallyframe.llm.passages import Passages
 from tallyframe.llm.ragged import bounds_of, covered, lists, pack, ranges, row_numbers, row_sums, structs, unpack
+from tallyframe.llm.repeated_rows import fold_repeats
 from tallyframe.llm.words import Words, is_space
 from tallyframe.storage import keeps_only_result
 
@@ -58,13 +59,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per text with repeats: `doc_id`, `version` and `spans`, the word intervals that an earlier document holds.
 
-    The intervals have at least `window` words and may overlap. `version` tells apart texts that share an id.
+    The intervals are distinct, have at least `window` words and may overlap. `version` tells apart texts that share
+    an id.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
-    texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("bigint"), _version().alias("version"), readable("text").alias("text")
-    )
+    identified = fold_repeats(docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("bigint"), "text"))
+    texts = identified.select("doc_id", _version().alias("version"), readable("text").alias("text"))
     census = store(_anchor_census(texts, window))
     spreads = store(census.select(F.inline("crowded")))
     passages = texts.join(census.drop("crowded").hint("merge"), ["doc_id", "version"], "left").mapInArrow(
@@ -80,7 +81,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         findings.append(store(_search(_open_windows(findings[-1]), window)))
         widest = -(-widest // ANCHOR_PASSAGES)
     matches = reduce(DataFrame.union, findings).where(F.isnull("open_text"))
-    return matches.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return matches.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def _version() -> Column:

@@ -11,7 +11,7 @@ from tallyframe.llm import near_duplicates
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.minhash import MinHash, ShingleSets
 from tallyframe.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpora import ODD_DOCS, altered, documents, in_any_order, odd_documents, prose, words_of
+from tests.llm.corpora import ODD_DOCS, altered, documents, in_any_order, odd_documents, prose, with_clashes, words_of
 from tests.support import to_spark
 
 
@@ -83,6 +83,20 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, -3, *range(9), 2**40]
 
 
+def test_a_much_repeated_row_takes_one_seat_and_keeps_its_links(spark, monkeypatch):
+    one, other = prose("one", 100), prose("other", 100)
+    rows = [*[(1, one)] * 400, (1, other), (2, altered(one, 0, 1)), (3, altered(other, 0, 1)), *[(None, one)] * 5]
+    seats, map_shards = [], near_duplicates.map_shards
+
+    def counted(seated, *arguments):
+        seats.append(seated.count())
+        return map_shards(seated, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_shards", counted)
+    kept = drop_near_duplicates(with_clashes(documents(spark, rows))).select("doc_id", "text").collect()
+    assert in_any_order(kept) == in_any_order([(1, min(one, other)), *rows[-5:]]) and seats == [4]
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

@@ -74,6 +74,15 @@ def test_the_layout_does_not_depend_on_the_partitioning(spark, monkeypatch):
     assert padding_share(to_pandas(few), 128) < 0.01 and to_pandas(few).length.sum() == sizes.sum()
 
 
+@pytest.mark.parametrize("frequent_id", ["7", "NULL"])
+def test_a_third_of_equal_rows_is_spread_over_shards(spark, monkeypatch, frequent_id):
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 100)
+    docs = spark.range(0, 3_000, 1, 20).selectExpr(f"if(id % 3 = 0, {frequent_id}, id) doc_id", "X'01000000' tokens")
+    pieces = to_pandas(pack_sequences(docs, capacity=8))
+    assert len(pieces) == 3_000 and padding_share(pieces, 8) < 0.1
+    assert (pieces.sequence_id // 2**32).value_counts().max() < 400
+
+
 def test_empty_table(spark):
     assert pack_sequences(tokenize(documents(spark, []), read_tokenizer(PACKING_TOKENIZER), 2)).collect() == []
     with pytest.raises(ValueError, match="at least one token"):

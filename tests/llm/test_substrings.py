@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tallyframe.llm import substrings
 from tallyframe.llm.fm_index import FMIndex
 from tallyframe.llm.ragged import bounds_of
-from tallyframe.llm.substrings import remove_repeated_passages
+from tallyframe.llm.substrings import remove_repeated_passages, repeated_spans
 from tests.llm.corpora import ODD_DOCS, altered, documents, in_any_order, odd_documents, prose, words_of
 
 
@@ -67,6 +67,14 @@ def test_frequent_passages_are_spread_over_shards_and_still_found(spark, monkeyp
     assert_equals_listing_all_windows(documents(spark, rows), rows)
 
 
+def test_repeated_rows_add_no_spans_and_are_all_cut(spark):
+    text = f"{prose('passage', 60)} {prose('rest', 20)}"
+    rows = [(0, text), (1, text), *[(2, text)] * 3, *[(3, text)] * 300, (3, f"{prose('own', 30)} {text}")]
+    found = repeated_spans(documents(spark, rows[:-1])).collect()
+    assert len(found) == 3 and len({tuple(sorted(row.spans)) for row in found}) == 1
+    assert_equals_listing_all_windows(documents(spark, rows), rows)
+
+
 def test_odd_rows(spark):
     assert_equals_listing_all_windows(odd_documents(spark), ODD_DOCS)
 
