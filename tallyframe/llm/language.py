@@ -61,19 +61,30 @@ N_FEATURES = (1 << HASH_BITS) + OTHER_SCRIPT + 1
 
 
 class _WordFeatures:
-    """Per distinct word: its n-grams, its number of letters, and the script of its first letter."""
+    """Per distinct word: its n-grams, its number of letters, and the script that most of these are in.
+
+    Where a language sets no spaces, a word is a whole sentence, which may well begin with a foreign name.
+    """
 
     def __init__(self, vocabulary: pa.Array):
         spellings = Spellings.of(vocabulary, "LM")
         self.ngrams, self.bounds = spellings.ngrams(NGRAM_ORDERS, HASH_BITS)
         letters = np.flatnonzero(in_categories(spellings.points, "L"))
-        firsts = np.searchsorted(letters, spellings.bounds)
-        self.n_letters = np.diff(firsts)
-        initials = np.append(spellings.points[letters], 0)[firsts[:-1]]
-        self.scripts = np.full(len(vocabulary), OTHER_SCRIPT)
-        for script, blocks in enumerate(SCRIPT_RANGES.values()):
-            for first, last in blocks:
-                self.scripts[(initials >= first) & (initials <= last)] = script
+        letter_bounds, scripts = np.searchsorted(letters, spellings.bounds), _scripts_of(spellings.points[letters])
+        self.n_letters = np.diff(letter_bounds)
+        self.scripts, most = np.full(len(vocabulary), OTHER_SCRIPT), 0
+        for script in np.flatnonzero(np.bincount(scripts)):
+            n_in_script = row_sums((scripts == script).astype(np.int32), letter_bounds)
+            self.scripts[n_in_script > most] = script
+            most = np.maximum(most, n_in_script)
+
+
+def _scripts_of(points: np.ndarray) -> np.ndarray:
+    table = np.full(points.max(initial=0) + 1, OTHER_SCRIPT, np.uint8)
+    for script, blocks in enumerate(SCRIPT_RANGES.values()):
+        for first, last in blocks:
+            table[first : last + 1] = script
+    return table[points]
 
 
 @dataclass(frozen=True)

@@ -59,6 +59,11 @@ def test_an_unknown_script_gets_the_commonest_language_and_no_score(spark, model
     assert identify(spark, model, "αβγ 漢字")[-3:-1] == ("soft", 0)
 
 
+def test_a_sentence_without_spaces_takes_the_script_of_most_of_its_letters(spark, model):
+    sentence = prose(1, 20, SYLLABLES["east"]).replace(" ", "")
+    assert identify(spark, model, f"Bado{sentence}kelo").spans == [(0, 1, "east")]
+
+
 def test_odd_rows(spark, model):
     rows = identify_languages(odd_documents(spark), model).collect()
     assert len(rows) == len(ODD_DOCS) and all(0 <= row.score <= 1 and row.fields == "extra" for row in rows)
