@@ -6,18 +6,23 @@ have no influence, so a number is linked to itself however it is punctuated.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyframe.functions.columns import constant
 from tallyframe.llm.feistel import Feistel
 from tallyframe.llm.frames import let
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 # The 73,049 days from the first to the last, as a product of two radices.
 DAY_RADICES = (17, 4297)
+# The days of a common year, from 13/01 on, that cannot be read as a month and a day.
+LATE_DAYS = [f"{day:%d/%m}" for n in range(365) if (day := FIRST_DAY + timedelta(n)).day > 12]
+# The 49 leap years from 1904 to 2096, as a product of two radices.
+FIRST_LEAP_YEAR, LEAP_RADIX = 1904, 7
 # Social security numbers: areas 1 to 899 but for 666, groups 1 to 99, serials 1 to 9999.
 SSN_RADICES, UNUSED_SSN_AREA = (898, 99, 9999), 666
 
@@ -134,24 +139,50 @@ def _date(value: Column, permute: Feistel, layout: str) -> Column:
     return F.regexp_replace(new_day.cast("string"), r"(\d+)-(\d+)-(\d+)", arrangement)
 
 
-def _date_format(layout: str) -> Format:
+def _day_first_date(value: Column, permute: Feistel) -> Column:
+    """A date like 25/12/2020 remains one that cannot be read month first. A leap day remains a leap day."""
+    days, day, year = constant(LATE_DAYS, "array<string>"), F.substring(value, 1, 5), _numbers(value, r"\d{4}")[0]
+    is_leap_day, n_leaps = day == "29/02", F.floor((year - FIRST_LEAP_YEAR) / 4)
+    leap_symbols = F.array(F.floor(n_leaps / LEAP_RADIX), n_leaps % LEAP_RADIX)
+    usual_symbols = F.array(year - FIRST_DAY.year, F.array_position(days, day) - 1)
+    symbols = F.when(is_leap_day, leap_symbols).otherwise(usual_symbols)
+    usual_radices = F.lit([LAST_DAY.year - FIRST_DAY.year + 1, len(LATE_DAYS)])
+
+    def written(new: Column) -> Column:
+        leap_day = F.concat_ws("/", day, FIRST_LEAP_YEAR + 4 * (new[0] * LEAP_RADIX + new[1]))
+        return F.when(is_leap_day, leap_day).otherwise(F.concat_ws("/", days[new[1]], FIRST_DAY.year + new[0]))
+
+    return let(permute(symbols, F.when(is_leap_day, F.lit([LEAP_RADIX] * 2)).otherwise(usual_radices)), written)
+
+
+def _date_format(layout: str, permuted: Callable[[Column, Feistel], Column] | None = None) -> Format:
     pattern = "".join(r"\d" if character.isalpha() else f"[{character}]" for character in layout)
-    permuted = partial(_date, layout=layout)
+    permuted = permuted or partial(_date, layout=layout)
     return Format("date", pattern, permuted, lambda value: _day(value, layout).between(FIRST_DAY, LAST_DAY))
 
 
-def _email(value: Column, permute: Feistel) -> Column:
-    """Letters become letters of the same case and digits digits. The top-level domain stays."""
-    which = r"[A-Za-z\d](?=.*\.)"
+def _permute_characters(value: Column, which: str, n_letters: int, permute: Feistel) -> Column:
+    """Digits become digits, and letters become one of the first `n_letters` in the same case."""
     characters = _fields(value, which)
     firsts = F.transform(characters, lambda c: F.when(c >= "a", ord("a")).when(c >= "A", ord("A")).otherwise(ord("0")))
-    radices = F.transform(characters, lambda c: F.when(c >= "A", 26).otherwise(10))
+    radices = F.transform(characters, lambda c: F.when(c >= "A", n_letters).otherwise(10))
     offsets = permute(F.zip_with(characters, firsts, lambda c, first: F.ascii(c) - first), radices)
     return interleave(F.split(value, which), F.zip_with(offsets, firsts, lambda offset, first: F.char(offset + first)))
 
 
+def _email(value: Column, permute: Feistel) -> Column:
+    """The top-level domain and accented letters stay."""
+    return _permute_characters(value, r"[A-Za-z\d](?=.*\.)", 26, permute)
+
+
+def _ipv6_address(value: Column, permute: Feistel) -> Column:
+    """The first digit, which marks a global address, stays."""
+    return _permute_characters(value, r"(?!^)\p{XDigit}", 6, permute)
+
+
+# A value belongs to the first format in which it is valid.
 FORMATS = (
-    Format("email", r"\w[\w.%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Format("email", r"\w[\w.%+\-À-ɏ]{0,63}+@(?:[A-Za-z\d\-À-ɏ]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Format(
         "iban",
         r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2}(?: (?=[A-Z]*\d)[A-Z\d]{4}){0,5}(?: \d{1,3})?)",
@@ -173,5 +204,12 @@ FORMATS = (
         _ip_address,
         lambda address: F.array_max(_numbers(address, r"\d+")) <= 255,
     ),
+    Format(
+        "ip",
+        r"[23]\p{XDigit}{3}(?:(?::\p{XDigit}{1,4}){7}|(?::\p{XDigit}{1,4}){0,5}:(?::\p{XDigit}{1,4}){1,6})",
+        _ipv6_address,
+        lambda address: F.regexp_count(address, F.lit(":")) <= 7,
+    ),
     *map(_date_format, ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy")),
+    _date_format("dd/MM/yyyy", _day_first_date),
 )

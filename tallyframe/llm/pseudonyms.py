@@ -19,7 +19,7 @@ _CANDIDATE = rf"(?<!\w)(?<!\d\.)(?:{'|'.join(form.pattern for form in FORMATS)})
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
-    """Replace e-mail and IPv4 addresses, dates, and phone, card, IBAN and social security numbers in `text`.
+    """Replace e-mail and IP addresses, dates, and phone, card, IBAN and social security numbers in `text`.
 
     Adds `kinds`, which names each replaced value's kind in order, and their number `n_replaced`. A pseudonym is as
     long as its value and passes the same checks. What fails its checksum, range or calendar is left alone, as is

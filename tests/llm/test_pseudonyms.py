@@ -1,7 +1,8 @@
 """Pseudonyms: bijective, valid in their format, linked across documents, and reversible."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from ipaddress import IPv6Address
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ def passes_iban_check(iban):
 # Every address and number here is made up for the tests. Each comes with its kind and a check of validity.
 VALUES = {
     "Ann.Lee+7@mail3.example.org": ("email", lambda value: value.endswith(".org")),
+    "josé@müller.example": ("email", re.compile(r"(?!jos)...é@.ü(?!ller)").match),
     "4111111111111111": ("card", passes_luhn),
     "4111-1111-1111-1111": ("card", passes_luhn),
     "3782 822463 10005": ("card", passes_luhn),
@@ -37,12 +39,16 @@ VALUES = {
     "+44 20 7946 0958": ("phone", lambda value: value.startswith("+44 ")),
     "123-45-6789": ("ssn", re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)").match),
     "192.0.2.17": ("ip", lambda value: all(str(int(octet) % 256) == octet for octet in value.split("."))),
+    "2001:db8:85a3:0:0:8A2E:370:7334": ("ip", IPv6Address),
+    "2001:db8::ff00:42": ("ip", IPv6Address),
+    "25/12/1985": ("date", lambda value: datetime.strptime(value, "%d/%m/%Y").day > 12),
     "2020-02-29": ("date", datetime.fromisoformat),
     "29.02.2020": ("date", lambda value: datetime.strptime(value, "%d.%m.%Y")),
     "02/29/2020": ("date", lambda value: datetime.strptime(value, "%m/%d/%Y")),
 }
 LOOKALIKES = (
     "4111111111111112 DE00 3704 0044 0532 0130 00, 256.1.1.1 1.2.3.4.5 010.1.1.1 2021-02-29 1899-12-31 0000-00-00 "
+    "29/02/1900 31/04/2020 13/13/2020 2000:13:55:36 2001:1:2:3:4::5:6:7 face::add "
     "666-45-6789 100-200-3000 Version 2.0. id4111111111111111 @handle me@localhost 99999999999999999999999 ٤١١١"
 )
 
@@ -79,6 +85,14 @@ def test_pseudonyms_keep_format_validity_and_links(spark):
     assert re.findall(r"\d{3,}", pseudonyms["+1 (202) 555-0143"]) == pseudonyms["202.555.0143"].split(".")
 
 
+def test_dates_with_slashes_stay_apart_in_whichever_order_they_are_written(spark):
+    days = [date(year, 1, 1) + timedelta(n) for year in (1900, 1904, 2000, 2096, 2099) for n in range(365)]
+    written = sorted({day.strftime(layout) for day in days for layout in ("%d/%m/%Y", "%m/%d/%Y")})
+    hidden = replaced(spark, [" ".join(written)])[0]
+    assert hidden.n_replaced == len(set(hidden.text.split())) == len(written)
+    assert restore(documents(spark, [(0, hidden.text)]), "test key").first().text.split() == written
+
+
 def test_only_the_right_key_restores_the_text(spark):
     text = " and ".join(VALUES)
     hidden = pseudonymize(documents(spark, [(0, text)]), "test key")
