@@ -19,7 +19,7 @@ Built = TypeVar("Built")
 
 # Working arrays are some tens of times larger than the text that they describe.
 SLICE_BYTES = 2 << 20
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = SLICE_BYTES
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -32,6 +32,16 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def release_free_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow's allocator and the C library's, which NumPy uses, would each keep the most that they ever needed. Workers
+    outlive their tasks, so what one stage left would add to the next stage's peak.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def row_slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     """Cut strings or binaries into slices. None exceeds `max_bytes` by more than its last value."""
     return runs(_bytes_before(values) // max_bytes)
@@ -49,7 +59,9 @@ def map_slices(function: Callable[..., pa.Array], result_type: str, *columns: Co
 
     def by_slice(*batch: pa.Array) -> pa.Array:
         parts = (function(*(column[rows] for column in batch)) for rows in row_slices(batch[0]))
-        return pa.chunked_array([pc.cast(part, arrow_type) for part in parts], arrow_type).combine_chunks()
+        result = pa.chunked_array([pc.cast(part, arrow_type) for part in parts], arrow_type).combine_chunks()
+        release_free_memory()
+        return result
 
     # The mark keeps Catalyst from evaluating the function a second time for a filter on its result.
     return F.arrow_udf(by_slice, spark_type).asNondeterministic()(*columns)
@@ -82,7 +94,9 @@ def map_shards(
         yield from unfinished
 
     def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (function(shard).cast(arrow_schema) for shard in shards(batches))
+        for shard in shards(batches):
+            yield function(shard).cast(arrow_schema)
+            release_free_memory()
 
     return rows.repartition("key").sortWithinPartitions("key").mapInArrow(by_shard, schema)
 
