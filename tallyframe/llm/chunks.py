@@ -43,12 +43,15 @@ def _cut(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class ChunkEncoder:
-    """Encodes texts through a function on chunks, and remembers its answers up to a fixed number of bytes."""
+    """Encodes texts through a function on chunks, and remembers its answers up to a fixed number of bytes.
+
+    New answers are appended as further arrays, so the remembered ones are not copied for every slice of texts.
+    """
 
     def __init__(self, encode_chunks: Callable[[list[str]], Sequence[Sequence[int]]]):
         self._encode_chunks = encode_chunks
-        self._chunks = pa.array([], pa.large_binary())
-        self._tokens = pa.array([], pa.large_binary())
+        self._chunks = pa.chunked_array([], pa.large_binary())
+        self._tokens = pa.chunked_array([], pa.large_binary())
         self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -66,23 +69,26 @@ class ChunkEncoder:
             self._forget_rare_chunks()
         # Looking up the many remembered chunks among the few wanted ones keeps the hash table small.
         wanted_as = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        self._uses[known] += 1
+        is_wanted = wanted_as >= 0
+        self._uses += is_wanted
+        known = self._tokens.filter(is_wanted)
         entries = np.full(len(distinct), -1)
-        entries[wanted_as[known]] = known
+        entries[wanted_as[is_wanted]] = np.arange(len(known))
         new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._chunks) + np.arange(len(new))
-        self._remember(distinct.take(new))
-        return self._tokens.take(entries)
+        entries[new] = len(known) + np.arange(len(new))
+        return pa.concat_arrays([*known.chunks, self._learn(distinct.take(new))]).take(entries)
 
-    def _remember(self, chunks: pa.Array) -> None:
-        tokens = [self._tokens]
+    def _learn(self, chunks: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.large_binary())]
         for start in range(0, len(chunks), CHUNKS_PER_CALL):
             texts = chunks.slice(start, CHUNKS_PER_CALL).cast(pa.large_string())
             encoded = self._encode_chunks(texts.to_numpy(zero_copy_only=False).tolist())
-            tokens.append(pack(np.fromiter(chain.from_iterable(encoded), TOKEN_TYPE), bounds_of([*map(len, encoded)])))
-        self._chunks, self._tokens = pa.concat_arrays([self._chunks, chunks]), pa.concat_arrays(tokens)
+            parts.append(pack(np.fromiter(chain.from_iterable(encoded), TOKEN_TYPE), bounds_of([*map(len, encoded)])))
+        tokens = pa.concat_arrays(parts)
+        self._chunks = pa.chunked_array([*self._chunks.chunks, chunks])
+        self._tokens = pa.chunked_array([*self._tokens.chunks, tokens])
         self._uses = np.pad(self._uses, (0, len(chunks)))
+        return tokens
 
     def _forget_rare_chunks(self) -> None:
         stays = self._uses > 0
